@@ -67,12 +67,12 @@ def plus_hours(time: Column, hours: Column | int) -> Column:
 
 def hours_between(start: Column, end: Column) -> Column:
     """Whole hours from ``start`` to ``end``."""
-    return F.timestamp_diff("HOUR", start, end)
+    return F.call_function("div", end - start, F.expr("INTERVAL 1 HOUR"))
 
 
 def micros_between(start: Column, end: Column) -> Column:
-    """Microseconds from ``start`` to ``end``."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """Microseconds from ``start`` to ``end``. ``timestamp_diff`` would use the session's zone."""
+    return F.call_function("div", end - start, F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def epoch_micros(time: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from velolake.functions.stock import is_stressed
 from velolake.functions.times import next_hour, timestamp_literal
 from velolake.functions.weather import ADVERSE, plausible
-from velolake.models.habits import learn_habits, with_habits, with_local_slot
+from velolake.models.habits import credible, learn_habits, with_habits, with_local_slot
 from velolake.plans.hourly import station_timeline, with_flow, with_weather
 from velolake.session import materialize
 from velolake.sources import files
@@ -49,7 +49,8 @@ class Forecaster:
 
     @classmethod
     def train(cls, target: Target, examples: DataFrame, path: str) -> "Forecaster":
-        """Learn from all of ``examples`` and save the model under ``path``."""
+        """Learn from ``examples`` and save the model under ``path``."""
+        examples = credible(examples)
         habits = files.replace_parquet(learn_habits(examples), f"{path}/habits")
         described = with_habits(examples.where(target.applies()), habits, in_sample=True)
         weights = _fit(described, target)
@@ -181,6 +182,11 @@ def _room() -> Column:
     return F.greatest(F.coalesce("previous_empty_docks", unfilled), F.lit(0))
 
 
+def _damped(value: Column) -> Column:
+    """Linear near zero and logarithmic further out, on either side."""
+    return F.signum(value) * F.asinh(F.abs(value))
+
+
 def _by_weather(name: str, value: Column) -> dict[str, Column]:
     """``value`` and its products with each weather feature."""
     products = {f"{name}_by_{of}": value * F.col(of) for of in ("adverse", *MILD_WEATHER)}
@@ -216,13 +222,13 @@ def _stress_features() -> dict[str, Column]:
     margin = F.when(fills_first, to_full).otherwise(to_empty)
     steps = F.when(fills_first, unfilled).otherwise(bikes)
     return {
-        "margin": F.asinh(margin / bustle),
+        "margin": _damped(margin / bustle),
         "steps": F.log1p(steps),
         "steps_by_bustle": F.sqrt(steps / bustle),
         "bustle": F.log(bustle),
         "station_bustle": F.log1p("station_turnover"),
         "fills_first": fills_first.cast("double"),
-        "momentum": F.asinh(F.when(fills_first, 1).otherwise(-1) * F.col("previous_change")),
+        "momentum": _damped(F.when(fills_first, 1).otherwise(-1) * F.col("previous_change")),
         **{name: F.col(name) for name in ("adverse", *MILD_WEATHER)},
     }
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from velolake.functions.aggregates import total_where
+from velolake.functions.parsing import all_present
 from velolake.functions.times import is_weekend, local_time
 from velolake.functions.weather import ADVERSE
 
@@ -11,6 +13,16 @@ MEASURES = ("net_change", "turnover", "departures", "previous_bikes")
 
 # A slot's mean is drawn toward its station's as if by this many further hours.
 PRIOR_HOURS = 2
+# No station holds more bikes. One overflowed counter would outweigh all true counts in a fit.
+LARGEST_CREDIBLE_COUNT = 2_000
+
+
+def credible(flows: DataFrame) -> DataFrame:
+    """The flow hours that are fit to learn from."""
+    limit = LARGEST_CREDIBLE_COUNT
+    return flows.where(
+        F.col("previous_bikes").between(-limit, limit) & F.col("nb_bikes").between(-limit, limit)
+    )
 
 
 def with_local_slot(rows: DataFrame) -> DataFrame:
@@ -75,19 +87,23 @@ def adverse_pace(flows: DataFrame) -> float:
     """Riders in adverse weather as a share of riders otherwise, slot for slot; 1 if unknown.
 
     Hires and returns that come at random make the variance of the hourly change, not its size,
-    grow with their number. So the variances within slots that saw both kinds of hour are compared.
+    grow with their number. So the variances within slots that saw both kinds of hour are compared,
+    scaled so that a busy station weighs no more than a quiet one.
     """
     is_adverse, change = F.col("weather_class") == ADVERSE, F.col("net_change")
     weight = F.col("adverse_hours") - 1
-    (pace,) = (
-        flows.groupBy(*HABIT_SLOT)
-        .agg(
-            F.count_if(is_adverse).alias("adverse_hours"),
-            F.var_samp(F.when(is_adverse, change)).alias("adverse"),
-            F.var_samp(F.when(~is_adverse, change)).alias("other"),
-        )
-        .where("adverse IS NOT NULL AND other IS NOT NULL")
-        .agg(F.try_divide(F.sum(weight * F.col("adverse")), F.sum(weight * F.col("other"))))
-        .first()
+    slots = flows.groupBy(*HABIT_SLOT).agg(
+        F.count_if(is_adverse).alias("adverse_hours"),
+        F.var_samp(F.when(is_adverse, change)).alias("adverse"),
+        F.var_samp(F.when(~is_adverse, change)).alias("other"),
+        F.var_samp(change).alias("overall"),
+    )
+    scaled = (
+        F.try_divide(
+            total_where(all_present("adverse", "other"), weight * F.col(name)), F.avg("overall")
+        ).alias(name)
+        for name in ("adverse", "other")
     )
+    stations = slots.groupBy("station_id").agg(*scaled)
+    (pace,) = stations.agg(F.try_divide(F.sum("adverse"), F.sum("other"))).first()
     return round(pace or 1.0, 6)

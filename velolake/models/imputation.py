@@ -8,6 +8,7 @@ from velolake.functions.weather import ADVERSE
 from velolake.models.habits import (
     MEASURES,
     adverse_pace,
+    credible,
     learn_habits,
     with_habits,
     with_local_slot,
@@ -35,7 +36,7 @@ def fill_gaps(hours: DataFrame, dim_weather: DataFrame, longest_span: int = 24)
             F.lead("nb_bikes").over(timeline).alias("closing_bikes"),
         )
     )
-    flows = with_local_slot(known.where("net_change IS NOT NULL"))
+    flows = with_local_slot(credible(known))
     slowdown = adverse_pace(with_weather(flows, dim_weather))
 
     steps = (

@@ -19,6 +19,8 @@ TERMS = ("temperature", "wind", "adverse")
 
 _MOST_NEWTON_STEPS = 60
 _SETTLED_STEP = 1e-7
+# The most that one step may change the logarithm of the ratio between two hours' rates.
+_WIDEST_STEP = 8.0
 # Information per departure below which the likelihood is flat in some weather direction.
 _LEAST_INFORMATION = 1e-9
 
@@ -153,6 +155,7 @@ def _fit_ratios(exposures: DataFrame, calendar: pd.DataFrame) -> list[float] | N
         step = np.linalg.solve(information, trial.gradient)
         if np.abs(step[:count]).max() < _SETTLED_STEP:
             return np.exp((weights + step)[:count] / scale).tolist()
+        step /= max(1.0, np.ptp(design @ step) / _WIDEST_STEP)
     return None
 
 

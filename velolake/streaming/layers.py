@@ -7,9 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from velolake.plans import gold, silver
-from velolake.sources.feeds import Feed
+from velolake.sources import bronze, files
+from velolake.sources.feeds import BIKE, FEEDS, WEATHER, Feed
 from velolake.sources.warehouse import DIM_STATION, DIM_WEATHER, FACT, Warehouse
-from velolake.streaming.runner import by_observation_date, mirror_state, revise_dates, stream_writer
+from velolake.streaming.runner import (
+    by_observation_date,
+    finish,
+    mirror_state,
+    revise_dates,
+    stream_writer,
+)
 
 
 def append_silver(
@@ -76,5 +83,24 @@ def upsert_weather(
     )
 
 
+def catch_up(warehouse: Warehouse, clock: datetime | None = None) -> None:
+    """Carry whatever has landed in the warehouse's lake since the last call into the star.
+
+    Streams only add. A run that is landed again is read again, which gold absorbs if the body is
+    the same or newer; to withdraw rows of a corrected body, rebuild silver and gold.
+    """
+    spark, root = warehouse.spark, warehouse.lake_root
+    paths = {feed: f"{root}/silver/streamed_{feed.name}" for feed in FEEDS}
+
+    def start_silver(feed: Feed) -> StreamingQuery:
+        records = bronze.stream_records(spark, root, feed)
+        checkpoint = f"{root}/checkpoints/silver/{feed.name}"
+        return append_silver(records, feed, paths[feed], checkpoint, clock)
+
+    finish(*map(start_silver, FEEDS))
+    rows = {feed: files.stream_parquet(spark, paths[feed], feed.silver_schema) for feed in FEEDS}
+    finish(*upsert_stations(rows[BIKE], warehouse, clock), upsert_weather(rows[WEATHER], warehouse))
+
+
 def _checkpoint(warehouse: Warehouse, table: str) -> str:
     return f"{warehouse.lake_root}/checkpoints/gold/{warehouse.namespace}/{table}"
