@@ -10,7 +10,7 @@ from velolake.functions.times import (
     date_of,
     epoch_micros,
 )
-from velolake.plans.gold import STATION_HOUR, STATION_RECENCY, with_join_hour
+from velolake.plans.gold import STATION_HOUR, last_per_stamp, with_join_hour
 from velolake.plans.hourly import counted_observations, station_timeline
 
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
@@ -23,16 +23,15 @@ SKETCH_LOG_SIZE = 14
 def time_in_state(readings: DataFrame) -> DataFrame:
     """Per station and UTC date, the seconds observed, empty and full, and the mean stock.
 
-    An observation holds until the next one, for three hours at most. Observations are first
-    folded within their hour, so a flooding terminal is spread over its hours, and only the last
-    of each hour has to look ahead along the station's timeline.
+    An observation holds until the next one, for three hours at most. Repeats of a stamp fall
+    away on the map side and the rest are folded within their hour, so a flooding terminal is
+    spread over its hours. Only the last of each hour looks ahead along the station's timeline.
     """
     start = F.col("start")
-    # Rows that share a stamp are ordered so that all but the greatest hold for no time.
-    in_hour = Window.partitionBy(*STATION_HOUR).orderBy(*STATION_RECENCY)
+    in_hour = Window.partitionBy(*STATION_HOUR).orderBy(start)
     closes_hour = F.col("held").isNull()
     hourly = (
-        with_join_hour(counted_observations(readings))
+        with_join_hour(last_per_stamp(counted_observations(readings)))
         .withColumn("start", epoch_micros(F.col("observation_time")))
         .withColumn("held", F.lead(start).over(in_hour) - start)
         .groupBy(*STATION_HOUR)

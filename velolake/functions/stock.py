@@ -29,7 +29,15 @@ def stress_state(bikes: Column, docks: Column) -> Column:
 
 def utilization_pct(bikes: Column, docks: Column) -> Column:
     """Percent of docks holding a bike, to two places and uncapped; 0 without docks."""
-    return F.when(docks == 0, 0.0).otherwise(F.round(F.try_divide(bikes, docks) * 100, 2))
+    percent = F.try_divide(bikes, docks) * 100
+    hundredths = F.rint(percent * 100)
+    # ``round`` goes through decimal text, which is slow and matters only next to a half.
+    is_clear = F.abs(percent * 100 - hundredths) < 0.49
+    return (
+        F.when(docks == 0, 0.0)
+        .when(is_clear & (percent >= 0), hundredths / 100)
+        .otherwise(F.round(percent, 2))
+    )
 
 
 def positive_part(change: Column) -> Column:

@@ -5,7 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 1_000_000
+from velolake.functions.aggregates import total
+
+BROADCAST_BYTES = 64 * 2**20
+
+# A fixed-width value with its share of a hash table's overhead.
+_BYTES_PER_FIELD = 24
 
 
 def lookup(
@@ -21,9 +26,16 @@ def lookup(
     return rows.join(table.hint("rebalance"), keys, how)
 
 
-def broadcast_within(table: DataFrame, most_rows: int) -> DataFrame:
-    """Hint a broadcast if ``most_rows``, a counted bound on a narrow table, is small enough."""
-    return F.broadcast(table) if most_rows <= BROADCAST_ROWS else table
+def broadcast_if_small(table: DataFrame, most_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure a flat table, and hint a broadcast only if it fits ``most_bytes``.
+
+    This is for joins straight onto a scan, which adaptive execution would start to shuffle before
+    it knew the other side's size. ``table`` is read twice, so it should be stored.
+    """
+    fields = F.count("*") * len(table.columns) * _BYTES_PER_FIELD
+    texts = (total(F.octet_length(name)) for name, kind in table.dtypes if kind == "string")
+    (size,) = table.agg(sum(texts, fields)).first()
+    return F.broadcast(table) if size <= most_bytes else table
 
 
 def prefixed(rows: DataFrame, prefix: str, keep: Sequence[str] = ()) -> DataFrame:

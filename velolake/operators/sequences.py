@@ -96,60 +96,60 @@ def change_points(rows: DataFrame, keys: Sequence[str], time: str, value: str) -
     ``previous_time`` and ``next_time``. A key may have only one row per time, and none of the
     columns may be null. A key that changes on every row is still spread over its hours.
     """
-    moment, current = F.col(time), F.col(value)
-    hour = Window.partitionBy(*keys, "_hour")
-    in_hour = hour.orderBy(time)
-    whole_hour = in_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    turns = (
-        rows.select(*keys, time, value, hour_bucket(moment).alias("_hour"))
+    in_hour = Window.partitionBy(*keys, "_hour").orderBy(time)
+    hourly_changes = (
+        rows.select(*keys, time, value, hour_bucket(F.col(time)).alias("_hour"))
         .withColumn("previous_value", F.lag(value).over(in_hour))
-        .where(~current.eqNullSafe(F.col("previous_value")))
+        .where(_is_change(value))
         .withColumns(
             {
+                "ordinal": F.row_number().over(in_hour),
                 "previous_time": F.lag(time).over(in_hour),
                 "next_time": F.lead(time).over(in_hour),
-                "_later": F.count("*").over(whole_hour) - F.row_number().over(in_hour),
-                "_closing_time": F.last(time).over(whole_hour),
-                "_closing_value": F.last(value).over(whole_hour),
             }
         )
     )
+    return splice_changes(hourly_changes, keys, F.col("_hour"), time, value)
 
-    # Only an hour's opening row needs the hours before it to tell whether it is a change.
-    opens_hour = F.col("previous_time").isNull()
-    in_key = Window.partitionBy(*keys).orderBy(time)
-    hours = (
-        turns.where(opens_hour)
-        .withColumn("_value_before", F.lag("_closing_value").over(in_key))
-        .withColumn("_opens_changed", ~current.eqNullSafe(F.col("_value_before")))
-        .withColumn("_changes", F.col("_later") + F.col("_opens_changed").cast("int"))
-        .where(F.col("_changes") > 0)
-        .select(
-            *keys,
-            "_hour",
-            "_changes",
-            "_value_before",
-            F.sum("_changes").over(in_key).alias("_changes_so_far"),
-            F.lag("_closing_time").over(in_key).alias("_time_before"),
-            F.lead(F.when(F.col("_opens_changed"), moment).otherwise(F.col("next_time")))
-            .over(in_key)
-            .alias("_time_after"),
-        )
-    )
 
-    is_first_change = F.col("_later") == F.col("_changes") - 1
-    return (
-        turns.join(hours, [*keys, "_hour"])
-        .where(F.col("_later") < F.col("_changes"))
-        .select(
-            *keys,
-            time,
-            value,
-            (F.col("_changes_so_far") - F.col("_later")).alias("ordinal"),
-            F.coalesce("previous_value", "_value_before").alias("previous_value"),
-            F.when(is_first_change, F.col("_time_before"))
-            .otherwise(F.col("previous_time"))
-            .alias("previous_time"),
-            F.coalesce("next_time", "_time_after").alias("next_time"),
+def splice_changes(
+    changes: DataFrame, keys: Sequence[str], period: Column, time: str, value: str
+) -> DataFrame:
+    """The ``change_points`` of whole keys, given those of each ``period`` of time on its own.
+
+    Other periods bear on a period's first two changes only, and depend on its last one only. So
+    at most three rows of a period enter the window over the key; the rest keep a lane of their own.
+    """
+    turn = F.col("_turn")
+    is_opening, is_inner = turn <= 2, F.col("_lane").isNotNull()
+    in_lane = Window.partitionBy(*keys, "_lane").orderBy(time)
+    # A period's last change also counts the inner ones before it.
+    changes_so_far = F.sum(F.greatest(turn - 2, F.lit(1))).over(in_lane)
+    linked = (
+        changes.withColumnRenamed("ordinal", "_turn")
+        .withColumn("_lane", F.when(~is_opening & F.col("next_time").isNotNull(), period))
+        .withColumn("previous_value", F.coalesce("previous_value", F.lag(value).over(in_lane)))
+        .where(_is_change(value))
+        .withColumns(
+            {
+                "ordinal": changes_so_far,
+                "_time_before": F.lag(time).over(in_lane),
+                "next_time": F.coalesce("next_time", F.lead(time).over(in_lane)),
+            }
         )
     )
+    second = F.max(F.when(turn == 2, F.col("ordinal"))).over(Window.partitionBy(*keys, period))
+    previous_time = F.when(is_opening, F.col("_time_before")).otherwise(F.col("previous_time"))
+    return linked.select(
+        *keys,
+        time,
+        value,
+        F.when(is_inner, second + turn - 2).otherwise(F.col("ordinal")).alias("ordinal"),
+        "previous_value",
+        previous_time.alias("previous_time"),
+        "next_time",
+    )
+
+
+def _is_change(value: str) -> Column:
+    return ~F.col(value).eqNullSafe(F.col("previous_value"))

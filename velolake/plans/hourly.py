@@ -115,10 +115,17 @@ def located(stations: DataFrame) -> DataFrame:
 
 
 def station_places(readings: DataFrame) -> DataFrame:
-    """Each station's last name and position. The counters break no tie among these."""
-    recency = ("observation_time", "station_name", "latitude", "longitude")
-    last = latest_per_key(readings.where(all_present("station_id")), ["station_id"], recency)
-    return last.select("station_id", "station_name", "latitude", "longitude")
+    """Each station's last name and position. The counters break no tie among these.
+
+    A station has few distinct places, so grouping by them leaves next to nothing to sort.
+    """
+    place = ("station_name", "latitude", "longitude")
+    last_seen = (
+        readings.where(all_present("station_id"))
+        .groupBy("station_id", *place)
+        .agg(F.max("observation_time").alias("last_seen"))
+    )
+    return latest_per_key(last_seen, ["station_id"], ["last_seen", *place]).drop("last_seen")
 
 
 def station_positions(readings: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velolake.functions.parsing import STRICT_JSON, is_json
-from velolake.operators.joins import broadcast_within
+from velolake.operators.joins import broadcast_if_small
 from velolake.operators.latest import latest_per_key
 from velolake.session import materialize, require, run_together
 from velolake.sources import bronze
@@ -34,7 +34,7 @@ def land_feed(polls: DataFrame, lake_root: str, feed: Feed) -> DataFrame:
     attempts = materialize(polls.withColumn("verdict", attempt_verdict()).drop("payload"))
     accepted = attempts.where(F.col("verdict") == ACCEPTED)
     winners = latest_per_key(accepted, bronze.RUN_KEY, bronze.ATTEMPT_RECENCY).select("poll_id")
-    runs = polls.join(broadcast_within(winners, attempts.count()), "poll_id", "left_semi")
+    runs = polls.join(broadcast_if_small(winners), "poll_id", "left_semi")
     bronze.write_runs(runs, feed.bronze_path(lake_root))
     return attempts
 

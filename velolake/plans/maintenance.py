@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from velolake.functions.parsing import all_present
 from velolake.functions.times import date_of
+from velolake.operators.joins import broadcast_if_small
 from velolake.operators.sequences import change_points
 from velolake.plans.gold import STATION_HOUR, last_per_stamp, station_fact, with_join_hour
 from velolake.session import materialize
@@ -25,7 +26,8 @@ def merge_backlog(warehouse: Warehouse, backlog: DataFrame, clock: datetime) ->
     """
     fact = warehouse.hourly_table(FACT)
     incoming = materialize(station_fact(backlog, clock))
-    stored = fact.read(distinct_dates(incoming, "join_hour"))
+    touched_dates = distinct_dates(incoming, "join_hour")
+    stored = fact.read(touched_dates)
 
     # A key has at most two contenders, one from each side.
     best_first = Window.partitionBy(*STATION_HOUR).orderBy(
@@ -48,14 +50,8 @@ def merge_backlog(warehouse: Warehouse, backlog: DataFrame, clock: datetime) ->
     if changed_dates := distinct_dates(changes, "join_hour"):
         warehouse.update(FACT, fact.on_dates(merged, changed_dates))
 
-    key = F.struct(*STATION_HOUR).alias("key")
-    return (
-        fact.read()
-        .select("*", key)
-        .join(changes.select(key, "action"), "key", "left")
-        .drop("key")
-        .fillna({"action": "kept"})
-    )
+    untouched = fact.read_except(touched_dates).withColumn("action", F.lit("kept"))
+    return untouched.unionByName(merged)
 
 
 def compact_readings(readings: DataFrame, path: str) -> DataFrame:
@@ -85,7 +81,7 @@ def station_history(readings: DataFrame) -> DataFrame:
     Rows that lack any of these are skipped, and a return to earlier values is a new version.
     """
     complete = readings.where(all_present("station_id", "observation_time", *VERSIONED_COLUMNS))
-    observed = last_per_stamp(complete).withColumn("attributes", F.struct(*VERSIONED_COLUMNS))
+    observed = _possible_changes(complete).withColumn("attributes", F.struct(*VERSIONED_COLUMNS))
     return change_points(observed, ["station_id"], "observation_time", "attributes").select(
         "station_id",
         F.col("ordinal").cast("int").alias("version"),
@@ -99,6 +95,27 @@ def station_history(readings: DataFrame) -> DataFrame:
     )
 
 
+def _possible_changes(readings: DataFrame) -> DataFrame:
+    """One row per stamp at which a version may start.
+
+    Attributes seldom change. A day on which a station shows just one set of them is stood for by
+    its first stamp, which map-side grouping finds, so only the few other days are put in order.
+    """
+    station_day = ["station_id", DATE]
+    dated = readings.withColumn(DATE, date_of(F.col("observation_time")))
+    openings = materialize(
+        dated.groupBy(*station_day, *VERSIONED_COLUMNS).agg(
+            F.min("observation_time").alias("observation_time")
+        )
+    )
+    mixed_days = broadcast_if_small(
+        openings.groupBy(station_day).count().where("count > 1").select(station_day)
+    )
+    steady = openings.join(mixed_days, station_day, "left_anti")
+    detailed = last_per_stamp(dated.join(mixed_days, station_day, "left_semi"))
+    return steady.unionByName(detailed.select(steady.columns))
+
+
 def load_restatements(readings: DataFrame) -> DataFrame:
     """Per silver load and date it touches, the station-hours it adds, restates or leaves as is.
 

@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from velolake.functions.aggregates import total_where
 from velolake.functions.parsing import all_present
 from velolake.functions.times import (
     date_of,
@@ -146,30 +147,42 @@ def _fields(payload: str) -> Iterator[tuple[str, str, int]]:
 
 
 def property_keys(records: DataFrame) -> DataFrame:
-    """Per property key of the station records: how often it occurs, repeats and holds a number."""
-    keys, value = F.col("keys"), F.col("entry.value")
-    entries = (
-        records.select("id", F.array_compact("additionalproperties").alias("entries"))
-        .withColumn("keys", F.col("entries.key"))
-        .select("id", "keys", F.posexplode("entries").alias("position", "entry"))
-    )
-    # Counting a key's earlier entries within its own list avoids grouping by record.
-    earlier = F.slice(keys, 1, F.col("position"))
-    repeat = F.array_size(F.filter(earlier, lambda key: key.eqNullSafe(F.col("entry.key"))))
-    return (
-        entries.withColumn("repeat", repeat)
-        .groupBy(F.col("entry.key").alias("property_key"))
+    """Per property key of the station records: how often it occurs, repeats and holds a number.
+
+    Records repeat the same few lists of keys, and a station the same values, so both are counted
+    first and examined once each.
+    """
+    copies, value = F.col("count"), F.col("value")
+    listed = records.select("id", F.array_compact("additionalproperties").alias("entries"))
+    of_entries = (
+        listed.select("id", F.inline("entries"))
+        .groupBy("key", "id", "value")
+        .count()
+        .groupBy("key")
         .agg(
-            F.count("*").alias("entries"),
-            F.count_if(F.col("repeat") == 0).alias("records"),
-            F.count_if(F.col("repeat") == 1).alias("repeating_records"),
+            F.sum(copies).alias("entries"),
             F.count_distinct("id").alias("stations"),
-            F.count_if(value.isNull()).alias("null_values"),
-            F.count_if(value.rlike(r"\A[0-9]+\z")).alias("digit_values"),
+            total_where(value.isNull(), copies).alias("null_values"),
+            total_where(value.rlike(r"\A[0-9]+\z"), copies).alias("digit_values"),
             F.count_distinct(value).alias("distinct_values"),
             F.max(F.length(value)).alias("longest_value"),
         )
     )
+    uses = F.array_size(F.filter("keys", lambda key: key.eqNullSafe(F.col("property_key"))))
+    of_records = (
+        listed.groupBy(F.col("entries.key").alias("keys"))
+        .count()
+        .withColumn("property_key", F.explode(F.array_distinct("keys")))
+        .groupBy("property_key")
+        .agg(F.sum(copies).alias("records"), total_where(uses > 1, copies).alias("repeating"))
+    )
+    return of_records.join(of_entries, F.col("property_key").eqNullSafe(F.col("key"))).select(
+        "property_key",
+        "entries",
+        "records",
+        F.col("repeating").alias("repeating_records"),
+        *of_entries.drop("key", "entries").columns,
+    )
 
 
 def freshness(station_readings: DataFrame, weather_readings: DataFrame) -> DataFrame:

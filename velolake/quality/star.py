@@ -7,9 +7,10 @@ from velolake.functions.aggregates import total
 from velolake.functions.parsing import all_present
 from velolake.functions.stock import is_stressed
 from velolake.functions.times import hours_between
-from velolake.operators.joins import lookup
+from velolake.operators.joins import broadcast_if_small, lookup
 from velolake.plans.gold import STATION_HOUR, STATION_RECENCY, with_join_hour
 from velolake.plans.hourly import station_timeline
+from velolake.session import materialize
 
 
 def coverage(station_readings: DataFrame, weather_readings: DataFrame) -> DataFrame:
@@ -36,20 +37,26 @@ def coverage(station_readings: DataFrame, weather_readings: DataFrame) -> DataFr
 
 
 def survivor_conflicts(readings: DataFrame) -> DataFrame:
-    """Station-hours whose rows disagree on the bike count, and whether the fact hides stress."""
+    """Station-hours whose rows disagree on the bike count, and whether the fact hides stress.
+
+    Conflicts are rare, so a narrow pass finds them before their rows are looked at in full.
+    """
+    timed = with_join_hour(readings.where(all_present("station_id", "observation_time")))
+    extremes = [F.min("nb_bikes").alias("min_bikes"), F.max("nb_bikes").alias("max_bikes")]
+    disputed = timed.groupBy(*STATION_HOUR).agg(*extremes).where("min_bikes < max_bikes")
+    disputed = broadcast_if_small(materialize(disputed.select(*STATION_HOUR)))
+
     kept_stressed = is_stressed(F.col("kept.nb_bikes"), F.col("kept.nb_docks"))
     return (
-        with_join_hour(readings.where(all_present("station_id", "observation_time")))
+        timed.join(disputed, list(STATION_HOUR), "left_semi")
         .groupBy(*STATION_HOUR)
         .agg(
             F.count("*").alias("readings"),
             F.count_distinct("observation_time").alias("stamps"),
-            F.min("nb_bikes").alias("min_bikes"),
-            F.max("nb_bikes").alias("max_bikes"),
+            *extremes,
             F.bool_or(is_stressed(F.col("nb_bikes"), F.col("nb_docks"))).alias("saw_stress"),
             F.max(F.struct(*STATION_RECENCY)).alias("kept"),
         )
-        .where("min_bikes < max_bikes")
         .withColumn("kept_bikes", F.col("kept.nb_bikes"))
         .withColumn("hides_stress", F.col("saw_stress") & ~kept_stressed)
         .drop("saw_stress", "kept")

@@ -16,7 +16,7 @@ from velolake.functions.weather import (
     PLAUSIBLE_RANGES,
     is_plausible,
 )
-from velolake.operators.joins import broadcast_within
+from velolake.operators.joins import broadcast_if_small
 from velolake.operators.sequences import exact_medians
 from velolake.plans.gold import with_join_hour
 from velolake.plans.silver import COUNTER_PROPERTIES
@@ -75,7 +75,7 @@ def validate_weather(readings: DataFrame, folder: str) -> Split:
     medians = materialize(exact_medians(timed, ["join_hour"], "temperature_celsius"))
     judged = (
         with_join_hour(readings)
-        .join(broadcast_within(medians, medians.count()), "join_hour", "left")
+        .join(broadcast_if_small(medians), "join_hour", "left")
         .select(*readings.columns, _reasons(weather_rules(F.col("median"))).alias("reasons"))
     )
     return _split(readings, judged, folder)

@@ -28,6 +28,7 @@ _LABEL_TYPES = {
 }
 _LABEL_FORMAT = '{"district_id":%s,"run_ts":"%s","fetched_at":"%s","poll_id":%s,"body":'
 _LABEL_PATTERN = "^" + _LABEL_FORMAT.replace("{", r"\{").replace("%s", '([^",]+)')
+_LONGEST_LABEL = 200
 
 
 def run_folders() -> dict[str, Column]:
@@ -52,9 +53,9 @@ def stored_folders(runs: DataFrame, feed_folder: str) -> list[str]:
 
 def read_runs(spark: SparkSession, folders: list[str]) -> DataFrame:
     """The landed runs in ``folders``: their identity and their ``payload``."""
-    lines = spark.read.text(folders) if folders else spark.createDataFrame([], "value string")
+    lines = spark.read.text(folders) if folders else files.no_rows(spark, "value string")
     label = [
-        F.regexp_extract("value", _LABEL_PATTERN, group).try_cast(data_type).alias(name)
+        _label(F.col("value"), group).try_cast(data_type).alias(name)
         for group, (name, data_type) in enumerate(_LABEL_TYPES.items(), start=1)
     ]
     return lines.select(*label, _body(F.col("value")).alias("payload"))
@@ -73,12 +74,11 @@ def write_runs(runs: DataFrame, feed_folder: str) -> None:
         runs = latest_per_key(both, RUN_KEY, (*ATTEMPT_RECENCY, "is_new"))
 
     label = F.format_string(_LABEL_FORMAT, *(F.col(name).cast("string") for name in _LABEL_TYPES))
-    # In valid JSON a raw line break can only be spacing between tokens.
-    one_line = F.replace(F.replace("payload", F.lit("\n")), F.lit("\r"))
+    line = F.concat(label, _on_one_line(F.col("payload")), F.lit("}"))
     folders = list(run_folders())
     (
         runs.withColumns(run_folders())
-        .select(F.concat(label, one_line, F.lit("}")).alias("value"), *folders)
+        .select(line.alias("value"), *folders)
         .hint("rebalance", *folders)
         .write.partitionBy(*folders)
         .mode("overwrite")
@@ -116,7 +116,18 @@ def parse_records(bodies: DataFrame, feed: Feed) -> DataFrame:
     return records.toDF(*(name.lower() for name in records.columns))
 
 
+def _label(line: Column, group: int = 0) -> Column:
+    return F.regexp_extract(F.left(line, F.lit(_LONGEST_LABEL)), _LABEL_PATTERN, group)
+
+
 def _body(line: Column) -> Column:
-    label_length = F.length(F.regexp_extract(line, _LABEL_PATTERN, 0))
-    inside = line.substr(label_length + 1, F.length(line) - label_length - 1)
-    return F.when(label_length > 0, inside).otherwise(line)
+    """The line without its label. Cutting bytes spares counting the characters of a long body."""
+    label_size = F.octet_length(_label(line))
+    inside = line.cast("binary").substr(label_size + 1, F.octet_length(line) - label_size - 1)
+    return F.when(label_size > 0, inside.cast("string")).otherwise(line)
+
+
+def _on_one_line(payload: Column) -> Column:
+    """Valid JSON without its raw line breaks, which can only be spacing between tokens."""
+    is_broken = payload.contains("\n") | payload.contains("\r")
+    return F.when(is_broken, F.regexp_replace(payload, "[\r\n]", "")).otherwise(payload)

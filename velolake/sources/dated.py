@@ -1,10 +1,10 @@
 """Tables with one folder per date, so that late data rewrites days and not history."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,12 +14,21 @@ from velolake.sources import files
 
 DATE = "observation_date"
 
+Dates = Collection[date | None]
+
 
 def distinct_dates(rows: DataFrame, time_column: str) -> list[date | None]:
     """The dates that occur in ``rows``: a list bounded by the calendar, not by the data."""
     return [day for (day,) in rows.select(date_of(F.col(time_column))).distinct().collect()]
 
 
+def falls_on(time_column: str, dates: Dates) -> Column:
+    """Whether a row's time is on one of ``dates``, among which None stands for a null time."""
+    day = date_of(F.col(time_column))
+    known = [one for one in dates if one is not None]
+    return day.isin(known) | (day.isNull() & F.lit(None in dates))
+
+
 @dataclass(frozen=True)
 class DatedTable:
     """A table partitioned by the date of ``time_column``; null times get a folder of their own."""
@@ -31,21 +40,17 @@ class DatedTable:
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, dates: Iterable[date | None] | None = None) -> DataFrame:
+    def read(self, dates: Dates | None = None) -> DataFrame:
         """The stored rows, pruned to ``dates`` if given. A table never written is empty."""
-        if not files.exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema)
-        data_fields = [column for column in self.schema if column.name != DATE]
-        stored = self.spark.read.load(
-            self.path, self.file_format, StructType(data_fields).add(DATE, "date"), **self.options
-        )
-        if dates is not None:
-            stored = _on_dates(stored, DATE, list(dates))
-        return stored.select(self.schema.names)
+        return self._read_folders(F.lit(True) if dates is None else falls_on(DATE, dates))
 
-    def on_dates(self, rows: DataFrame, dates: list[date | None]) -> DataFrame:
+    def read_except(self, dates: Dates) -> DataFrame:
+        """The stored rows of all dates but ``dates``."""
+        return self._read_folders(~falls_on(DATE, dates).eqNullSafe(True))
+
+    def on_dates(self, rows: DataFrame, dates: Dates) -> DataFrame:
         """Those of ``rows`` that this table would file under ``dates``."""
-        return _on_dates(rows, self.time_column, dates)
+        return rows.where(falls_on(self.time_column, dates))
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that replaces the whole table.
@@ -95,8 +100,11 @@ class DatedTable:
             folder = f"{self.path}/{DATE}={emptied or '__HIVE_DEFAULT_PARTITION__'}"
             wanted.drop(DATE).limit(0).write.save(folder, self.file_format, "overwrite")
 
-
-def _on_dates(rows: DataFrame, time_column: str, dates: list[date | None]) -> DataFrame:
-    day = date_of(F.col(time_column))
-    known = [one for one in dates if one is not None]
-    return rows.where(day.isin(known) | (day.isNull() & F.lit(None in dates)))
+    def _read_folders(self, wanted: Column) -> DataFrame:
+        if not files.exists(self.spark, self.path):
+            return files.no_rows(self.spark, self.schema)
+        data_fields = [column for column in self.schema if column.name != DATE]
+        stored = self.spark.read.load(
+            self.path, self.file_format, StructType(data_fields).add(DATE, "date"), **self.options
+        )
+        return stored.where(wanted).select(self.schema.names)

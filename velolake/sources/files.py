@@ -29,6 +29,11 @@ def replace_parquet(rows: DataFrame, path: str) -> DataFrame:
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that reading it starts no task."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)

@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 
 from velolake.functions.parsing import all_present
 from velolake.functions.stock import stress_state
-from velolake.functions.times import plus_hours
-from velolake.operators.sequences import change_points
+from velolake.functions.times import date_of, plus_hours
+from velolake.operators.sequences import change_points, splice_changes
 from velolake.plans import gold
 from velolake.plans.hourly import counted_observations
 from velolake.sources.dated import DATE, DatedTable
@@ -89,36 +89,25 @@ def _keep_timeline(
 def _daily_turns(known: DataFrame) -> DataFrame:
     """Each station's first state of a date and its changes of state during that date."""
     state = F.coalesce(stress_state(F.col("nb_bikes"), F.col("nb_docks")), F.lit(NORMAL))
-    states = gold.last_per_stamp(known).withColumn("state", state)
-    return change_points(states, ["station_id", DATE], "observation_time", "state").select(
-        "station_id",
-        F.col("observation_time").alias("alert_time"),
-        "state",
-        F.col("previous_value").alias("previous_state"),
-        F.col("previous_time").alias("previous_alert_time"),
-        "ordinal",
-        F.col("next_time").isNull().alias("closes_day"),
+    states = gold.last_per_stamp(known).select(
+        "station_id", DATE, F.col("observation_time").alias("alert_time"), state.alias("state")
     )
+    return change_points(states, ["station_id", DATE], "alert_time", "state").drop(DATE)
 
 
 def _stitch_alerts(turns: DataFrame) -> DataFrame:
     """Drop the openings of days that only continue a state, and link alerts across days.
 
-    Other days bear on a day's first two turns only, and depend on its last one only, so a
-    flapping station brings at most three rows a day to the window.
+    A station starts out normal, so a normal first observation is no alert and precedes none.
     """
-    opens_day = F.col("ordinal") <= 2
-    at_edge = opens_day | F.col("closes_day")
-    timeline = Window.partitionBy("station_id").orderBy("alert_time")
-    state_before = F.coalesce("previous_state", F.lag("state", 1, NORMAL).over(timeline))
-    alert_before = F.when(opens_day, F.lag("alert_time").over(timeline))
-    edges = (
-        turns.where(at_edge)
-        .withColumn("previous_state", state_before)
+    day = date_of(F.col("alert_time"))
+    follows_normal_start = (F.col("ordinal") == 2) & (F.col("previous_value") == NORMAL)
+    return (
+        splice_changes(turns, ["station_id"], day, "alert_time", "state")
+        .withColumn("previous_state", F.coalesce("previous_value", F.lit(NORMAL)))
         .where("state != previous_state")
-        .withColumn("previous_alert_time", alert_before.otherwise(F.col("previous_alert_time")))
+        .withColumn("previous_alert_time", F.when(~follows_normal_start, F.col("previous_time")))
     )
-    return edges.unionByName(turns.where(~at_edge))
 
 
 def _daily_sessions(known: DataFrame) -> DataFrame:
