@@ -7,18 +7,20 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tests.support.tables import SCHEMAS
+from tests.support.tables import SCHEMAS, arrow
 from velolake.definitions import sql_definitions, with_shared_terms
 
 
 def duckdb_table(folder: str | Path, sql: str) -> pa.Table:
-    """The result of ``sql`` over whichever tables ``folder`` holds."""
+    """The result of ``sql`` over the tables in ``folder``; one that it lacks is empty."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(folder, f"{name}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            else:
+                connection.register(name, arrow(name, ()))
         return pa.table(connection.sql(sql))
 
 

@@ -20,7 +20,9 @@ def land(spark, tmp_path):
     def run(*attempts: dict) -> dict[int, str]:
         landing.land_feed(frame(spark, "bike_polls", attempts), str(tmp_path), BIKE)
         stored = bronze.read_runs(spark, [BIKE.bronze_path(str(tmp_path))])
-        return dict(rows_of(stored, "poll_id", "payload"))
+        bodies = rows_of(stored, "poll_id", "payload")
+        assert len(bodies) == len(dict(bodies))
+        return dict(bodies)
 
     return run
 
@@ -41,11 +43,24 @@ def test_landing_a_run_again_replaces_that_run_and_no_other(land, tmp_path):
     assert other_stamp and other_stamp <= data_files(tmp_path)
 
 
-def test_repeats_failures_and_older_fetches_change_nothing(land):
-    landed = land(poll(5, "[5]"))
-    assert land(poll(5, "[5]")) == landed
+def test_another_district_lands_without_rewriting_the_first(land, tmp_path):
+    land(poll(1, "[1]"))
+    first = data_files(tmp_path)
+    assert land(poll(2, "[2]", district_id=2)) == {1: "[1]", 2: "[2]"}
+    assert first < data_files(tmp_path)
+
+
+def test_a_replacement_and_a_new_run_of_one_stamp_both_land_once(land):
+    land(poll(1, "[1]"))
+    assert land(poll(1, "[9]"), poll(2, "[2]", district_id=2)) == {1: "[9]", 2: "[2]"}
+
+
+def test_repeats_failures_and_older_fetches_change_nothing(land, tmp_path):
+    landed, written = land(poll(5, "[5]\n")), data_files(tmp_path)
+    assert land(poll(5, "[5]\n")) == landed
     assert land(poll(6, "[6]", 500), poll(7, "<html>"), poll(8, None, None)) == landed
     assert land(poll(4, "[4]")) == landed
+    assert data_files(tmp_path) == written
 
 
 def test_files_of_bare_bodies_are_read_beside_landed_ones(spark, land, tmp_path):

@@ -178,3 +178,5 @@ def test_catching_up_after_each_ingest_equals_a_full_rebuild(spark, tmp_path):
     silver.rebuild_silver(spark, root, CLOCK)
     rebuilt = gold.rebuild_gold(spark, root, "rebuilt", CLOCK)
     assert_same_rows(gold.read_star(streamed), gold.read_star(rebuilt))
+    appended = files.read_parquet(spark, BIKE.streamed_silver_path(root), BIKE.silver_schema)
+    assert_same_rows(appended, silver.read_silver(spark, root, BIKE))

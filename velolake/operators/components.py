@@ -63,7 +63,8 @@ def with_components(
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their labels, where they have one."""
-    joined = lookup(rows, labels.toDF(column, "_new"), column, "left")
+    renames = labels.select(F.col("node").alias(column), F.col("label").alias("_new"))
+    joined = lookup(rows, renames, column, "left")
     return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 

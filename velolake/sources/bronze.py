@@ -8,12 +8,12 @@ since a file per district and hour would bury the file system, so a line names i
 Files that other pollers drop anywhere below the feed's folder, each line a bare body, are read too.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velolake.functions.parsing import STRICT_JSON
 from velolake.functions.times import compact_date, compact_stamp
-from velolake.operators.latest import latest_per_key
+from velolake.session import materialize
 from velolake.sources import files
 from velolake.sources.feeds import Feed
 
@@ -64,39 +64,30 @@ def read_runs(spark: SparkSession, folders: list[str]) -> DataFrame:
 def write_runs(runs: DataFrame, feed_folder: str) -> None:
     """Store one valid JSON ``payload`` per run, unless a more recent fetch of it is stored.
 
-    Only the folders of these runs' stamps are rewritten, and other districts' lines in them are
-    carried over.
+    A new run is appended and a run that is already there is left alone, so a stream over the
+    folder reads each once. A stamp's folder is rewritten only when a body in it is replaced, and
+    the other districts' lines are then carried over.
     """
-    runs = runs.select(*_LABEL_TYPES, "payload")
+    runs = runs.select(*_LABEL_TYPES, _on_one_line(F.col("payload")).alias("payload"))
     if occupied := stored_folders(runs, feed_folder):
-        stored = read_runs(runs.sparkSession, occupied).withColumn("is_new", F.lit(False))
-        both = stored.unionByName(runs.withColumn("is_new", F.lit(True)))
-        runs = latest_per_key(both, RUN_KEY, (*ATTEMPT_RECENCY, "is_new"))
-
-    label = F.format_string(_LABEL_FORMAT, *(F.col(name).cast("string") for name in _LABEL_TYPES))
-    line = F.concat(label, _on_one_line(F.col("payload")), F.lit("}"))
-    folders = list(run_folders())
-    (
-        runs.withColumns(run_folders())
-        .select(line.alias("value"), *folders)
-        .hint("rebalance", *folders)
-        .write.partitionBy(*folders)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .text(feed_folder)
-    )
+        merged = materialize(_merge_runs(read_runs(runs.sparkSession, occupied), runs))
+        stale = merged.where("replaces").select("run_id").distinct()
+        rewrite = _line_writer(merged.join(stale, "run_id", "left_semi"))
+        rewrite.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(feed_folder)
+        runs = merged.where("is_first").join(stale, "run_id", "left_anti")
+    _line_writer(runs).mode("append").text(feed_folder)
 
 
 def read_records(spark: SparkSession, lake_root: str, feed: Feed) -> DataFrame:
     """Every record of every landed body of ``feed``, over all dates."""
     lines = spark.read.text(feed.bronze_path(lake_root), recursiveFileLookup=True)
-    return parse_records(lines.select(_body(F.col("value")).alias("payload")), feed)
+    return parse_records(_bodies(lines), feed)
 
 
 def stream_records(spark: SparkSession, lake_root: str, feed: Feed) -> DataFrame:
     """The records of ``feed`` as a stream of newly landed files."""
-    lines = spark.readStream.text(feed.bronze_path(lake_root), recursiveFileLookup=True)
-    return parse_records(lines.select(_body(F.col("value")).alias("payload")), feed)
+    lines = files.stream_reader(spark).text(feed.bronze_path(lake_root), recursiveFileLookup=True)
+    return parse_records(_bodies(lines), feed)
 
 
 def parse_records(bodies: DataFrame, feed: Feed) -> DataFrame:
@@ -116,6 +107,39 @@ def parse_records(bodies: DataFrame, feed: Feed) -> DataFrame:
     return records.toDF(*(name.lower() for name in records.columns))
 
 
+def _merge_runs(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The more recent of each run's two bodies, and whether it is the first or replaces another."""
+    newest_first = (F.desc(name) for name in (*ATTEMPT_RECENCY, "is_new"))
+    contenders = Window.partitionBy(*RUN_KEY).orderBy(*newest_first)
+    version = F.struct(*ATTEMPT_RECENCY, "payload")
+    displaced = F.lead(version).over(contenders)
+    return (
+        stored.withColumn("is_new", F.lit(False))
+        .unionByName(incoming.withColumn("is_new", F.lit(True)))
+        .withColumns({"place": F.row_number().over(contenders), "differs": displaced != version})
+        .where("place = 1")
+        .withColumn("is_first", F.col("is_new") & F.col("differs").isNull())
+        .withColumn("replaces", F.col("is_new") & F.col("differs"))
+        .withColumns(run_folders())
+    )
+
+
+def _line_writer(runs: DataFrame) -> DataFrameWriter:
+    """Rebalancing gives each stamp few files, and splits one that is too large for a task."""
+    label = F.format_string(_LABEL_FORMAT, *(F.col(name).cast("string") for name in _LABEL_TYPES))
+    folders = run_folders()
+    return (
+        runs.withColumns(folders)
+        .select(F.concat(label, "payload", F.lit("}")).alias("value"), *folders)
+        .hint("rebalance", *folders)
+        .write.partitionBy(*folders)
+    )
+
+
+def _bodies(lines: DataFrame) -> DataFrame:
+    return lines.where(F.trim("value") != "").select(_body(F.col("value")).alias("payload"))
+
+
 def _label(line: Column, group: int = 0) -> Column:
     return F.regexp_extract(F.left(line, F.lit(_LONGEST_LABEL)), _LABEL_PATTERN, group)
 

@@ -26,6 +26,10 @@ class Feed:
         """The flat Parquet table."""
         return f"{lake_root}/silver/{self.name}"
 
+    def streamed_silver_path(self, lake_root: str) -> str:
+        """The flat table that streams append to. It has a commit log, so no batch job writes it."""
+        return f"{lake_root}/silver/streamed_{self.name}"
+
 
 BIKE = Feed("bike", schemas.BIKE_RECORD, schemas.SILVER_BIKE)
 WEATHER = Feed("weather", schemas.WEATHER_RECORD, schemas.SILVER_WEATHER)

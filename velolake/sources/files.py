@@ -1,21 +1,25 @@
 """Plain Parquet tables, and folder listings on any file system that Spark can read."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+BYTES_PER_BATCH = 512 * 2**30
+
 
 def read_parquet(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read a Parquet file or folder with a declared schema."""
     return spark.read.schema(schema).parquet(path)
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A file stream reader that takes a large backlog in batches, so a stop loses only one."""
+    return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet folder, or a single Parquet file, as a stream of its files."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = stream_reader(spark).schema(schema)
     file_system, location = _locate(spark, path)
     if file_system.isFile(location):
         # A file stream takes a folder or a pattern, so name the file by a pattern.

@@ -86,11 +86,11 @@ def upsert_weather(
 def catch_up(warehouse: Warehouse, clock: datetime | None = None) -> None:
     """Carry whatever has landed in the warehouse's lake since the last call into the star.
 
-    Streams only add. A run that is landed again is read again, which gold absorbs if the body is
-    the same or newer; to withdraw rows of a corrected body, rebuild silver and gold.
+    Streams only add. When a landed body is replaced, its stamp's files are read again, and gold
+    absorbs the repeats; to withdraw the rows of the replaced body, rebuild silver and gold.
     """
     spark, root = warehouse.spark, warehouse.lake_root
-    paths = {feed: f"{root}/silver/streamed_{feed.name}" for feed in FEEDS}
+    paths = {feed: feed.streamed_silver_path(root) for feed in FEEDS}
 
     def start_silver(feed: Feed) -> StreamingQuery:
         records = bronze.stream_records(spark, root, feed)
