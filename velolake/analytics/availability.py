@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from velolake.functions.aggregates import total, trailing_days, whole_calendar
+from velolake.functions.aggregates import total, trailing_days
 from velolake.functions.times import (
     MICROS_PER_HOUR,
     MICROS_PER_SECOND,
@@ -102,12 +102,15 @@ def starvation_sketches(readings: DataFrame) -> DataFrame:
 
 
 def starved_stations(sketches: DataFrame) -> DataFrame:
-    """Distinct starved stations per date, trailing week and to date, from the summaries alone."""
+    """Distinct starved stations per date, trailing week and to date, from the summaries alone.
+
+    The windows run in one task, over one sketch of fixed size per date, however large the network.
+    """
     merged = F.theta_union_agg("stations", SKETCH_LOG_SIZE)
     periods = {
         "stations_day": F.col("stations"),
         "stations_7d": merged.over(trailing_days("service_date", 7)),
-        "stations_to_date": merged.over(whole_calendar().orderBy("service_date")),
+        "stations_to_date": merged.over(Window.orderBy("service_date")),
     }
     estimates = {name: F.theta_sketch_estimate(sketch) for name, sketch in periods.items()}
     return sketches.withColumns(estimates).drop("stations")

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velolake.functions.aggregates import total_where, trailing_days, whole_calendar
+from velolake.functions.aggregates import total_where
 from velolake.functions.parsing import all_present
 from velolake.functions.times import date_of
 from velolake.functions.weather import ADVERSE, FAIR, UNKNOWN
 from velolake.plans.hourly import with_flow, with_weather
+from velolake.session import materialize
 
 DOCKED = {"e_bikes_docked": "nb_e_bikes", "standard_bikes_docked": "nb_standard_bikes"}
 DEPARTURES = ("e_bike_departures", "standard_departures")
@@ -35,7 +36,8 @@ def weather_mix(hours: DataFrame, dim_weather: DataFrame) -> DataFrame:
 
 def share_trend(hours: DataFrame) -> DataFrame:
     """The e-bike share of docked bikes per date and trailing week, and hours without an e-bike."""
-    week = trailing_days("service_date", 7)
+    is_own_date = F.col("days_later") == 0
+    of_date = {name: total_where(is_own_date, F.col(name)) for name in DOCKED}
     standard_only = (F.col("nb_e_bikes") == 0) & (F.col("nb_standard_bikes") > 0)
     return (
         hours.where(all_present(*DOCKED.values()))
@@ -44,13 +46,15 @@ def share_trend(hours: DataFrame) -> DataFrame:
             *(F.sum(count).alias(name) for name, count in DOCKED.items()),
             F.count_if(standard_only).alias("standard_only_hours"),
         )
-        .select(
-            "service_date",
-            *DOCKED,
-            _share(*map(F.col, DOCKED)).alias("e_bike_share"),
-            _share(*(F.sum(name).over(week) for name in DOCKED)).alias("e_bike_share_7d"),
-            "standard_only_hours",
+        .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        .groupBy(F.date_add("service_date", "days_later").alias("service_date"))
+        .agg(
+            *(docked.alias(name) for name, docked in of_date.items()),
+            _share(*of_date.values()).alias("e_bike_share"),
+            _share(*map(F.sum, DOCKED)).alias("e_bike_share_7d"),
+            F.sum(F.when(is_own_date, F.col("standard_only_hours"))).alias("standard_only_hours"),
         )
+        .where(all_present("standard_only_hours"))
     )
 
 
@@ -92,7 +96,7 @@ def weather_resilience(hours: DataFrame, dim_weather: DataFrame) -> DataFrame:
         .groupBy("join_hour")
         .agg(*(F.sum(name).alias(name) for name in DEPARTURES))
     )
-    daily = (
+    daily = materialize(
         with_weather(hourly, dim_weather)
         .where(F.col("weather_class") != UNKNOWN)
         .groupBy(date_of(F.col("join_hour")))
@@ -103,7 +107,8 @@ def weather_resilience(hours: DataFrame, dim_weather: DataFrame) -> DataFrame:
             )
         )
     )
-    overall = {name: F.sum(name).over(whole_calendar()) for name in sums}
+    totals = daily.agg(*(F.sum(name).alias(name) for name in sums)).first()
+    overall = {name: F.lit(totals[name]).cast("bigint") for name in sums}
     without_date = {name: overall[name] - F.col(name) for name in sums}
 
     dates = F.count("*")

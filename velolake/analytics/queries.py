@@ -142,6 +142,11 @@ def lost_hires_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return stress.lost_hires(History(spark, data_dir).hours)
 
 
+def station_resize_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether adding or removing docks changed a station's stress and turnover."""
+    return stress.resize_effects(History(spark, data_dir).hours)
+
+
 def time_weighted_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds empty and full per station and day."""
     return availability.time_in_state(History(spark, data_dir).readings)

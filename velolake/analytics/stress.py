@@ -7,7 +7,7 @@ from velolake.functions.aggregates import total, total_where
 from velolake.functions.stock import EMPTY, FULL, positive_part
 from velolake.functions.times import next_hour, plus_hours
 from velolake.operators.latest import top_per_key
-from velolake.plans.hourly import SLOT, flow_hours, station_timeline, with_slot
+from velolake.plans.hourly import SLOT, flow_hours, station_timeline, with_flow, with_slot
 
 
 def hotspots(hours: DataFrame, stations: DataFrame, count: int = 20) -> DataFrame:
@@ -125,6 +125,46 @@ def lost_hires(hours: DataFrame, stocked_from: int = 3) -> DataFrame:
     )
 
 
+def resize_effects(hours: DataFrame, least_hours: int = 24) -> DataFrame:
+    """Each lasting change of a station's capacity, with its stress and turnover before and after.
+
+    A capacity that holds for fewer than ``least_hours`` station-hours is taken for a glitch and
+    left out, so that the periods on either side of it can join up.
+    """
+
+    def periods(rows: DataFrame) -> DataFrame:
+        resized = F.col("nb_docks") != F.lag("nb_docks").over(station_timeline())
+        return (
+            rows.withColumn("resized", resized)
+            .withColumn("period", F.count_if("resized").over(station_timeline()))
+            .groupBy("station_id", "period", "nb_docks")
+            .agg(F.min("join_hour").alias("join_hour"), *(F.sum(of).alias(of) for of in sums))
+        )
+
+    sums = {
+        "hours": F.lit(1),
+        "stressed": F.col("state").isNotNull().cast("int"),
+        "flow_hours": F.col("is_flow_hour").cast("int"),
+        "turnover": F.col("turnover"),
+    }
+    measures = {
+        "docks": F.col("nb_docks"),
+        "hours": F.col("hours"),
+        "stress_rate": F.col("stressed") / F.col("hours"),
+        "turnover_rate": F.try_divide("turnover", "flow_hours"),
+    }
+    compared = []
+    for name, value in measures.items():
+        before = F.lag(value).over(station_timeline())
+        compared += [before.alias(f"{name}_before"), value.alias(f"{name}_after")]
+    lasting = periods(with_flow(hours).withColumns(sums)).where(F.col("hours") >= least_hours)
+    return (
+        periods(lasting)
+        .select("station_id", F.col("join_hour").alias("resized_at"), *compared)
+        .where("docks_before IS NOT NULL")
+    )
+
+
 def _state_counts() -> list[Column]:
     return [
         F.count("*").alias("observed_hours"),

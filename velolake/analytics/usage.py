@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velolake.functions.aggregates import total, total_where, trailing_days, whole_calendar
+from velolake.functions.aggregates import total, total_where, trailing_days
+from velolake.functions.masks import hour_mask, hours_in
 from velolake.functions.stock import EMPTY, FULL
 from velolake.functions.times import (
     RIDER_ZONE,
@@ -22,7 +23,9 @@ from velolake.plans.hourly import (
     with_slot,
     with_weather,
 )
+from velolake.session import materialize
 
+DASHBOARD_FILTERS = ("weather_class", "day_type", "hour_of_day")
 OCCUPANCY_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 
@@ -71,7 +74,7 @@ def network_stock(hours: DataFrame, carry_hours: int = 6) -> DataFrame:
     """
     hour, age = F.col("join_hour"), F.col("age")
     silence = hours_between(hour, F.lead(hour).over(station_timeline())) - 1
-    hourly = (
+    hourly = materialize(
         hours.withColumn("carried_for", F.least(silence, F.lit(carry_hours)))
         .groupBy("join_hour", "carried_for")
         .agg(
@@ -88,44 +91,62 @@ def network_stock(hours: DataFrame, carry_hours: int = 6) -> DataFrame:
             F.sum("docks").alias("docks"),
         )
     )
-    last_reported = F.max(F.when(F.col("reporting_stations") > 0, hour)).over(whole_calendar())
-    daily_peak = F.max("docked_bikes").over(Window.partitionBy(date_of(hour)))
-    return (
-        hourly.withColumn("last_reported", last_reported)
-        .where(hour <= F.col("last_reported"))
-        .withColumn("bikes_in_use", daily_peak - F.col("docked_bikes"))
-        .drop("last_reported")
-    )
+    last_reported = hourly.where("reporting_stations > 0").agg(F.max(hour)).scalar()
+    in_use = F.max("docked_bikes").over(Window.partitionBy(date_of(hour))) - F.col("docked_bikes")
+    return hourly.where(hour <= last_reported).withColumn("bikes_in_use", in_use)
 
 
 def dashboard_measures(hours: DataFrame, dim_weather: DataFrame) -> DataFrame:
     """The dashboard's measures under every combination of its filters; null means "all".
 
-    Each station is summed to the finest grain before the cube multiplies the rows by eight.
+    All filters depend on the hour alone, so the sums are cubed from one row per hour.
     """
-    hour = F.col("join_hour")
-    filters = ("weather_class", "day_type", "hour_of_day")
-    counts = ("station_hours", "empty_hours", "full_hours")
+    counts = {
+        "station_hours": F.count("*"),
+        "empty_hours": F.count_if(F.col("state") == EMPTY),
+        "full_hours": F.count_if(F.col("state") == FULL),
+    }
+    sums = {**counts, "bikes": F.sum("nb_bikes"), "docks": F.sum("nb_docks")}
+    hourly = hours.groupBy("join_hour").agg(*(value.alias(name) for name, value in sums.items()))
     return (
-        with_weather(hours, dim_weather)
-        .withColumns({"day_type": day_type(hour), "hour_of_day": F.hour(hour)})
-        .groupBy("station_id", *filters)
-        .agg(
-            F.count("*").alias("station_hours"),
-            F.count_if(F.col("state") == EMPTY).alias("empty_hours"),
-            F.count_if(F.col("state") == FULL).alias("full_hours"),
-            F.sum("nb_bikes").alias("bikes"),
-            F.sum("nb_docks").alias("docks"),
-        )
-        .cube(*filters)
+        _with_dashboard_filters(hourly, dim_weather)
+        .cube(*DASHBOARD_FILTERS)
+        .agg(*(F.sum(name).alias(name) for name in sums))
+        .unionByName(_stations_per_filter(hours, dim_weather), allowMissingColumns=True)
+        .groupBy(*DASHBOARD_FILTERS)
         .agg(
-            F.count_distinct("station_id").alias("stations"),
-            *(F.sum(name).alias(name) for name in counts),
+            *(F.sum(name).alias(name) for name in ("stations", *counts)),
             F.try_divide(F.sum("bikes"), F.sum("docks")).alias("occupancy"),
         )
     )
 
 
+def _with_dashboard_filters(rows: DataFrame, dim_weather: DataFrame) -> DataFrame:
+    hour = F.col("join_hour")
+    of_calendar = {"day_type": day_type(hour), "hour_of_day": F.hour(hour)}
+    return with_weather(rows, dim_weather).withColumns(of_calendar)
+
+
+def _stations_per_filter(hours: DataFrame, dim_weather: DataFrame) -> DataFrame:
+    """The exact distinct stations under every combination of the dashboard's filters.
+
+    A station's hours of the day travel as one mask, so it has 12 rows in the cube and not 300.
+    """
+    station, weather, day = "station_id", "weather_class", "day_type"
+    subtotals = [[station, weather, day], [station, weather], [station, day], [station]]
+    return (
+        _with_dashboard_filters(hours, dim_weather)
+        .groupBy(station, weather, day)
+        .agg(hour_mask(F.col("join_hour")).alias("seen"))
+        .groupingSets(subtotals, station, weather, day)
+        .agg(F.bit_or("seen").alias("seen"))
+        .groupBy(weather, day, "seen")
+        .agg(F.count("*").alias("stations"))
+        .withColumn("hour_of_day", F.explode(F.array_append(hours_in("seen"), None)))
+        .drop("seen")
+    )
+
+
 def occupancy_spread(hours: DataFrame, dim_weather: DataFrame) -> DataFrame:
     """Deciles and median of occupancy by weather and hour of day, within 0.1% of their rank."""
     occupancy = F.col("nb_bikes") / F.col("nb_docks")

@@ -17,11 +17,3 @@ def total_where(condition: Column, value: Column) -> Column:
 def trailing_days(date: str, days: int, *keys: str) -> WindowSpec:
     """A frame over the ``days`` calendar dates ending at the row's, whether or not they occur."""
     return Window.partitionBy(*keys).orderBy(F.unix_date(date)).rangeBetween(1 - days, 0)
-
-
-def whole_calendar() -> WindowSpec:
-    """A frame over all rows of a table already reduced to one row per date or hour.
-
-    It runs in one task, which is safe only because the calendar, not the data, sets its size.
-    """
-    return Window.partitionBy()

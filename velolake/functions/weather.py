@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # Condition labels exactly as the provider writes them.
 FAIR_CONDITIONS = ("Clear", "Clouds", "Mist", "Fog", "Haze")
 ADVERSE_CONDITIONS = ("Drizzle", "Rain", "Snow", "Thunderstorm")
+KNOWN_CONDITIONS = (*FAIR_CONDITIONS, *ADVERSE_CONDITIONS)
 
 # Inclusive bounds; values beyond them are wrong units or sensor error codes.
 PLAUSIBLE_RANGES = {

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,8 +52,7 @@ class Forecaster:
         """Learn from ``examples`` and save the model under ``path``."""
         examples = credible(examples)
         habits = files.replace_parquet(learn_habits(examples), f"{path}/habits")
-        described = with_habits(examples.where(target.applies()), habits, in_sample=True)
-        weights = _fit(described, target)
+        weights = _fit(examples.where(target.applies()), habits, target)
         entries = F.create_map(*(F.lit(part) for entry in weights.items() for part in entry))
         table = examples.sparkSession.range(1, numPartitions=1).select(F.explode(entries))
         files.replace_parquet(table.toDF("feature", "weight"), f"{path}/weights")
@@ -154,24 +153,24 @@ def _backtest(
     return Forecaster.train(target, examples.where(is_past), path).score(examples.where(~is_past))
 
 
-def _fit(described: DataFrame, target: Target) -> dict[str, float]:
+def _fit(examples: DataFrame, habits: DataFrame, target: Target) -> dict[str, float]:
     """The intercept and feature weights, rounded so that summation order cannot show in them."""
-    features = target.features()
-    training = described.select(
-        target.label().cast("double").alias("label"),
-        *(value.cast("double").alias(name) for name, value in features.items()),
-    ).persist()
-    try:
-        lowest, highest = training.agg(F.min("label"), F.max("label")).first()
-        if lowest == highest:
-            if target.family == "binomial":
-                return {INTERCEPT: _CERTAIN_LOG_ODDS if highest else -_CERTAIN_LOG_ODDS}
-            return {INTERCEPT: highest or 0.0}
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features")
-        regression = GeneralizedLinearRegression(family=target.family, regParam=_RIDGE, tol=1e-2)
-        model = regression.fit(vectors.transform(training))
-    finally:
-        training.unpersist()
+    label, features = target.label().cast("double"), target.features()
+    lowest, highest = examples.agg(F.min(label), F.max(label)).first()
+    if lowest == highest:
+        if target.family == "binomial":
+            return {INTERCEPT: _CERTAIN_LOG_ODDS if highest else -_CERTAIN_LOG_ODDS}
+        return {INTERCEPT: highest or 0.0}
+
+    training = with_habits(examples, habits, in_sample=True).select(
+        label.alias("label"), *(of.cast("double").alias(name) for name, of in features.items())
+    )
+    # Least squares takes a single pass; the other families take several.
+    if target.family != "gaussian":
+        training = materialize(training)
+    vectors = training.select("label", array_to_vector(F.array(*features)).alias("features"))
+    regression = GeneralizedLinearRegression(family=target.family, regParam=_RIDGE, tol=1e-2)
+    model = regression.fit(vectors)
     weights = {INTERCEPT: model.intercept, **dict(zip(features, model.coefficients, strict=True))}
     return {name: round(float(weight), 6) for name, weight in weights.items()}
 

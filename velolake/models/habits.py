@@ -35,16 +35,16 @@ def with_local_slot(rows: DataFrame) -> DataFrame:
     )
 
 
-def learn_habits(flows: DataFrame) -> DataFrame:
+def learn_habits(flows: DataFrame, *further: Column) -> DataFrame:
     """Sums of the ``MEASURES`` over each slot, its adjacent hours and its whole station.
 
-    The sums are whole numbers, so they do not depend on the order of the rows.
+    The sums are whole numbers, so they do not depend on the order of the rows. Any ``further``
+    aggregates over a slot are computed in the same pass.
     """
     station = Window.partitionBy("station_id")
     around = Window.partitionBy(*HABIT_SLOT[:2]).orderBy("local_hour").rangeBetween(-1, 1)
-    slots = flows.groupBy(*HABIT_SLOT).agg(
-        F.count("*").alias("slot_hours"), *(F.sum(name).alias(f"slot_{name}") for name in MEASURES)
-    )
+    sums = (F.sum(name).alias(f"slot_{name}") for name in MEASURES)
+    slots = flows.groupBy(*HABIT_SLOT).agg(F.count("*").alias("slot_hours"), *sums, *further)
     wider = {}
     for name in ("hours", *MEASURES):
         own = F.col(f"slot_{name}")
@@ -83,27 +83,30 @@ def with_habits(rows: DataFrame, habits: DataFrame, in_sample: bool = False) ->
     return rows.join(habits, list(HABIT_SLOT), "left").select(*rows.columns, *columns)
 
 
-def adverse_pace(flows: DataFrame) -> float:
+def pace_evidence(change: Column) -> list[Column]:
+    """The aggregates over a slot's flow hours from which ``adverse_pace`` works."""
+    is_adverse = F.col("weather_class") == ADVERSE
+    return [
+        F.count(F.when(is_adverse, change)).alias("adverse_hours"),
+        F.var_samp(F.when(is_adverse, change)).alias("adverse_variance"),
+        F.var_samp(F.when(~is_adverse, change)).alias("other_variance"),
+        F.var_samp(change).alias("variance"),
+    ]
+
+
+def adverse_pace(slots: DataFrame) -> float:
     """Riders in adverse weather as a share of riders otherwise, slot for slot; 1 if unknown.
 
     Hires and returns that come at random make the variance of the hourly change, not its size,
     grow with their number. So the variances within slots that saw both kinds of hour are compared,
     scaled so that a busy station weighs no more than a quiet one.
     """
-    is_adverse, change = F.col("weather_class") == ADVERSE, F.col("net_change")
-    weight = F.col("adverse_hours") - 1
-    slots = flows.groupBy(*HABIT_SLOT).agg(
-        F.count_if(is_adverse).alias("adverse_hours"),
-        F.var_samp(F.when(is_adverse, change)).alias("adverse"),
-        F.var_samp(F.when(~is_adverse, change)).alias("other"),
-        F.var_samp(change).alias("overall"),
-    )
-    scaled = (
-        F.try_divide(
-            total_where(all_present("adverse", "other"), weight * F.col(name)), F.avg("overall")
-        ).alias(name)
-        for name in ("adverse", "other")
-    )
-    stations = slots.groupBy("station_id").agg(*scaled)
-    (pace,) = stations.agg(F.try_divide(F.sum("adverse"), F.sum("other"))).first()
+    kinds, weight = ("adverse_variance", "other_variance"), F.col("adverse_hours") - 1
+
+    def scaled(kind: str) -> Column:
+        weighted = total_where(all_present(*kinds), weight * F.col(kind))
+        return F.try_divide(weighted, F.avg("variance")).alias(kind)
+
+    stations = slots.groupBy("station_id").agg(*map(scaled, kinds))
+    (pace,) = stations.agg(F.try_divide(*map(F.sum, kinds))).first()
     return round(pace or 1.0, 6)

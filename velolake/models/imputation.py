@@ -10,6 +10,7 @@ from velolake.models.habits import (
     adverse_pace,
     credible,
     learn_habits,
+    pace_evidence,
     with_habits,
     with_local_slot,
 )
@@ -36,8 +37,8 @@ def fill_gaps(hours: DataFrame, dim_weather: DataFrame, longest_span: int = 24)
             F.lead("nb_bikes").over(timeline).alias("closing_bikes"),
         )
     )
-    flows = with_local_slot(credible(known))
-    slowdown = adverse_pace(with_weather(flows, dim_weather))
+    flows = with_weather(with_local_slot(credible(known)), dim_weather)
+    habits = materialize(learn_habits(flows, *pace_evidence(F.col("net_change"))))
 
     steps = (
         known.where("closing_hour > next_hour")
@@ -46,9 +47,9 @@ def fill_gaps(hours: DataFrame, dim_weather: DataFrame, longest_span: int = 24)
         .withColumn("step", F.explode(F.sequence(F.lit(1), "span")))
         .withColumn("join_hour", plus_hours(hour, F.col("step")))
     )
-    described = with_habits(with_weather(with_local_slot(steps), dim_weather), learn_habits(flows))
+    described = with_habits(with_weather(with_local_slot(steps), dim_weather), habits)
 
-    pace = F.when(F.col("weather_class") == ADVERSE, slowdown).otherwise(1.0)
+    pace = F.when(F.col("weather_class") == ADVERSE, adverse_pace(habits)).otherwise(1.0)
     drift = pace * F.col("usual_net_change")
     variance = pace * (F.col("usual_turnover") + F.col("adjacent_turnover") + 0.5) ** 2
     gap = Window.partitionBy("station_id", "opening_hour")

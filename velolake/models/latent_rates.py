@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from velolake.functions.stock import is_truck_jump
 from velolake.functions.weather import ADVERSE
-from velolake.models.habits import HABIT_SLOT, adverse_pace, with_local_slot
+from velolake.models.habits import HABIT_SLOT, adverse_pace, pace_evidence, with_local_slot
 from velolake.plans.hourly import flow_hours, with_weather
 from velolake.session import materialize
 
@@ -28,6 +28,8 @@ OUTLIER_SHARE = 0.01
 LEVEL_SPREAD, BALANCE_SPREAD = 0.8, 1.2
 
 _ESTIMATES = ("hire_rate", "return_rate", "hire_rate_error", "return_rate_error")
+# A floor for log weights. Anything lower would count for nothing and be slow to exponentiate.
+_NEGLIGIBLE = -60
 
 
 def hire_and_return_rates(hours: DataFrame, dim_weather: DataFrame) -> DataFrame:
@@ -38,33 +40,32 @@ def hire_and_return_rates(hours: DataFrame, dim_weather: DataFrame) -> DataFrame
     beside them for comparison.
     """
     consistent = hours.where("nb_docks > 0 AND nb_bikes BETWEEN 0 AND nb_docks")
-    flows = materialize(
-        with_weather(with_local_slot(flow_hours(consistent)), dim_weather).select(
-            *HABIT_SLOT,
-            "weather_class",
-            "net_change",
-            "departures",
-            "arrivals",
-            _move_number().alias("move"),
-            is_truck_jump(F.col("net_change"), F.col("nb_docks")).alias("is_jump"),
-        )
-    )
-    pace = adverse_pace(flows.where("NOT is_jump"))
-    log_chances = np.concatenate([_log_move_chances(1.0), _log_move_chances(pace)])
-
-    # A slot gains one move a day at most. Its prior is centred on the scatter of nearby hours.
-    around = Window.partitionBy(*HABIT_SLOT[:2]).orderBy("local_hour").rangeBetween(-2, 2)
-    ridden_change = F.when(~F.col("is_jump"), F.col("net_change"))
-    slots = (
-        flows.groupBy(*HABIT_SLOT)
+    is_jump = is_truck_jump(F.col("net_change"), F.col("nb_docks"))
+    # A slot gains one move a day at most, so its list stays short.
+    observed = materialize(
+        with_weather(with_local_slot(flow_hours(consistent)), dim_weather)
+        .withColumns({"move": _move_number(), "ridden": F.when(~is_jump, F.col("net_change"))})
+        .groupBy(*HABIT_SLOT)
         .agg(
             F.count("*").alias("flow_hours"),
             F.avg("departures").alias("observed_departures"),
             F.avg("arrivals").alias("observed_arrivals"),
             F.sort_array(F.collect_list("move")).alias("moves"),
-            F.var_samp(ridden_change).alias("scatter"),
+            *pace_evidence(F.col("ridden")),
         )
-        .withColumn("scatter", F.coalesce(F.avg("scatter").over(around), F.lit(2.0)))
+    )
+    pace = adverse_pace(observed)
+    log_chances = np.concatenate([_log_move_chances(1.0), _log_move_chances(pace)])
+
+    # A slot's prior is centred on the scatter of the hours around it.
+    around = Window.partitionBy(*HABIT_SLOT[:2]).orderBy("local_hour").rangeBetween(-2, 2)
+    slots = observed.select(
+        *HABIT_SLOT,
+        "flow_hours",
+        "observed_departures",
+        "observed_arrivals",
+        "moves",
+        F.coalesce(F.avg("variance").over(around), F.lit(2.0)).alias("scatter"),
     )
 
     def estimate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,16 +118,17 @@ def _log_move_chances(pace: float, halvings: int = 14) -> np.ndarray:
 
 
 def _posterior(evidence: np.ndarray, typical_rate: np.ndarray) -> dict[str, np.ndarray]:
+    """The ``_ESTIMATES`` of each slot (row), given the log evidence for each pair of rates."""
     hires, returns = (axis.ravel() for axis in np.meshgrid(RATES, RATES, indexing="ij"))
-    level = (np.log((hires + returns) / 2) - np.log(typical_rate)[:, None]) / LEVEL_SPREAD
+    level = np.log((hires + returns) / 2) / LEVEL_SPREAD
     balance = np.log(hires / returns) / BALANCE_SPREAD
-    log_weights = evidence - (level**2 + balance**2) / 2
-    weights = np.exp(log_weights - log_weights.max(axis=1, keepdims=True))
-    weights /= weights.sum(axis=1, keepdims=True)
-
-    estimates = {}
-    for name, rates in (("hire_rate", hires), ("return_rate", returns)):
-        mean = weights @ rates
-        estimates[name] = mean.round(4)
-        estimates[f"{name}_error"] = np.sqrt(np.maximum(weights @ rates**2 - mean**2, 0)).round(4)
-    return estimates
+    # The normal prior, less the part that is the same for all of a slot's candidates.
+    evidence -= np.float32((level**2 + balance**2) / 2)
+    evidence += np.outer(np.float32(np.log(typical_rate) / LEVEL_SPREAD), np.float32(level))
+    evidence -= evidence.max(axis=1, keepdims=True)
+    weights = np.exp(np.maximum(evidence, _NEGLIGIBLE))
+    sums = weights @ np.c_[hires, returns, hires**2, returns**2, np.ones(len(hires))]
+
+    means, squares = sums[:, :2] / sums[:, 4:], sums[:, 2:4] / sums[:, 4:]
+    errors = np.sqrt(np.maximum(squares - means**2, 0))
+    return dict(zip(_ESTIMATES, np.c_[means, errors].round(4).T, strict=True))

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velolake.functions.times import HOURS_OF_DAY
 from velolake.operators.clustering import Clustering, k_means
 from velolake.operators.vectors import nearest_vectors
 
-HOURS_OF_DAY = 24
-
 # Multiples of 2**-38 add up without rounding, so a profile does not depend on row order.
 _GRAIN = 2.0**38
 

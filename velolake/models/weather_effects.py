@@ -19,7 +19,7 @@ TERMS = ("temperature", "wind", "adverse")
 
 _MOST_NEWTON_STEPS = 60
 _SETTLED_STEP = 1e-7
-# The most that one step may change the logarithm of the ratio between two hours' rates.
+# The radius within which the first step stays, in logarithms of a rate.
 _WIDEST_STEP = 8.0
 # Information per departure below which the likelihood is flat in some weather direction.
 _LEAST_INFORMATION = 1e-9
@@ -135,27 +135,26 @@ def _fit_ratios(exposures: DataFrame, calendar: pd.DataFrame) -> list[float] | N
     scale, count = weather.std(axis=0), len(TERMS)
     hour_of_day = calendar["hour_of_day"].to_numpy()[:, None] == active.index.to_numpy()
     design = np.hstack([(weather - weather.mean(axis=0)) / scale, hour_of_day])
-    # The hourly factors are only fixed up to a common multiple; a trace of ridge picks one.
-    ridge = np.diag(np.r_[np.zeros(count), np.full(len(active), 1e-12)])
 
     weights = np.r_[np.zeros(count), np.log(active["departures"] / active["flow_hours"])]
-    best, step = -np.inf, np.zeros_like(weights)
+    here, radius = _likelihood(exposures, calendar, design, weights), _WIDEST_STEP
     for _ in range(_MOST_NEWTON_STEPS):
-        trial = _likelihood(exposures, calendar, design, weights + step)
-        if not trial.value >= best - 1e-12:
-            step /= 2
-            continue
-        best, weights, information = trial.value, weights + step, trial.information + ridge
-        shared = information[count:, :count]
-        of_weather = information[:count, :count] - shared.T @ np.linalg.solve(
-            information[count:, count:], shared
-        )
-        if np.linalg.eigvalsh(of_weather)[0] < _LEAST_INFORMATION:
+        # Damping keeps the step within the radius. A trace of it always remains, because the
+        # hourly factors are only fixed up to a common multiple.
+        slope = np.linalg.norm(here.gradient)
+        damping = slope / radius + 1e-12
+        covariance = np.linalg.inv(here.information + damping * np.eye(len(weights)))
+        step = covariance @ here.gradient
+        weakest = 1 / np.linalg.eigvalsh(covariance[:count, :count])[-1]
+        if max(weakest, slope) < _LEAST_INFORMATION:
             return None
-        step = np.linalg.solve(information, trial.gradient)
-        if np.abs(step[:count]).max() < _SETTLED_STEP:
+        if np.abs(step[:count]).max() < _SETTLED_STEP and weakest > 2 * damping:
             return np.exp((weights + step)[:count] / scale).tolist()
-        step /= max(1.0, np.ptp(design @ step) / _WIDEST_STEP)
+        there = _likelihood(exposures, calendar, design, weights + step)
+        if there.value >= here.value - 1e-12:
+            here, weights, radius = there, weights + step, 2 * radius
+        else:
+            radius = np.linalg.norm(step) / 2
     return None
 
 
@@ -164,23 +163,22 @@ def _likelihood(
 ) -> _Likelihood:
     """One pass over the stations. Each task returns a single vector of fixed length."""
     hour_numbers, observed = calendar["hour_number"].to_numpy(), calendar["departures"].to_numpy()
-    log_rates = design @ weights
-    log_rates -= log_rates.max()
-    rates, size = np.exp(log_rates), len(weights)
+    log_rates, size = design @ weights, len(weights)
 
     def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index = pd.Index(hour_numbers)
-        expected, between, normalizer = np.zeros(len(rates)), np.zeros((size, size)), 0.0
+        expected, between, normalizer = np.zeros(len(design)), np.zeros((size, size)), 0.0
         for batch in batches:
             for station_hours, departures in batch.itertuples(index=False):
                 rows = index.get_indexer(station_hours)
                 rows = rows[rows >= 0]
-                exposure = max(rates[rows].sum(), np.finfo(float).tiny)
-                shares = rates[rows] / exposure
+                peak = log_rates[rows].max()
+                rates = np.exp(log_rates[rows] - peak)
+                shares = rates / rates.sum()
                 centre = shares @ design[rows]
                 expected[rows] += departures * shares
                 between += departures * np.outer(centre, centre)
-                normalizer += departures * np.log(exposure)
+                normalizer += departures * (peak + np.log(rates.sum()))
         information = design.T @ (expected[:, None] * design) - between
         sums = np.r_[normalizer, expected @ design, information.ravel()]
         yield pd.DataFrame({"position": np.arange(len(sums)), "part": sums})

@@ -1,4 +1,4 @@
-"""Joins to tables that are usually small but have no fixed bound."""
+"""Joins that hold up when a key is hot or a table outgrows a broadcast."""
 
 from collections.abc import Sequence
 
@@ -38,6 +38,31 @@ def broadcast_if_small(table: DataFrame, most_bytes: int = BROADCAST_BYTES) -> D
     return F.broadcast(table) if size <= most_bytes else table
 
 
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], shard_rows: int
+) -> DataFrame:
+    """A many-to-many inner join that cuts a key's ``right`` rows into shards of ``shard_rows``.
+
+    Adaptive execution judges skew by the bytes read, and so misses a key that is small to read
+    but large to pair. ``right`` is read twice, so it should be stored.
+    """
+    crowded = (
+        right.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / shard_rows).alias("_shards"))
+        .where("_shards > 1")
+    )
+    if crowded.isEmpty():
+        return left.join(right, list(keys))
+
+    def sharded(rows: DataFrame, shard: Column) -> DataFrame:
+        return lookup(rows, crowded, keys, "left").withColumn("_shard", shard).drop("_shards")
+
+    shards = F.coalesce("_shards", F.lit(1))
+    to_every_shard = sharded(left, F.explode(F.sequence(F.lit(0), shards - 1)))
+    to_one_shard = sharded(right, F.pmod(F.xxhash64(*right.columns), shards))
+    return to_every_shard.join(to_one_shard.hint("merge"), [*keys, "_shard"]).drop("_shard")
+
+
 def prefixed(rows: DataFrame, prefix: str, keep: Sequence[str] = ()) -> DataFrame:
     """``rows`` with every column but ``keep`` renamed, ready to be joined to its own kind."""
     return rows.toDF(*(name if name in keep else prefix + name for name in rows.columns))

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velolake.functions.geo import cartesian, distance_m
-from velolake.operators.joins import lookup, prefixed
+from velolake.operators.joins import lookup, prefixed, salted_join
 from velolake.operators.latest import top_per_key
 from velolake.session import materialize
 
 SITE = ("latitude", "longitude")
 NEAR_SITE = ("near_latitude", "near_longitude")
+POINTS_PER_SHARD = 1_000
 
 # Cube sides in metres. The largest holds the globe; the smallest needs 21 bits per axis.
 _SIDES = [2**power for power in range(3, 25)]
@@ -25,12 +26,17 @@ _SLACK_M = 1.01
 
 
 def pairs_within(
-    points: DataFrame, others: DataFrame, metres: int, on: Sequence[str] = ()
+    points: DataFrame,
+    others: DataFrame,
+    metres: int,
+    on: Sequence[str] = (),
+    shard_points: int = POINTS_PER_SHARD,
 ) -> DataFrame:
     """Each point with every other within ``metres`` that agrees with it in the columns ``on``.
 
     The others' columns are prefixed ``near_``, and ``distance_m`` is added. Reduce both sides to
-    sites first: rows that share a position would all be paired with each other.
+    sites first: rows that share a position would all be paired with each other. A cube with more
+    than ``shard_points`` of the others is shared out among several tasks.
     """
     side = max(2 * (metres + _SLACK_M), _SIDES[0])
     # A ball no wider than a cube lies within the 2 x 2 x 2 cubes nearest to its centre.
@@ -44,8 +50,8 @@ def pairs_within(
     )
     targets = _with_axes(others).select(*others.columns, _cube(F.lit(side)).alias("_cube"))
     keys = ["_cube", *on]
-    paired = probes.join(prefixed(targets, "near_", keep=keys), keys).drop("_cube")
-    return _with_distance(paired).where(F.col("distance_m") <= metres)
+    paired = salted_join(probes, prefixed(targets, "near_", keep=keys), keys, shard_points)
+    return _with_distance(paired.drop("_cube")).where(F.col("distance_m") <= metres)
 
 
 def nearest_neighbours(points: DataFrame, name: str, count: int) -> DataFrame:

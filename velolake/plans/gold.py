@@ -88,8 +88,13 @@ def weather_dimension(readings: DataFrame) -> DataFrame:
 
 def station_fact(readings: DataFrame, clock: datetime | None = None) -> DataFrame:
     """Stock, utilization and the empty and full flags per station and hour; gaps stay gaps."""
+    return fact_rows(last_per_station_hour(readings), clock)
+
+
+def fact_rows(last_of_hour: DataFrame, clock: datetime | None = None) -> DataFrame:
+    """The fact's columns for silver rows that ``last_per_station_hour`` has chosen."""
     bikes, docks = F.col("nb_bikes"), F.col("nb_docks")
-    return last_per_station_hour(readings).select(
+    return last_of_hour.select(
         *STATION_HOUR,
         F.col("observation_time").alias("exact_observation_time"),
         bikes.alias("total_bikes"),

@@ -18,18 +18,20 @@ from velolake.functions.times import is_weekend, next_hour
 from velolake.functions.weather import weather_class
 from velolake.operators.latest import latest_per_key
 from velolake.plans import gold
+from velolake.plans.silver import COUNTER_PROPERTIES
 from velolake.sources.extract import Extract
 from velolake.sources.feeds import BIKE, WEATHER
+from velolake.sources.warehouse import Warehouse
 
 SLOT = ("station_id", "hour_of_day", "is_weekend")
 
+_HOUR_COLUMNS = ("observation_time", *COUNTER_PROPERTIES, "state")
 _PREVIOUS_COUNTS = {
     "previous_bikes": "nb_bikes",
     "previous_docks": "nb_docks",
     "previous_empty_docks": "nb_empty_docks",
     "previous_e_bikes": "nb_e_bikes",
     "previous_standard_bikes": "nb_standard_bikes",
-    "previous_observation_time": "observation_time",
 }
 
 
@@ -53,6 +55,18 @@ def station_hours(readings: DataFrame) -> DataFrame:
     )
 
 
+def publish_hours(
+    readings: DataFrame, warehouse: Warehouse, buckets: int | None = None
+) -> DataFrame:
+    """Store the station-hours bucketed by station, by default in one bucket per core.
+
+    Reports that are handed the result skip the two shuffles with which each would start.
+    """
+    buckets = buckets or warehouse.spark.sparkContext.defaultParallelism
+    hours = station_hours(readings).select(*gold.STATION_HOUR, *_HOUR_COLUMNS)
+    return warehouse.publish_bucketed("station_hours", hours, gold.STATION_HOUR, buckets)
+
+
 def counted_observations(readings: DataFrame) -> DataFrame:
     """Silver rows that tell how many bikes an open station had at a known time."""
     return readings.where(

@@ -15,13 +15,15 @@ from velolake.sources.dated import DatedTable, distinct_dates
 from velolake.sources.feeds import BIKE, FEEDS, WEATHER, Feed
 
 ACCEPTED = "accepted"
+HTTP_ERROR = "http_error"
+NOT_JSON = "not_json"
 FIRST_ERROR_STATUS = 400
 
 
 def attempt_verdict() -> Column:
     """``accepted``, ``not_json`` or ``http_error``, which includes getting no answer."""
-    answered = F.when(is_json(F.col("payload")), ACCEPTED).otherwise("not_json")
-    return F.when(F.col("status") < FIRST_ERROR_STATUS, answered).otherwise("http_error")
+    answered = F.when(is_json(F.col("payload")), ACCEPTED).otherwise(NOT_JSON)
+    return F.when(F.col("status") < FIRST_ERROR_STATUS, answered).otherwise(HTTP_ERROR)
 
 
 def land_feed(polls: DataFrame, lake_root: str, feed: Feed) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velolake.functions.parsing import all_present
-from velolake.functions.times import date_of
+from velolake.functions.times import date_of, hour_bucket
 from velolake.operators.joins import broadcast_if_small
+from velolake.operators.latest import latest_per_key
 from velolake.operators.sequences import change_points
 from velolake.plans.gold import STATION_HOUR, last_per_stamp, station_fact, with_join_hour
 from velolake.session import materialize
@@ -95,6 +96,30 @@ def station_history(readings: DataFrame) -> DataFrame:
     )
 
 
+def join_versions(fact: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add to every fact row the ``station_history`` version that was valid when it was observed.
+
+    A fact row is the last of its hour, so the last version to start in or before that hour is its
+    own. Carrying that along the station's hours avoids pairing every hour with every version.
+    """
+    attributes = ("version", "station_name", "latitude", "longitude", "total_docks")
+    starts = versions.withColumn("join_hour", hour_bucket(F.col("valid_from")))
+    changes = latest_per_key(starts, STATION_HOUR, ["version"]).select(
+        *STATION_HOUR, F.struct(*attributes).alias("change")
+    )
+    so_far = (
+        Window.partitionBy("station_id")
+        .orderBy("join_hour", F.col("change").isNull())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        fact.unionByName(changes, allowMissingColumns=True)
+        .withColumn("valid", F.last("change", ignorenulls=True).over(so_far))
+        .where("change IS NULL")
+        .select(*fact.columns, "valid.*")
+    )
+
+
 def _possible_changes(readings: DataFrame) -> DataFrame:
     """One row per stamp at which a version may start.
 

@@ -6,7 +6,7 @@ clock makes the results repeatable; call the jobs themselves to maintain a lasti
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velolake.plans import gold, landing, maintenance, refresh, silver
+from velolake.plans import gold, hourly, landing, maintenance, refresh, silver
 from velolake.plans.trial import RUN_CLOCK, scratch_lake, scratch_warehouse
 from velolake.session import scratch_folder
 from velolake.sources import files
@@ -119,6 +119,18 @@ def join_fact_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.join_weather(fact, gold.weather_dimension(data.silver(WEATHER)))
 
 
+def join_fact_station_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly fact with the name, position and capacity that each station had at the time."""
+    readings = Extract(spark, data_dir).silver(BIKE)
+    fact = gold.station_fact(readings).drop("gold_loaded_at")
+    return maintenance.join_versions(fact, maintenance.station_history(readings))
+
+
+def publish_station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the station-hours bucketed by station, so that reports need not shuffle them."""
+    return hourly.publish_hours(Extract(spark, data_dir).silver(BIKE), scratch_warehouse(spark))
+
+
 def _land(data: Extract, feed: Feed) -> DataFrame:
     root = scratch_lake(data.spark)
     return landing.landing_report(landing.land_feed(data.polls(feed), root, feed), root, feed)

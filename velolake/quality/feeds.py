@@ -1,8 +1,9 @@
 """Health of the feeds: missed polls, drifting fields, stale rows and flooding terminals."""
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +20,9 @@ from velolake.functions.times import (
     seconds_between,
 )
 from velolake.operators.joins import lookup
-from velolake.plans.landing import ACCEPTED, attempt_verdict
+from velolake.plans.landing import ACCEPTED, HTTP_ERROR, NOT_JSON, attempt_verdict
+from velolake.quality.validation import station_rules
+from velolake.session import on_all_cores
 from velolake.sources.feeds import BIKE, FEEDS, WEATHER
 
 LATE_AFTER_SECONDS = 86_400
@@ -88,6 +91,37 @@ def poll_gaps(bike_polls: DataFrame, weather_polls: DataFrame) -> DataFrame:
     )
 
 
+def poll_outcomes(bike_polls: DataFrame, weather_polls: DataFrame) -> DataFrame:
+    """Per feed and date: the runs that landed at once, after a retry or never, and how fast.
+
+    Shows what retries are worth, and whether failures are HTTP errors or broken bodies.
+    """
+    verdict, landed_at, tried_at = F.col("verdict"), F.col("landed_at"), F.col("tried_at")
+    wait = seconds_between(F.col("run_ts"), landed_at)
+    columns = ("district_id", "run_ts", "fetched_at", attempt_verdict().alias("verdict"))
+    return (
+        both_feeds(bike_polls, weather_polls, *columns)
+        .groupBy("feed", "district_id", "run_ts")
+        .agg(
+            F.count_if(verdict == HTTP_ERROR).alias("http_errors"),
+            F.count_if(verdict == NOT_JSON).alias("broken_bodies"),
+            F.min("fetched_at").alias("tried_at"),
+            F.min(F.when(verdict == ACCEPTED, F.col("fetched_at"))).alias("landed_at"),
+        )
+        .groupBy("feed", date_of(F.col("run_ts")).alias("run_date"))
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_if(landed_at == tried_at).alias("first_try_runs"),
+            F.count_if(landed_at > tried_at).alias("retried_runs"),
+            F.count_if(landed_at.isNull()).alias("lost_runs"),
+            F.sum("http_errors").alias("http_errors"),
+            F.sum("broken_bodies").alias("broken_bodies"),
+            F.avg(wait).alias("mean_wait_seconds"),
+            F.max(wait).alias("longest_wait_seconds"),
+        )
+    )
+
+
 def payload_fields(bike_polls: DataFrame, weather_polls: DataFrame) -> DataFrame:
     """Every JSON path and type in the accepted responses, how often and since when it is sent.
 
@@ -106,10 +140,9 @@ def payload_fields(bike_polls: DataFrame, weather_polls: DataFrame) -> DataFrame
                 columns=["feed", "run_ts", "json_path", "json_type", "found"],
             )
 
+    polls = both_feeds(bike_polls, weather_polls, "run_ts", "status", "payload")
     return (
-        both_feeds(bike_polls, weather_polls, "run_ts", "status", "payload")
-        .where(attempt_verdict() == ACCEPTED)
-        .drop("status")
+        on_all_cores(polls.where(attempt_verdict() == ACCEPTED).drop("status"))
         .mapInPandas(
             count_fields,
             "feed string, run_ts timestamp_ntz, json_path string, json_type string, found bigint",
@@ -126,23 +159,19 @@ def payload_fields(bike_polls: DataFrame, weather_polls: DataFrame) -> DataFrame
 
 def _fields(payload: str) -> Iterator[tuple[str, str, int]]:
     """The number of values of each path and type in one JSON document."""
-    root = json.loads(payload, object_pairs_hook=tuple)
-    counts = defaultdict(int)
-    pending = [("$", [root])]
+    counts, pending = Counter(), [("$", [json.loads(payload, object_pairs_hook=tuple)])]
     while pending:
         path, values = pending.pop()
-        elements, members = [], defaultdict(list)
-        for value in values:
-            kind = type(value)
-            counts[path, kind] += 1
-            if kind is list:
-                elements += value
-            elif kind is tuple:
-                for name, member in value:
-                    members[name].append(member)
-        pending += [(f"{path}.{name}", found) for name, found in members.items()]
-        if elements:
+        kinds = Counter(map(type, values))
+        counts.update({(path, kind): found for kind, found in kinds.items()})
+        if list in kinds:
+            elements = [element for value in values if type(value) is list for element in value]
             pending.append((f"{path}[]", elements))
+        if tuple in kinds:
+            members = defaultdict(list)
+            for name, member in chain.from_iterable(one for one in values if type(one) is tuple):
+                members[name].append(member)
+            pending += [(f"{path}.{name}", found) for name, found in members.items()]
     return ((path, _JSON_TYPES[kind], found) for (path, kind), found in counts.items())
 
 
@@ -207,6 +236,31 @@ def freshness(station_readings: DataFrame, weather_readings: DataFrame) -> DataF
     )
 
 
+def clock_faults(readings: DataFrame) -> DataFrame:
+    """The terminals whose clock runs ``ahead`` of the load or was ``reset`` to the distant past.
+
+    Such rows land in the wrong hours of the fact. A fault ``is_ongoing`` if it shows in the last
+    load that brought a timed row of the station.
+    """
+    rules, loaded = station_rules(), F.col("processed_at")
+    fault = F.when(rules["future_time"], "ahead").when(rules["ancient_time"], "reset")
+    offset = seconds_between(loaded, F.col("observation_time"))
+    station = Window.partitionBy("station_id")
+    return (
+        readings.where(all_present("station_id", "observation_time"))
+        .groupBy("station_id", fault.alias("fault"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.min(loaded).alias("first_load"),
+            F.max(loaded).alias("last_load"),
+            F.max(F.when(fault.isNotNull(), F.abs(offset))).alias("largest_offset_seconds"),
+        )
+        .withColumn("reading_share", F.col("readings") / F.sum("readings").over(station))
+        .withColumn("is_ongoing", F.col("last_load") == F.max("last_load").over(station))
+        .where("fault IS NOT NULL")
+    )
+
+
 def heavy_senders(readings: DataFrame, percent: int = 2) -> DataFrame:
     """The stations that sent at least ``percent`` of a load date's rows.
 

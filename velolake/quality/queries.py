@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from velolake.plans.hourly import History
-from velolake.quality import feeds, star, validation
+from velolake.quality import feeds, repair, star, validation
 from velolake.session import scratch_folder
 from velolake.sources.extract import Extract
 from velolake.sources.feeds import BIKE, WEATHER
@@ -15,6 +15,12 @@ def missed_poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.poll_gaps(data.polls(BIKE), data.polls(WEATHER))
 
 
+def poll_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, how many runs of each feed landed at once, after a retry or never."""
+    data = Extract(spark, data_dir)
+    return feeds.poll_outcomes(data.polls(BIKE), data.polls(WEATHER))
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that the feeds send, with the first and last run of each."""
     data = Extract(spark, data_dir)
@@ -32,6 +38,11 @@ def feed_freshness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.freshness(data.silver(BIKE), data.silver(WEATHER))
 
 
+def terminal_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terminals whose clock runs ahead or was reset, and whether it still is wrong."""
+    return feeds.clock_faults(Extract(spark, data_dir).silver(BIKE))
+
+
 def chatty_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terminals that sent 2% or more of a day's rows."""
     return feeds.heavy_senders(Extract(spark, data_dir).silver(BIKE))
@@ -49,6 +60,11 @@ def validate_weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.validate_weather(readings, scratch_folder(spark, "validated")).quarantine
 
 
+def consensus_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly weather from all readings together, with units repaired and outages bridged."""
+    return repair.consensus_weather(Extract(spark, data_dir).silver(WEATHER))
+
+
 def star_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's gaps, timeless rows and hours without weather."""
     data = Extract(spark, data_dir)

@@ -1,12 +1,12 @@
 """What the hourly star leaves out or gets wrong."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velolake.functions.aggregates import total
+from velolake.functions import masks
 from velolake.functions.parsing import all_present
 from velolake.functions.stock import is_stressed
-from velolake.functions.times import hours_between
+from velolake.functions.times import date_of, hours_between
 from velolake.operators.joins import broadcast_if_small, lookup
 from velolake.plans.gold import STATION_HOUR, STATION_RECENCY, with_join_hour
 from velolake.plans.hourly import station_timeline
@@ -15,23 +15,34 @@ from velolake.session import materialize
 
 def coverage(station_readings: DataFrame, weather_readings: DataFrame) -> DataFrame:
     """Per station: its hours, the gaps between them, and those that find no weather."""
-    hour = F.col("join_hour")
-    weather_hours = (
-        with_join_hour(weather_readings).select(hour, F.lit(True).alias("has_weather")).distinct()
-    )
-    hours = with_join_hour(station_readings).select(*STATION_HOUR).distinct()
+
+    def days(readings: DataFrame, name: str, *keys: str) -> DataFrame:
+        time = F.col("observation_time")
+        dates = readings.groupBy(*keys, date_of(time).alias("date"))
+        return dates.agg(masks.hour_mask(time).alias(name))
+
+    date, seen = F.col("date"), F.col("seen")
+    first, last = F.col("first_hour"), F.col("last_hour")
+    seen_before = F.lag(last).over(Window.partitionBy("station_id").orderBy(date))
+    longest_gap = F.greatest(hours_between(seen_before, first) - 1, masks.longest_hole(seen))
+    observed = F.sum(F.bit_count(seen))
+    spanned = F.coalesce(hours_between(F.min(first), F.max(last)) + 1, F.lit(0))
+    unmatched = masks.without(seen, F.coalesce("reported", F.lit(0)))
+    weather_days = days(weather_readings, "reported")
     return (
-        lookup(hours, weather_hours, "join_hour", "left")
-        .withColumn("gap", hours_between(F.lag(hour).over(station_timeline()), hour) - 1)
+        lookup(days(station_readings, "seen", "station_id"), weather_days, "date", "left")
+        .withColumn("first_hour", masks.first_hour(date, seen))
+        .withColumn("last_hour", masks.last_hour(date, seen))
+        .withColumn("longest_gap", longest_gap)
         .groupBy("station_id")
         .agg(
-            F.count(hour).alias("observed_hours"),
-            F.min(hour).alias("first_hour"),
-            F.max(hour).alias("last_hour"),
-            total("gap").alias("missing_hours"),
-            F.coalesce(F.max("gap"), F.lit(0)).alias("longest_gap_hours"),
-            (F.count(hour) - F.count("has_weather")).alias("hours_without_weather"),
-            F.bool_or(hour.isNull()).alias("has_null_hour"),
+            observed.alias("observed_hours"),
+            F.min(first).alias("first_hour"),
+            F.max(last).alias("last_hour"),
+            (spanned - observed).alias("missing_hours"),
+            F.max("longest_gap").alias("longest_gap_hours"),
+            F.sum(F.bit_count(unmatched)).alias("hours_without_weather"),
+            F.bool_or(date.isNull()).alias("has_null_hour"),
         )
     )
 

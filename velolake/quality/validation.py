@@ -10,12 +10,7 @@ from pyspark.sql import functions as F
 from velolake.functions.geo import is_valid_position
 from velolake.functions.parsing import all_present
 from velolake.functions.times import plus_hours
-from velolake.functions.weather import (
-    ADVERSE_CONDITIONS,
-    FAIR_CONDITIONS,
-    PLAUSIBLE_RANGES,
-    is_plausible,
-)
+from velolake.functions.weather import KNOWN_CONDITIONS, PLAUSIBLE_RANGES, is_plausible
 from velolake.operators.joins import broadcast_if_small
 from velolake.operators.sequences import exact_medians
 from velolake.plans.gold import with_join_hour
@@ -59,7 +54,7 @@ def weather_rules(hourly_median: Column) -> dict[str, Column]:
         "bad_temperature": ~is_plausible("temperature_celsius"),
         "bad_humidity": ~is_plausible("humidity_percent"),
         "bad_wind": ~is_plausible("wind_speed_m_s"),
-        "odd_condition": ~F.col("weather_condition").isin(*FAIR_CONDITIONS, *ADVERSE_CONDITIONS),
+        "odd_condition": ~F.col("weather_condition").isin(*KNOWN_CONDITIONS),
         "stray_temperature": F.abs(F.col("temperature_celsius") - hourly_median) > STRAY_DEGREES,
     }
 

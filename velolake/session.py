@@ -78,6 +78,15 @@ def require(**arguments: object) -> None:
         raise ValueError(f"Missing argument: {', '.join(missing)}")
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan of fewer splits than cores, for rows that are small on disk but slow to use.
+
+    A larger scan is returned as it is, without a shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
     """Group by ``keys`` over all cores, for groups that are small to store but slow to solve.
 

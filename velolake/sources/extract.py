@@ -12,7 +12,10 @@ _SILVER_TABLES = {BIKE: "station_readings", WEATHER: "weather_readings"}
 
 @dataclass(frozen=True)
 class Extract:
-    """The six tables of a data folder. Each ``<name>.parquet`` may be a file or a folder."""
+    """The six tables of a data folder. Each ``<name>.parquet`` may be a file or a folder.
+
+    For whatever reads only silver, the root of a lake serves as a data folder too.
+    """
 
     spark: SparkSession
     folder: str
@@ -28,7 +31,7 @@ class Extract:
 
     def silver_paths(self) -> dict[Feed, str]:
         """Where the flat history of each feed is."""
-        return {feed: f"{self.folder}/{name}.parquet" for feed, name in _SILVER_TABLES.items()}
+        return {feed: self._silver_path(feed) for feed in FEEDS}
 
     def bronze(self, feed: Feed) -> DataFrame:
         """One row per landed record, still nested."""
@@ -36,7 +39,7 @@ class Extract:
 
     def silver(self, feed: Feed) -> DataFrame:
         """One flat row per record and poll."""
-        return files.read_parquet(self.spark, self.silver_paths()[feed], feed.silver_schema)
+        return files.read_parquet(self.spark, self._silver_path(feed), feed.silver_schema)
 
     def bronze_stream(self, feed: Feed) -> DataFrame:
         """``bronze`` as a file stream."""
@@ -44,4 +47,9 @@ class Extract:
 
     def silver_stream(self, feed: Feed) -> DataFrame:
         """``silver`` as a file stream."""
-        return files.stream_parquet(self.spark, self.silver_paths()[feed], feed.silver_schema)
+        return files.stream_parquet(self.spark, self._silver_path(feed), feed.silver_schema)
+
+    def _silver_path(self, feed: Feed) -> str:
+        extracted = f"{self.folder}/{_SILVER_TABLES[feed]}.parquet"
+        places = (extracted, feed.streamed_silver_path(self.folder), feed.silver_path(self.folder))
+        return next((path for path in places if files.exists(self.spark, path)), extracted)

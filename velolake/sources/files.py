@@ -44,6 +44,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path``, with the working folder put in front if it is relative."""
+    if path.startswith("/") or ":/" in path:
+        return path
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match the glob ``pattern``, relative to ``folder``."""
     file_system, location = _locate(spark, f"{folder}/{pattern}")

@@ -1,16 +1,16 @@
 """The namespace in which the star schema is published."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from velolake.session import require, run_together
-from velolake.sources import schemas
-from velolake.sources.dated import DatedTable
+from velolake.sources import files, schemas
+from velolake.sources.dated import DATE, DatedTable
 
 DIM_STATION = "dim_station"
 DIM_WEATHER = "dim_weather"
@@ -44,8 +44,8 @@ class Warehouse:
             raise ValueError(f"Not a plain namespace name: {self.namespace!r}")
 
     def path(self, name: str) -> str:
-        """The folder of the table ``name``."""
-        return f"{self.lake_root}/gold/{self.namespace}/{name}"
+        """The folder of the table ``name``, in full: the catalog would misread a relative one."""
+        return files.absolute(self.spark, f"{self.lake_root}/gold/{self.namespace}/{name}")
 
     def hourly_table(self, name: str) -> DatedTable:
         """The fact or the weather dimension, both stored by the date of ``join_hour``."""
@@ -55,34 +55,84 @@ class Warehouse:
         )
 
     def read(self, name: str) -> DataFrame:
-        """A published table, with its declared schema."""
+        """A table of the star, with its declared schema. One that was never written is empty."""
         if name in _HOURLY_TABLES:
             return self.hourly_table(name).read()
+        if not files.exists(self.spark, self.path(name)):
+            return files.no_rows(self.spark, _SCHEMAS[name])
         return self.spark.read.load(
             self.path(name), self.file_format, _SCHEMAS[name], **self.options
         )
 
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the given tables and list them in the catalog as ``<namespace>.<name>``."""
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}")
+        self._create_namespace()
         writes = {name: partial(self._replace, name, rows) for name, rows in tables.items()}
         run_together(self.spark, writes)
 
+    def publish_bucketed(
+        self, name: str, rows: DataFrame, order: Sequence[str], buckets: int
+    ) -> DataFrame:
+        """Replace a table bucketed by the first column of ``order``; return it as read back.
+
+        Windows, joins and aggregations on that column then need no shuffle.
+        """
+        self._create_namespace()
+        writer = self._writer(rows.repartition(buckets, order[0]))
+        self._save_as_table(writer.bucketBy(buckets, order[0]).sortBy(*order), name)
+        return self.spark.table(f"{self.namespace}.{name}")
+
     def update(self, name: str, rows: DataFrame) -> None:
         """Replace the dates of an hourly table that occur in ``rows``, or the station dimension."""
         if name in _HOURLY_TABLES:
             self.hourly_table(name).replace_dates(rows)
         else:
-            rows.write.save(self.path(name), self.file_format, "overwrite", **self.options)
-        catalog, table = self.spark.catalog, f"{self.namespace}.{name}"
-        if catalog.tableExists(table):
-            if name in _HOURLY_TABLES:
-                catalog.recoverPartitions(table)
-            catalog.refreshTable(table)
+            self._writer(rows).save(self.path(name))
+        if self.spark.catalog.tableExists(f"{self.namespace}.{name}"):
+            self._refresh(name)
+
+    def register(self) -> None:
+        """List the stored tables of the star in a catalog that does not know them yet."""
+        self._create_namespace()
+        for name, columns in _SCHEMAS.items():
+            table, path = f"{self.namespace}.{name}", self.path(name)
+            if files.exists(self.spark, path):
+                dates = f"PARTITIONED BY ({DATE} date)" if name in _HOURLY_TABLES else ""
+                self.spark.sql(
+                    f"CREATE TABLE IF NOT EXISTS {table} ({columns}) "
+                    f"USING {self.file_format} {dates} LOCATION :path",
+                    {"path": path},
+                )
+                self._refresh(name)
+
+    def export(self, connector: str, options_of: Callable[[str], Mapping[str, str]]) -> None:
+        """Replace the star's tables in another system, through any Spark ``connector``.
+
+        ``options_of`` gives the connector's options for a table's name, such as where it goes.
+        """
+
+        def send(name: str) -> None:
+            self.read(name).write.save(format=connector, mode="overwrite", **options_of(name))
+
+        run_together(self.spark, {name: partial(send, name) for name in _SCHEMAS})
+
+    def _create_namespace(self) -> None:
+        self.spark.sql(
+            f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION :path",
+            {"path": self.path("")},
+        )
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self.file_format).options(**self.options).mode("overwrite")
 
     def _replace(self, name: str, rows: DataFrame) -> None:
-        if name in _HOURLY_TABLES:
-            writer = self.hourly_table(name).writer(rows)
-        else:
-            writer = rows.write.format(self.file_format).options(**self.options).mode("overwrite")
+        writer = self.hourly_table(name).writer if name in _HOURLY_TABLES else self._writer
+        self._save_as_table(writer(rows), name)
+
+    def _save_as_table(self, writer: DataFrameWriter, name: str) -> None:
         writer.option("path", self.path(name)).saveAsTable(f"{self.namespace}.{name}")
+
+    def _refresh(self, name: str) -> None:
+        if name in _HOURLY_TABLES:
+            self.spark.catalog.recoverPartitions(f"{self.namespace}.{name}")
+        self.spark.catalog.refreshTable(f"{self.namespace}.{name}")

@@ -7,14 +7,13 @@ than a single one.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velolake.functions import masks
 from velolake.functions.aggregates import total
 from velolake.functions.geo import work_tile
-from velolake.functions.stock import EMPTY, FULL
-from velolake.functions.times import date_of, next_hour
+from velolake.functions.times import HOURS_OF_DAY, date_of
 from velolake.operators.components import with_components, with_node_ids
-from velolake.operators.joins import lookup, prefixed
-from velolake.operators.latest import top_per_key
-from velolake.operators.proximity import NEAR_SITE, SITE, nearest_neighbours, pairs_within
+from velolake.operators.joins import lookup
+from velolake.operators.proximity import SITE, nearest_neighbours, pairs_within
 from velolake.session import materialize
 
 TILE_DEGREES = 0.1
@@ -26,48 +25,6 @@ def closest_stations(positions: DataFrame, count: int = 5) -> DataFrame:
     return closest.withColumnRenamed("near_station_id", "neighbour_id")
 
 
-def fallback_stations(hours: DataFrame, positions: DataFrame, radius_m: int = 1_000) -> DataFrame:
-    """For each empty or full station-hour, the nearby stations with a bike, or a free dock."""
-    positions = materialize(positions)
-    serves = {EMPTY: F.col("nb_bikes") > 0, FULL: F.col("nb_empty_docks") > 0}
-    placed = materialize(
-        hours.withColumns({need: F.coalesce(can, F.lit(False)) for need, can in serves.items()})
-        .join(positions, "station_id")
-        .select("station_id", "join_hour", "state", *SITE, *serves)
-    )
-    # Inconsistent counters can show a full station with free docks. It is no fallback for itself.
-    offers_itself = (F.col("state") == FULL) & F.col(FULL)
-
-    offers = placed.groupBy("join_hour", *SITE, offers_itself.eqNullSafe(True)).agg(
-        *(F.count_if(need).alias(f"{need}_count") for need in serves),
-        *(F.min(F.when(F.col(need), F.col("station_id"))).alias(f"{need}_id") for need in serves),
-    )
-    runners_up = (
-        top_per_key(placed.where(offers_itself), ["join_hour", *SITE], ["station_id"], 2, "turn")
-        .where("turn = 2")
-        .select("join_hour", *SITE, F.col("station_id").alias(f"{FULL}_id"))
-    )
-    offers = prefixed(offers.unionByName(runners_up, True), "near_", keep=["join_hour"])
-
-    sites = positions.select(*SITE).distinct()
-    stranded = placed.where("state IS NOT NULL").select(
-        "station_id", "join_hour", "state", *SITE, offers_itself.cast("int").alias("own_offer")
-    )
-    is_empty = F.col("state") == EMPTY
-    on_offer = F.when(is_empty, F.col("near_empty_count")).otherwise(F.col("near_full_count"))
-    first = F.when(is_empty, F.col("near_empty_id")).otherwise(F.col("near_full_id"))
-    option = F.when(first != F.col("station_id"), F.struct("distance_m", first.alias("fallback_id")))
-    return (
-        stranded.join(pairs_within(sites, sites, radius_m), list(SITE))
-        .join(offers, [*NEAR_SITE, "join_hour"])
-        .groupBy("station_id", "join_hour", "state")
-        .agg((total(on_offer) - F.max("own_offer")).alias("alternatives"), F.min(option).alias("best"))
-        .select(
-            "station_id", "join_hour", "state", "alternatives", "best.fallback_id", "best.distance_m"
-        )
-    )
-
-
 def starvation_scores(hours: DataFrame, positions: DataFrame, radius_m: int = 500) -> DataFrame:
     """The Getis-Ord z-score of the empty rates within ``radius_m`` of each station.
 
@@ -125,34 +82,37 @@ def outbreaks(hours: DataFrame, positions: DataFrame, radius_m: int = 500) -> Da
     """Clusters of empty, or of full, hours that spread over at least two stations.
 
     Two station-hours in the same state are linked when at most an hour and ``radius_m`` apart.
+    A site's consecutive hours of one date are linked in any case, so they make a single node.
     """
-    hour = F.col("join_hour")
-    stressed = materialize(
+    hour, date = F.col("join_hour"), F.col("date")
+    station_days = materialize(
         hours.where("state IS NOT NULL")
+        .groupBy("station_id", "state", date_of(hour).alias("date"))
+        .agg(masks.hour_mask(hour).alias("stressed"))
         .join(positions, "station_id")
-        .select("station_id", "join_hour", "state", *SITE)
     )
-    site_hour = [*SITE, "join_hour", "state"]
-    nodes = with_node_ids(stressed.select(site_hour).distinct())
-
+    site_day = [*SITE, "state", "date"]
+    spells = with_node_ids(
+        station_days.groupBy(site_day)
+        .agg(F.bit_or("stressed").alias("stressed"))
+        .select(*site_day, F.explode(masks.unbroken_runs(F.col("stressed"))).alias("spell"))
+    )
     tile = {
         **work_tile(*map(F.col, SITE), TILE_DEGREES),
-        "tile_week": F.floor(F.abs(F.unix_date(date_of(hour))) / 7),
+        "tile_year": F.abs(F.year(date)),
     }
-    now_and_next = (
-        nodes.withColumn("next_hour", next_hour(hour))
-        .withColumn("join_hour", F.explode(F.array(hour, "next_hour")))
-        .select("node", *site_hour, (hour == F.col("next_hour")).alias("looks_ahead"))
-    )
-    links = (
-        pairs_within(now_and_next, nodes, radius_m, on=["join_hour", "state"])
-        .where("looks_ahead OR node < near_node")
-        .withColumns(tile)
-    )
+    links = _touching_spells(spells, radius_m).withColumns(tile)
+
+    share = F.col("stressed").bitwiseAND(F.col("spell"))
     return (
-        lookup(stressed, with_components(nodes, links, list(tile)), site_hour)
+        lookup(station_days, with_components(spells, links, list(tile)), site_day)
+        .where(share != 0)
         .groupBy("component", "state", "station_id")
-        .agg(F.min(hour).alias("first"), F.max(hour).alias("last"), F.count("*").alias("hours"))
+        .agg(
+            F.min(masks.first_hour(date, share)).alias("first"),
+            F.max(masks.last_hour(date, share)).alias("last"),
+            F.sum(F.bit_count(share)).alias("hours"),
+        )
         .groupBy("component", "state")
         .agg(
             F.min("first").alias("first_hour"),
@@ -164,3 +124,18 @@ def outbreaks(hours: DataFrame, positions: DataFrame, radius_m: int = 500) -> Da
         .where("stations >= 2")
         .select("first_hour", "first_station_id", "state", "last_hour", "stations", "station_hours")
     )
+
+
+def _touching_spells(spells: DataFrame, radius_m: int) -> DataFrame:
+    """The pairs of nearby spells in one state that overlap or adjoin, across midnight too."""
+    spell = F.col("spell")
+    widened = spell.bitwiseOR(F.shiftleft(spell, 1)).bitwiseOR(F.shiftright(spell, 1))
+    same_and_next_date = F.array(widened, F.shiftright(widened, HOURS_OF_DAY))
+    reaches = (
+        spells.select("*", F.posexplode(same_and_next_date).alias("days_ahead", "reach"))
+        .where("reach != 0")
+        .withColumn("date", F.date_add("date", "days_ahead"))
+    )
+    return pairs_within(reaches, spells, radius_m, on=["state", "date"]).where(
+        "(reach & near_spell) != 0 AND (days_ahead = 1 OR node < near_node)"
+    )

@@ -6,7 +6,7 @@ from velolake.plans.gold import station_dimension
 from velolake.plans.hourly import History, located_stations
 from velolake.session import scratch_folder
 from velolake.sources import files
-from velolake.spatial import commutes, heatmaps, neighbourhoods
+from velolake.spatial import commutes, diversions, heatmaps, neighbourhoods
 
 
 def spatial_turnover_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,13 @@ def station_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_fallback_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a rider who met an empty or full station could go within a kilometre."""
     history = History(spark, data_dir)
-    return neighbourhoods.fallback_stations(history.hours, history.positions)
+    return diversions.fallback_stations(history.hours, history.positions)
+
+
+def starvation_spillover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extra departures that each station sees while a close neighbour has no bike."""
+    history = History(spark, data_dir)
+    return diversions.spillover(history.hours, history.positions)
 
 
 def starvation_hotspot_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,8 +47,8 @@ def upsert_stations(
     the last row of each station, so an older row never replaces a newer one.
     """
 
-    def revise_fact(known: DataFrame) -> None:
-        warehouse.update(FACT, gold.station_fact(known, clock))
+    def revise_fact(last_of_hour: DataFrame) -> None:
+        warehouse.update(FACT, gold.fact_rows(last_of_hour, clock))
 
     fact = revise_dates(
         by_observation_date(readings),
@@ -70,14 +70,10 @@ def upsert_weather(
     readings: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep the weather dimension current, correcting past hours when late readings arrive."""
-
-    def revise(known: DataFrame) -> None:
-        warehouse.update(DIM_WEATHER, gold.weather_dimension(known))
-
     return revise_dates(
         by_observation_date(readings),
         _checkpoint(warehouse, DIM_WEATHER),
-        revise,
+        partial(warehouse.update, DIM_WEATHER),
         every,
         condense=gold.last_weather_per_hour,
     )
@@ -100,6 +96,7 @@ def catch_up(warehouse: Warehouse, clock: datetime | None = None) -> None:
     finish(*map(start_silver, FEEDS))
     rows = {feed: files.stream_parquet(spark, paths[feed], feed.silver_schema) for feed in FEEDS}
     finish(*upsert_stations(rows[BIKE], warehouse, clock), upsert_weather(rows[WEATHER], warehouse))
+    warehouse.register()
 
 
 def _checkpoint(warehouse: Warehouse, table: str) -> str:

@@ -6,12 +6,13 @@ that the batch touched afresh. Both writes overwrite, and neither reads what it
 batch can be replayed after a stop at any point. The work follows the touched dates, not history.
 """
 
+from collections import defaultdict
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from velolake.functions.times import date_of
 from velolake.session import require
@@ -44,27 +45,28 @@ def revise_dates(
     checkpoint: str,
     revise: Callable[[DataFrame], None],
     every: str | None,
-    condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    condense: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """After each batch, call ``revise`` with all rows ever seen for the dates that it touched.
 
-    ``condense`` may drop rows of a batch that cannot affect the result before they are filed.
+    ``condense`` drops the rows that others of the same date make irrelevant. It is applied to a
+    batch before that is filed, and once more to the dates for which several batches are on file.
     """
     spark, journal = dated_rows.sparkSession, f"{checkpoint}/journal"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        entries = condense(batch)
-        (
-            entries.withColumn("batch", F.lit(batch_id))
-            .write.partitionBy(DATE, "batch")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(journal, mode="overwrite")
-        )
-        filed = files.matching(spark, journal, f"{DATE}=*/batch={batch_id}")
-        if touched := [f"{journal}/{folder.partition('/')[0]}" for folder in filed]:
-            schema = StructType(list(entries.schema)).add("batch", "long")
-            known = spark.read.schema(schema).option("basePath", journal).parquet(*touched)
-            revise(known.drop("batch"))
+        entries = condense(batch).hint("rebalance", DATE) if condense else batch
+        filed = entries.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        writer = filed.write.partitionBy(DATE, "batch").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(journal, mode="overwrite")
+
+        reader = spark.read.schema(filed.schema).option("basePath", journal)
+        known = []
+        for is_revisited, folders in _touched_dates(spark, journal, batch_id).items():
+            rows = reader.parquet(*folders).drop("batch")
+            known.append(condense(rows) if condense and is_revisited else rows)
+        if known:
+            revise(reduce(DataFrame.unionByName, known))
 
     return stream_writer(dated_rows, checkpoint, every).foreachBatch(apply).start()
 
@@ -77,3 +79,12 @@ def finish(*streams: StreamingQuery) -> None:
     finally:
         for stream in streams:
             stream.stop()
+
+
+def _touched_dates(spark: SparkSession, journal: str, batch_id: int) -> dict[bool, list[str]]:
+    """The journal's date folders that hold this batch, by whether they hold another as well."""
+    folders = defaultdict(list)
+    for entry in files.matching(spark, journal, f"{DATE}=*/batch={batch_id}"):
+        folder = f"{journal}/{entry.partition('/')[0]}"
+        folders[len(files.matching(spark, folder, "batch=*")) > 1].append(folder)
+    return folders
