@@ -105,6 +105,8 @@ def _station_rows(dice: random.Random) -> list[dict]:
     rows.append(reading("T1", 5, 0, observation_time=datetime(2001, 1, 1, 0, 10)))
     rows.append(reading("T2", 5, 0, observation_time=datetime(1969, 12, 31, 23, 10)))
     rows.append(reading("T3", 5, 0, observation_time=datetime(2024, 3, 10, 2, 30)))
+    for hour, docks in enumerate([8] * 30 + [9] * 23 + [8] * 24 + [12] * 24):
+        rows.append(reading("resized", hour, hour % 9, docks, latitude=None))
     return [*rows, reading("timeless", None, 3), {"processed_at": at(1)}]
 
 

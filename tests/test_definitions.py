@@ -1,5 +1,6 @@
 """Every named query against its SQL definition, on sample, awkward and empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -17,7 +18,10 @@ def results(request, spark):
     """The selected cases' results, computed a few at a time since small jobs mostly wait."""
 
     def run(name: str, folder: str):
-        return QUERIES[name](spark, folder).toArrow()
+        result = QUERIES[name](spark, folder)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+        return result.toArrow()
 
     cases = [
         (item.callspec.params["name"], item.callspec.params["folder"])

@@ -1,5 +1,6 @@
 """The silver, gold and maintenance jobs as a scheduler meets them: reruns, failures, backlogs."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -9,11 +10,12 @@ from tests.support import tables
 from tests.support.compare import assert_same_rows, data_files, rows_of
 from tests.support.tables import CLOCK, at, frame, poll, reading, station_list, weather_document
 from velolake import cli
+from velolake.analytics.queries import station_stress_hotspots
 from velolake.plans import gold, landing, maintenance, silver
 from velolake.plans.refresh import refresh_lake
 from velolake.sources.extract import Extract
 from velolake.sources.feeds import BIKE, WEATHER
-from velolake.sources.warehouse import DIM_STATION, FACT, Warehouse
+from velolake.sources.warehouse import DIM_STATION, DIM_WEATHER, FACT, Warehouse
 
 
 @pytest.fixture
@@ -76,6 +78,23 @@ def test_publishing_replaces_all_dates_in_the_chosen_format(spark, tmp_path):
     assert all(name.endswith(".zlib.orc") for name in data_files(tmp_path))
 
 
+def test_the_star_is_exported_through_a_connector(spark, polls, tmp_path):
+    warehouse = refresh_lake(*polls, str(tmp_path / "lake"), "exported", CLOCK)
+    for _ in range(2):
+        warehouse.export("json", lambda name: {"path": str(tmp_path / name)})
+    for name in (DIM_STATION, DIM_WEATHER, FACT):
+        published = warehouse.read(name)
+        assert_same_rows(spark.read.json(str(tmp_path / name), published.schema), published)
+
+
+def test_reports_run_on_a_lake_with_a_relative_root(spark, polls, tmp_path):
+    root = os.path.relpath(tmp_path)
+    assert gold.read_star(refresh_lake(*polls, root, "relative", CLOCK)).count() == 2
+    assert data_files(tmp_path / "gold" / "relative" / FACT)
+    hotspots = station_stress_hotspots(spark, root)
+    assert rows_of(hotspots, "station_id", "action") == [("A", "deliver"), ("B", "watch")]
+
+
 def test_a_merge_rewrites_only_changed_dates_and_is_repeatable(spark, tmp_path):
     published = [reading("A", 1.5, 1), reading("A", 25.5, 2), reading("A", 49.5, 3)]
     published += [reading("B", 49.5, 4), reading(None, None, 5)]

@@ -53,11 +53,11 @@ def all_distances(places: list[tuple]) -> np.ndarray:
     return distance_matrix(positions, positions)
 
 
-@pytest.mark.parametrize("metres", [0, 400])
-def test_pairs_within_finds_each_close_pair_once(spark, places, metres):
+@pytest.mark.parametrize(("metres", "shard_points"), [(0, 1_000), (400, 1_000), (400, 25)])
+def test_pairs_within_finds_each_close_pair_once(spark, places, metres, shard_points):
     points, distances = spark.createDataFrame(places, POINTS), all_distances(places)
     expected = [(*pair, distances[tuple(pair)]) for pair in np.argwhere(distances <= metres)]
-    found = pairs_within(points, points, metres)
+    found = pairs_within(points, points, metres, shard_points=shard_points)
     assert rows_of(found, "name", "near_name", "distance_m") == expected
 
 

@@ -178,5 +178,7 @@ def test_catching_up_after_each_ingest_equals_a_full_rebuild(spark, tmp_path):
     silver.rebuild_silver(spark, root, CLOCK)
     rebuilt = gold.rebuild_gold(spark, root, "rebuilt", CLOCK)
     assert_same_rows(gold.read_star(streamed), gold.read_star(rebuilt))
+    for name in (DIM_STATION, DIM_WEATHER, FACT):
+        assert_same_rows(spark.table(f"caught_up.{name}"), spark.table(f"rebuilt.{name}"))
     appended = files.read_parquet(spark, BIKE.streamed_silver_path(root), BIKE.silver_schema)
     assert_same_rows(appended, silver.read_silver(spark, root, BIKE))

@@ -25,6 +25,7 @@ from velolake.sources import files
 MILD_WEATHER = {"temperature_celsius": 10.0, "wind_speed_m_s": 4.0}
 
 INTERCEPT = "intercept"
+_WEIGHT_COLUMNS = "feature string, weight double"
 _RIDGE = 1e-5
 _CERTAIN_LOG_ODDS = 10.0
 
@@ -53,9 +54,8 @@ class Forecaster:
         examples = credible(examples)
         habits = files.replace_parquet(learn_habits(examples), f"{path}/habits")
         weights = _fit(examples.where(target.applies()), habits, target)
-        entries = F.create_map(*(F.lit(part) for entry in weights.items() for part in entry))
-        table = examples.sparkSession.range(1, numPartitions=1).select(F.explode(entries))
-        files.replace_parquet(table.toDF("feature", "weight"), f"{path}/weights")
+        table = files.small_table(habits.sparkSession, weights.items(), _WEIGHT_COLUMNS)
+        files.replace_parquet(table.coalesce(1), f"{path}/weights")
         return cls(target, habits, weights)
 
     @classmethod

@@ -14,9 +14,11 @@ from velolake.functions.weather import ADVERSE_CONDITIONS, is_plausible
 from velolake.operators.joins import lookup
 from velolake.plans.hourly import flow_hours
 from velolake.session import materialize
+from velolake.sources.files import small_table
 
 TERMS = ("temperature", "wind", "adverse")
 
+_RATIO_COLUMNS = "term string, rate_ratio double, flow_hours bigint"
 _MOST_NEWTON_STEPS = 60
 _SETTLED_STEP = 1e-7
 # The radius within which the first step stays, in logarithms of a rate.
@@ -107,12 +109,9 @@ def network_rate_ratios(hours: DataFrame, dim_weather: DataFrame) -> DataFrame:
     )
     exposures = stations.where("departures > 0").select("hours.hour_number", "departures")
     ratios = _fit_ratios(exposures, calendar) or [None] * len(TERMS)
-    rows = [
-        F.struct(F.lit(term).alias("term"), F.lit(ratio).cast("double").alias("rate_ratio"))
-        for term, ratio in zip(TERMS, ratios, strict=True)
-    ]
-    used = F.coalesce(F.sum(F.size("hours")), F.lit(0)).alias("flow_hours")
-    return stations.agg(used).select(F.inline(F.array(*rows)), "flow_hours")
+    used = int(calendar["flow_hours"].sum())
+    rows = [(term, ratio, used) for term, ratio in zip(TERMS, ratios, strict=True)]
+    return small_table(hours.sparkSession, rows, _RATIO_COLUMNS)
 
 
 class _Likelihood(NamedTuple):

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from velolake.session import materialize
+from velolake.sources.files import small_table
 
 SAMPLE_VECTORS = 512
 STARTS = 30
@@ -42,9 +43,8 @@ def k_means(rows: DataFrame, name: str, vector: str, count: int) -> Clustering:
         (cluster.centre, number, cluster.size, cluster.mean)
         for number, cluster in enumerate(sorted(summary, key=lambda cluster: cluster.lowest))
     ]
-    clusters = rows.sparkSession.createDataFrame(
-        numbered, "centre int, cluster_id int, size bigint, mean array<double>"
-    ).coalesce(1)
+    columns = "centre int, cluster_id int, size bigint, mean array<double>"
+    clusters = small_table(rows.sparkSession, numbered, columns).coalesce(1)
     members = (
         rows.withColumn("centre", _nearest_centre(centres))
         .join(F.broadcast(clusters), "centre")

@@ -28,20 +28,20 @@ def with_components(
     """Add ``component`` to ``nodes``: equal exactly for nodes that a chain of ``edges`` joins.
 
     Edges have ``node``, ``near_node`` and the non-negative integer columns ``tile``. Each pass
-    contracts the edges that share a task, ``chunk_edges`` at a time, and hands only the links
+    collapses the edges that share a task, ``chunk_edges`` at a time, and hands only the links
     between the pieces to the next, on larger tiles. Tiles affect speed alone: even without any
     locality a pass removes a fixed share of the nodes, and no component has to fit a task.
     """
     edges = edges.select("node", "near_node", *(F.col(axis).cast("bigint") for axis in tile))
     star_schema = ", ".join(f"{name} bigint" for name in ("node", "root", *tile))
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def shrink(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return (_stars(chunk) for chunk in _chunks(batches, chunk_edges))
 
     passes = []
     while True:
         grouped = edges.hint("rebalance", *tile).sortWithinPartitions(*tile)
-        stars = materialize(grouped.mapInPandas(contract, star_schema))
+        stars = materialize(grouped.mapInPandas(shrink, star_schema))
         labels = stars.groupBy("node").agg(
             F.min("root").alias("label"), (F.min("root") != F.max("root")).alias("is_shared")
         )

@@ -30,7 +30,7 @@ def greedy_matching(
         ledger = _Ledger()
         for batch in batches:
             columns = (batch[name].to_numpy().tolist() for name in (market, left, right, "_turn"))
-            verdicts = pd.array(list(map(ledger.judge, *columns)), dtype="boolean")
+            verdicts = pd.array(list(map(ledger.decide, *columns)), dtype="boolean")
             yield batch.drop(columns="_turn").assign(_kept=verdicts).dropna(subset="_kept")
 
     kept = []
@@ -60,7 +60,7 @@ class _Ledger:
         self.taken_left, self.taken_right, self.waiting_left = set(), set(), set()
         self.fallen = Counter()
 
-    def judge(self, market: object, left: object, right: object, turn: int) -> bool | None:
+    def decide(self, market: object, left: object, right: object, turn: int) -> bool | None:
         """True to keep the edge, None if it falls, False if that cannot be told here."""
         if market != self.market:
             self._open(market)

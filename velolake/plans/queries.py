@@ -12,7 +12,7 @@ from velolake.session import scratch_folder
 from velolake.sources import files
 from velolake.sources.extract import Extract
 from velolake.sources.feeds import BIKE, WEATHER, Feed
-from velolake.sources.warehouse import DIM_STATION, DIM_WEATHER, FACT, Warehouse
+from velolake.sources.warehouse import DIM_STATION, DIM_WEATHER, FACT
 
 
 def land_bike_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

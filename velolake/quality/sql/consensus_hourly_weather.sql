@@ -4,7 +4,8 @@ WITH repaired AS (
            upper(trim(weather_condition)[1]) || lower(trim(weather_condition)[2:]) AS sky
     FROM weather_readings
     WHERE join_hour IS NOT NULL AND temperature BETWEEN -60 AND 60 AND wind BETWEEN 0 AND 75
-      AND sky IN ('Clear', 'Clouds', 'Mist', 'Fog', 'Haze', 'Drizzle', 'Rain', 'Snow', 'Thunderstorm')
+      AND sky IN ('Clear', 'Clouds', 'Mist', 'Fog', 'Haze',
+                  'Drizzle', 'Rain', 'Snow', 'Thunderstorm')
 ), measured AS (
     SELECT join_hour, median(temperature) AS temperature, median(wind) AS wind,
            first(sky ORDER BY votes DESC, sky DESC) AS sky, count(*) AS readings

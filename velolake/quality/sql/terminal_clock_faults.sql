@@ -9,7 +9,8 @@ WITH judged AS (
 )
 SELECT station_id, fault, count(*) AS readings, min(processed_at) AS first_load,
        max(processed_at) AS last_load, max(abs(seconds_off))::BIGINT AS largest_offset_seconds,
-       count(*) / max(timed_rows) AS reading_share, bool_or(processed_at = latest_load) AS is_ongoing
+       count(*) / max(timed_rows) AS reading_share,
+       bool_or(processed_at = latest_load) AS is_ongoing
 FROM judged
 WHERE fault IS NOT NULL
 GROUP BY station_id, fault

@@ -65,7 +65,8 @@ def plan_routes(hours: DataFrame, positions: DataFrame, truck: Truck = STANDARD_
         places = territory.drop(columns="territories").sort_values("station_id")
         metres = distance_matrix(places[list(SITE)].to_numpy(), places[list(SITE)].to_numpy())
         loaded, names = places["loaded"].tolist(), places["station_id"].tolist()
-        routes = [_untangle(route, metres, loaded, truck) for route in _chain(metres, loaded, truck)]
+        chained = _chain(metres, loaded, truck)
+        routes = [_untangle(route, metres, loaded, truck) for route in chained]
         return places.iloc[np.concatenate(routes)].assign(
             route_id=[names[route[0]] for route in routes for _ in route],
             stop_number=np.concatenate([np.arange(len(route)) + 1 for route in routes]),
@@ -106,7 +107,8 @@ def _chain(metres: np.ndarray, loaded: list[int], truck: Truck) -> list[list[int
         are_ends = here in (first[0], first[-1]) and there in (second[0], second[-1])
         if first is second or not are_ends:
             continue
-        joined = first[:: 1 if first[-1] == here else -1] + second[:: 1 if second[0] == there else -1]
+        to_here = first if first[-1] == here else first[::-1]
+        joined = to_here + (second if second[0] == there else second[::-1])
         if truck.can_serve([loaded[stop] for stop in joined]):
             for stop in joined:
                 route_of[stop] = joined

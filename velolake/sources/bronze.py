@@ -53,7 +53,7 @@ def stored_folders(runs: DataFrame, feed_folder: str) -> list[str]:
 
 def read_runs(spark: SparkSession, folders: list[str]) -> DataFrame:
     """The landed runs in ``folders``: their identity and their ``payload``."""
-    lines = spark.read.text(folders) if folders else files.no_rows(spark, "value string")
+    lines = spark.read.text(folders) if folders else files.small_table(spark, [], "value string")
     label = [
         _label(F.col("value"), group).try_cast(data_type).alias(name)
         for group, (name, data_type) in enumerate(_LABEL_TYPES.items(), start=1)

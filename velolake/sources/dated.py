@@ -102,7 +102,7 @@ class DatedTable:
 
     def _read_folders(self, wanted: Column) -> DataFrame:
         if not files.exists(self.spark, self.path):
-            return files.no_rows(self.spark, self.schema)
+            return files.small_table(self.spark, [], self.schema)
         data_fields = [column for column in self.schema if column.name != DATE]
         stored = self.spark.read.load(
             self.path, self.file_format, StructType(data_fields).add(DATE, "date"), **self.options

@@ -1,6 +1,10 @@
 """Plain Parquet tables, and folder listings on any file system that Spark can read."""
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -33,9 +37,11 @@ def replace_parquet(rows: DataFrame, path: str) -> DataFrame:
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
-def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
-    """A table that the optimizer knows to be empty, so that reading it starts no task."""
-    return spark.createDataFrame([], schema).limit(0)
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str | StructType) -> DataFrame:
+    """A handful of rows, or none, held in the plan itself so that no Python worker is started."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

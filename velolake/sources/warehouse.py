@@ -59,7 +59,7 @@ class Warehouse:
         if name in _HOURLY_TABLES:
             return self.hourly_table(name).read()
         if not files.exists(self.spark, self.path(name)):
-            return files.no_rows(self.spark, _SCHEMAS[name])
+            return files.small_table(self.spark, [], _SCHEMAS[name])
         return self.spark.read.load(
             self.path(name), self.file_format, _SCHEMAS[name], **self.options
         )
@@ -117,9 +117,10 @@ class Warehouse:
         run_together(self.spark, {name: partial(send, name) for name in _SCHEMAS})
 
     def _create_namespace(self) -> None:
+        """Dropping a namespace deletes its folder, so it gets one that holds no table."""
         self.spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION :path",
-            {"path": self.path("")},
+            {"path": self.path("_namespace")},
         )
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

@@ -8,7 +8,7 @@ from velolake.plans.trial import RUN_CLOCK, scratch_lake, scratch_warehouse
 from velolake.sources import files
 from velolake.sources.extract import Extract
 from velolake.sources.feeds import BIKE, FEEDS, WEATHER, Feed
-from velolake.sources.warehouse import DIM_STATION, DIM_WEATHER, FACT, Warehouse
+from velolake.sources.warehouse import DIM_STATION, DIM_WEATHER, FACT
 from velolake.streaming import layers, live, timelines
 from velolake.streaming.runner import finish
 
