@@ -63,6 +63,16 @@ def test_repeats_failures_and_older_fetches_change_nothing(land, tmp_path):
     assert data_files(tmp_path) == written
 
 
+def test_what_a_killed_landing_left_uncommitted_is_not_landed_twice(land, tmp_path):
+    land(poll(1, "[1]"))
+    folder = Path(BIKE.bronze_path(str(tmp_path)))
+    # Where the output of a finished task waits for its job to commit.
+    pending = folder / "_temporary" / "0" / "task_1_0001_m_000000"
+    pending.mkdir(parents=True)
+    (folder / "ingest_date=20241021").rename(pending / "ingest_date=20241021")
+    assert land(poll(1, "[1]")) == {1: "[1]"}
+
+
 def test_files_of_bare_bodies_are_read_beside_landed_ones(spark, land, tmp_path):
     land(poll(1, station_list(A=1)))
     dropped = Path(BIKE.bronze_path(str(tmp_path)), "20241020")

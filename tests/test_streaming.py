@@ -133,6 +133,37 @@ def test_a_replay_restores_a_date_lost_in_the_middle_of_a_write(deployment):
     assert rows_of(deployment.incremental_gold_stations(), "station_id") == [("A",), ("B",)]
 
 
+def test_a_stream_adds_to_a_star_that_a_batch_job_published(spark, deployment):
+    history = frame(spark, STATIONS, [reading("A", 1.5, 1), reading("B", 1.5, 2)])
+    fact, stations = gold.station_fact(history, CLOCK), gold.station_dimension(history)
+    deployment.warehouse.publish({FACT: fact, DIM_STATION: stations})
+    deliver(deployment.inbox, STATIONS, [reading("B", 1.2, 7), reading("C", 2, 3)])
+    star = rows_of(deployment.incremental_gold_stations(), "total_bikes", "total_docks")
+    assert star == [(1, 20), (2, 20), (3, 20)]
+    assert spark.table(f"streamed.{FACT}").count() == 3
+    spark.sql("DROP NAMESPACE streamed CASCADE")
+
+
+def test_a_replay_restores_history_lost_in_the_middle_of_a_write(deployment):
+    for rows in ([reading("A", 1, 1)], [reading("A", 2, 2)]):
+        deliver(deployment.inbox, STATIONS, rows)
+        deployment.stream_reporting_sessions()
+    deployment.forget_last_commits()
+    for file in Path(deployment.checkpoint, "history").rglob("part-*"):
+        file.unlink()
+    deliver(deployment.inbox, STATIONS, [reading("A", 3, 3)])
+    assert rows_of(deployment.stream_reporting_sessions()) == [("A", at(1), at(3), 3, None)]
+
+
+def test_repeats_do_not_pile_up_in_the_checkpoint(deployment):
+    stored = []
+    for _ in range(3):
+        deliver(deployment.inbox, STATIONS, [reading("A", 5, 0)])
+        assert rows_of(deployment.stream_cell_occupancy(), "observations") == [(1,)] * 3
+        stored.append(len(data_files(deployment.checkpoint)))
+    assert stored[1] == stored[2]
+
+
 def test_a_late_row_withdraws_the_only_alert_of_another_date(deployment):
     deliver(deployment.inbox, STATIONS, [reading("A", 30, 0), reading("A", 80, 5)])
     deliver(deployment.inbox, STATIONS, [reading("A", 130, 20)])

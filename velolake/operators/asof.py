@@ -21,7 +21,8 @@ def asof_join(
 
     ``series`` must have one row per time. Each becomes the interval in which it is the latest,
     listed under every ``bucket`` it overlaps, which turns the search into an equi-join with one
-    match per row. ``rows`` is never sorted, however many of them share a moment.
+    match per row. ``rows`` is never put in time order, however many of them share a moment. A row
+    is tested against its bucket's intervals: 61 at most, for a series timed in whole seconds.
     """
     reach, width = (span // timedelta(microseconds=1) for span in (tolerance, bucket))
     start, block = F.col("_start"), F.col("_block")

@@ -2,9 +2,10 @@
 
 Every table keeps, per key, the row observed last. Ties go to the greatest remaining columns, so
 the star never depends on row order or repeats. Null keys are kept, as groups of their own.
+Each table's builder takes further silver columns to ``keep`` from the winning row.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -70,31 +71,31 @@ def last_weather_per_hour(readings: DataFrame) -> DataFrame:
     return latest_per_key(hourly, ["join_hour"], WEATHER_RECENCY)
 
 
-def station_dimension(readings: DataFrame) -> DataFrame:
+def station_dimension(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The current name, position and capacity of each station."""
-    return (
-        last_per_station(readings)
-        .withColumnRenamed("nb_docks", "total_docks")
-        .select("station_id", "station_name", "latitude", "longitude", "total_docks")
+    return last_per_station(readings).select(
+        "station_id",
+        "station_name",
+        "latitude",
+        "longitude",
+        F.col("nb_docks").alias("total_docks"),
+        *keep,
     )
 
 
-def weather_dimension(readings: DataFrame) -> DataFrame:
+def weather_dimension(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One unaveraged reading for each hour that has any."""
     return last_weather_per_hour(readings).select(
-        "join_hour", "temperature_celsius", "weather_condition", "wind_speed_m_s"
+        "join_hour", "temperature_celsius", "weather_condition", "wind_speed_m_s", *keep
     )
 
 
-def station_fact(readings: DataFrame, clock: datetime | None = None) -> DataFrame:
+def station_fact(
+    readings: DataFrame, clock: datetime | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Stock, utilization and the empty and full flags per station and hour; gaps stay gaps."""
-    return fact_rows(last_per_station_hour(readings), clock)
-
-
-def fact_rows(last_of_hour: DataFrame, clock: datetime | None = None) -> DataFrame:
-    """The fact's columns for silver rows that ``last_per_station_hour`` has chosen."""
     bikes, docks = F.col("nb_bikes"), F.col("nb_docks")
-    return last_of_hour.select(
+    return last_per_station_hour(readings).select(
         *STATION_HOUR,
         F.col("observation_time").alias("exact_observation_time"),
         bikes.alias("total_bikes"),
@@ -105,6 +106,7 @@ def fact_rows(last_of_hour: DataFrame, clock: datetime | None = None) -> DataFra
         is_empty(bikes).alias("is_station_empty"),
         is_full(bikes, docks).alias("is_station_full"),
         audit_timestamp(clock).alias("gold_loaded_at"),
+        *keep,
     )
 
 

@@ -49,7 +49,7 @@ def merge_backlog(warehouse: Warehouse, backlog: DataFrame, clock: datetime) ->
 
     changes = merged.where(F.col("action") != "kept")
     if changed_dates := distinct_dates(changes, "join_hour"):
-        warehouse.update(FACT, fact.on_dates(merged, changed_dates))
+        warehouse.update(FACT, fact.on_dates(merged, changed_dates).drop("action"))
 
     untouched = fact.read_except(touched_dates).withColumn("action", F.lit("kept"))
     return untouched.unionByName(merged)

@@ -8,6 +8,8 @@ since a file per district and hour would bury the file system, so a line names i
 Files that other pollers drop anywhere below the feed's folder, each line a bare body, are read too.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -75,7 +77,9 @@ def write_runs(runs: DataFrame, feed_folder: str) -> None:
         rewrite = _line_writer(merged.join(stale, "run_id", "left_semi"))
         rewrite.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(feed_folder)
         runs = merged.where("is_first").join(stale, "run_id", "left_anti")
-    _line_writer(runs).mode("append").text(feed_folder)
+    # Under a shared attempt number, this append would also commit what a killed one left pending.
+    attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
+    _line_writer(runs).mode("append").options(**attempt).text(feed_folder)
 
 
 def read_records(spark: SparkSession, lake_root: str, feed: Feed) -> DataFrame:

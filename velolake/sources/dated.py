@@ -44,6 +44,10 @@ class DatedTable:
         """The stored rows, pruned to ``dates`` if given. A table never written is empty."""
         return self._read_folders(F.lit(True) if dates is None else falls_on(DATE, dates))
 
+    def read_dates_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the dates that occur in ``rows``."""
+        return self.read(distinct_dates(rows, self.time_column))
+
     def read_except(self, dates: Dates) -> DataFrame:
         """The stored rows of all dates but ``dates``."""
         return self._read_folders(~falls_on(DATE, dates).eqNullSafe(True))

@@ -50,6 +50,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path``."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """``path``, with the working folder put in front if it is relative."""
     if path.startswith("/") or ":/" in path:

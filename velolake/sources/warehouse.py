@@ -47,9 +47,9 @@ class Warehouse:
         """The folder of the table ``name``, in full: the catalog would misread a relative one."""
         return files.absolute(self.spark, f"{self.lake_root}/gold/{self.namespace}/{name}")
 
-    def hourly_table(self, name: str) -> DatedTable:
+    def hourly_table(self, name: str, schema: StructType | None = None) -> DatedTable:
         """The fact or the weather dimension, both stored by the date of ``join_hour``."""
-        schema = StructType.fromDDL(_SCHEMAS[name])
+        schema = schema or StructType.fromDDL(_SCHEMAS[name])
         return DatedTable(
             self.spark, self.path(name), schema, "join_hour", self.file_format, self.options
         )
@@ -58,11 +58,13 @@ class Warehouse:
         """A table of the star, with its declared schema. One that was never written is empty."""
         if name in _HOURLY_TABLES:
             return self.hourly_table(name).read()
-        if not files.exists(self.spark, self.path(name)):
-            return files.small_table(self.spark, [], _SCHEMAS[name])
-        return self.spark.read.load(
-            self.path(name), self.file_format, _SCHEMAS[name], **self.options
-        )
+        return self._read_whole(name, _SCHEMAS[name])
+
+    def displaced_by(self, name: str, rows: DataFrame) -> DataFrame:
+        """The stored rows that an ``update`` with ``rows`` replaces, in the columns of ``rows``."""
+        if name in _HOURLY_TABLES:
+            return self.hourly_table(name, rows.schema).read_dates_of(rows)
+        return self._read_whole(name, rows.schema)
 
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the given tables and list them in the catalog as ``<namespace>.<name>``."""
@@ -83,9 +85,12 @@ class Warehouse:
         return self.spark.table(f"{self.namespace}.{name}")
 
     def update(self, name: str, rows: DataFrame) -> None:
-        """Replace the dates of an hourly table that occur in ``rows``, or the station dimension."""
+        """Replace the dates of an hourly table that occur in ``rows``, or the station dimension.
+
+        Undeclared columns are stored too, but neither ``read`` nor the catalog shows them.
+        """
         if name in _HOURLY_TABLES:
-            self.hourly_table(name).replace_dates(rows)
+            self.hourly_table(name, rows.schema).replace_dates(rows)
         else:
             self._writer(rows).save(self.path(name))
         if self.spark.catalog.tableExists(f"{self.namespace}.{name}"):
@@ -123,6 +128,11 @@ class Warehouse:
             {"path": self.path("_namespace")},
         )
 
+    def _read_whole(self, name: str, schema: str | StructType) -> DataFrame:
+        if not files.exists(self.spark, self.path(name)):
+            return files.small_table(self.spark, [], schema)
+        return self.spark.read.load(self.path(name), self.file_format, schema, **self.options)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(**self.options).mode("overwrite")
 

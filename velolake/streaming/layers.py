@@ -1,22 +1,30 @@
 """Silver and gold kept current file by file. The results equal those of a full rebuild."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from velolake.operators.latest import latest_per_key
 from velolake.plans import gold, silver
+from velolake.session import materialize
 from velolake.sources import bronze, files
 from velolake.sources.feeds import BIKE, FEEDS, WEATHER, Feed
 from velolake.sources.warehouse import DIM_STATION, DIM_WEATHER, FACT, Warehouse
-from velolake.streaming.runner import (
-    by_observation_date,
-    finish,
-    mirror_state,
-    revise_dates,
-    stream_writer,
-)
+from velolake.streaming.runner import Staging, Step, finish, stream_writer
+
+# The silver columns that decide which row wins a key but that a gold table leaves out. They are
+# stored beside its own, so that a later batch is weighed against the whole row.
+_TIE_BREAKERS = {
+    FACT: ("station_name", "latitude", "longitude", "nb_docks"),
+    DIM_STATION: ("observation_time", *silver.COUNTER_PROPERTIES),
+    DIM_WEATHER: ("observation_time", "city", "humidity_percent"),
+}
+_FACT_NAMES = {"observation_time": "exact_observation_time", "nb_bikes": "total_bikes"}
+_FACT_RECENCY = [_FACT_NAMES.get(name, name) for name in gold.STATION_RECENCY]
 
 
 def append_silver(
@@ -41,42 +49,27 @@ def upsert_stations(
     clock: datetime | None = None,
     every: str | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Keep the fact and the station dimension current from a stream of all silver station rows.
+    """Upsert a stream of silver station rows into the fact and the station dimension.
 
-    The fact is rewritten only on the dates that a batch touches. The dimension is held as state,
-    the last row of each station, so an older row never replaces a newer one.
+    The fact is rewritten only on the dates that a batch touches, and in neither table does an
+    older row replace a newer one.
     """
-
-    def revise_fact(last_of_hour: DataFrame) -> None:
-        warehouse.update(FACT, gold.fact_rows(last_of_hour, clock))
-
-    fact = revise_dates(
-        by_observation_date(readings),
-        _checkpoint(warehouse, FACT),
-        revise_fact,
-        every,
-        condense=gold.last_per_station_hour,
+    fact = partial(gold.station_fact, clock=clock, keep=_TIE_BREAKERS[FACT])
+    stations = partial(gold.station_dimension, keep=_TIE_BREAKERS[DIM_STATION])
+    start = partial(_upsert, readings, warehouse, every)
+    return (
+        start(FACT, fact, gold.STATION_HOUR, _FACT_RECENCY),
+        start(DIM_STATION, stations, ["station_id"], gold.STATION_RECENCY),
     )
-    dimension = mirror_state(
-        gold.station_dimension(readings),
-        _checkpoint(warehouse, DIM_STATION),
-        partial(warehouse.update, DIM_STATION),
-        every,
-    )
-    return fact, dimension
 
 
 def upsert_weather(
     readings: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep the weather dimension current, correcting past hours when late readings arrive."""
-    return revise_dates(
-        by_observation_date(readings),
-        _checkpoint(warehouse, DIM_WEATHER),
-        partial(warehouse.update, DIM_WEATHER),
-        every,
-        condense=gold.last_weather_per_hour,
-    )
+    hours = partial(gold.weather_dimension, keep=_TIE_BREAKERS[DIM_WEATHER])
+    start = partial(_upsert, readings, warehouse, every)
+    return start(DIM_WEATHER, hours, ["join_hour"], gold.WEATHER_RECENCY)
 
 
 def catch_up(warehouse: Warehouse, clock: datetime | None = None) -> None:
@@ -99,5 +92,30 @@ def catch_up(warehouse: Warehouse, clock: datetime | None = None) -> None:
     warehouse.register()
 
 
-def _checkpoint(warehouse: Warehouse, table: str) -> str:
-    return f"{warehouse.lake_root}/checkpoints/gold/{warehouse.namespace}/{table}"
+def _upsert(
+    readings: DataFrame,
+    warehouse: Warehouse,
+    every: str | None,
+    name: str,
+    build: Step,
+    key: Sequence[str],
+    recency: Sequence[str],
+) -> StreamingQuery:
+    """Merge what ``build`` makes of each batch into the table ``name``; a draw keeps what is there.
+
+    Rows that a batch job published have no tie-breakers, so they rank as if those were null.
+    """
+    checkpoint = f"{warehouse.lake_root}/checkpoints/gold/{warehouse.namespace}/{name}"
+    staging = Staging(warehouse.spark, checkpoint, warehouse.path(name))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = build(batch)
+        if staging.is_needed():
+            rows = materialize(rows)
+            stored = warehouse.displaced_by(name, rows).withColumn("is_stored", F.lit(True))
+            both = stored.unionByName(rows, allowMissingColumns=True)
+            merged = latest_per_key(both, key, [*recency, "is_stored"]).drop("is_stored")
+            rows = staging.hold(merged, batch_id)
+        warehouse.update(name, rows)
+
+    return stream_writer(readings, checkpoint, every).foreachBatch(apply).start()

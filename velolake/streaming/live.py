@@ -1,7 +1,5 @@
 """Live views for the control room: the station board, stress with its weather, and the heatmap."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,11 +10,11 @@ from velolake.functions.parsing import all_present
 from velolake.functions.stock import stress_state
 from velolake.functions.times import date_of, plus_hours
 from velolake.operators.joins import lookup
+from velolake.operators.latest import latest_per_key
 from velolake.plans import gold
 from velolake.plans.hourly import counted_observations
-from velolake.sources import files
 from velolake.sources.dated import DATE, DatedTable
-from velolake.streaming.runner import by_observation_date, mirror_state, revise_dates
+from velolake.streaming.runner import revise_dates, stream_writer
 
 WINDOW_HOURS = 3
 
@@ -53,8 +51,8 @@ def keep_board(
     readings: DataFrame, path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``station_board`` stored at ``path``. Its state is one row per station."""
-    write = partial(files.replace_parquet, path=path)
-    return mirror_state(station_board(readings), checkpoint, write, every)
+    writer = stream_writer(station_board(readings), checkpoint, every).outputMode("complete")
+    return writer.foreachBatch(lambda board, _: board.write.parquet(path, "overwrite")).start()
 
 
 def stress_weather_table(spark: SparkSession, path: str) -> DatedTable:
@@ -71,7 +69,7 @@ def keep_stress_weather(
 ) -> StreamingQuery:
     """Keep every empty or full observation joined to the last weather of its hour.
 
-    Both streams feed one journal, so a date is joined again whichever side adds to it.
+    Both streams feed one history, so a date is joined again whichever side adds to it.
     """
     observation = ["station_id", "observation_time", "state"]
     stressed = (
@@ -82,17 +80,27 @@ def keep_stress_weather(
     )
     reports = weather_readings.where(all_present("observation_time")).select(*gold.WEATHER_RECENCY)
 
+    def condense(rows: DataFrame) -> DataFrame:
+        # Weather has no station, so all of an hour's readings contend for one place.
+        hourly = gold.with_join_hour(rows).withColumn(
+            "moment", F.expr("if(state IS NULL, join_hour, observation_time)")
+        )
+        latest = latest_per_key(hourly, ["station_id", "state", "moment"], gold.WEATHER_RECENCY)
+        return latest.select(rows.columns)
+
     def revise(known: DataFrame) -> None:
-        observations = known.where("state IS NOT NULL").select(observation).distinct()
-        hourly_weather = gold.last_weather_per_hour(
-            known.where("state IS NULL").select(*gold.WEATHER_RECENCY)
-        ).withColumnRenamed("observation_time", "weather_time")
-        table.replace_dates(
-            lookup(gold.with_join_hour(observations), hourly_weather, "join_hour", "left")
+        hourly = gold.with_join_hour(known)
+        weather = hourly.where("state IS NULL").select(
+            "join_hour",
+            F.col("observation_time").alias("weather_time"),
+            "weather_condition",
+            "temperature_celsius",
         )
+        observations = hourly.where("state IS NOT NULL").select(*observation, "join_hour")
+        table.replace_dates(lookup(observations, weather, "join_hour", "left"))
 
     both = stressed.unionByName(reports, allowMissingColumns=True)
-    return revise_dates(by_observation_date(both), checkpoint, revise, every)
+    return revise_dates(both, condense, revise, checkpoint, every)
 
 
 def occupancy_table(spark: SparkSession, path: str) -> DatedTable:
@@ -119,7 +127,7 @@ def keep_cell_occupancy(
 
     def revise(known: DataFrame) -> None:
         hourly = (
-            gold.with_join_hour(known.distinct())
+            gold.with_join_hour(known)
             .groupBy(
                 DATE,
                 "join_hour",
@@ -145,4 +153,4 @@ def keep_cell_occupancy(
             )
         )
 
-    return revise_dates(dated, checkpoint, revise, every)
+    return revise_dates(dated, lambda rows: rows.distinct(), revise, checkpoint, every, DATE)

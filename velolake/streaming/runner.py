@@ -1,23 +1,21 @@
-"""Starting streams, and the journal that lets them correct any past date.
+"""Starting streams, and merging their batches into stored tables.
 
-A watermark would drop late and timeless rows, and state without one would grow for ever. So a
-job that has to revise history files each batch in a journal, by date, and then derives the dates
-that the batch touched afresh. Both writes overwrite, and neither reads what it replaces, so a
-batch can be replayed after a stop at any point. The work follows the touched dates, not history.
+A watermark would drop late and timeless rows, and a state store without one would grow for ever.
+So a job that has to revise history keeps it in a table by date, and each batch is merged into the
+dates that it touches. Merging the same rows twice changes nothing, which makes a replay safe.
 """
 
-from collections import defaultdict
 from collections.abc import Callable
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from velolake.functions.times import date_of
 from velolake.session import require
 from velolake.sources import files
-from velolake.sources.dated import DATE
+from velolake.sources.dated import DatedTable
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 def stream_writer(rows: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
@@ -27,48 +25,61 @@ def stream_writer(rows: DataFrame, checkpoint: str, every: str | None) -> DataSt
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
-def mirror_state(
-    state: DataFrame, checkpoint: str, write: Callable[[DataFrame], object], every: str | None
-) -> StreamingQuery:
-    """Hand the whole of a streaming aggregation to ``write`` after every batch."""
-    writer = stream_writer(state, checkpoint, every).outputMode("complete")
-    return writer.foreachBatch(lambda rows, _: write(rows)).start()
+@dataclass(frozen=True)
+class Staging:
+    """The folder in which a batch's merged rows wait while they replace the table at ``target``.
+
+    A stop in the middle of an overwrite can lose stored rows. The replay of that batch then finds
+    them here, complete, and does not merge again. The next batch reuses the folder.
+    """
+
+    spark: SparkSession
+    checkpoint: str
+    target: str
+
+    def is_needed(self) -> bool:
+        """Whether anything has been stored. A first write has nothing to merge and none to lose."""
+        return files.exists(self.spark, self.target) or files.exists(self.spark, self._folder)
 
+    def hold(self, merged: DataFrame, batch_id: int) -> DataFrame:
+        """Write ``merged`` aside, unless an earlier attempt at this batch did, and read it back."""
+        marker = f"{self._folder}/_batch_{batch_id}"
+        if not files.exists(self.spark, marker):
+            merged.write.parquet(self._folder, mode="overwrite")
+            files.touch(self.spark, marker)
+        return files.read_parquet(self.spark, self._folder, merged.schema)
 
-def by_observation_date(rows: DataFrame) -> DataFrame:
-    """Mark each row for the journal of the date on which it was observed."""
-    return rows.withColumn(DATE, date_of(F.col("observation_time")))
+    @property
+    def _folder(self) -> str:
+        return f"{self.checkpoint}/staged"
 
 
 def revise_dates(
-    dated_rows: DataFrame,
-    checkpoint: str,
+    rows: DataFrame,
+    condense: Step,
     revise: Callable[[DataFrame], None],
+    checkpoint: str,
     every: str | None,
-    condense: Callable[[DataFrame], DataFrame] | None = None,
+    time_column: str = "observation_time",
 ) -> StreamingQuery:
-    """After each batch, call ``revise`` with all rows ever seen for the dates that it touched.
+    """After each batch, call ``revise`` with what is known of the dates that it touched.
 
-    ``condense`` drops the rows that others of the same date make irrelevant. It is applied to a
-    batch before that is filed, and once more to the dates for which several batches are on file.
+    That is all rows ever seen for those dates, less the repeats that ``condense`` drops.
     """
-    spark, journal = dated_rows.sparkSession, f"{checkpoint}/journal"
+    history = DatedTable(rows.sparkSession, f"{checkpoint}/history", rows.schema, time_column)
+    staging = Staging(history.spark, checkpoint, history.path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        entries = condense(batch).hint("rebalance", DATE) if condense else batch
-        filed = entries.withColumn("batch", F.lit(batch_id).cast("bigint"))
-        writer = filed.write.partitionBy(DATE, "batch").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(journal, mode="overwrite")
-
-        reader = spark.read.schema(filed.schema).option("basePath", journal)
-        known = []
-        for is_revisited, folders in _touched_dates(spark, journal, batch_id).items():
-            rows = reader.parquet(*folders).drop("batch")
-            known.append(condense(rows) if condense and is_revisited else rows)
-        if known:
-            revise(reduce(DataFrame.unionByName, known))
+        if staging.is_needed():
+            merged = condense(history.read_dates_of(batch).unionByName(batch))
+            known = staging.hold(merged, batch_id)
+            history.replace_dates(known)
+        else:
+            history.replace(condense(batch))
+            known = history.read()
+        revise(known)
 
-    return stream_writer(dated_rows, checkpoint, every).foreachBatch(apply).start()
+    return stream_writer(rows, checkpoint, every).foreachBatch(apply).start()
 
 
 def finish(*streams: StreamingQuery) -> None:
@@ -79,12 +90,3 @@ def finish(*streams: StreamingQuery) -> None:
     finally:
         for stream in streams:
             stream.stop()
-
-
-def _touched_dates(spark: SparkSession, journal: str, batch_id: int) -> dict[bool, list[str]]:
-    """The journal's date folders that hold this batch, by whether they hold another as well."""
-    folders = defaultdict(list)
-    for entry in files.matching(spark, journal, f"{DATE}=*/batch={batch_id}"):
-        folder = f"{journal}/{entry.partition('/')[0]}"
-        folders[len(files.matching(spark, folder, "batch=*")) > 1].append(folder)
-    return folders

@@ -5,7 +5,7 @@ station and day, across midnight. Raw rows of untouched dates are never read aga
 result dates that really changed are rewritten.
 """
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from velolake.operators.sequences import change_points, splice_changes
 from velolake.plans import gold
 from velolake.plans.hourly import counted_observations
 from velolake.sources.dated import DATE, DatedTable
-from velolake.streaming.runner import by_observation_date, revise_dates
+from velolake.streaming.runner import Step, revise_dates
 
 NORMAL = "normal"
 LONGEST_SILENCE_HOURS = 3
@@ -33,8 +33,6 @@ SESSION_SCHEMA = (
     "next_seen timestamp_ntz"
 )
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 def alert_table(spark: SparkSession, path: str) -> DatedTable:
     """The table that ``keep_alerts`` maintains."""
@@ -49,7 +47,8 @@ def keep_alerts(
     A late row may add, change or withdraw alerts.
     """
     observations = counted_observations(readings).drop("processed_at")
-    return _keep_timeline(observations, _daily_turns, _stitch_alerts, table, checkpoint, every)
+    revise = partial(_revise, table, checkpoint, _daily_turns, _stitch_alerts)
+    return revise_dates(observations, gold.last_per_stamp, revise, checkpoint, every)
 
 
 def session_table(spark: SparkSession, path: str) -> DatedTable:
@@ -66,31 +65,25 @@ def keep_sessions(
     """
     stamp = ("station_id", "observation_time")
     stamps = readings.where(all_present(*stamp)).select(*stamp)
-    return _keep_timeline(stamps, _daily_sessions, _stitch_sessions, table, checkpoint, every)
-
+    revise = partial(_revise, table, checkpoint, _daily_sessions, _stitch_sessions)
+    return revise_dates(stamps, lambda rows: rows.distinct(), revise, checkpoint, every)
 
-def _keep_timeline(
-    rows: DataFrame,
-    digest: Step,
-    stitch: Step,
-    table: DatedTable,
-    checkpoint: str,
-    every: str | None,
-) -> StreamingQuery:
-    def revise(known: DataFrame) -> None:
-        fresh = digest(known)
-        digests = DatedTable(table.spark, f"{checkpoint}/digests", fresh.schema, table.time_column)
-        digests.replace_dates(fresh)
-        table.synchronize(stitch(digests.read()))
 
-    return revise_dates(by_observation_date(rows), checkpoint, revise, every)
+def _revise(
+    table: DatedTable, checkpoint: str, digest: Step, stitch: Step, known: DataFrame
+) -> None:
+    fresh = digest(known)
+    digests = DatedTable(table.spark, f"{checkpoint}/digests", fresh.schema, table.time_column)
+    digests.replace_dates(fresh)
+    table.synchronize(stitch(digests.read()))
 
 
 def _daily_turns(known: DataFrame) -> DataFrame:
     """Each station's first state of a date and its changes of state during that date."""
     state = F.coalesce(stress_state(F.col("nb_bikes"), F.col("nb_docks")), F.lit(NORMAL))
-    states = gold.last_per_stamp(known).select(
-        "station_id", DATE, F.col("observation_time").alias("alert_time"), state.alias("state")
+    time = F.col("observation_time")
+    states = known.select(
+        "station_id", date_of(time).alias(DATE), time.alias("alert_time"), state.alias("state")
     )
     return change_points(states, ["station_id", DATE], "alert_time", "state").drop(DATE)
 
@@ -111,17 +104,22 @@ def _stitch_alerts(turns: DataFrame) -> DataFrame:
 
 
 def _daily_sessions(known: DataFrame) -> DataFrame:
-    """Sessions cut at midnight. Stamps of one hour always share a session, so hours go first."""
-    hours = (
-        gold.with_join_hour(known)
-        .groupBy(DATE, *gold.STATION_HOUR)
+    """Sessions cut at midnight.
+
+    Stamps within a block as short as the longest silence always share a session, so they are
+    folded on the map side and a station brings only a few rows a day to the window.
+    """
+    time = F.col("observation_time")
+    blocks = (
+        known.withColumn("block", time_bucket(time, f"{LONGEST_SILENCE_HOURS} hours")["start"])
+        .groupBy("station_id", date_of(time).alias(DATE), "block")
         .agg(
-            F.min("observation_time").alias("first_seen"),
-            F.max("observation_time").alias("last_seen"),
-            F.count_distinct("observation_time").alias("observations"),
+            F.min(time).alias("first_seen"),
+            F.max(time).alias("last_seen"),
+            F.count("*").alias("observations"),
         )
     )
-    return _join_periods(hours, ["station_id", DATE]).drop(DATE)
+    return _join_periods(blocks, ["station_id", DATE]).drop(DATE)
 
 
 def _stitch_sessions(pieces: DataFrame) -> DataFrame:
