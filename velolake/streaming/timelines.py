@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from velolake.functions.parsing import all_present
 from velolake.functions.stock import stress_state
-from velolake.functions.times import date_of, plus_hours
+from velolake.functions.times import date_of, plus_hours, time_bucket
 from velolake.operators.sequences import change_points, splice_changes
 from velolake.plans import gold
 from velolake.plans.hourly import counted_observations
