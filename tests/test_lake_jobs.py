@@ -137,6 +137,12 @@ def test_the_command_line_runs_the_layers_in_turn(spark, tmp_path, capsys):
     found = dict(rows_of(spark.read.parquet(totals), "table_name", "control_total"))
     assert found == {"dim_station": 40, "dim_weather": 1, "fact_station_status": 7}
 
+    target = ["--connector", "orc", "--option", f"path={tmp_path}/copy/{{table}}"]
+    cli.main(["export", *lake, "--namespace", "by_command", *target])
+    with pytest.raises(FileNotFoundError, match="misspelt"):
+        cli.main(["export", *lake, "--namespace", "misspelt", *target])
+    assert spark.read.orc(f"{tmp_path}/copy/{FACT}").count() == 2
+
     cli.main(["list"])
     assert "station_stress_hotspots" in capsys.readouterr().out
     with pytest.raises(SystemExit):

@@ -16,7 +16,12 @@ from velolake.operators.asof import asof_join
 from velolake.operators.clustering import k_means
 from velolake.operators.components import with_components
 from velolake.operators.matching import greedy_matching
-from velolake.operators.proximity import nearest_neighbours, pairs_within, with_territories
+from velolake.operators.proximity import (
+    nearest_neighbours,
+    pairs_within,
+    with_chains,
+    with_territories,
+)
 from velolake.operators.sequences import change_points, exact_medians, share_out
 from velolake.operators.vectors import nearest_vectors
 
@@ -61,6 +66,18 @@ def test_pairs_within_finds_each_close_pair_once(spark, places, metres, shard_po
     assert rows_of(found, "name", "near_name", "distance_m") == expected
 
 
+@pytest.mark.parametrize("scouts", [1, 8])
+def test_chains_are_exact_however_few_scouts_are_sent(spark, places, scouts):
+    sites = list({tuple(spot): (name, *spot) for name, *spot in places}.values())
+    reaches = all_distances(sites) <= 300
+    for _ in range(8):
+        reaches = reaches @ reaches
+    chained = with_chains(spark.createDataFrame(sites, POINTS), 300, scouts)
+    components = dict(rows_of(chained, "name", "component"))
+    labels = np.array([components[name] for name, *_ in sites])
+    assert ((labels[:, None] == labels) == reaches).all()
+
+
 @pytest.mark.parametrize("size", [1, 4, None])
 def test_nearest_neighbours_are_exact_at_any_distance(spark, places, size):
     expected = []

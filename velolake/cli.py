@@ -20,6 +20,7 @@ _OPTIONS = {
     "data": "folder of input tables",
     "lake": "root folder of the lake",
     "namespace": "namespace of the gold tables",
+    "connector": "name of a Spark data source, such as jdbc or orc",
 }
 
 
@@ -53,6 +54,17 @@ def catch_up(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return gold.control_totals(warehouse)
 
 
+def export(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Replace the star's tables in another system, through a Spark connector."""
+    warehouse = Warehouse(spark, given.lake, given.namespace)
+
+    def options_of(table: str) -> dict[str, str]:
+        return dict(option.replace("{table}", table).split("=", 1) for option in given.option)
+
+    warehouse.export(given.connector, options_of)
+    return gold.control_totals(warehouse)
+
+
 def query(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Run a named query on a data folder."""
     return named_queries()[given.name](spark, given.data)
@@ -85,6 +97,13 @@ def build_parser() -> argparse.ArgumentParser:
             default=datetime.now(UTC),
             help="audit time in ISO-8601 (default: now)",
         )
+    add(export, "lake", "namespace", "connector").add_argument(
+        "--option",
+        action="append",
+        required=True,
+        metavar="KEY=VALUE",
+        help="an option of the connector, in which {table} stands for the table's name",
+    )
     add(query, "data").add_argument("name", choices=named_queries(), metavar="NAME")
     return parser
 

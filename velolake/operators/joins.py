@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velolake.functions.aggregates import total
+from velolake.session import spread
 
 BROADCAST_BYTES = 64 * 2**20
 
@@ -55,7 +56,8 @@ def salted_join(
         return left.join(right, list(keys))
 
     def sharded(rows: DataFrame, shard: Column) -> DataFrame:
-        return lookup(rows, crowded, keys, "left").withColumn("_shard", shard).drop("_shards")
+        salted = lookup(rows, crowded, keys, "left").withColumn("_shard", shard).drop("_shards")
+        return spread(salted, *keys, "_shard")
 
     shards = F.coalesce("_shards", F.lit(1))
     to_every_shard = sharded(left, F.explode(F.sequence(F.lit(0), shards - 1)))

@@ -3,20 +3,24 @@
 Points are rows with a valid ``latitude`` and ``longitude``. A *site* is one distinct position.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velolake.functions.geo import cartesian, distance_m
+from velolake.functions.geo import EARTH_RADIUS_M, cartesian, distance_m, work_tile
+from velolake.operators.components import with_components, with_node_ids
 from velolake.operators.joins import lookup, prefixed, salted_join
 from velolake.operators.latest import top_per_key
 from velolake.session import materialize
 
 SITE = ("latitude", "longitude")
 NEAR_SITE = ("near_latitude", "near_longitude")
-POINTS_PER_SHARD = 1_000
+POINTS_PER_SHARD = 256
+SCOUTS_PER_CLIQUE = 8
+TILE_DEGREES = 0.1
 
 # Cube sides in metres. The largest holds the globe; the smallest needs 21 bits per axis.
 _SIDES = [2**power for power in range(3, 25)]
@@ -51,7 +55,39 @@ def pairs_within(
     targets = _with_axes(others).select(*others.columns, _cube(F.lit(side)).alias("_cube"))
     keys = ["_cube", *on]
     paired = salted_join(probes, prefixed(targets, "near_", keep=keys), keys, shard_points)
-    return _with_distance(paired.drop("_cube")).where(F.col("distance_m") <= metres)
+    # Latitude alone rules out half of the candidates, without any trigonometry.
+    degrees_apart = F.abs(F.col("latitude") - F.col("near_latitude"))
+    in_band = paired.where(degrees_apart <= math.degrees((metres + _SLACK_M) / EARTH_RADIUS_M))
+    return _with_distance(in_band.drop("_cube")).where(F.col("distance_m") <= metres)
+
+
+def with_chains(sites: DataFrame, metres: int, scouts: int = SCOUTS_PER_CLIQUE) -> DataFrame:
+    """Add ``component``: equal exactly for sites that a chain of steps up to ``metres`` joins.
+
+    A cube small enough to cross in one step is a clique, whose sites need no pairing. A few
+    ``scouts`` of each find nearly all links between cliques. The others are compared only where a
+    crowded clique lies near one that it has not reached, so a dense district costs linear work.
+    """
+    side = (metres - _SLACK_M) / math.sqrt(3)
+    if side < _SIDES[0]:
+        raise ValueError(f"A step of {metres} metres is too short for the finest grid")
+    members = materialize(_with_axes(sites).withColumn("clique", _cube(F.lit(side))).drop(*_AXES))
+    tile = work_tile(*map(F.col, SITE), TILE_DEGREES)
+
+    points = members.select("clique", *SITE)
+    sent = with_node_ids(top_per_key(points, ["clique"], [F.xxhash64(*SITE)], scouts, "_turn"))
+    steps = pairs_within(sent, sent, metres).where("node < near_node").withColumns(tile)
+    scouted = with_components(sent, steps, list(tile))
+    cliques = scouted.where("_turn = 1")
+
+    is_crowded = F.col("_turn") == scouts
+    if not sent.where(is_crowded).isEmpty():
+        cliques = materialize(cliques)
+        missed = _missed_steps(points, scouted.where(is_crowded), cliques, metres).withColumns(tile)
+        links = missed.selectExpr("component AS node", "near_component AS near_node", *tile)
+        nodes = cliques.selectExpr("clique", "component AS node")
+        cliques = with_components(nodes, links.distinct(), list(tile))
+    return lookup(members, cliques.select("clique", "component"), "clique").drop("clique")
 
 
 def nearest_neighbours(points: DataFrame, name: str, count: int) -> DataFrame:
@@ -141,6 +177,20 @@ def with_territories(
     )
 
 
+def _missed_steps(
+    points: DataFrame, crowded: DataFrame, cliques: DataFrame, metres: int
+) -> DataFrame:
+    """The steps from the points of ``crowded`` cliques to those of other components."""
+    doubts = (
+        pairs_within(crowded, cliques, 3 * metres)
+        .where("component != near_component")
+        .select("clique", "near_clique", "component", "near_component")
+    )
+    starts, ends = lookup(points, doubts, "clique"), prefixed(points, "near_")
+    pairs = salted_join(starts, ends, ["near_clique"], POINTS_PER_SHARD)
+    return _with_distance(pairs).where(F.col("distance_m") <= metres)
+
+
 def _with_axes(points: DataFrame) -> DataFrame:
     return points.withColumns(dict(zip(_AXES, cartesian(*map(F.col, SITE)), strict=True)))
 

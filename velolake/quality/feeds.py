@@ -182,10 +182,10 @@ def property_keys(records: DataFrame) -> DataFrame:
     first and examined once each.
     """
     copies, value = F.col("count"), F.col("value")
-    listed = records.select("id", F.array_compact("additionalproperties").alias("entries"))
     of_entries = (
-        listed.select("id", F.inline("entries"))
-        .groupBy("key", "id", "value")
+        records.select("id", F.explode("additionalproperties").alias("entry"))
+        .where(all_present("entry"))
+        .groupBy("entry.key", "id", "entry.value")
         .count()
         .groupBy("key")
         .agg(
@@ -199,7 +199,7 @@ def property_keys(records: DataFrame) -> DataFrame:
     )
     uses = F.array_size(F.filter("keys", lambda key: key.eqNullSafe(F.col("property_key"))))
     of_records = (
-        listed.groupBy(F.col("entries.key").alias("keys"))
+        records.groupBy(F.array_compact("additionalproperties")["key"].alias("keys"))
         .count()
         .withColumn("property_key", F.explode(F.array_distinct("keys")))
         .groupBy("property_key")

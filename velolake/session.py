@@ -87,9 +87,14 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
-    """Group by ``keys`` over all cores, for groups that are small to store but slow to solve.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` over all cores, for groups that are small to store but slow to solve.
 
     Adaptive execution sizes tasks by bytes, and would put many such groups into one.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys).groupBy(*keys)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group by ``keys`` on the partitions that ``spread`` gives."""
+    return spread(rows, *keys).groupBy(*keys)

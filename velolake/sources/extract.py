@@ -14,7 +14,8 @@ _SILVER_TABLES = {BIKE: "station_readings", WEATHER: "weather_readings"}
 class Extract:
     """The six tables of a data folder. Each ``<name>.parquet`` may be a file or a folder.
 
-    For whatever reads only silver, the root of a lake serves as a data folder too.
+    For whatever reads only silver, the root of a lake serves as a data folder too. Its streamed
+    silver tables are read if it has them, and otherwise the rebuilt ones.
     """
 
     spark: SparkSession

@@ -114,7 +114,10 @@ class Warehouse:
         """Replace the star's tables in another system, through any Spark ``connector``.
 
         ``options_of`` gives the connector's options for a table's name, such as where it goes.
+        An incomplete star is refused, since it would wipe out the tables that it lacks.
         """
+        if missing := [name for name in _SCHEMAS if not files.exists(self.spark, self.path(name))]:
+            raise FileNotFoundError(f"Not published in {self.namespace}: {', '.join(missing)}")
 
         def send(name: str) -> None:
             self.read(name).write.save(format=connector, mode="overwrite", **options_of(name))

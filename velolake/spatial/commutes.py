@@ -1,15 +1,21 @@
 """Morning trips between map cells, inferred from where bikes vanish and where they appear."""
 
-from pyspark.sql import DataFrame
+from itertools import product
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velolake.functions.geo import map_cell
 from velolake.functions.times import is_weekend
+from velolake.operators.joins import prefixed
 from velolake.plans.hourly import flow_hours
-from velolake.session import materialize
+from velolake.session import materialize, spread_groups
 
 MORNING_HOURS = (6, 9)
-SWEEPS_PER_CHECKPOINT = 3
+BLOCK_CELLS = 64
+SWEEPS_PER_EXCHANGE = 4
 
 _CELL = ("lat_cell", "lon_cell")
 
@@ -42,56 +48,65 @@ def flow_matrix(cells: DataFrame, reach: int = 5, sweeps: int = 20) -> DataFrame
     fitted = cells.withColumns(
         {"push": (F.col("departures") > 0).cast("double"), "pull": F.lit(0.0)}
     )
-    for sweep in range(sweeps):
-        if sweep % SWEEPS_PER_CHECKPOINT == 0:
-            fitted = materialize(fitted)
-        fitted = _rescale(fitted, reach, given="push", solved="pull", target="arrivals")
-        fitted = _rescale(fitted, reach, given="pull", solved="push", target="departures")
+    for done in range(0, sweeps, SWEEPS_PER_EXCHANGE):
+        fitted = _sweep_blocks(fitted, reach, min(SWEEPS_PER_EXCHANGE, sweeps - done))
     fitted = materialize(fitted)
 
-    destinations = fitted.where("arrivals > 0").select(
-        *(F.col(axis).alias(f"dest_{axis}") for axis in _CELL), "pull"
-    )
+    steps = F.explode(F.sequence(F.lit(-reach), F.lit(reach)))
+    north, east = F.col("north"), F.col("east")
+    destination = [f"dest_{axis}" for axis in _CELL]
     return (
-        _with_surroundings(fitted.where("departures > 0").drop("pull"), reach)
-        .join(destinations, ["dest_lat_cell", "dest_lon_cell"])
+        fitted.where("departures > 0")
+        .select(*_CELL, "push", steps.alias("north"))
+        .withColumn("east", steps)
+        .withColumn("dest_lat_cell", F.col("lat_cell") + north)
+        .withColumn("dest_lon_cell", F.col("lon_cell") + east)
+        .join(prefixed(fitted.where("arrivals > 0"), "dest_"), destination)
         .select(
             *(F.col(axis).alias(f"origin_{axis}") for axis in _CELL),
-            "dest_lat_cell",
-            "dest_lon_cell",
-            F.expr("push * pull * closeness AS bikes"),
+            *destination,
+            (F.col("push") * F.col("dest_pull") * _closeness(north, east)).alias("bikes"),
         )
     )
 
 
-def _with_surroundings(cells: DataFrame, reach: int) -> DataFrame:
-    """One row per cell and place on the grid within ``reach`` of it, occupied or not."""
-    steps = f"explode(sequence(-{reach}, {reach}))"
-    return (
-        cells.selectExpr("*", f"{steps} AS north")
-        .selectExpr("*", f"{steps} AS east")
-        .selectExpr(
-            "*",
-            "lat_cell + north AS dest_lat_cell",
-            "lon_cell + east AS dest_lon_cell",
-            "1 / (1 + north * north + east * east) AS closeness",
-        )
-    )
+def _closeness(north: Column | int, east: Column | int) -> Column | float:
+    return 1 / (1 + north * north + east * east)
 
 
-def _rescale(cells: DataFrame, reach: int, given: str, solved: str, target: str) -> DataFrame:
-    """Set each cell's ``solved`` factor so that its flows add up to its ``target``.
+def _sweep_blocks(cells: DataFrame, reach: int, sweeps: int) -> DataFrame:
+    """Run several sweeps for the price of one shuffle, on square blocks of the map.
 
-    A cell sends its own columns along to itself, which saves joining them back on.
+    A sweep carries influence twice ``reach`` far. A block that is also given a rim of its
+    neighbours' cells that wide per sweep gets the factors of its own cells exactly right. With
+    the defaults it holds 144 x 144 cells at most, however many stations there are.
     """
-    own = [
-        F.expr(f"max({name}) FILTER (WHERE north = 0 AND east = 0) AS {name}")
-        for name in ("departures", "arrivals", given)
-    ]
-    return (
-        _with_surroundings(cells, reach)
-        .groupBy(*(F.col(f"dest_{axis}").alias(axis) for axis in _CELL))
-        .agg(*own, F.expr(f"sum({given} * closeness) AS around"))
-        .where("departures IS NOT NULL")
-        .selectExpr("* EXCEPT (around)", f"try_divide({target}, around) AS {solved}")
+    rim, columns = 2 * reach * sweeps, cells.columns
+
+    def sweep(block: tuple[int, int], members: pd.DataFrame) -> pd.DataFrame:
+        places = members[list(_CELL)].to_numpy()
+        push = members["push"].to_numpy()
+        for _ in range(sweeps):
+            pull = _balance(members["arrivals"].to_numpy(), push, places, reach)
+            push = _balance(members["departures"].to_numpy(), pull, places, reach)
+        is_own = (places // BLOCK_CELLS == block).all(axis=1)
+        return members.assign(push=push, pull=pull).loc[is_own, columns]
+
+    dealt = cells
+    for axis in _CELL:
+        first, last = (F.floor((F.col(axis) + side) / BLOCK_CELLS) for side in (-rim, rim))
+        dealt = dealt.withColumn(f"{axis}_block", F.explode(F.sequence(first, last)))
+    blocks = spread_groups(dealt, *(f"{axis}_block" for axis in _CELL))
+    return blocks.applyInPandas(sweep, cells.schema)
+
+
+def _balance(totals: np.ndarray, other: np.ndarray, places: np.ndarray, reach: int) -> np.ndarray:
+    """The factors that make each cell's flows add up to its total, given the ``other`` ends'."""
+    rows, columns = (places - places.min(axis=0) + reach).T
+    grid = np.zeros((rows.max() + reach + 1, columns.max() + reach + 1))
+    grid[rows, columns] = other
+    around = sum(
+        grid[rows + north, columns + east] * _closeness(north, east)
+        for north, east in product(range(-reach, reach + 1), repeat=2)
     )
+    return np.divide(totals, around, out=np.zeros(len(totals)), where=around > 0)

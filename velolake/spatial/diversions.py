@@ -9,7 +9,7 @@ from velolake.functions.stock import EMPTY, FULL
 from velolake.functions.times import HOURS_OF_DAY, date_of, next_hour, plus_hours
 from velolake.operators.joins import lookup, prefixed
 from velolake.operators.latest import top_per_key
-from velolake.operators.proximity import NEAR_SITE, SITE, pairs_within
+from velolake.operators.proximity import SITE, pairs_within
 from velolake.plans.hourly import SLOT, with_flow, with_slot
 from velolake.session import materialize
 
@@ -25,15 +25,15 @@ _FURTHEST_M = 2**18 - 1
 def fallback_stations(hours: DataFrame, positions: DataFrame, radius_m: int = 1_000) -> DataFrame:
     """For each empty or full station-hour, the nearby stations with a bike, or a free dock.
 
-    Neighbours are joined day by day. Their hours are unfolded only after the last large shuffle,
-    on the way into a map-side aggregation.
+    Neighbours are joined day by day. The pairs are unfolded into hours on their way into a
+    map-side aggregation, and are never shuffled.
     """
     if radius_m > _FURTHEST_M:
         raise ValueError(f"The radius may be {_FURTHEST_M} metres at most")
     stations = _ranked_by_id(positions)
-    sites = stations.groupBy(*SITE).count()
+    shared_sites = stations.groupBy(*SITE).count().where("count > 1")
     days = materialize(_needs_and_offers(hours).join(stations, "station_id").drop("station_id"))
-    offers = prefixed(_site_offers(days, sites.where("count > 1")), "near_", keep=_DAY)
+    offers = materialize(_site_offers(days, shared_sites))
 
     hour_of_day, best = F.col("hour_of_day"), F.col("best")
     helps = masks.has_hour("near_offers", hour_of_day)
@@ -41,8 +41,7 @@ def fallback_stations(hours: DataFrame, positions: DataFrame, radius_m: int = 1_
     # Inconsistent counters can show a full station with free docks. It is no fallback for itself.
     own_offer, is_other = F.bit_get("offers", hour_of_day), F.col("near_rank") != F.col("rank")
     answers = (
-        lookup(days.where("needs != 0"), _site_pairs(sites, radius_m), SITE)
-        .join(offers, [*NEAR_SITE, *_DAY], "left")
+        pairs_within(days.where("needs != 0"), offers, radius_m, on=_DAY)
         .withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(HOURS_OF_DAY - 1))))
         .where(masks.has_hour("needs", hour_of_day))
         .groupBy("rank", *_DAY, hour_of_day)
@@ -76,13 +75,13 @@ def spillover(hours: DataFrame, positions: DataFrame, radius_m: int = 300) -> Da
     began_empty = (
         flows.where(F.col("state") == EMPTY)
         .withColumn("join_hour", next_hour(hour))
-        .join(prefixed(positions, "near_", keep=["station_id"]), "station_id")
-        .groupBy(*NEAR_SITE, date_of(hour).alias("date"))
+        .join(positions, "station_id")
+        .groupBy(*SITE, date_of(hour).alias("date"))
         .agg(masks.hour_mask(hour).alias("starved"))
     )
     around_sites = (
-        began_empty.join(_site_pairs(positions.select(*SITE).distinct(), radius_m), list(NEAR_SITE))
-        .groupBy(*SITE, "date")
+        pairs_within(began_empty, positions.select(*SITE).distinct(), radius_m)
+        .groupBy(*(F.col(f"near_{axis}").alias(axis) for axis in SITE), "date")
         .agg(F.bit_or("starved").alias("starved"))
     )
     around_stations = lookup(positions, around_sites, SITE).drop(*SITE)
@@ -117,10 +116,6 @@ def _ranked_by_id(positions: DataFrame) -> DataFrame:
     return materialize(ordered.withColumn("rank", F.monotonically_increasing_id()))
 
 
-def _site_pairs(sites: DataFrame, radius_m: int) -> DataFrame:
-    return pairs_within(sites.select(*SITE), sites.select(*SITE), radius_m)
-
-
 def _needs_and_offers(hours: DataFrame) -> DataFrame:
     """Per station, date and state: the hours it is in the state, and those it could relieve it."""
     hour = F.col("join_hour")
@@ -144,13 +139,14 @@ def _site_offers(days: DataFrame, shared_sites: DataFrame) -> DataFrame:
     """Rows that each stand for a number of ``stations`` with ``offers`` at a site.
 
     However many stations share a site, it gets three rows an hour at most: their count, and the
-    two lowest ranks, of which the second is the fallback of the first.
+    two lowest ranks, of which the second is the fallback of the first. A site that offers nothing
+    keeps a row too, so that its own stations are never left without a pair.
     """
     kept = [*SITE, *_DAY, "rank", "offers"]
     alone = lookup(days, shared_sites, SITE, "left_anti").select(kept)
     hourly = (
         lookup(days, shared_sites, SITE, "left_semi")
-        .withColumn("hour_of_day", F.explode(masks.hours_in("offers")))
+        .withColumn("hour_of_day", F.explode_outer(masks.hours_in("offers")))
         .withColumn("offers", masks.single_hour(F.col("hour_of_day")))
     )
     site_hour = [*SITE, *_DAY, "offers"]

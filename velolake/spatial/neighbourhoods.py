@@ -13,11 +13,15 @@ from velolake.functions.geo import work_tile
 from velolake.functions.times import HOURS_OF_DAY, date_of
 from velolake.operators.components import with_components, with_node_ids
 from velolake.operators.joins import lookup
-from velolake.operators.proximity import SITE, nearest_neighbours, pairs_within
+from velolake.operators.proximity import (
+    SITE,
+    TILE_DEGREES,
+    nearest_neighbours,
+    pairs_within,
+    with_chains,
+)
 from velolake.session import materialize
 
-TILE_DEGREES = 0.1
-
 
 def closest_stations(positions: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` nearest other stations of each station, at any distance."""
@@ -58,16 +62,12 @@ def starvation_scores(hours: DataFrame, positions: DataFrame, radius_m: int = 50
 def walkable_groups(stations: DataFrame, walk_m: int = 300) -> DataFrame:
     """Each station with the group that chains of short walks join it to, and that group's size."""
     stations = materialize(stations.select("station_id", *SITE, "nb_docks"))
-    sites = with_node_ids(
-        stations.groupBy(*SITE).agg(
-            F.min("station_id").alias("first_id"),
-            F.count("*").alias("stations"),
-            total("nb_docks").alias("docks"),
-        )
+    sites = stations.groupBy(*SITE).agg(
+        F.min("station_id").alias("first_id"),
+        F.count("*").alias("stations"),
+        total("nb_docks").alias("docks"),
     )
-    points, tile = sites.select("node", *SITE), work_tile(*map(F.col, SITE), TILE_DEGREES)
-    walks = pairs_within(points, points, walk_m).where("node < near_node").withColumns(tile)
-    grouped = with_components(sites, walks, list(tile))
+    grouped = materialize(with_chains(sites, walk_m))
     groups = grouped.groupBy("component").agg(
         F.min("first_id").alias("group_id"),
         F.sum("stations").alias("group_stations"),
@@ -97,10 +97,7 @@ def outbreaks(hours: DataFrame, positions: DataFrame, radius_m: int = 500) -> Da
         .agg(F.bit_or("stressed").alias("stressed"))
         .select(*site_day, F.explode(masks.unbroken_runs(F.col("stressed"))).alias("spell"))
     )
-    tile = {
-        **work_tile(*map(F.col, SITE), TILE_DEGREES),
-        "tile_year": F.abs(F.year(date)),
-    }
+    tile = {**work_tile(*map(F.col, SITE), TILE_DEGREES), "tile_year": F.abs(F.year(date))}
     links = _touching_spells(spells, radius_m).withColumns(tile)
 
     share = F.col("stressed").bitwiseAND(F.col("spell"))
