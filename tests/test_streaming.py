@@ -1,5 +1,6 @@
 """Streams fed in pieces, restarted for each piece and made to replay a batch."""
 
+import os
 import random
 from pathlib import Path
 
@@ -133,6 +134,14 @@ def test_a_replay_restores_a_date_lost_in_the_middle_of_a_write(deployment):
     assert rows_of(deployment.incremental_gold_stations(), "station_id") == [("A",), ("B",)]
 
 
+def test_a_file_copied_in_with_an_old_modification_time_is_read(deployment):
+    deliver(deployment.inbox, STATIONS, [reading("A", 1, 1)])
+    deployment.stream_station_board()
+    deliver(deployment.inbox, STATIONS, [reading("B", 1, 2)])
+    os.utime(deployment.inbox / f"{STATIONS}.parquet" / "1.parquet", (10**9, 10**9))
+    assert deployment.stream_station_board().count() == 2
+
+
 def test_a_stream_adds_to_a_star_that_a_batch_job_published(spark, deployment):
     history = frame(spark, STATIONS, [reading("A", 1.5, 1), reading("B", 1.5, 2)])
     fact, stations = gold.station_fact(history, CLOCK), gold.station_dimension(history)

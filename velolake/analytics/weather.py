@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from velolake.functions.aggregates import total, total_where
 from velolake.functions.parsing import all_present
-from velolake.functions.stock import utilization_pct
 from velolake.functions.times import (
     RIDER_ZONE,
     commute_period,
@@ -60,13 +59,12 @@ def network_demand(hours: DataFrame) -> DataFrame:
 
 def demand_by_condition(hours: DataFrame, dim_weather: DataFrame) -> DataFrame:
     """Mean utilization and departures under each weather condition; null means no weather."""
-    utilization = utilization_pct(F.col("nb_bikes"), F.col("nb_docks"))
     hourly = (
         with_flow(hours)
         .groupBy("join_hour")
         .agg(
             F.count("*").alias("station_hours"),
-            F.sum(utilization).alias("utilization"),
+            F.sum("utilization_pct").alias("utilization"),
             F.count("departures").alias("flow_hours"),
             total("departures").alias("departures"),
         )

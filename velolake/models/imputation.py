@@ -71,7 +71,7 @@ def is_held_out() -> Column:
 
 def fill_and_prove(hours: DataFrame, dim_weather: DataFrame) -> DataFrame:
     """Hide a tenth of the hours, fill all gaps, and show ``actual_bikes`` where it was hidden."""
-    hours = materialize(hours)
+    hours = materialize(hours.drop("nb_empty_docks", "nb_docks", "state", "utilization_pct"))
     hidden = hours.where(is_held_out()).withColumnRenamed("nb_bikes", "actual_bikes")
     return (
         fill_gaps(hours.where(~is_held_out()), dim_weather)

@@ -14,7 +14,8 @@ def top_per_key(
     Spark applies a rank limit on the map side (``WindowGroupLimit``), so however hot a key is,
     each task sends at most ``count`` of its rows into the shuffle.
     """
-    # Spark sorts by the first eight bytes where it can, and all station ids start alike.
+    # Spark sorts on the first eight bytes where it can, and ids tend to start alike. So a hash
+    # leads, and the first key itself is compared last.
     ranking = Window.partitionBy(F.xxhash64(keys[0]), *reversed(keys)).orderBy(*order)
     return rows.withColumn(place, F.row_number().over(ranking)).where(F.col(place) <= count)
 

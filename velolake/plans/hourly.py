@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from velolake.functions.geo import is_valid_position
 from velolake.functions.parsing import all_present
-from velolake.functions.stock import positive_part, stress_state
+from velolake.functions.stock import EMPTY, FULL, positive_part, stress_state, utilization_pct
 from velolake.functions.times import is_weekend, next_hour
 from velolake.functions.weather import weather_class
 from velolake.operators.latest import latest_per_key
@@ -25,7 +25,6 @@ from velolake.sources.warehouse import Warehouse
 
 SLOT = ("station_id", "hour_of_day", "is_weekend")
 
-_HOUR_COLUMNS = ("observation_time", *COUNTER_PROPERTIES, "state")
 _PREVIOUS_COUNTS = {
     "previous_bikes": "nb_bikes",
     "previous_docks": "nb_docks",
@@ -50,8 +49,32 @@ def station_hours(readings: DataFrame) -> DataFrame:
     return (
         gold.last_per_station_hour(timed)
         .where(all_present("nb_bikes", "nb_docks") & ((bikes != 0) | (docks != 0)))
-        .withColumn("state", stress_state(bikes, docks))
-        .drop("station_name", "latitude", "longitude")
+        .select(
+            *gold.STATION_HOUR,
+            "observation_time",
+            *COUNTER_PROPERTIES,
+            stress_state(bikes, docks).alias("state"),
+            utilization_pct(bikes, docks).alias("utilization_pct"),
+        )
+    )
+
+
+def hours_of_fact(fact: DataFrame) -> DataFrame:
+    """The ``station_hours`` that a published fact holds, found without a shuffle.
+
+    The fact has no ``nb_docks``, so the reports that need each hour's capacity cannot use these.
+    """
+    empty, full = F.col("is_station_empty"), F.col("is_station_full")
+    is_counted = all_present(*gold.STATION_HOUR, "total_bikes", "utilization_pct")
+    return fact.where(is_counted & ~(empty & full)).select(
+        *gold.STATION_HOUR,
+        F.col("exact_observation_time").alias("observation_time"),
+        F.col("total_bikes").alias("nb_bikes"),
+        "nb_standard_bikes",
+        "nb_e_bikes",
+        "nb_empty_docks",
+        F.when(empty, EMPTY).when(full, FULL).alias("state"),
+        "utilization_pct",
     )
 
 
@@ -63,7 +86,7 @@ def publish_hours(
     Reports that are handed the result skip the two shuffles with which each would start.
     """
     buckets = buckets or warehouse.spark.sparkContext.defaultParallelism
-    hours = station_hours(readings).select(*gold.STATION_HOUR, *_HOUR_COLUMNS)
+    hours = station_hours(readings)
     return warehouse.publish_bucketed("station_hours", hours, gold.STATION_HOUR, buckets)
 
 
@@ -79,15 +102,16 @@ def with_flow(hours: DataFrame) -> DataFrame:
 
     These are proxies: a hire and a return in one hour cancel out, and a truck looks like riders.
     """
-    timeline = station_timeline()
+    timeline, given = station_timeline(), hours.columns
+    counts = {name: source for name, source in _PREVIOUS_COUNTS.items() if source in given}
     lagged = hours.withColumn("next_hour", next_hour(F.col("join_hour"))).withColumns(
         {
             "is_flow_hour": F.lag("next_hour").over(timeline).eqNullSafe(F.col("join_hour")),
-            **{name: F.lag(source).over(timeline) for name, source in _PREVIOUS_COUNTS.items()},
+            **{name: F.lag(source).over(timeline) for name, source in counts.items()},
         }
     )
     adjacent = lagged.withColumns(
-        {name: F.when(F.col("is_flow_hour"), F.col(name)) for name in _PREVIOUS_COUNTS}
+        {name: F.when(F.col("is_flow_hour"), F.col(name)) for name in counts}
     )
 
     def fall(previous: str) -> Column:

@@ -23,7 +23,7 @@ def merge_backlog(warehouse: Warehouse, backlog: DataFrame, clock: datetime) ->
 
     A backlog row is ``inserted`` under a new key and ``updated`` only when it was observed
     strictly later; all else is ``kept``, so a repeat changes nothing. Only dates with an insert
-    or an update are rewritten.
+    or an update are rewritten; should the application die while swapping them, rebuild gold.
     """
     fact = warehouse.hourly_table(FACT)
     incoming = materialize(station_fact(backlog, clock))

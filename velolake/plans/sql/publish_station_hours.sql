@@ -1 +1 @@
-SELECT * EXCLUDE (hour_of_day, day_type, utilization_pct) FROM station_hours
+SELECT * EXCLUDE (hour_of_day, day_type) FROM station_hours

@@ -17,8 +17,11 @@ def read_parquet(spark: SparkSession, path: str, schema: str | StructType) -> Da
 
 
 def stream_reader(spark: SparkSession) -> DataStreamReader:
-    """A file stream reader that takes a large backlog in batches, so a stop loses only one."""
-    return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    """A file stream reader that takes a large backlog in batches, so a stop loses only one.
+
+    By default Spark would skip a file that was modified a week before the newest one it has seen.
+    """
+    return spark.readStream.options(maxBytesPerTrigger=BYTES_PER_BATCH, maxFileAge="36500d")
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from velolake.functions.aggregates import total
 from velolake.functions.geo import EARTH_RADIUS_M, distance_m, map_cell, mercator_tile
-from velolake.functions.stock import utilization_pct
 from velolake.operators.proximity import SITE
 from velolake.plans.hourly import flow_hours, with_flow
 
@@ -27,7 +26,7 @@ def turnover_by_cell(hours: DataFrame, dim_station: DataFrame) -> DataFrame:
         .groupBy("station_id", F.hour("join_hour").alias("hour_of_day"))
         .agg(
             F.count("*").alias("station_hours"),
-            F.sum(utilization_pct(F.col("nb_bikes"), F.col("nb_docks"))).alias("utilization"),
+            F.sum("utilization_pct").alias("utilization"),
             F.count("turnover").alias("flow_hours"),
             total("net_change").alias("net_change"),
             total("turnover").alias("turnover"),
