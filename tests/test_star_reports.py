@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support.compare import assert_as_defined
+from tests.support.compare import assert_as_defined, rows_of
 from tests.support.tables import CLOCK
 from velolake.analytics import ebikes, stress, usage, weather
 from velolake.plans import gold, hourly
@@ -30,3 +30,18 @@ def star(spark, awkward_folder, tmp_path_factory):
 def test_report_on_the_star(star, awkward_folder, name, report, dimensions):
     hours = hourly.hours_of_fact(star.read(FACT))
     assert_as_defined(report(hours, *map(star.read, dimensions)), name, awkward_folder)
+
+
+def test_the_adverse_conditions_can_be_chosen(star):
+    inputs = hourly.hours_of_fact(star.read(FACT)), star.read(DIM_WEATHER)
+    demand = weather.demand_by_condition(*inputs, adverse=["Fog"])
+    assert rows_of(demand.where("weather_class = 'adverse'"), "weather_condition") == [("Fog",)]
+    mix = ebikes.weather_mix(*inputs, adverse=["Tornado"])
+    assert rows_of(mix, "weather_class") == [("fair",), ("unknown",)]
+
+
+def test_the_heatmap_takes_a_cell_size_and_a_zone(star):
+    hours = hourly.hours_of_fact(star.read(FACT))
+    at_midnight = hours.where("station_id = 'hub' AND hour(join_hour) = 0")
+    cells = heatmaps.turnover_by_cell(at_midnight, star.read(DIM_STATION), 0.25, "Asia/Tokyo")
+    assert rows_of(cells, "lat_cell", "lon_cell", "hour_of_day") == [(189, 1, 9)]

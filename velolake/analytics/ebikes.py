@@ -1,12 +1,14 @@
 """E-bikes against standard bikes. Only hours that report both types are compared."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velolake.functions.aggregates import total_where
 from velolake.functions.parsing import all_present
 from velolake.functions.times import date_of
-from velolake.functions.weather import ADVERSE, FAIR, UNKNOWN
+from velolake.functions.weather import ADVERSE, ADVERSE_CONDITIONS, FAIR, UNKNOWN
 from velolake.plans.hourly import with_flow, with_weather
 from velolake.session import materialize
 
@@ -14,7 +16,9 @@ DOCKED = {"e_bikes_docked": "nb_e_bikes", "standard_bikes_docked": "nb_standard_
 DEPARTURES = ("e_bike_departures", "standard_departures")
 
 
-def weather_mix(hours: DataFrame, dim_weather: DataFrame) -> DataFrame:
+def weather_mix(
+    hours: DataFrame, dim_weather: DataFrame, adverse: Sequence[str] = ADVERSE_CONDITIONS
+) -> DataFrame:
     """The e-bike share of stock and of departures in each weather class."""
     typed, typed_flow = all_present(*DOCKED.values()), all_present(*DEPARTURES)
     hourly = (
@@ -26,7 +30,7 @@ def weather_mix(hours: DataFrame, dim_weather: DataFrame) -> DataFrame:
         )
     )
     return (
-        with_weather(hourly, dim_weather)
+        with_weather(hourly, dim_weather, adverse)
         .groupBy("weather_class")
         .agg(*(F.sum(name).alias(name) for name in (*DOCKED, *DEPARTURES)))
         .withColumn("e_bike_stock_share", _share(*map(F.col, DOCKED)))

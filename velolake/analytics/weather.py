@@ -1,5 +1,6 @@
 """How the weather changes demand."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,7 @@ from velolake.functions.times import (
     plus_hours,
     seconds_between,
 )
-from velolake.functions.weather import ADVERSE, FAIR, plausible, weather_class
+from velolake.functions.weather import ADVERSE, ADVERSE_CONDITIONS, FAIR, plausible, weather_class
 from velolake.operators.asof import asof_join
 from velolake.operators.latest import latest_per_key
 from velolake.plans.gold import WEATHER_RECENCY
@@ -57,7 +58,9 @@ def network_demand(hours: DataFrame) -> DataFrame:
     )
 
 
-def demand_by_condition(hours: DataFrame, dim_weather: DataFrame) -> DataFrame:
+def demand_by_condition(
+    hours: DataFrame, dim_weather: DataFrame, adverse: Sequence[str] = ADVERSE_CONDITIONS
+) -> DataFrame:
     """Mean utilization and departures under each weather condition; null means no weather."""
     hourly = (
         with_flow(hours)
@@ -70,7 +73,7 @@ def demand_by_condition(hours: DataFrame, dim_weather: DataFrame) -> DataFrame:
         )
     )
     return (
-        with_weather(hourly, dim_weather)
+        with_weather(hourly, dim_weather, adverse)
         .groupBy("weather_condition", "weather_class")
         .agg(
             F.sum("station_hours").alias("station_hours"),

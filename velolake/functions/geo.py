@@ -7,7 +7,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000.0
-CELL_MICRO_DEGREES = 10_000
 
 
 def is_valid_position(latitude: Column, longitude: Column) -> Column:
@@ -43,13 +42,13 @@ def cartesian(latitude: Column, longitude: Column) -> tuple[Column, Column, Colu
     return tuple((axis + 1) * EARTH_RADIUS_M for axis in unit)
 
 
-def map_cell(degrees: Column, micro_degrees: int = CELL_MICRO_DEGREES) -> Column:
+def map_cell(degrees: Column, cell_degrees: float = 0.01) -> Column:
     """Index of the map cell along one axis.
 
     Going through whole micro-degrees keeps 0.29 in cell 29, where ``0.29 / 0.01`` floors to 28.
     """
     micros = F.signum(degrees) * F.floor(F.abs(degrees) * 1_000_000 + 0.5)
-    return F.floor(micros / micro_degrees)
+    return F.floor(micros / round(cell_degrees * 1_000_000))
 
 
 def work_tile(latitude: Column, longitude: Column, degrees: float) -> dict[str, Column]:

@@ -8,6 +8,8 @@ However many rows a terminal sends, it has at most 8,784 station-hours a year, a
 to them starts on the map side. A window over one station's hours is therefore never hot.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from velolake.functions.geo import is_valid_position
 from velolake.functions.parsing import all_present
 from velolake.functions.stock import EMPTY, FULL, positive_part, stress_state, utilization_pct
 from velolake.functions.times import is_weekend, next_hour
-from velolake.functions.weather import weather_class
+from velolake.functions.weather import ADVERSE_CONDITIONS, weather_class
 from velolake.operators.latest import latest_per_key
 from velolake.plans import gold
 from velolake.plans.silver import COUNTER_PROPERTIES
@@ -141,10 +143,12 @@ def with_slot(hours: DataFrame) -> DataFrame:
     return hours.withColumns({"hour_of_day": F.hour(hour), "is_weekend": is_weekend(hour)})
 
 
-def with_weather(rows: DataFrame, dim_weather: DataFrame) -> DataFrame:
+def with_weather(
+    rows: DataFrame, dim_weather: DataFrame, adverse: Sequence[str] = ADVERSE_CONDITIONS
+) -> DataFrame:
     """Add the weather of each row's ``join_hour`` and its ``weather_class``."""
     joined = gold.join_weather(rows, dim_weather)
-    return joined.withColumn("weather_class", weather_class(F.col("weather_condition")))
+    return joined.withColumn("weather_class", weather_class(F.col("weather_condition"), adverse))
 
 
 def located(stations: DataFrame) -> DataFrame:

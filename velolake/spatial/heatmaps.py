@@ -16,14 +16,17 @@ from velolake.plans.hourly import flow_hours, with_flow
 MERCATOR_LATITUDE_LIMIT = 85
 
 
-def turnover_by_cell(hours: DataFrame, dim_station: DataFrame) -> DataFrame:
-    """Utilization and turnover per 0.01-degree cell and UTC hour of day.
+def turnover_by_cell(
+    hours: DataFrame, dim_station: DataFrame, cell_degrees: float = 0.01, zone: str | None = None
+) -> DataFrame:
+    """Utilization and turnover per map cell and hour of the day in ``zone``, by default UTC.
 
     Stations without a position are kept, under null cells.
     """
+    clock = local_time(F.col("join_hour"), zone) if zone else F.col("join_hour")
     of_stations = (
         with_flow(hours)
-        .groupBy("station_id", F.hour("join_hour").alias("hour_of_day"))
+        .groupBy("station_id", F.hour(clock).alias("hour_of_day"))
         .agg(
             F.count("*").alias("station_hours"),
             F.sum("utilization_pct").alias("utilization"),
@@ -36,8 +39,8 @@ def turnover_by_cell(hours: DataFrame, dim_station: DataFrame) -> DataFrame:
     return (
         of_stations.join(dim_station, "station_id")
         .groupBy(
-            map_cell(F.col("latitude")).alias("lat_cell"),
-            map_cell(F.col("longitude")).alias("lon_cell"),
+            map_cell(F.col("latitude"), cell_degrees).alias("lat_cell"),
+            map_cell(F.col("longitude"), cell_degrees).alias("lon_cell"),
             "hour_of_day",
         )
         .agg(
