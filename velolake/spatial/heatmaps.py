@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from velolake.functions.aggregates import total
 from velolake.functions.geo import EARTH_RADIUS_M, distance_m, map_cell, mercator_tile
+from velolake.functions.times import local_time
 from velolake.operators.proximity import SITE
 from velolake.plans.hourly import flow_hours, with_flow
 
