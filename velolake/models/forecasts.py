@@ -53,7 +53,8 @@ class Forecaster:
         """Learn from ``examples`` and save the model under ``path``."""
         examples = credible(examples)
         habits = files.replace_parquet(learn_habits(examples), f"{path}/habits")
-        weights = _fit(examples.where(target.applies()), habits, target)
+        described = with_habits(examples.where(target.applies()), habits, in_sample=True)
+        weights = _fit(described, target)
         table = files.small_table(habits.sparkSession, weights.items(), _WEIGHT_COLUMNS)
         files.replace_parquet(table.coalesce(1), f"{path}/weights")
         return cls(target, habits, weights)
@@ -153,24 +154,20 @@ def _backtest(
     return Forecaster.train(target, examples.where(is_past), path).score(examples.where(~is_past))
 
 
-def _fit(examples: DataFrame, habits: DataFrame, target: Target) -> dict[str, float]:
+def _fit(described: DataFrame, target: Target) -> dict[str, float]:
     """The intercept and feature weights, rounded so that summation order cannot show in them."""
-    label, features = target.label().cast("double"), target.features()
-    lowest, highest = examples.agg(F.min(label), F.max(label)).first()
+    features = target.features()
+    values = F.array(*(value.cast("double") for value in features.values()))
+    label = target.label().cast("double").alias("label")
+    training = materialize(described.select(label, array_to_vector(values).alias("features")))
+    lowest, highest = training.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         if target.family == "binomial":
             return {INTERCEPT: _CERTAIN_LOG_ODDS if highest else -_CERTAIN_LOG_ODDS}
         return {INTERCEPT: highest or 0.0}
 
-    training = with_habits(examples, habits, in_sample=True).select(
-        label.alias("label"), *(of.cast("double").alias(name) for name, of in features.items())
-    )
-    # Least squares takes a single pass; the other families take several.
-    if target.family != "gaussian":
-        training = materialize(training)
-    vectors = training.select("label", array_to_vector(F.array(*features)).alias("features"))
     regression = GeneralizedLinearRegression(family=target.family, regParam=_RIDGE, tol=1e-2)
-    model = regression.fit(vectors)
+    model = regression.fit(training)
     weights = {INTERCEPT: model.intercept, **dict(zip(features, model.coefficients, strict=True))}
     return {name: round(float(weight), 6) for name, weight in weights.items()}
 
