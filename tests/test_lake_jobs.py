@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.support import tables
-from tests.support.compare import assert_same_rows, data_files, rows_of
+from tests.support.compare import assert_as_defined, assert_same_rows, data_files, rows_of
 from tests.support.tables import CLOCK, at, frame, poll, reading, station_list, weather_document
 from velolake import cli
 from velolake.analytics.queries import station_stress_hotspots
@@ -124,6 +124,12 @@ def test_compaction_keeps_the_star_and_the_row_count(spark, awkward_folder, tmp_
     assert_same_rows(gold.station_dimension(compacted), gold.station_dimension(readings))
 
 
+def test_restatements_are_the_same_when_busy_stations_are_split(spark, awkward_folder):
+    readings = Extract(spark, awkward_folder).silver(BIKE)
+    split = maintenance.load_restatements(readings, flood_rows=500)
+    assert_as_defined(split, "late_load_restatements", awkward_folder)
+
+
 def test_the_command_line_runs_the_layers_in_turn(spark, tmp_path, capsys):
     data = tables.write(
         tmp_path / "data",
