@@ -73,6 +73,21 @@ def test_what_a_killed_landing_left_uncommitted_is_not_landed_twice(land, tmp_pa
     assert land(poll(1, "[1]")) == {1: "[1]"}
 
 
+def test_a_rewrite_that_was_cut_short_loses_no_body(land, tmp_path, monkeypatch):
+    land(poll(1, "[1]"), poll(2, "[2]", district_id=2))
+
+    def die_between_removing_and_renaming(*_):
+        for file in tmp_path.glob("bronze/bike/*/*/part-*"):
+            file.unlink()
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(bronze, "_swap_in", die_between_removing_and_renaming)
+        land(poll(3, "[3]"))
+    assert land(poll(4, "[4]", district_id=4)) == {2: "[2]", 3: "[3]", 4: "[4]"}
+    assert land() == {2: "[2]", 3: "[3]", 4: "[4]"}
+
+
 def test_files_of_bare_bodies_are_read_beside_landed_ones(spark, land, tmp_path):
     land(poll(1, station_list(A=1)))
     dropped = Path(BIKE.bronze_path(str(tmp_path)), "20241020")

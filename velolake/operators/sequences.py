@@ -78,11 +78,11 @@ def share_out(left: DataFrame, right: DataFrame, keys: Sequence[str], amount: st
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The ``median`` of each key's non-null values; an even count averages the middle two.
 
-    Equal values are counted before the shuffle, and the middle is found from running counts, so
-    no task ever holds a key's values.
+    Equal values are counted before the shuffle, and the middle is found from running counts over
+    narrow bands of values, so a key with many different ones is spread over tasks.
     """
     counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    ranked = with_running_total(counts, keys, F.rint(value), [value], "count")
+    ranked = with_running_total(counts, keys, F.rint(F.col(value) * 16), [value], "count")
     half = F.col("key_total") / 2
     before = F.col("total_before")
     middle = ranked.where((before <= half) & (before + F.col("count") >= half))

@@ -91,9 +91,9 @@ def ingest(bike_polls: DataFrame, weather_polls: DataFrame, lake_root: str) -> D
     dates = distinct_dates(attempts, "run_ts")
 
     log = DatedTable(spark, f"{lake_root}/control/attempts", attempts.schema, "run_ts")
-    log.replace_dates(log.read(dates).unionByName(attempts).distinct())
+    log.append(attempts)
 
-    readiness = run_readiness(log.read(dates))
+    readiness = run_readiness(log.read(dates).distinct())
     runs = DatedTable(spark, f"{lake_root}/control/runs", readiness.schema, "run_ts")
     runs.replace_dates(readiness)
     return runs.read(dates)

@@ -31,6 +31,7 @@ _LABEL_TYPES = {
 _LABEL_FORMAT = '{"district_id":%s,"run_ts":"%s","fetched_at":"%s","poll_id":%s,"body":'
 _LABEL_PATTERN = "^" + _LABEL_FORMAT.replace("{", r"\{").replace("%s", '([^",]+)')
 _LONGEST_LABEL = 200
+_IN_USE = "_in_use"
 
 
 def run_folders() -> dict[str, Column]:
@@ -68,14 +69,22 @@ def write_runs(runs: DataFrame, feed_folder: str) -> None:
 
     A new run is appended and a run that is already there is left alone, so a stream over the
     folder reads each once. A stamp's folder is rewritten only when a body in it is replaced, and
-    the other districts' lines are then carried over.
+    the other districts' lines are then carried over. Bronze cannot be rebuilt from anything, so
+    those lines are backed up first, and the next call completes a rewrite that was cut short.
     """
+    spark, backup = runs.sparkSession, f"{feed_folder}.backup"
     runs = runs.select(*_LABEL_TYPES, _on_one_line(F.col("payload")).alias("payload"))
+    if files.exists(spark, f"{backup}/{_IN_USE}"):
+        _swap_in(files.read_parquet(spark, backup, runs.schema), feed_folder, backup)
+
     if occupied := stored_folders(runs, feed_folder):
-        merged = materialize(_merge_runs(read_runs(runs.sparkSession, occupied), runs))
+        merged = materialize(_merge_runs(read_runs(spark, occupied), runs))
         stale = merged.where("replaces").select("run_id").distinct()
-        rewrite = _line_writer(merged.join(stale, "run_id", "left_semi"))
-        rewrite.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(feed_folder)
+        if not stale.isEmpty():
+            stamps = merged.join(stale, "run_id", "left_semi").select(runs.columns)
+            saved = files.replace_parquet(stamps, backup)
+            files.touch(spark, f"{backup}/{_IN_USE}")
+            _swap_in(saved, feed_folder, backup)
         runs = merged.where("is_first").join(stale, "run_id", "left_anti")
     # Under a shared attempt number, this append would also commit what a killed one left pending.
     attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
@@ -128,6 +137,13 @@ def _merge_runs(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def _swap_in(saved: DataFrame, feed_folder: str, backup: str) -> None:
+    """Replace the folders of the stamps in ``saved``, and only then give up their ``backup``."""
+    writer = _line_writer(saved).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.text(feed_folder)
+    files.replace_parquet(files.small_table(saved.sparkSession, [], saved.schema), backup)
+
+
 def _line_writer(runs: DataFrame) -> DataFrameWriter:
     """Rebalancing gives each stamp few files, and splits one that is too large for a task."""
     label = F.format_string(_LABEL_FORMAT, *(F.col(name).cast("string") for name in _LABEL_TYPES))

@@ -75,6 +75,10 @@ class DatedTable:
         """Replace the whole table."""
         self.writer(rows).save(self.path)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` and leave all stored files alone."""
+        self.writer(rows).mode("append").save(self.path)
+
     def replace_dates(self, rows: DataFrame) -> None:
         """Replace the dates that occur in ``rows`` and leave all other files alone."""
         self.writer(rows).option("partitionOverwriteMode", "dynamic").save(self.path)
