@@ -74,7 +74,7 @@ def write_runs(runs: DataFrame, feed_folder: str) -> None:
     """
     spark, backup = runs.sparkSession, f"{feed_folder}.backup"
     runs = runs.select(*_LABEL_TYPES, _on_one_line(F.col("payload")).alias("payload"))
-    if files.exists(spark, f"{backup}/{_IN_USE}"):
+    if files.is_flag_on(spark, f"{backup}/{_IN_USE}"):
         _swap_in(files.read_parquet(spark, backup, runs.schema), feed_folder, backup)
 
     if occupied := stored_folders(runs, feed_folder):
@@ -83,7 +83,7 @@ def write_runs(runs: DataFrame, feed_folder: str) -> None:
         if not stale.isEmpty():
             stamps = merged.join(stale, "run_id", "left_semi").select(runs.columns)
             saved = files.replace_parquet(stamps, backup)
-            files.touch(spark, f"{backup}/{_IN_USE}")
+            files.set_flag(spark, f"{backup}/{_IN_USE}")
             _swap_in(saved, feed_folder, backup)
         runs = merged.where("is_first").join(stale, "run_id", "left_anti")
     # Under a shared attempt number, this append would also commit what a killed one left pending.
@@ -141,7 +141,7 @@ def _swap_in(saved: DataFrame, feed_folder: str, backup: str) -> None:
     """Replace the folders of the stamps in ``saved``, and only then give up their ``backup``."""
     writer = _line_writer(saved).mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.text(feed_folder)
-    files.replace_parquet(files.small_table(saved.sparkSession, [], saved.schema), backup)
+    files.set_flag(saved.sparkSession, f"{backup}/{_IN_USE}", is_on=False)
 
 
 def _line_writer(runs: DataFrame) -> DataFrameWriter:

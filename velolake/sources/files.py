@@ -1,6 +1,7 @@
 """Plain Parquet tables, and folder listings on any file system that Spark can read."""
 
 from collections.abc import Iterable
+from contextlib import closing
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -53,10 +54,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file at ``path``."""
+def set_flag(spark: SparkSession, path: str, is_on: bool = True) -> None:
+    """Write a file at ``path`` that is one byte long if the flag is on, and otherwise empty."""
     file_system, location = _locate(spark, path)
-    file_system.createNewFile(location)
+    with closing(file_system.create(location, True)) as stream:
+        if is_on:
+            stream.write(1)
+
+
+def is_flag_on(spark: SparkSession, path: str) -> bool:
+    """What ``set_flag`` last wrote at ``path``; off if it never did."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).getLen() > 0
 
 
 def absolute(spark: SparkSession, path: str) -> str:

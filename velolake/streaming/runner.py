@@ -44,9 +44,9 @@ class Staging:
     def hold(self, merged: DataFrame, batch_id: int) -> DataFrame:
         """Write ``merged`` aside, unless an earlier attempt at this batch did, and read it back."""
         marker = f"{self._folder}/_batch_{batch_id}"
-        if not files.exists(self.spark, marker):
+        if not files.is_flag_on(self.spark, marker):
             merged.write.parquet(self._folder, mode="overwrite")
-            files.touch(self.spark, marker)
+            files.set_flag(self.spark, marker)
         return files.read_parquet(self.spark, self._folder, merged.schema)
 
     @property
