@@ -84,7 +84,8 @@ class Deployment:
 
 @pytest.fixture
 def deployment(spark, tmp_path):
-    return Deployment(spark, tmp_path)
+    yield Deployment(spark, tmp_path)
+    spark.sql("DROP NAMESPACE IF EXISTS streamed CASCADE")
 
 
 @pytest.mark.parametrize(
@@ -150,7 +151,16 @@ def test_a_stream_adds_to_a_star_that_a_batch_job_published(spark, deployment):
     star = rows_of(deployment.incremental_gold_stations(), "total_bikes", "total_docks")
     assert star == [(1, 20), (2, 20), (3, 20)]
     assert spark.table(f"streamed.{FACT}").count() == 3
-    spark.sql("DROP NAMESPACE streamed CASCADE")
+
+
+def test_a_late_row_does_not_replace_what_a_rebuild_put_in_the_dimensions(spark, deployment):
+    stations = frame(spark, STATIONS, [reading("A", 5.5, 1, docks=24)])
+    reports = frame(spark, REPORTS, [weather(5.5, "Snow")])
+    deployment.warehouse.publish(gold.star_tables(stations, reports, CLOCK))
+    deliver(deployment.inbox, STATIONS, [reading("A", 5.1, 1)])
+    deliver(deployment.inbox, REPORTS, [weather(5.1, "Rain")])
+    assert rows_of(deployment.incremental_gold_stations(), "total_docks") == [(24,)]
+    assert rows_of(deployment.incremental_gold_weather(), "weather_condition") == [("Snow",)]
 
 
 def test_a_replay_restores_history_lost_in_the_middle_of_a_write(deployment):

@@ -17,6 +17,7 @@ from velolake.functions.stock import is_empty, is_full, utilization_pct
 from velolake.functions.times import audit_timestamp, hour_bucket
 from velolake.operators.joins import lookup
 from velolake.operators.latest import latest_per_key
+from velolake.plans.silver import COUNTER_PROPERTIES
 from velolake.session import require
 from velolake.sources import files
 from velolake.sources.feeds import BIKE, WEATHER, Feed
@@ -43,6 +44,14 @@ WEATHER_RECENCY = (
     "weather_condition",
 )
 
+# The silver columns that decide which row wins a key but that a table does not show. Stored beside
+# its own, they let a stream weigh a later arrival against the whole row.
+TIE_BREAKERS = {
+    FACT: ("station_name", "latitude", "longitude", "nb_docks"),
+    DIM_STATION: ("observation_time", *COUNTER_PROPERTIES),
+    DIM_WEATHER: ("observation_time", "city", "humidity_percent"),
+}
+
 
 def with_join_hour(readings: DataFrame) -> DataFrame:
     """Add ``join_hour``, the hour in which a silver row was observed."""
@@ -113,10 +122,10 @@ def station_fact(
 def star_tables(
     station_readings: DataFrame, weather_readings: DataFrame, clock: datetime
 ) -> dict[str, DataFrame]:
-    """The three gold tables by name."""
+    """The three gold tables by name. The dimensions show no time, so they need tie-breakers."""
     return {
-        DIM_STATION: station_dimension(station_readings),
-        DIM_WEATHER: weather_dimension(weather_readings),
+        DIM_STATION: station_dimension(station_readings, TIE_BREAKERS[DIM_STATION]),
+        DIM_WEATHER: weather_dimension(weather_readings, TIE_BREAKERS[DIM_WEATHER]),
         FACT: station_fact(station_readings, clock),
     }
 

@@ -29,7 +29,8 @@ class Warehouse:
     """Gold tables under ``<lake_root>/gold/<namespace>``, in any self-describing file format.
 
     The catalog entries are external and the files are the truth, so a new session with an empty
-    catalog can read or publish over what an earlier one left.
+    catalog can read or publish over what an earlier one left. Columns beyond a table's declared
+    ones are stored too, but neither ``read`` nor the catalog shows them.
     """
 
     spark: SparkSession
@@ -80,15 +81,13 @@ class Warehouse:
         Windows, joins and aggregations on that column then need no shuffle.
         """
         self._create_namespace()
-        writer = self._writer(rows.repartition(buckets, order[0]))
-        self._save_as_table(writer.bucketBy(buckets, order[0]).sortBy(*order), name)
-        return self.spark.table(f"{self.namespace}.{name}")
+        table, key = f"{self.namespace}.{name}", order[0]
+        writer = self._writer(rows.repartition(buckets, key)).bucketBy(buckets, key).sortBy(*order)
+        writer.option("path", self.path(name)).saveAsTable(table)
+        return self.spark.table(table)
 
     def update(self, name: str, rows: DataFrame) -> None:
-        """Replace the dates of an hourly table that occur in ``rows``, or the station dimension.
-
-        Undeclared columns are stored too, but neither ``read`` nor the catalog shows them.
-        """
+        """Replace the dates of an hourly table that occur in ``rows``, or the station dimension."""
         if name in _HOURLY_TABLES:
             self.hourly_table(name, rows.schema).replace_dates(rows)
         else:
@@ -99,16 +98,9 @@ class Warehouse:
     def register(self) -> None:
         """List the stored tables of the star in a catalog that does not know them yet."""
         self._create_namespace()
-        for name, columns in _SCHEMAS.items():
-            table, path = f"{self.namespace}.{name}", self.path(name)
-            if files.exists(self.spark, path):
-                dates = f"PARTITIONED BY ({DATE} date)" if name in _HOURLY_TABLES else ""
-                self.spark.sql(
-                    f"CREATE TABLE IF NOT EXISTS {table} ({columns}) "
-                    f"USING {self.file_format} {dates} LOCATION :path",
-                    {"path": path},
-                )
-                self._refresh(name)
+        for name in _SCHEMAS:
+            if files.exists(self.spark, self.path(name)):
+                self._register(name)
 
     def export(self, connector: str, options_of: Callable[[str], Mapping[str, str]]) -> None:
         """Replace the star's tables in another system, through any Spark ``connector``.
@@ -140,11 +132,21 @@ class Warehouse:
         return rows.write.format(self.file_format).options(**self.options).mode("overwrite")
 
     def _replace(self, name: str, rows: DataFrame) -> None:
-        writer = self.hourly_table(name).writer if name in _HOURLY_TABLES else self._writer
-        self._save_as_table(writer(rows), name)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.namespace}.{name}")
+        if name in _HOURLY_TABLES:
+            self.hourly_table(name, rows.schema).replace(rows)
+        else:
+            self._writer(rows).save(self.path(name))
+        self._register(name)
 
-    def _save_as_table(self, writer: DataFrameWriter, name: str) -> None:
-        writer.option("path", self.path(name)).saveAsTable(f"{self.namespace}.{name}")
+    def _register(self, name: str) -> None:
+        dates = f"PARTITIONED BY ({DATE} date)" if name in _HOURLY_TABLES else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.namespace}.{name} ({_SCHEMAS[name]}) "
+            f"USING {self.file_format} {dates} LOCATION :path",
+            {"path": self.path(name)},
+        )
+        self._refresh(name)
 
     def _refresh(self, name: str) -> None:
         if name in _HOURLY_TABLES:

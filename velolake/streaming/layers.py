@@ -16,13 +16,6 @@ from velolake.sources.feeds import BIKE, FEEDS, WEATHER, Feed
 from velolake.sources.warehouse import DIM_STATION, DIM_WEATHER, FACT, Warehouse
 from velolake.streaming.runner import Staging, Step, finish, stream_writer
 
-# The silver columns that decide which row wins a key but that a gold table leaves out. They are
-# stored beside its own, so that a later batch is weighed against the whole row.
-_TIE_BREAKERS = {
-    FACT: ("station_name", "latitude", "longitude", "nb_docks"),
-    DIM_STATION: ("observation_time", *silver.COUNTER_PROPERTIES),
-    DIM_WEATHER: ("observation_time", "city", "humidity_percent"),
-}
 _FACT_NAMES = {"observation_time": "exact_observation_time", "nb_bikes": "total_bikes"}
 _FACT_RECENCY = [_FACT_NAMES.get(name, name) for name in gold.STATION_RECENCY]
 
@@ -54,8 +47,8 @@ def upsert_stations(
     The fact is rewritten only on the dates that a batch touches, and in neither table does an
     older row replace a newer one.
     """
-    fact = partial(gold.station_fact, clock=clock, keep=_TIE_BREAKERS[FACT])
-    stations = partial(gold.station_dimension, keep=_TIE_BREAKERS[DIM_STATION])
+    fact = partial(gold.station_fact, clock=clock, keep=gold.TIE_BREAKERS[FACT])
+    stations = partial(gold.station_dimension, keep=gold.TIE_BREAKERS[DIM_STATION])
     start = partial(_upsert, readings, warehouse, every)
     return (
         start(FACT, fact, gold.STATION_HOUR, _FACT_RECENCY),
@@ -67,7 +60,7 @@ def upsert_weather(
     readings: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep the weather dimension current, correcting past hours when late readings arrive."""
-    hours = partial(gold.weather_dimension, keep=_TIE_BREAKERS[DIM_WEATHER])
+    hours = partial(gold.weather_dimension, keep=gold.TIE_BREAKERS[DIM_WEATHER])
     start = partial(_upsert, readings, warehouse, every)
     return start(DIM_WEATHER, hours, ["join_hour"], gold.WEATHER_RECENCY)
 
@@ -103,7 +96,7 @@ def _upsert(
 ) -> StreamingQuery:
     """Merge what ``build`` makes of each batch into the table ``name``; a draw keeps what is there.
 
-    Rows that a batch job published have no tie-breakers, so they rank as if those were null.
+    A fact row from a batch job has no tie-breakers, so it yields to a row with the very same stamp.
     """
     checkpoint = f"{warehouse.lake_root}/checkpoints/gold/{warehouse.namespace}/{name}"
     staging = Staging(warehouse.spark, checkpoint, warehouse.path(name))
