@@ -43,12 +43,12 @@ def cartesian(latitude: Column, longitude: Column) -> tuple[Column, Column, Colu
 
 
 def map_cell(degrees: Column, cell_degrees: float = 0.01) -> Column:
-    """Index of the map cell along one axis.
+    """Index of the map cell along one axis; null unless ``degrees`` is finite.
 
     Going through whole micro-degrees keeps 0.29 in cell 29, where ``0.29 / 0.01`` floors to 28.
     """
     micros = F.signum(degrees) * F.floor(F.abs(degrees) * 1_000_000 + 0.5)
-    return F.floor(micros / round(cell_degrees * 1_000_000))
+    return F.when(F.abs(degrees) < math.inf, F.floor(micros / round(cell_degrees * 1_000_000)))
 
 
 def work_tile(latitude: Column, longitude: Column, degrees: float) -> dict[str, Column]:

@@ -4,7 +4,8 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,12 +27,12 @@ def greedy_matching(
     queue = Window.partitionBy(market, right).orderBy(*order)
     schema = StructType(list(edges.schema)).add("_kept", "boolean")
 
-    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ledger = _Ledger()
         for batch in batches:
-            columns = (batch[name].to_numpy().tolist() for name in (market, left, right, "_turn"))
-            verdicts = pd.array(list(map(ledger.decide, *columns)), dtype="boolean")
-            yield batch.drop(columns="_turn").assign(_kept=verdicts).dropna(subset="_kept")
+            columns = (np.asarray(batch[name]).tolist() for name in (market, left, right, "_turn"))
+            verdicts = pa.array(map(ledger.decide, *columns), pa.bool_())
+            yield batch.drop_columns("_turn").append_column("_kept", verdicts)
 
     kept = []
     while True:
@@ -39,7 +40,8 @@ def greedy_matching(
             edges.withColumn("_turn", F.row_number().over(queue))
             .repartition(market, *tile)
             .sortWithinPartitions(market, *order)
-            .mapInPandas(settle, schema)
+            .mapInArrow(settle, schema)
+            .where("_kept IS NOT NULL")
         )
         kept.append(settled.where("_kept").drop("_kept", *tile))
         waiting = settled.where("NOT _kept").drop("_kept")

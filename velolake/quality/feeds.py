@@ -172,7 +172,9 @@ def _fields(payload: str) -> Iterator[tuple[str, str, int]]:
             for name, member in chain.from_iterable(one for one in values if type(one) is tuple):
                 members[name].append(member)
             pending += [(f"{path}.{name}", found) for name, found in members.items()]
-    return ((path, _JSON_TYPES[kind], found) for (path, kind), found in counts.items())
+    for (path, kind), found in counts.items():
+        # A name may hold half of a surrogate pair, which UTF-8 cannot. It keeps its escape.
+        yield path.encode(errors="backslashreplace").decode(), _JSON_TYPES[kind], found
 
 
 def property_keys(records: DataFrame) -> DataFrame:
