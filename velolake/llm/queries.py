@@ -3,11 +3,39 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velolake.llm.corpus import read_documents
+from velolake.llm.columns import in_fold
+from velolake.llm.corpus import read_documents, read_labels
 from velolake.llm.exact_dedup import mark_copies
+from velolake.llm.jaccard_join import JaccardJoin
+from velolake.llm.kneser_ney import TrigramModel
+from velolake.llm.language_id import LanguageFilter
 from velolake.llm.line_dedup import apply_bitmaps, keep_bitmaps
+from velolake.llm.packing import pack_documents
+from velolake.llm.quality_classifier import classify
 from velolake.llm.quality_rules import BASE_RULES, assess
 from velolake.llm.secret_scan import ENTROPY_KIND, SIGNATURES, Scanner
+from velolake.llm.sentence_pieces import encode_documents
+from velolake.llm.toxicity import ToxicityModel
+from velolake.llm.vocabularies import read_vocabulary
+from velolake.operators.joins import broadcast_if_small
+
+PACKING_VOCABULARY = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
+PIECE_MODEL = "piece_bpe_32k.model"
+TOXIC_FROM = 0.7
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """``docs`` packed into windows of up to 2,048 tokens, with a checksum of each piece's ids."""
+    pieces = pack_documents(docs, read_vocabulary(PACKING_VOCABULARY), END_OF_DOCUMENT)
+    leading = ["doc_id", "start", "length"]
+    others = (name for name in pieces.columns if name not in leading)
+    return pieces.select(*leading, F.crc32("ids").alias("ids_crc32"), *others)
+
+
+def packing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The window, step and worker of every piece of every document."""
+    return packed_pieces(read_documents(spark, sf_dir)).drop("ids")
 
 
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -47,6 +75,26 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def sentence_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text again."""
+    encoded = encode_documents(read_documents(spark, sf_dir), read_vocabulary(PIECE_MODEL))
+    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
+
+
+def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, learned from three quarters of the corpus."""
+    docs, held_out = read_documents(spark, sf_dir), in_fold(4, 2)
+    predicted = LanguageFilter.fit(docs.where(~held_out)).predict(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of all those labelled good, and its verdict."""
+    docs = read_documents(spark, sf_dir)
+    good = broadcast_if_small(read_labels(spark, sf_dir).where("quality = 1").select("doc_id"))
+    return classify(docs, TrigramModel.fit(docs.join(good, "doc_id", "left_semi")))
+
+
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many boilerplate lines each document loses, and a digest of what is left."""
     docs = read_documents(spark, sf_dir)
@@ -56,6 +104,20 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from two thirds of the corpus."""
+    docs, held_out = read_documents(spark, sf_dir), in_fold(3, 1)
+    model = ToxicityModel.fit(docs.where(~held_out), read_labels(spark, sf_dir).where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of copies, ignoring ASCII case; the largest id stays."""
     return mark_copies(read_documents(spark, sf_dir), keep="largest").drop("document")
+
+
+def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies, by five-word shingles and a similarity of 0.75."""
+    groups = JaccardJoin(threshold=0.75, width=5).components(read_documents(spark, sf_dir))
+    return groups.select("doc_id", "n_shingles", "component_id")
