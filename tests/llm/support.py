@@ -18,6 +18,7 @@ CLASHING_NAMES = """
     node position rank row score shard size spans start toxic verdict
 """.split()
 
+_UNUSUAL = "😀 é x y\x00z ﻿ ▁ ΟΔΟΣ İ 漢字 <|endoftext|> it's"
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -56,8 +57,8 @@ def odd_rows() -> list[Row]:
         (None, prose(4, 40)),
         (None, prose(2, 40)),
         (None, None),
-        (8, "Ärger 😀 é x y\x00z ﻿ ▁ ΟΔΟΣ İ 漢字 <|endoftext|> it's"),
-        (9, "ärger 😀 é x y\x00z ﻿ ▁ ΟΔΟΣ İ 漢字 <|endoftext|> it's"),
+        (8, f"Ärger {_UNUSUAL}"),
+        (9, f"ärger {_UNUSUAL}"),
         (10, "\n".join(prose(100 + line, 50) for line in range(600))),
         (11, "a" * 50_000),
         (12, "12 345 !!! ..."),

@@ -10,14 +10,18 @@ from dataclasses import dataclass
 import numpy as np
 
 _PSEUDO_COUNT = 0.5
-_ROUNDS = 50
+_ROUNDS = 300
+
+# Two voters echo each other if they correlate this much under both labels. Any other agreement is
+# left for the label to explain, since free dependencies could explain the label away.
+_LEAST_ECHO = 0.25
 
 
 @dataclass(frozen=True)
 class LabelModel:
     """``joint[y, i, j, a, b]`` is the chance that voter i says a and j says b, given the label y.
 
-    ``parents[i]`` is the voter on which voter i depends, or i itself at the root of the tree.
+    ``parents[i]`` is the voter on which voter i depends, or i itself if there is none.
     """
 
     prior: np.ndarray
@@ -52,19 +56,13 @@ class LabelModel:
     @property
     def accuracies(self) -> np.ndarray:
         """For each voter, the chance that the label is 1 when it says so."""
-        firing = self.prior[:, None] * self._rates
+        firing = self.prior[:, None] * _rates(self.joint)
         return firing[1] / firing.sum(axis=0)
 
     @property
     def correlations(self) -> np.ndarray:
         """Between each two voters, the correlation that the label does not explain."""
-        by_label = self.joint[..., 1, 1] - self._rates[:, :, None] * self._rates[:, None, :]
-        deviations = np.sqrt(self.prior @ (self._rates * (1 - self._rates)))
-        return np.tensordot(self.prior, by_label, 1) / np.outer(deviations, deviations)
-
-    @property
-    def _rates(self) -> np.ndarray:
-        return np.einsum("yiib->yi", self.joint[:, :, :, 1])
+        return np.tensordot(self.prior, _correlations(self.joint), 1)
 
     @classmethod
     def _estimate(cls, votes: np.ndarray, weights: np.ndarray) -> "LabelModel":
@@ -77,16 +75,27 @@ class LabelModel:
         joint = np.einsum("yp,pia,pjb->yijab", weights, said, said, optimize=True)
         joint += np.einsum("y,ia,jb->yijab", prior, overall, overall)
         joint /= joint.sum(axis=(3, 4), keepdims=True)
-        apart = joint.sum(axis=4, keepdims=True) * joint.sum(axis=3, keepdims=True)
-        information = np.einsum("y,yijab->ij", prior, joint * np.log(joint / apart))
-        return cls(prior, joint, _heaviest_tree(information))
+        return cls(prior, joint, _heaviest_forest(_correlations(joint).min(axis=0)))
+
+
+def _rates(joint: np.ndarray) -> np.ndarray:
+    """By label, how often each voter says 1."""
+    return np.einsum("yiib->yi", joint[:, :, :, 1])
+
+
+def _correlations(joint: np.ndarray) -> np.ndarray:
+    """By label, the correlation of each two voters."""
+    one, other = _rates(joint)[:, :, None], _rates(joint)[:, None, :]
+    return (joint[..., 1, 1] - one * other) / np.sqrt(one * (1 - one) * other * (1 - other))
 
 
-def _heaviest_tree(weights: np.ndarray) -> np.ndarray:
-    """Each node's parent in a maximum spanning tree whose root is node 0."""
-    parents, inside = np.zeros(len(weights), int), np.arange(len(weights)) == 0
+def _heaviest_forest(weights: np.ndarray) -> np.ndarray:
+    """Each node's parent in a maximum spanning tree without its weak edges."""
+    parents, inside = np.arange(len(weights)), np.arange(len(weights)) == 0
     while not inside.all():
         crossing = np.where(np.outer(inside, ~inside), weights, -np.inf)
         parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[child], inside[child] = parent, True
+        inside[child] = True
+        if weights[parent, child] >= _LEAST_ECHO:
+            parents[child] = parent
     return parents
