@@ -4,7 +4,6 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from tests.support import tables
 from tests.support.compare import assert_as_defined, assert_same_rows, data_files, rows_of
@@ -44,7 +43,7 @@ def test_jobs_refuse_missing_arguments(spark, tmp_path):
 
 
 def test_gold_fails_without_silver(spark, tmp_path):
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileNotFoundError, match="No finished silver"):
         gold.rebuild_gold(spark, str(tmp_path), "unbuilt", CLOCK)
 
 

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from velolake.catalog import named_queries
-from velolake.plans import gold, landing, silver
+from velolake.plans import gate, gold, landing, loads, silver
 from velolake.plans.refresh import refresh_lake
 from velolake.session import build_session
 from velolake.sources.extract import Extract
@@ -47,6 +47,18 @@ def refresh(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return gold.control_totals(refresh_lake(*polls, given.lake, given.namespace, given.clock))
 
 
+def gated_refresh(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Land the polls; rebuild silver and gold only if a run now has both feeds."""
+    data = Extract(spark, given.data)
+    polls = data.polls(BIKE), data.polls(WEATHER)
+    return gate.gated_refresh(*polls, given.lake, given.namespace, given.clock)
+
+
+def load(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Rebuild the star over the live one and report what changed."""
+    return loads.load_with_report(Warehouse(spark, given.lake, given.namespace), given.clock)
+
+
 def catch_up(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Carry only newly landed files through silver into the star."""
     warehouse = Warehouse(spark, given.lake, given.namespace)
@@ -89,6 +101,8 @@ def build_parser() -> argparse.ArgumentParser:
         add(rebuild_silver, "lake"),
         add(rebuild_gold, "lake", "namespace"),
         add(refresh, "data", "lake", "namespace"),
+        add(gated_refresh, "data", "lake", "namespace"),
+        add(load, "lake", "namespace"),
         add(catch_up, "lake", "namespace"),
     ):
         stamping.add_argument(

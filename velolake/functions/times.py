@@ -40,25 +40,23 @@ def epoch_to_timestamp(seconds: Column) -> Column:
     return F.when(seconds.between(*_CALENDAR_SECONDS), moment)
 
 
-def time_bucket(time: Column, width: str) -> Column:
-    """The ``start`` and ``end`` of the fixed bucket holding ``time``; null for a null time.
+def hour_bucket(time: Column, hours: int = 1) -> Column:
+    """``time`` floored to a multiple of ``hours``. ``date_trunc`` would use the session's zone."""
+    excess = F.pmod(epoch_micros(time), F.lit(hours * MICROS_PER_HOUR))
+    return time - excess * F.expr("INTERVAL 1 MICROSECOND")
 
-    ``window`` compiles to integer arithmetic, several times faster than ``date_trunc`` and blind
-    to the session's zone. It would drop rows without a time, hence the stand-in. Spark allows one
-    such bucket per ``select``.
-    """
-    bucket = F.window(F.coalesce(time, timestamp_literal(_EPOCH)), width)
-    return F.when(time.isNotNull(), bucket)
 
+def sole_hour_window(time: Column) -> Column:
+    """``hour_bucket`` and ``next_hour`` as ``start`` and ``end``: faster, but one per ``select``.
 
-def hour_bucket(time: Column) -> Column:
-    """``time`` floored to the hour."""
-    return time_bucket(time, "1 hour")["start"]
+    ``window`` compiles to bare integer arithmetic. It drops timeless rows, hence the stand-in.
+    """
+    return F.when(time.isNotNull(), F.window(F.coalesce(time, timestamp_literal(_EPOCH)), "1 hour"))
 
 
 def next_hour(time: Column) -> Column:
     """The first full hour after ``time``."""
-    return time_bucket(time, "1 hour")["end"]
+    return hour_bucket(time) + F.expr("INTERVAL 1 HOUR")
 
 
 def plus_hours(time: Column, hours: Column | int) -> Column:

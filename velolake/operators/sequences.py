@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velolake.functions.times import hour_bucket
+from velolake.operators.joins import lookup
 
 _SALTS = 1_024
 _BLOCK_UNITS = 256
@@ -46,6 +47,26 @@ def with_running_total(
     )
 
 
+def with_running_max(
+    rows: DataFrame, keys: Sequence[str], slice_of: Column, order: str, columns: Sequence[str]
+) -> DataFrame:
+    """Replace each of ``columns`` by its greatest value on the key's rows up to this ``order``.
+
+    Rows that tie in ``order`` see each other. ``slice_of`` must rise with ``order``, and neither
+    it nor the keys may be null. ``rows`` is read twice.
+    """
+    sliced = rows.withColumn("_slice", slice_of)
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(*(F.max(name).alias(name) for name in columns))
+        .select(*keys, "_slice", *(F.max(name).over(earlier).alias(f"_{name}") for name in columns))
+    )
+    so_far = Window.partitionBy(*keys, "_slice").orderBy(order)
+    greatest = {name: F.greatest(F.max(name).over(so_far), f"_{name}") for name in columns}
+    return lookup(sliced, carried, [*keys, "_slice"]).withColumns(greatest).select(rows.columns)
+
+
 def share_out(left: DataFrame, right: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
     """Divide each key's whole, positive ``amount`` on the left among its rows on the right.
 

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from velolake.functions.aggregates import total
 from velolake.functions.stock import is_empty, is_full, utilization_pct
-from velolake.functions.times import audit_timestamp, hour_bucket
+from velolake.functions.times import audit_timestamp, sole_hour_window
 from velolake.operators.joins import lookup
 from velolake.operators.latest import latest_per_key
-from velolake.plans.silver import COUNTER_PROPERTIES
+from velolake.plans.silver import COUNTER_PROPERTIES, read_silver
 from velolake.session import require
 from velolake.sources import files
 from velolake.sources.feeds import BIKE, WEATHER, Feed
@@ -55,7 +55,7 @@ TIE_BREAKERS = {
 
 def with_join_hour(readings: DataFrame) -> DataFrame:
     """Add ``join_hour``, the hour in which a silver row was observed."""
-    return readings.withColumn("join_hour", hour_bucket(F.col("observation_time")))
+    return readings.withColumn("join_hour", sole_hour_window(F.col("observation_time"))["start"])
 
 
 def last_per_station(readings: DataFrame) -> DataFrame:
@@ -119,15 +119,33 @@ def station_fact(
     )
 
 
+def stored_table(name: str, readings: DataFrame, clock: datetime | None = None) -> DataFrame:
+    """The gold table ``name`` as every job stores it: with its ``TIE_BREAKERS``."""
+    if name == FACT:
+        return station_fact(readings, clock, TIE_BREAKERS[name])
+    build = {DIM_STATION: station_dimension, DIM_WEATHER: weather_dimension}[name]
+    return build(readings, TIE_BREAKERS[name])
+
+
 def star_tables(
     station_readings: DataFrame, weather_readings: DataFrame, clock: datetime
 ) -> dict[str, DataFrame]:
-    """The three gold tables by name. The dimensions show no time, so they need tie-breakers."""
-    return {
-        DIM_STATION: station_dimension(station_readings, TIE_BREAKERS[DIM_STATION]),
-        DIM_WEATHER: weather_dimension(weather_readings, TIE_BREAKERS[DIM_WEATHER]),
-        FACT: station_fact(station_readings, clock),
-    }
+    """The three gold tables by name, ready to be stored."""
+    sources = {DIM_STATION: station_readings, DIM_WEATHER: weather_readings, FACT: station_readings}
+    return {name: stored_table(name, readings, clock) for name, readings in sources.items()}
+
+
+def star_of_silver(
+    warehouse: Warehouse, clock: datetime, silver_paths: Mapping[Feed, str] | None = None
+) -> dict[str, DataFrame]:
+    """The ``star_tables`` of the lake's silver, or of ``silver_paths``, if its write finished."""
+
+    def silver(feed: Feed) -> DataFrame:
+        if feed in (silver_paths or {}):
+            return files.read_finished(warehouse.spark, silver_paths[feed], feed.silver_schema)
+        return read_silver(warehouse.spark, warehouse.lake_root, feed)
+
+    return star_tables(silver(BIKE), silver(WEATHER), clock)
 
 
 def join_stations(fact: DataFrame, dim_station: DataFrame) -> DataFrame:
@@ -151,17 +169,12 @@ def rebuild_gold(
 ) -> Warehouse:
     """The gold job: rebuild the star from all of silver and publish it in ``namespace``.
 
-    Silver is the lake's own unless ``silver_paths`` points elsewhere. Any error fails the job,
-    and running it again, from any session, leaves all three tables complete.
+    Silver is the lake's own unless ``silver_paths`` points elsewhere. Any error fails the job and
+    leaves the old star in place; running it again, from any session, completes the load.
     """
     require(lake_root=lake_root, namespace=namespace, clock=clock)
-
-    def silver(feed: Feed) -> DataFrame:
-        path = (silver_paths or {}).get(feed, feed.silver_path(lake_root))
-        return files.read_parquet(spark, path, feed.silver_schema)
-
     warehouse = Warehouse(spark, lake_root, namespace)
-    warehouse.publish(star_tables(silver(BIKE), silver(WEATHER), clock))
+    warehouse.publish(star_of_silver(warehouse, clock, silver_paths))
     return warehouse
 
 

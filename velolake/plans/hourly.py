@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from velolake.functions.geo import is_valid_position
 from velolake.functions.parsing import all_present
 from velolake.functions.stock import EMPTY, FULL, positive_part, stress_state, utilization_pct
-from velolake.functions.times import is_weekend, next_hour
+from velolake.functions.times import is_weekend, sole_hour_window
 from velolake.functions.weather import ADVERSE_CONDITIONS, weather_class
 from velolake.operators.latest import latest_per_key
 from velolake.plans import gold
@@ -106,7 +106,8 @@ def with_flow(hours: DataFrame) -> DataFrame:
     """
     timeline, given = station_timeline(), hours.columns
     counts = {name: source for name, source in _PREVIOUS_COUNTS.items() if source in given}
-    lagged = hours.withColumn("next_hour", next_hour(F.col("join_hour"))).withColumns(
+    next_hour = sole_hour_window(F.col("join_hour"))["end"]
+    lagged = hours.withColumn("next_hour", next_hour).withColumns(
         {
             "is_flow_hour": F.lag("next_hour").over(timeline).eqNullSafe(F.col("join_hour")),
             **{name: F.lag(source).over(timeline) for name, source in counts.items()},

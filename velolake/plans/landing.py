@@ -3,14 +3,15 @@
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from velolake.functions.parsing import STRICT_JSON, is_json
 from velolake.operators.joins import broadcast_if_small
 from velolake.operators.latest import latest_per_key
 from velolake.session import materialize, require, run_together
-from velolake.sources import bronze
+from velolake.sources import bronze, schemas
 from velolake.sources.dated import DatedTable, distinct_dates
 from velolake.sources.feeds import BIKE, FEEDS, WEATHER, Feed
 
@@ -90,7 +91,7 @@ def ingest(bike_polls: DataFrame, weather_polls: DataFrame, lake_root: str) -> D
     attempts = land_feeds({BIKE: bike_polls, WEATHER: weather_polls}, lake_root)
     dates = distinct_dates(attempts, "run_ts")
 
-    log = DatedTable(spark, f"{lake_root}/control/attempts", attempts.schema, "run_ts")
+    log = attempt_log(spark, lake_root)
     log.append(attempts)
 
     readiness = run_readiness(log.read(dates).distinct())
@@ -99,6 +100,13 @@ def ingest(bike_polls: DataFrame, weather_polls: DataFrame, lake_root: str) -> D
     return runs.read(dates)
 
 
+def attempt_log(spark: SparkSession, lake_root: str) -> DatedTable:
+    """Every attempt that ``ingest`` has seen, once per call, with its ``verdict`` and ``feed``."""
+    kept = [field for field in StructType.fromDDL(schemas.POLLS) if field.name != "payload"]
+    schema = StructType(kept).add("verdict", "string").add("feed", "string")
+    return DatedTable(spark, f"{lake_root}/control/attempts", schema, "run_ts")
+
+
 def run_readiness(attempts: DataFrame) -> DataFrame:
     """Per run, the attempts of each feed and the moment, if any, from which both had landed."""
     measures = []

@@ -10,8 +10,15 @@ from velolake.functions.times import date_of, hour_bucket
 from velolake.operators.joins import broadcast_if_small, lookup
 from velolake.operators.latest import latest_per_key
 from velolake.operators.sequences import change_points
-from velolake.plans.gold import STATION_HOUR, last_per_stamp, station_fact, with_join_hour
+from velolake.plans.gold import (
+    STATION_HOUR,
+    TIE_BREAKERS,
+    last_per_stamp,
+    stored_table,
+    with_join_hour,
+)
 from velolake.session import materialize
+from velolake.sources import files
 from velolake.sources.dated import DATE, DatedTable, distinct_dates
 from velolake.sources.warehouse import FACT, Warehouse
 
@@ -24,10 +31,20 @@ def merge_backlog(warehouse: Warehouse, backlog: DataFrame, clock: datetime) ->
 
     A backlog row is ``inserted`` under a new key and ``updated`` only when it was observed
     strictly later; all else is ``kept``, so a repeat changes nothing. Only dates with an insert
-    or an update are rewritten; should the application die while swapping them, rebuild gold.
+    or an update are rewritten. They are staged first, and should the application die while they
+    are being swapped in, the next call completes the swap.
     """
-    fact = warehouse.hourly_table(FACT)
-    incoming = materialize(station_fact(backlog, clock))
+    spark, staging = warehouse.spark, f"{warehouse.path(FACT)}.staged"
+    incoming = materialize(stored_table(FACT, backlog, clock))
+
+    def swap_in() -> None:
+        warehouse.update(FACT, files.read_parquet(spark, staging, incoming.schema))
+        files.set_flag(spark, f"{staging}/_pending", is_on=False)
+
+    if files.is_flag_on(spark, f"{staging}/_pending"):
+        swap_in()
+
+    fact = warehouse.hourly_table(FACT, incoming.schema)
     touched_dates = distinct_dates(incoming, "join_hour")
     stored = fact.read(touched_dates)
 
@@ -50,10 +67,12 @@ def merge_backlog(warehouse: Warehouse, backlog: DataFrame, clock: datetime) ->
 
     changes = merged.where(F.col("action") != "kept")
     if changed_dates := distinct_dates(changes, "join_hour"):
-        warehouse.update(FACT, fact.on_dates(merged, changed_dates).drop("action"))
+        files.replace_parquet(fact.on_dates(merged, changed_dates).drop("action"), staging)
+        files.set_flag(spark, f"{staging}/_pending")
+        swap_in()
 
     untouched = fact.read_except(touched_dates).withColumn("action", F.lit("kept"))
-    return untouched.unionByName(merged)
+    return untouched.unionByName(merged).drop(*TIE_BREAKERS[FACT])
 
 
 def compact_readings(readings: DataFrame, path: str) -> DataFrame:

@@ -4,9 +4,13 @@ Each query writes to a new lake in the shared folder and returns what it reads b
 clock makes the results repeatable; call the jobs themselves to maintain a lasting lake.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from velolake.plans import gold, hourly, landing, maintenance, refresh, silver
+from velolake.functions.times import timestamp_literal
+from velolake.plans import gate, gold, hourly, landing, loads, maintenance, refresh, silver
 from velolake.plans.trial import RUN_CLOCK, scratch_lake, scratch_warehouse
 from velolake.session import scratch_folder
 from velolake.sources import files
@@ -14,6 +18,8 @@ from velolake.sources.extract import Extract
 from velolake.sources.feeds import BIKE, WEATHER, Feed
 from velolake.sources.warehouse import DIM_STATION, DIM_WEATHER, FACT
 
+OLD_STAR_LOADED_BEFORE = datetime(2024, 11, 4)
+
 
 def land_bike_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the fetched station lists and say what became of every attempt."""
@@ -49,17 +55,17 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each station's current name, position and capacity."""
-    return _publish(DIM_STATION, gold.station_dimension(Extract(spark, data_dir).silver(BIKE)))
+    return _publish(DIM_STATION, Extract(spark, data_dir).silver(BIKE))
 
 
 def dim_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the last weather reading of every hour."""
-    return _publish(DIM_WEATHER, gold.weather_dimension(Extract(spark, data_dir).silver(WEATHER)))
+    return _publish(DIM_WEATHER, Extract(spark, data_dir).silver(WEATHER))
 
 
 def fact_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish stock, utilization and the empty and full flags per station and hour."""
-    return _publish(FACT, gold.station_fact(Extract(spark, data_dir).silver(BIKE), RUN_CLOCK))
+    return _publish(FACT, Extract(spark, data_dir).silver(BIKE))
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +86,26 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.read_star(published)
 
 
+def gated_hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the hourly job behind its gate and say when each body got through."""
+    data, target = Extract(spark, data_dir), scratch_warehouse(spark)
+    polls = data.polls(BIKE), data.polls(WEATHER)
+    return gate.gated_refresh(*polls, target.lake_root, target.namespace, RUN_CLOCK)
+
+
+def staged_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the whole star over an older one and report, by table and date, what changed."""
+    data, warehouse = Extract(spark, data_dir), scratch_warehouse(spark)
+    is_old = F.col("processed_at") < timestamp_literal(OLD_STAR_LOADED_BEFORE)
+    stations, weather = (data.silver(feed).where(is_old) for feed in (BIKE, WEATHER))
+    warehouse.publish(gold.star_tables(stations, weather, RUN_CLOCK))
+    return loads.load_with_report(warehouse, RUN_CLOCK, data.silver_paths())
+
+
 def merge_backlog_into_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the fact, merge the unflattened bronze backlog into it, and label every row."""
     data, warehouse = Extract(spark, data_dir), scratch_warehouse(spark)
-    warehouse.publish({FACT: gold.station_fact(data.silver(BIKE), RUN_CLOCK)})
+    warehouse.publish({FACT: gold.stored_table(FACT, data.silver(BIKE), RUN_CLOCK)})
     backlog = silver.flatten_stations(data.bronze(BIKE), RUN_CLOCK)
     return maintenance.merge_backlog(warehouse, backlog, RUN_CLOCK).drop("gold_loaded_at")
 
@@ -142,7 +164,7 @@ def _land_and_flatten(data: Extract, feed: Feed) -> DataFrame:
     return silver.rebuild_feed(data.spark, root, feed, RUN_CLOCK)
 
 
-def _publish(name: str, rows: DataFrame) -> DataFrame:
-    warehouse = scratch_warehouse(rows.sparkSession)
-    warehouse.publish({name: rows})
+def _publish(name: str, readings: DataFrame) -> DataFrame:
+    warehouse = scratch_warehouse(readings.sparkSession)
+    warehouse.publish({name: gold.stored_table(name, readings, RUN_CLOCK)})
     return warehouse.read(name)

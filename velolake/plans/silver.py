@@ -1,6 +1,6 @@
 """Bronze to silver: nested records become flat, typed rows. No row is dropped or shuffled."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -18,6 +18,7 @@ from velolake.functions.times import audit_timestamp, date_of, epoch_to_timestam
 from velolake.session import require, run_together
 from velolake.sources import bronze, files
 from velolake.sources.feeds import BIKE, FEEDS, WEATHER, Feed
+from velolake.sources.silver_tables import SilverTable
 
 # Silver counter columns and the station property that each is read from.
 COUNTER_PROPERTIES = {
@@ -29,7 +30,9 @@ COUNTER_PROPERTIES = {
 }
 
 
-def flatten_stations(records: DataFrame, clock: datetime | None = None) -> DataFrame:
+def flatten_stations(
+    records: DataFrame, clock: datetime | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Station records as silver rows, timed by the terminal's stamp on the bike count."""
     properties = F.col("additionalproperties")
     counters = [
@@ -45,10 +48,13 @@ def flatten_stations(records: DataFrame, clock: datetime | None = None) -> DataF
         *counters,
         lenient_timestamp(stamp).alias("observation_time"),
         audit_timestamp(clock).alias("processed_at"),
+        *keep,
     )
 
 
-def flatten_weather(records: DataFrame, clock: datetime | None = None) -> DataFrame:
+def flatten_weather(
+    records: DataFrame, clock: datetime | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Weather records as silver rows. Units, ranges and spelling are left as they came."""
     columns = {
         "observation_time": epoch_to_timestamp(F.col("dt")),
@@ -59,17 +65,19 @@ def flatten_weather(records: DataFrame, clock: datetime | None = None) -> DataFr
         "weather_condition": first_element_field(F.col("weather"), "main"),
         "processed_at": audit_timestamp(clock),
     }
-    return records.withColumns(columns).select(*columns)
+    return records.withColumns(columns).select(*columns, *keep)
 
 
-def flatten(records: DataFrame, feed: Feed, clock: datetime | None = None) -> DataFrame:
-    """The records of either feed as silver rows."""
-    return {BIKE: flatten_stations, WEATHER: flatten_weather}[feed](records, clock)
+def flatten(
+    records: DataFrame, feed: Feed, clock: datetime | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The records of either feed as silver rows, followed by their columns ``keep``."""
+    return {BIKE: flatten_stations, WEATHER: flatten_weather}[feed](records, clock, keep)
 
 
 def read_silver(spark: SparkSession, lake_root: str, feed: Feed) -> DataFrame:
-    """The whole silver table of ``feed``."""
-    return files.read_parquet(spark, feed.silver_path(lake_root), feed.silver_schema)
+    """The whole silver table of ``feed``, as the last finished write left it."""
+    return SilverTable(spark, lake_root, feed).read()
 
 
 def rebuild_feed(
@@ -83,7 +91,7 @@ def rebuild_feed(
         records = bronze.read_records(spark, lake_root, feed)
     else:
         records = files.read_parquet(spark, parsed_path, feed.bronze_schema)
-    return files.replace_parquet(flatten(records, feed, clock), feed.silver_path(lake_root))
+    return SilverTable(spark, lake_root, feed).replace(flatten(records, feed, clock))
 
 
 def rebuild_silver(
@@ -94,7 +102,7 @@ def rebuild_silver(
 ) -> DataFrame:
     """The silver job: replace both tables and report what they now hold, date by date.
 
-    If one feed fails the other is still written, and then the job fails.
+    If one feed fails it keeps its old table, the other is still written, and then the job fails.
     """
     require(lake_root=lake_root, clock=clock)
     parsed_paths = parsed_paths or {}

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from velolake.functions import parsing, stock, times
 from velolake.plans import gold, landing, silver
 from velolake.plans.trial import RUN_CLOCK, scratch_lake, scratch_warehouse
-from velolake.sources import bronze, files
+from velolake.sources import bronze
 from velolake.sources.extract import Extract
 from velolake.sources.feeds import BIKE, WEATHER, Feed
+from velolake.sources.silver_tables import SilverTable
 
 _STOCK = ("station_id", "observation_time", "nb_bikes", "nb_docks")
 
@@ -42,8 +43,7 @@ def silver_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_silver_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flattened station records after a trip through the silver writer."""
-    path = BIKE.silver_path(scratch_lake(spark))
-    return files.replace_parquet(silver_bike(spark, data_dir), path)
+    return SilverTable(spark, scratch_lake(spark), BIKE).replace(silver_bike(spark, data_dir))
 
 
 def scan_silver_parquet(spark: SparkSession, data_dir: str) -> DataFrame:

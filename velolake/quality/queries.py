@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from velolake.plans.hourly import History
-from velolake.quality import feeds, repair, star, validation
+from velolake.quality import feeds, mending, repair, star, validation
 from velolake.session import scratch_folder
+from velolake.sources import files
 from velolake.sources.extract import Extract
 from velolake.sources.feeds import BIKE, WEATHER
 
@@ -60,6 +61,12 @@ def validate_weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.validate_weather(readings, scratch_folder(spark, "validated")).quarantine
 
 
+def repair_station_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a copy of the station history with missing ids, attributes and counts mended."""
+    mended = mending.mend_readings(Extract(spark, data_dir).silver(BIKE))
+    return files.replace_parquet(mended, scratch_folder(spark, "repaired_readings"))
+
+
 def consensus_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly weather from all readings together, with units repaired and outages bridged."""
     return repair.consensus_weather(Extract(spark, data_dir).silver(WEATHER))

@@ -9,9 +9,11 @@ Files that other pollers drop anywhere below the feed's folder, each line a bare
 """
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from velolake.functions.parsing import STRICT_JSON
 from velolake.functions.times import compact_date, compact_stamp
@@ -103,21 +105,37 @@ def stream_records(spark: SparkSession, lake_root: str, feed: Feed) -> DataFrame
     return parse_records(_bodies(lines), feed)
 
 
-def parse_records(bodies: DataFrame, feed: Feed) -> DataFrame:
+def parse_records(bodies: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
     """One record per element of an array ``payload``, and one for any other payload.
 
-    A mistyped member nulls only itself. Whatever is not an object gives a record of nulls.
+    A mistyped member, or entry of a list, nulls only itself. Whatever is not an object gives a
+    record of nulls. The columns ``keep`` are repeated on each of a body's records.
     """
+    name = feed.list_member
+    entry_type = StructType.fromDDL(feed.record_schema)[name].dataType.elementType
+
+    # One stray number or text among its entries nulls a whole list, which is then read again.
+    def with_entries(record: Column, unparsed: Column) -> Column:
+        entries = F.transform(unparsed[name], lambda text: F.from_json(text, entry_type, STRICT_JSON))
+        return record.withField(name, F.coalesce(record[name], entries))
+
+    lacks_a_list = F.exists("elements", lambda record: record[name].isNull())
+    mended = F.zip_with("elements", _elements(f"{name} array<string>"), with_entries)
+    records = bodies.withColumn("elements", _elements(feed.record_schema)).select(
+        *keep, F.inline(F.when(lacks_a_list, mended).otherwise(F.col("elements")))
+    )
+    return records.toDF(*(name.lower() for name in records.columns))
+
+
+def _elements(schema: str) -> Column:
     payload = F.col("payload")
-    in_one_pass = F.from_json(payload, f"array<struct<{feed.record_schema}>>", STRICT_JSON)
+    in_one_pass = F.from_json(payload, f"array<struct<{schema}>>", STRICT_JSON)
     # One stray number or text among the elements fails the single pass for all of them.
     element_by_element = F.transform(
         F.from_json(payload, "array<string>", STRICT_JSON),
-        lambda element: F.from_json(element, feed.record_schema, STRICT_JSON),
+        lambda element: F.from_json(element, schema, STRICT_JSON),
     )
-    elements = F.coalesce(in_one_pass, element_by_element, F.array(F.lit(None)))
-    records = bodies.select(F.inline(elements))
-    return records.toDF(*(name.lower() for name in records.columns))
+    return F.coalesce(in_one_pass, element_by_element, F.array(F.lit(None)))
 
 
 def _merge_runs(stored: DataFrame, incoming: DataFrame) -> DataFrame:

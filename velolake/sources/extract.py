@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velolake.sources import files, schemas
 from velolake.sources.feeds import BIKE, FEEDS, WEATHER, Feed
+from velolake.sources.silver_tables import SilverTable
 
 _SILVER_TABLES = {BIKE: "station_readings", WEATHER: "weather_readings"}
 
@@ -14,8 +15,7 @@ _SILVER_TABLES = {BIKE: "station_readings", WEATHER: "weather_readings"}
 class Extract:
     """The six tables of a data folder. Each ``<name>.parquet`` may be a file or a folder.
 
-    For whatever reads only silver, the root of a lake serves as a data folder too. Its streamed
-    silver tables are read if it has them, and otherwise the rebuilt ones.
+    For whatever reads only silver, the root of a lake serves as a data folder too.
     """
 
     spark: SparkSession
@@ -52,5 +52,6 @@ class Extract:
 
     def _silver_path(self, feed: Feed) -> str:
         extracted = f"{self.folder}/{_SILVER_TABLES[feed]}.parquet"
-        places = (extracted, feed.streamed_silver_path(self.folder), feed.silver_path(self.folder))
-        return next((path for path in places if files.exists(self.spark, path)), extracted)
+        if files.exists(self.spark, extracted):
+            return extracted
+        return SilverTable(self.spark, self.folder, feed).current_path() or extracted

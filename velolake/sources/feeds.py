@@ -12,6 +12,7 @@ class Feed:
     name: str
     record_schema: str
     silver_schema: str
+    list_member: str
 
     @property
     def bronze_schema(self) -> str:
@@ -23,7 +24,7 @@ class Feed:
         return f"{lake_root}/bronze/{self.name}"
 
     def silver_path(self, lake_root: str) -> str:
-        """The flat Parquet table."""
+        """The folder that holds the versions of the flat Parquet table."""
         return f"{lake_root}/silver/{self.name}"
 
     def streamed_silver_path(self, lake_root: str) -> str:
@@ -31,6 +32,6 @@ class Feed:
         return f"{lake_root}/silver/streamed_{self.name}"
 
 
-BIKE = Feed("bike", schemas.BIKE_RECORD, schemas.SILVER_BIKE)
-WEATHER = Feed("weather", schemas.WEATHER_RECORD, schemas.SILVER_WEATHER)
+BIKE = Feed("bike", schemas.BIKE_RECORD, schemas.SILVER_BIKE, "additionalProperties")
+WEATHER = Feed("weather", schemas.WEATHER_RECORD, schemas.SILVER_WEATHER, "weather")
 FEEDS = (BIKE, WEATHER)

@@ -68,6 +68,32 @@ def is_flag_on(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).getLen() > 0
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears at ``path`` only once it is whole."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(".draft")
+    with closing(file_system.create(draft, True)) as stream:
+        stream.write(bytearray(text.encode()))
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"Another job has written {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def read_finished(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet table, unless a write to it is under way or has failed."""
+    file_system, location = _locate(spark, path)
+    if file_system.isDirectory(location):
+        if not len(file_system.listStatus(location)) or exists(spark, f"{path}/_temporary"):
+            raise FileNotFoundError(f"The write of {path} did not finish")
+    return read_parquet(spark, path, schema)
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """``path``, with the working folder put in front if it is relative."""
     if path.startswith("/") or ":/" in path:
@@ -76,12 +102,15 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under ``folder`` that match the glob ``pattern``, relative to ``folder``."""
+def matching(spark: SparkSession, folder: str, pattern: str, last: int = 0) -> list[str]:
+    """The paths under ``folder`` that match the glob ``pattern``, relative to it and in order.
+
+    With ``last``, only so many from the end are returned.
+    """
     file_system, location = _locate(spark, f"{folder}/{pattern}")
-    depth = pattern.count("/") + 1
-    found = (status.getPath().toString() for status in file_system.globStatus(location) or [])
-    return sorted("/".join(path.split("/")[-depth:]) for path in found)
+    depth, statuses = pattern.count("/") + 1, file_system.globStatus(location) or []
+    found = (statuses[at].getPath().toString() for at in range(len(statuses))[-last:])
+    return ["/".join(path.split("/")[-depth:]) for path in found]
 
 
 def _locate(spark: SparkSession, path: str):

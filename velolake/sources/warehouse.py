@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from velolake.session import require, run_together
 from velolake.sources import files, schemas
 from velolake.sources.dated import DATE, DatedTable
+from velolake.sources.ledger import Ledger, new_version
 
 DIM_STATION = "dim_station"
 DIM_WEATHER = "dim_weather"
@@ -23,14 +24,19 @@ _SCHEMAS = {
 }
 _HOURLY_TABLES = (DIM_WEATHER, FACT)
 
+# The version of a table that has been streamed into but never published.
+_FIRST_VERSION = "v-0"
+
 
 @dataclass(frozen=True)
 class Warehouse:
     """Gold tables under ``<lake_root>/gold/<namespace>``, in any self-describing file format.
 
-    The catalog entries are external and the files are the truth, so a new session with an empty
-    catalog can read or publish over what an earlier one left. Columns beyond a table's declared
-    ones are stored too, but neither ``read`` nor the catalog shows them.
+    Publishing writes new versions of the tables beside the live ones and then switches to them.
+    The files and their ledger are the truth, so a new session with an empty catalog can read or
+    publish over what an earlier one left. In the catalog a table's name is a view of its current
+    version. Columns beyond the declared ones are stored too, but neither ``read`` nor the catalog
+    shows them.
     """
 
     spark: SparkSession
@@ -44,16 +50,20 @@ class Warehouse:
         if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", self.namespace):
             raise ValueError(f"Not a plain namespace name: {self.namespace!r}")
 
-    def path(self, name: str) -> str:
-        """The folder of the table ``name``, in full: the catalog would misread a relative one."""
-        return files.absolute(self.spark, f"{self.lake_root}/gold/{self.namespace}/{name}")
+    def path(self, name: str, version: str | None = None) -> str:
+        """The folder of a version of the table ``name``, by default the current one."""
+        return f"{self._folder}/{name}/{version or self.version(name)}"
+
+    def version(self, name: str) -> str:
+        """The current version of the table ``name``."""
+        return Ledger(self.spark, self._folder).read().get(name, _FIRST_VERSION)
 
-    def hourly_table(self, name: str, schema: StructType | None = None) -> DatedTable:
+    def hourly_table(
+        self, name: str, schema: StructType | None = None, version: str | None = None
+    ) -> DatedTable:
         """The fact or the weather dimension, both stored by the date of ``join_hour``."""
-        schema = schema or StructType.fromDDL(_SCHEMAS[name])
-        return DatedTable(
-            self.spark, self.path(name), schema, "join_hour", self.file_format, self.options
-        )
+        path, schema = self.path(name, version), schema or StructType.fromDDL(_SCHEMAS[name])
+        return DatedTable(self.spark, path, schema, "join_hour", self.file_format, self.options)
 
     def read(self, name: str) -> DataFrame:
         """A table of the star, with its declared schema. One that was never written is empty."""
@@ -69,9 +79,23 @@ class Warehouse:
 
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the given tables and list them in the catalog as ``<namespace>.<name>``."""
+        self.switch(self.stage(tables))
+
+    def stage(self, tables: Mapping[str, DataFrame]) -> dict[str, str]:
+        """Write the given tables in full where no reader looks, and return their versions."""
         self._create_namespace()
-        writes = {name: partial(self._replace, name, rows) for name, rows in tables.items()}
-        run_together(self.spark, writes)
+        writes = {name: partial(self._stage, name, rows) for name, rows in tables.items()}
+        return run_together(self.spark, writes)
+
+    def switch(self, versions: Mapping[str, str]) -> None:
+        """Make staged ``versions`` current: for ``read`` all at once, then name by name for SQL."""
+        ledger = Ledger(self.spark, self._folder)
+        retired = ledger.read()
+        ledger.record(versions)
+        for name, version in versions.items():
+            self._expose(name, version)
+            if retired.get(name, version) != version:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self._listed_as(name, retired[name])}")
 
     def publish_bucketed(
         self, name: str, rows: DataFrame, order: Sequence[str], buckets: int
@@ -81,10 +105,11 @@ class Warehouse:
         Windows, joins and aggregations on that column then need no shuffle.
         """
         self._create_namespace()
-        table, key = f"{self.namespace}.{name}", order[0]
+        version, key = new_version(), order[0]
         writer = self._writer(rows.repartition(buckets, key)).bucketBy(buckets, key).sortBy(*order)
-        writer.option("path", self.path(name)).saveAsTable(table)
-        return self.spark.table(table)
+        writer.option("path", self.path(name, version)).saveAsTable(self._listed_as(name, version))
+        self.switch({name: version})
+        return self.spark.table(f"{self.namespace}.{name}")
 
     def update(self, name: str, rows: DataFrame) -> None:
         """Replace the dates of an hourly table that occur in ``rows``, or the station dimension."""
@@ -93,7 +118,7 @@ class Warehouse:
         else:
             self._writer(rows).save(self.path(name))
         if self.spark.catalog.tableExists(f"{self.namespace}.{name}"):
-            self._refresh(name)
+            self._register(name)
 
     def register(self) -> None:
         """List the stored tables of the star in a catalog that does not know them yet."""
@@ -116,11 +141,16 @@ class Warehouse:
 
         run_together(self.spark, {name: partial(send, name) for name in _SCHEMAS})
 
+    @property
+    def _folder(self) -> str:
+        """In full, since the catalog would misread a relative path."""
+        return files.absolute(self.spark, f"{self.lake_root}/gold/{self.namespace}")
+
     def _create_namespace(self) -> None:
         """Dropping a namespace deletes its folder, so it gets one that holds no table."""
         self.spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION :path",
-            {"path": self.path("_namespace")},
+            {"path": f"{self._folder}/_namespace"},
         )
 
     def _read_whole(self, name: str, schema: str | StructType) -> DataFrame:
@@ -131,24 +161,38 @@ class Warehouse:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(**self.options).mode("overwrite")
 
-    def _replace(self, name: str, rows: DataFrame) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.namespace}.{name}")
+    def _stage(self, name: str, rows: DataFrame) -> str:
+        version = new_version()
         if name in _HOURLY_TABLES:
-            self.hourly_table(name, rows.schema).replace(rows)
+            self.hourly_table(name, rows.schema, version).replace(rows)
         else:
-            self._writer(rows).save(self.path(name))
-        self._register(name)
+            self._writer(rows).save(self.path(name, version))
+        self._list(name, version)
+        return version
 
     def _register(self, name: str) -> None:
+        version = self.version(name)
+        self._list(name, version)
+        self._expose(name, version)
+
+    def _listed_as(self, name: str, version: str) -> str:
+        return f"{self.namespace}.{name}_{version.replace('-', '_')}"
+
+    def _list(self, name: str, version: str) -> None:
+        """Enter a version in the catalog as an external table, with the dates that it now has."""
+        table = self._listed_as(name, version)
         dates = f"PARTITIONED BY ({DATE} date)" if name in _HOURLY_TABLES else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.namespace}.{name} ({_SCHEMAS[name]}) "
+            f"CREATE TABLE IF NOT EXISTS {table} ({_SCHEMAS[name]}) "
             f"USING {self.file_format} {dates} LOCATION :path",
-            {"path": self.path(name)},
+            {"path": self.path(name, version)},
         )
-        self._refresh(name)
-
-    def _refresh(self, name: str) -> None:
         if name in _HOURLY_TABLES:
-            self.spark.catalog.recoverPartitions(f"{self.namespace}.{name}")
-        self.spark.catalog.refreshTable(f"{self.namespace}.{name}")
+            self.spark.catalog.recoverPartitions(table)
+        self.spark.catalog.refreshTable(table)
+
+    def _expose(self, name: str, version: str) -> None:
+        """Altering a view, unlike replacing it, leaves no moment in which the name is missing."""
+        view = f"{self.namespace}.{name}"
+        verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {view} AS SELECT * FROM {self._listed_as(name, version)}")

@@ -13,8 +13,9 @@ from velolake.plans import gold, silver
 from velolake.session import materialize
 from velolake.sources import bronze, files
 from velolake.sources.feeds import BIKE, FEEDS, WEATHER, Feed
+from velolake.sources.silver_tables import SilverTable
 from velolake.sources.warehouse import DIM_STATION, DIM_WEATHER, FACT, Warehouse
-from velolake.streaming.runner import Staging, Step, finish, stream_writer
+from velolake.streaming.runner import Staging, finish, stream_writer
 
 _FACT_NAMES = {"observation_time": "exact_observation_time", "nb_bikes": "total_bikes"}
 _FACT_RECENCY = [_FACT_NAMES.get(name, name) for name in gold.STATION_RECENCY]
@@ -41,68 +42,74 @@ def upsert_stations(
     warehouse: Warehouse,
     clock: datetime | None = None,
     every: str | None = None,
+    source: str = "",
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Upsert a stream of silver station rows into the fact and the station dimension.
 
     The fact is rewritten only on the dates that a batch touches, and in neither table does an
-    older row replace a newer one.
+    older row replace a newer one. Each ``source`` has its own record of progress.
     """
-    fact = partial(gold.station_fact, clock=clock, keep=gold.TIE_BREAKERS[FACT])
-    stations = partial(gold.station_dimension, keep=gold.TIE_BREAKERS[DIM_STATION])
-    start = partial(_upsert, readings, warehouse, every)
+    start = partial(_upsert, readings, warehouse, clock, every, source)
     return (
-        start(FACT, fact, gold.STATION_HOUR, _FACT_RECENCY),
-        start(DIM_STATION, stations, ["station_id"], gold.STATION_RECENCY),
+        start(FACT, gold.STATION_HOUR, _FACT_RECENCY),
+        start(DIM_STATION, ["station_id"], gold.STATION_RECENCY),
     )
 
 
 def upsert_weather(
-    readings: DataFrame, warehouse: Warehouse, every: str | None = None
+    readings: DataFrame, warehouse: Warehouse, every: str | None = None, source: str = ""
 ) -> StreamingQuery:
     """Keep the weather dimension current, correcting past hours when late readings arrive."""
-    hours = partial(gold.weather_dimension, keep=gold.TIE_BREAKERS[DIM_WEATHER])
-    start = partial(_upsert, readings, warehouse, every)
-    return start(DIM_WEATHER, hours, ["join_hour"], gold.WEATHER_RECENCY)
+    start = partial(_upsert, readings, warehouse, None, every, source)
+    return start(DIM_WEATHER, ["join_hour"], gold.WEATHER_RECENCY)
 
 
 def catch_up(warehouse: Warehouse, clock: datetime | None = None) -> None:
     """Carry whatever has landed in the warehouse's lake since the last call into the star.
 
     Streams only add. When a landed body is replaced, its stamp's files are read again, and gold
-    absorbs the repeats; to withdraw the rows of the replaced body, rebuild silver and gold.
+    absorbs the repeats; to withdraw the rows of the replaced body, rebuild silver and gold. The
+    first call after a rebuild of silver reads all of bronze once more.
     """
     spark, root = warehouse.spark, warehouse.lake_root
-    paths = {feed: feed.streamed_silver_path(root) for feed in FEEDS}
+    tables = {feed: SilverTable(spark, root, feed) for feed in FEEDS}
 
     def start_silver(feed: Feed) -> StreamingQuery:
         records = bronze.stream_records(spark, root, feed)
-        checkpoint = f"{root}/checkpoints/silver/{feed.name}"
-        return append_silver(records, feed, paths[feed], checkpoint, clock)
+        checkpoint = f"{root}/checkpoints/silver/{feed.name}{tables[feed].generation()}"
+        return append_silver(records, feed, tables[feed].stream_path(), checkpoint, clock)
+
+    def rows(feed: Feed) -> DataFrame:
+        return files.stream_parquet(spark, tables[feed].stream_path(), feed.silver_schema)
 
     finish(*map(start_silver, FEEDS))
-    rows = {feed: files.stream_parquet(spark, paths[feed], feed.silver_schema) for feed in FEEDS}
-    finish(*upsert_stations(rows[BIKE], warehouse, clock), upsert_weather(rows[WEATHER], warehouse))
+    for table in tables.values():
+        table.adopt_stream()
+    finish(
+        *upsert_stations(rows(BIKE), warehouse, clock, source=tables[BIKE].generation()),
+        upsert_weather(rows(WEATHER), warehouse, source=tables[WEATHER].generation()),
+    )
     warehouse.register()
 
 
 def _upsert(
     readings: DataFrame,
     warehouse: Warehouse,
+    clock: datetime | None,
     every: str | None,
+    source: str,
     name: str,
-    build: Step,
     key: Sequence[str],
     recency: Sequence[str],
 ) -> StreamingQuery:
-    """Merge what ``build`` makes of each batch into the table ``name``; a draw keeps what is there.
-
-    A fact row from a batch job has no tie-breakers, so it yields to a row with the very same stamp.
-    """
-    checkpoint = f"{warehouse.lake_root}/checkpoints/gold/{warehouse.namespace}/{name}"
-    staging = Staging(warehouse.spark, checkpoint, warehouse.path(name))
+    """Merge each batch into the table ``name``; a draw keeps what is there."""
+    checkpoint = f"{warehouse.lake_root}/checkpoints/gold/{warehouse.namespace}/{name}{source}"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = build(batch)
+        # Rows that were merged with one version must not be replayed into the next.
+        staged_in = f"{checkpoint}/{warehouse.version(name)}"
+        staging = Staging(warehouse.spark, staged_in, warehouse.path(name))
+        rows = gold.stored_table(name, batch, clock)
         if staging.is_needed():
             rows = materialize(rows)
             stored = warehouse.displaced_by(name, rows).withColumn("is_stored", F.lit(True))

@@ -1,13 +1,13 @@
 """The streaming jobs, run over a data folder until it is drained. Each returns what it stored."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from velolake.plans import gold, silver
 from velolake.plans.trial import RUN_CLOCK, scratch_lake, scratch_warehouse
 from velolake.sources import files
 from velolake.sources.extract import Extract
 from velolake.sources.feeds import BIKE, FEEDS, WEATHER, Feed
+from velolake.sources.silver_tables import SilverTable
 from velolake.sources.warehouse import DIM_STATION, DIM_WEATHER, FACT
 from velolake.streaming import layers, live, timelines
 from velolake.streaming.runner import finish
@@ -15,23 +15,17 @@ from velolake.streaming.runner import finish
 
 def incremental_silver_bike(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver station table, appended to from a stream of bronze records."""
-    root = scratch_lake(spark)
-    finish(_append_silver(Extract(spark, data_dir), BIKE, root))
-    return silver.read_silver(spark, root, BIKE)
+    return _streamed_silver(Extract(spark, data_dir), BIKE)[0]
 
 
 def incremental_silver_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver weather table, appended to from a stream of bronze records."""
-    root = scratch_lake(spark)
-    finish(_append_silver(Extract(spark, data_dir), WEATHER, root))
-    return silver.read_silver(spark, root, WEATHER)
+    return _streamed_silver(Extract(spark, data_dir), WEATHER)[0]
 
 
 def incremental_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both feeds into silver and give the same report as the batch silver job."""
-    data, root = Extract(spark, data_dir), scratch_lake(spark)
-    finish(*(_append_silver(data, feed, root) for feed in FEEDS))
-    return silver.silver_report(*(silver.read_silver(spark, root, feed) for feed in FEEDS))
+    return silver.silver_report(*_streamed_silver(Extract(spark, data_dir), *FEEDS))
 
 
 def incremental_gold_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +94,15 @@ def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def _append_silver(data: Extract, feed: Feed, root: str) -> StreamingQuery:
-    checkpoint = f"{root}/checkpoints/silver/{feed.name}"
-    return layers.append_silver(
-        data.bronze_stream(feed), feed, feed.silver_path(root), checkpoint, RUN_CLOCK
-    )
+def _streamed_silver(data: Extract, *feeds: Feed) -> list[DataFrame]:
+    root = scratch_lake(data.spark)
+    tables, streams = [SilverTable(data.spark, root, feed) for feed in feeds], []
+    for table in tables:
+        records, checkpoint = data.bronze_stream(table.feed), f"{root}/checkpoints/{table.feed.name}"
+        streams.append(
+            layers.append_silver(records, table.feed, table.stream_path(), checkpoint, RUN_CLOCK)
+        )
+    finish(*streams)
+    for table in tables:
+        table.adopt_stream()
+    return [table.read() for table in tables]

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from velolake.functions.parsing import all_present
 from velolake.functions.stock import stress_state
-from velolake.functions.times import date_of, plus_hours, time_bucket
+from velolake.functions.times import date_of, hour_bucket, plus_hours
 from velolake.operators.sequences import change_points, splice_changes
 from velolake.plans import gold
 from velolake.plans.hourly import counted_observations
@@ -111,7 +111,7 @@ def _daily_sessions(known: DataFrame) -> DataFrame:
     """
     time = F.col("observation_time")
     blocks = (
-        known.withColumn("block", time_bucket(time, f"{LONGEST_SILENCE_HOURS} hours")["start"])
+        known.withColumn("block", hour_bucket(time, LONGEST_SILENCE_HOURS))
         .groupBy("station_id", date_of(time).alias(DATE), "block")
         .agg(
             F.min(time).alias("first_seen"),
