@@ -47,7 +47,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into training windows, a null text as empty; one row per piece, with its ids."""
+    """Pack every row, a null text as empty, into windows; one row per piece, with its ids."""
     return packed_pieces(docs)
 
 

@@ -48,7 +48,8 @@ def test_kept_lines_match_brute_force(spark, keep, choose, crowd_rows):
 @pytest.mark.parametrize("crowd_rows", [1, 256])
 def test_bitmaps_are_runs_and_once_keeps_the_first_line_only(spark, crowd_rows):
     rows = [(1, f"a\n{FOOTER}\nb\n{FOOTER}"), (2, f"{FOOTER}\nc\nd\n{FOOTER}\ne"), (3, "f")]
-    bitmaps = keep_bitmaps(documents(spark, rows), min_documents=2, once=True, crowd_rows=crowd_rows)
+    docs = documents(spark, rows)
+    bitmaps = keep_bitmaps(docs, min_documents=2, once=True, crowd_rows=crowd_rows)
     runs = rows_of(bitmaps, "document.doc_id", "keep_runs")
     assert runs == [(1, [(0, 3)]), (2, [(1, 2), (4, 1)])]
 

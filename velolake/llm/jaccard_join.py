@@ -2,7 +2,7 @@
 
 Two sets that overlap enough share a token early in *every* order of the tokens (Rong et al.,
 "Efficient and Scalable Processing of String Similarity Join", 2013). Candidates meet in the bucket
-of a prefix token of the first order, and are verified only if their prefixes meet in all the others.
+of a prefix token of the first order, and are verified only if their prefixes meet in all others.
 """
 
 import operator
@@ -127,11 +127,11 @@ class JaccardJoin:
         return members, with_node_ids(distinct)
 
     def _prefix(self, order: int) -> Column:
-        """The atoms that could be the first shared with a similar set, and the weight from there."""
+        """The atoms that could be the first shared with a similar set, with the weight left."""
 
         def ranked(atom: Column) -> Column:
             rank = F.xxhash64(F.lit(order), atom.atom) if order else atom.documents
-            return F.struct(rank.alias("rank"), atom.atom.alias("atom"), atom.weight.alias("weight"))
+            return F.struct(rank, atom.atom.alias("atom"), atom.weight.alias("weight"))
 
         def with_rest(backwards: Column) -> Column:
             return F.zip_with(
@@ -182,15 +182,14 @@ class JaccardJoin:
         )
         is_outsider = (F.col("label") != F.col("main_label")).alias("is_outsider")
         shape = ("atom", "node", "label", "size", "rest")
-        unsettled = materialize(lookup(entries, mixed, "atom").select(*shape, "indexed", is_outsider))
+        in_mixed = lookup(entries, mixed, "atom")
+        unsettled = materialize(in_mixed.select(*shape, "indexed", is_outsider))
 
         keys = ["atom", "is_outsider"]
         wanted = F.when(F.col("is_outsider"), F.lit([True, False])).otherwise(F.lit([True]))
         probes = unsettled.select(*shape, F.explode(wanted).alias("is_outsider"))
         index = prefixed(unsettled.where("indexed").drop("indexed"), "near_", keep=keys)
-        ends = F.struct("node", "label"), F.struct(
-            F.col("near_node").alias("node"), F.col("near_label").alias("label")
-        )
+        ends = F.struct("node", "label"), F.expr("struct(near_node AS node, near_label AS label)")
         return (
             salted_join(probes, index, keys, _BUCKET_SHARD_ROWS)
             .where("label != near_label AND near_size <= size")

@@ -111,8 +111,8 @@ class TrigramModel:
                 # Nothing precedes the start of a text, so its bigrams keep their plain counts.
                 weights = np.where(keys >> 32 == BEGIN, counts, 1)
                 keys, counts = summed_by((keys >> 32 << 16) | (keys & _ID_MASK), weights)
-                groups = (keys >> 16) % codebook.groups
-                yield from parcels.as_rows(parcels.split(groups, _BIGRAMS, 0, *_fields(keys), counts))
+                groups, columns = (keys >> 16) % codebook.groups, (*_fields(keys), counts)
+                yield from parcels.as_rows(parcels.split(groups, _BIGRAMS, 0, *columns))
 
         trigrams = _merged(parcels.from_blocks(texts, count_trigrams, BLOCK_BYTES), codebook.shards)
         bigrams = _merged(trigrams.mapInArrow(count_bigrams, PARCELS), codebook.groups)
@@ -126,7 +126,7 @@ class TrigramModel:
         texts = docs.select(
             F.col("doc_id").cast("bigint"), F.col("lang").cast("string"), arrow_text()
         )
-        codebook, unigram_chances, shards = self.codebook, self.unigram_chances, self.codebook.shards
+        codebook, unigram_chances = self.codebook, self.unigram_chances
         discounts = {_BIGRAMS: _discounts_of(self.bigrams), _TRIGRAMS: _discounts_of(self.trigrams)}
         spelling_cost = math.log(max(self.rare_words, 1))
         blocks = parcels.block_count(texts, block_bytes)
@@ -141,7 +141,7 @@ class TrigramModel:
             columns = (*_fields(asked >> 16), asked.astype(np.uint16))
             yield from parcels.split(addresses, _QUESTIONS, number, *columns)
             manifest = block.drop_columns("text").append_column("n_words", pa.array(words.lengths))
-            address = int(copy_of[number % shards])
+            address = int(copy_of[number % len(copy_of)])
             yield Parcel(address, _MANIFEST, number, parcels.pack_manifest(manifest))
 
         def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,15 +168,17 @@ class TrigramModel:
                     kind, payload = _ANSWERS, pack(np.flatnonzero(sums), sums[sums != 0])
                 yield from parcels.as_rows([Parcel(sender, kind, address, payload)])
 
-        counts = self.bigrams.union(self.trigrams).select(*Parcel._fields).mapInArrow(serve, PARCELS)
-        joined = counts.union(parcels.from_blocks(texts, ask, block_bytes))
+        counts = self.bigrams.union(self.trigrams).select(*Parcel._fields)
+        questions = parcels.from_blocks(texts, ask, block_bytes)
+        joined = questions.union(counts.mapInArrow(serve, PARCELS))
         answers = parcels.by_address(joined, answer, PARCELS, int(first_copies[-1]))
         schema = "doc_id bigint, lang string, n_words bigint, perplexity double"
         return parcels.by_address(answers, _perplexities, schema, blocks)
 
     def _copies(self, blocks: int) -> np.ndarray:
         """How many copies of each shard leave each with the questions of two blocks at most."""
-        sizes, tokens = self.trigrams.select("address", "tokens").toArrow(), np.ones(self.codebook.shards)
+        sizes = self.trigrams.select("address", "tokens").toArrow()
+        tokens = np.ones(self.codebook.shards)
         tokens[sizes["address"].to_numpy()] += sizes["tokens"].to_numpy()
         return np.maximum(1, np.rint(blocks / 2 * tokens / tokens.sum())).astype(np.int64)
 
@@ -284,7 +286,8 @@ def _discounts(counts_of_counts: list[int]) -> np.ndarray:
 
 
 def _discounts_of(shards: DataFrame) -> np.ndarray:
-    return _discounts(list(shards.agg(*(total(F.get("counts_of_counts", n)) for n in range(4))).first()))
+    sums = (total(F.get("counts_of_counts", times)) for times in range(4))
+    return _discounts(list(shards.agg(*sums).first()))
 
 
 def _unigram_chances(bigrams: DataFrame, codebook: _Codebook) -> np.ndarray:

@@ -97,7 +97,8 @@ class LanguageFilter:
 
         def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in text_blocks(batches):
-                counts = _corrected_counts(Words.of_letters(block["text"]), slots.value, false_rates)
+                words = Words.of_letters(block["text"])
+                counts = _corrected_counts(words, slots.value, false_rates)
                 counts = np.pad(counts, ((0, 0), (0, 1)))
                 has_letter = np.array(pc.match_substring_regex(block["text"], r"\pL"))
                 winners = np.where(has_letter, counts.argmax(axis=1), len(false_rates))

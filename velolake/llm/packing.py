@@ -90,7 +90,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per window: its ``ids`` joined up, and the ``lengths`` that attention must respect."""
+    """One row per window: its ``ids`` joined up, and the ``lengths`` of its pieces."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     return pieces.groupBy("step_id", "worker", "tier", "sequence_id").agg(
         ordered.length.alias("lengths"),

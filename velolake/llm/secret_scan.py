@@ -162,7 +162,7 @@ def peak_entropy(value: Column, character_class: CharacterClass) -> Column:
         def moved(state: Column, entering: Column, leaving: Column) -> Column:
             counts = F.transform(
                 state.counts,
-                lambda count, at: count + (at == entering).cast("int") - (at == leaving).cast("int"),
+                lambda n, at: n + (at == entering).cast("int") - (at == leaving).cast("int"),
             )
             gain = F.get(rises, F.get(state.counts, entering))
             loss = F.coalesce(F.get(rises, F.get(state.counts, leaving) - 1), F.lit(0))

@@ -1,4 +1,4 @@
-"""SentencePiece encoding by a Viterbi search that an Aho-Corasick automaton drives; and decoding."""
+"""SentencePiece decoding, and encoding by a Viterbi search over an Aho-Corasick automaton."""
 
 import math
 from collections.abc import Iterator

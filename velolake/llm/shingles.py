@@ -114,7 +114,8 @@ def _holder_groups(
     is_example = np.zeros(len(tags), bool)
     is_example[shared[examples]] = True
     alone, listed = np.arange(texts), np.repeat(is_example, counts)
-    return tags, (np.append(alone, np.repeat(tags, counts)[listed]), np.append(alone, places[listed]))
+    listed_tags = np.repeat(tags, counts)[listed]
+    return tags, (np.append(alone, listed_tags), np.append(alone, places[listed]))
 
 
 def _find_atoms(shard: int, arrivals: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:

@@ -62,13 +62,13 @@ class ToxicityModel:
         texts = docs.select("doc_id", "text")
         voters = (*voters, *induce_lexicons(texts.join(F.broadcast(known), "doc_id")))
         if not 0 < len(voters) <= MOST_VOTERS:
-            raise ValueError(f"Between 1 and {MOST_VOTERS} voters are needed, induced ones included")
+            raise ValueError(f"Need 1 to {MOST_VOTERS} voters, induced ones included")
         ballots = materialize(_ballots(texts, voters).join(F.broadcast(known), "doc_id", "left"))
 
         tally = ballots.groupBy("votes", "toxic").count().toArrow().to_pandas()
         tally = tally.sort_values(["votes", "toxic"])
         votes = (tally["votes"].to_numpy()[:, None] >> np.arange(len(voters))) & 1
-        label_model = LabelModel.fit(votes, tally["count"].to_numpy(), tally["toxic"].to_numpy(float))
+        label_model = LabelModel.fit(votes, *tally[["count", "toxic"]].to_numpy(float).T)
         chances = dict(zip(tally["votes"], label_model.posterior(votes).clip(_DOUBT, 1 - _DOUBT)))
         return cls(voters, label_model, *_train(ballots, chances))
 
@@ -85,7 +85,7 @@ class ToxicityModel:
 
 
 def _ballots(docs: DataFrame, voters: Sequence[Voter]) -> DataFrame:
-    """Per row: ``doc_id``, the ``votes`` as one bit per voter, and the classifier's ``features``."""
+    """Per row: ``doc_id``, the ``votes`` as one bit per voter, and the ``features``."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         least_hits = np.array([voter.least_hits for voter in voters])
@@ -94,7 +94,8 @@ def _ballots(docs: DataFrame, voters: Sequence[Voter]) -> DataFrame:
             words = Words.of_letters(block["text"])
             hits = np.column_stack([voter.hits(block["text"], words) for voter in voters])
             shares = hits / np.maximum(words.lengths, 1)[:, None]
-            votes = ((hits >= least_hits) & (shares >= least_shares)) @ (1 << np.arange(len(voters)))
+            says_toxic = (hits >= least_hits) & (shares >= least_shares)
+            votes = says_toxic @ (1 << np.arange(len(voters)))
             values = np.hstack([np.minimum(hits, 2), np.tanh(100 * shares)])
             offsets = np.arange(len(block) + 1) * values.shape[1]
             features = pa.ListArray.from_arrays(offsets, values.ravel())
