@@ -6,6 +6,7 @@ from datetime import datetime
 from tests.support import tables
 from tests.support.compare import rows_of
 from tests.support.tables import poll, reading
+from velolake.quality import drift
 from velolake.quality.queries import payload_schema_drift
 from velolake.rebalancing.queries import rebalancing_pairs
 from velolake.spatial.queries import spatial_turnover_heatmap
@@ -28,6 +29,21 @@ def test_repeated_and_unencodable_member_names_are_profiled(spark, tmp_path):
     assert rows_of(fields, "json_path", "occurrences") == [("$", 1), (r"$.\ud800", 1), ("$.a", 2)]
 
 
+def test_ordinary_bodies_of_any_depth_are_profiled_without_python(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(drift, "_fields", None)
+    polls = [poll(1, "[" * 12 + '7, 7.0, 7e0, -0, "7", null, true, {}' + "]" * 12)]
+    fields = payload_schema_drift(spark, tables.write(tmp_path, bike_polls=polls, weather_polls=[]))
+    deepest = fields.where(fields.json_path == "$" + "[]" * 12)
+    expected = {"integer": 2, "decimal": 2, "string": 1, "null": 1, "boolean": 1, "object": 1}
+    assert dict(rows_of(deepest, "json_type", "occurrences")) == expected
+
+
+def test_an_integer_beyond_64_bits_is_still_an_integer(spark, tmp_path):
+    polls = [poll(1, "9" * 30)]
+    fields = payload_schema_drift(spark, tables.write(tmp_path, bike_polls=polls, weather_polls=[]))
+    assert rows_of(fields, "json_path", "json_type") == [("$", "integer")]
+
+
 def test_a_coordinate_that_is_not_finite_has_no_cell(spark, tmp_path):
     rows = [reading(str(value), 1, 5, latitude=value) for value in (math.nan, math.inf, -math.inf)]
     cells = spatial_turnover_heatmap(spark, tables.write(tmp_path, station_readings=rows))

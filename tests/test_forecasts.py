@@ -141,3 +141,14 @@ def test_a_network_without_history_or_weather_still_gets_predictions(spark, tmp_
     assert queries.next_hour_bikes_forecast(spark, folder).first().predicted_bikes == 5
     assert queries.day_ahead_demand_forecast(spark, folder).first().predicted_departures == 0
     assert 0 < queries.station_stress_risk(spark, folder).first().risk < 0.5
+
+
+def test_very_large_stations_are_learned_from_despite_an_overflowed_counter(spark, tmp_path):
+    dice = np.random.default_rng(1)
+    stock = 3_000 + 400 * np.sin(np.arange(500) * np.pi / 12) + dice.normal(0, 9, (4, 500))
+    stock[0, 200] = 2**31 - 1
+    rows = [reading(f"S{n}", hour, int(bikes), 5_000) for (n, hour), bikes in np.ndenumerate(stock)]
+    folder = tables.write(tmp_path, station_readings=rows, weather_readings=[])
+    found = queries.next_hour_bikes_forecast(spark, folder).toPandas()
+    persistence = error(found.previous_bikes, found.actual_bikes)
+    assert error(found.predicted_bikes, found.actual_bikes) <= 0.5 * persistence

@@ -125,7 +125,7 @@ def test_compaction_keeps_the_star_and_the_row_count(spark, awkward_folder, tmp_
 
 def test_restatements_are_the_same_when_busy_stations_are_split(spark, awkward_folder):
     readings = Extract(spark, awkward_folder).silver(BIKE)
-    split = maintenance.load_restatements(readings, flood_rows=500)
+    split = maintenance.load_restatements(readings)
     assert_as_defined(split, "late_load_restatements", awkward_folder)
 
 

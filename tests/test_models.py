@@ -7,7 +7,8 @@ import pytest
 from tests.support import tables
 from tests.support.compare import ask, rows_of
 from tests.support.tables import reading, weather
-from velolake.models import queries
+from velolake.models import queries, weather_effects
+from velolake.operators import clustering
 
 TERMS = ["temperature", "wind", "adverse"]
 FLOWS_IN_KNOWN_WEATHER = """
@@ -139,3 +140,31 @@ def test_latent_rates_recover_riders_whom_net_changes_hide(spark, tmp_path):
         found = weekdays.loc[station]
         assert (found.hire_rate, found.return_rate) == pytest.approx((hires, returns), rel=0.25)
         assert found.observed_departures < hires / 2 and found.observed_arrivals < returns / 2
+
+
+def test_latent_rates_of_a_busy_hub_are_right_within_their_stated_error(spark, tmp_path):
+    # Made-up riders: 200 hires an hour, and returns that are fewer by day and more by night.
+    dice, hours = np.random.default_rng(9), np.arange(168, 24 * 77)
+    returns = np.where(hours % 24 < 12, 240, 160)
+    stock = 4_000 + np.cumsum(dice.poisson(returns) - dice.poisson(200, len(hours)))
+    rows = [reading("hub", int(hour), int(bikes), 8_000) for hour, bikes in zip(hours, stock)]
+    folder = tables.write(tmp_path, station_readings=rows, weather_readings=[])
+
+    rates = queries.latent_hire_return_rates(spark, folder).toPandas()
+    assert rates.hire_rate.mean() == pytest.approx(200, rel=0.1)
+    assert ((rates.hire_rate - 200).abs() <= 2 * rates.hire_rate_error).mean() >= 0.85
+
+
+def test_a_poisson_fit_that_runs_out_of_steps_raises(spark, sample_folder, monkeypatch):
+    monkeypatch.setattr(weather_effects, "_MOST_NEWTON_STEPS", 1)
+    with pytest.raises(ArithmeticError):
+        queries.network_weather_demand_model(spark, sample_folder)
+
+
+def test_starts_from_a_poor_sample_are_judged_on_all_rows(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "SAMPLE_VECTORS", 12)
+    dice, corners = np.random.default_rng(10), np.array([[0, 0], [0, 8], [30, 0], [30, 8]])
+    points = [(n, (corners[n % 4] + dice.normal(size=2) / 2).tolist()) for n in range(2_000)]
+    rows = spark.createDataFrame(points, "name int, point array<double>")
+    members = clustering.k_means(rows, "name", "point", 4).members
+    assert rows_of(members, "name", "cluster_id") == [(n, n % 4) for n in range(2_000)]

@@ -89,10 +89,10 @@ def test_nearest_neighbours_are_exact_at_any_distance(spark, places, size):
 
 
 def test_territories_stay_small_even_for_a_crowd(spark, places):
-    zoned = with_territories(spark.createDataFrame(places, POINTS), 20, 8_192, layouts=2).collect()
-    assert len(zoned) == len(places)
     for layout in range(2):
-        sizes = Counter(row.territories[layout] for row in zoned)
+        zoned = with_territories(spark.createDataFrame(places, POINTS), 20, 8_192, layout).collect()
+        assert len(zoned) == len(places)
+        sizes = Counter(row.territory for row in zoned)
         assert max(sizes.values()) <= 40 and len(sizes) < len(places) / 3
 
 

@@ -11,7 +11,7 @@ from velolake.analytics import usage
 from velolake.catalog import named_queries
 from velolake.operators.joins import broadcast_if_small, lookup
 from velolake.plans import hourly
-from velolake.session import materialize, on_all_cores, shared_folder
+from velolake.session import materialize, shared_folder, shuffle_partitions, spread
 from velolake.sources.warehouse import Warehouse
 
 QUERIES = named_queries()
@@ -95,10 +95,8 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(without_broadcasts,
     assert "skew=true" in plan_of(totals)
 
 
-def test_only_a_scan_with_few_splits_is_dealt_out(spark, plan_of):
-    cores = spark.sparkContext.defaultParallelism
-    assert on_all_cores(spark.range(99, numPartitions=1)).rdd.getNumPartitions() == cores
-    assert "Exchange" not in plan_of(on_all_cores(spark.range(99, numPartitions=cores)))
+def test_slow_groups_are_spread_over_the_configured_partitions(spark):
+    assert spread(spark.range(99), "id").rdd.getNumPartitions() == shuffle_partitions(spark)
 
 
 def test_intermediate_results_are_kept_in_the_shared_folder(spark):

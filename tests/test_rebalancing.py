@@ -155,3 +155,47 @@ def test_routes_are_close_to_the_shortest_feasible_order(spark, sample_folder):
         shortest += lengths[np.ptp(levels, axis=1) <= routes.STANDARD_TRUCK.capacity].min()
         driven += route.leg_m.sum()
     assert 0 < shortest <= driven <= 1.05 * shortest
+
+
+def patch(dice, name: str, count: int, bikes: int, east: float) -> list[dict]:
+    """``count`` stations in a square 300 metres wide."""
+    spots = ((47.2 + dice.random() * 0.0027, east + dice.random() * 0.004) for _ in range(count))
+    return [
+        reading(f"{name}{number}", 1, bikes, latitude=latitude, longitude=longitude)
+        for number, (latitude, longitude) in enumerate(spots)
+    ]
+
+
+def sites(rows: list[dict]) -> np.ndarray:
+    return np.array([(row["latitude"], row["longitude"]) for row in rows])
+
+
+@pytest.mark.parametrize("giver_count", [1_200, 2_400])
+def test_transfers_reach_from_one_dense_patch_to_another(spark, tmp_path, giver_count):
+    dice = random.Random(3)
+    givers, takers = patch(dice, "G", giver_count, 15, 0.01), patch(dice, "T", 1_200, 5, 0.0232)
+    folder = tables.write(tmp_path, station_readings=givers + takers)
+    plan = queries.rebalancing_transfer_plan(spark, folder).toPandas()
+
+    # No plan can do with less than the eastward part of the way from the nearest givers.
+    nearest = np.sort(sites(givers)[:, 1])[-len(takers) :].mean()
+    middles = np.array([[47.2027, nearest], [47.2027, sites(takers)[:, 1].mean()]])
+    least = 6_000 * distance_matrix(middles, middles)[0, 1]
+    assert plan.bikes.sum() == 6_000 and (plan.bikes * plan.distance_m).sum() <= 1.1 * least
+
+
+def test_transfers_within_one_dense_patch_are_close_to_the_cheapest(spark, tmp_path):
+    dice = random.Random(4)
+    givers, takers = patch(dice, "G", 700, 11, 0.01), patch(dice, "T", 700, 9, 0.01)
+    folder = tables.write(tmp_path, station_readings=givers + takers)
+    plan = queries.rebalancing_transfer_plan(spark, folder).toPandas()
+    metres, ones = distance_matrix(sites(givers), sites(takers)), np.ones(700, int)
+    cheapest = (transfers.best_shipment(2_500 - metres, ones, ones) * metres).sum()
+    assert plan.bikes.sum() == 700 and plan.distance_m.sum() <= 1.1 * cheapest
+
+
+def test_routes_join_across_the_borders_of_territories(spark, tmp_path):
+    rows = [reading(f"S{n}", 1, 4 * (n % 2), 4, longitude=0.01 + 0.002 * n) for n in range(12)]
+    history = History(spark, tables.write(tmp_path, station_readings=rows))
+    stops = routes.plan_routes(history.hours, history.positions, routes_per_task=4)
+    assert rows_of(stops, "stop_number") == [(number,) for number in range(1, 13)]

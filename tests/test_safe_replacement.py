@@ -1,4 +1,4 @@
-"""A lasting lake keeps its good tables through failed rebuilds, and batch and stream agree on it."""
+"""A lasting lake keeps its good tables through failed rebuilds, and batch and stream agree."""
 
 import json
 from pathlib import Path
@@ -107,7 +107,8 @@ def test_rebuild_stream_merge_and_stream_keep_the_winning_rows(spark, tmp_path):
         finish(*layers.upsert_stations(readings, warehouse, CLOCK))
 
     history = frame(spark, STATIONS, [reading("A", 50.5, 9, docks=24), reading("B", 50.5, 2)])
-    warehouse.publish(gold.star_tables(history, frame(spark, "weather_readings", [weather(1)]), CLOCK))
+    reports = frame(spark, "weather_readings", [weather(1)])
+    warehouse.publish(gold.star_tables(history, reports, CLOCK))
     stream(reading("A", 50.5, 2), reading("A", 1, 1), reading("B", 50.5, 3, docks=30))
     maintenance.merge_backlog(warehouse, frame(spark, STATIONS, [reading("A", 49.5, 8)]), CLOCK)
     stream(reading("A", 49.5, 4), reading("A", 50.5, 5))
@@ -151,5 +152,6 @@ def test_a_stray_entry_of_a_property_list_nulls_only_itself(spark, place, stray)
 def test_a_stray_entry_of_a_condition_list_nulls_only_itself(spark):
     lists = ['[{"main":"Rain"},7]', '[7,{"main":"Rain"}]']
     bodies = [poll(n, f'{{"weather":{entries},"name":"{n}"}}') for n, entries in enumerate(lists)]
-    flat = silver.flatten_weather(bronze.parse_records(frame(spark, "weather_polls", bodies), WEATHER))
+    records = bronze.parse_records(frame(spark, "weather_polls", bodies), WEATHER)
+    flat = silver.flatten_weather(records)
     assert rows_of(flat, "city", "weather_condition") == [("0", "Rain"), ("1", None)]

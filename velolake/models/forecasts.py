@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from velolake.functions.stock import is_stressed
 from velolake.functions.times import next_hour, timestamp_literal
 from velolake.functions.weather import ADVERSE, plausible
-from velolake.models.habits import credible, learn_habits, with_habits, with_local_slot
+from velolake.models.habits import learn_habits, with_habits, with_local_slot, with_outliers_damped
 from velolake.plans.hourly import station_timeline, with_flow, with_weather
 from velolake.session import materialize
 from velolake.sources import files
@@ -27,6 +27,8 @@ MILD_WEATHER = {"temperature_celsius": 10.0, "wind_speed_m_s": 4.0}
 INTERCEPT = "intercept"
 _WEIGHT_COLUMNS = "feature string, weight double"
 _RIDGE = 1e-5
+# Errors of larger stations count in proportion to their size, so no one station decides a fit.
+_ORDINARY_SCALE = 64
 _CERTAIN_LOG_ODDS = 10.0
 
 
@@ -51,7 +53,7 @@ class Forecaster:
     @classmethod
     def train(cls, target: Target, examples: DataFrame, path: str) -> "Forecaster":
         """Learn from ``examples`` and save the model under ``path``."""
-        examples = credible(examples)
+        examples = with_outliers_damped(examples, "previous_change")
         habits = files.replace_parquet(learn_habits(examples), f"{path}/habits")
         described = with_habits(examples.where(target.applies()), habits, in_sample=True)
         weights = _fit(described, target)
@@ -159,7 +161,10 @@ def _fit(described: DataFrame, target: Target) -> dict[str, float]:
     features = target.features()
     values = F.array(*(value.cast("double") for value in features.values()))
     label = target.label().cast("double").alias("label")
-    training = materialize(described.select(label, array_to_vector(values).alias("features")))
+    weight = F.col("trust") * F.least(_ORDINARY_SCALE / F.col("scale"), F.lit(1.0)) ** 2
+    training = materialize(
+        described.select(label, array_to_vector(values).alias("features"), weight.alias("weight"))
+    )
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         if target.family == "binomial":
@@ -167,7 +172,7 @@ def _fit(described: DataFrame, target: Target) -> dict[str, float]:
         return {INTERCEPT: highest or 0.0}
 
     regression = GeneralizedLinearRegression(family=target.family, regParam=_RIDGE, tol=1e-2)
-    model = regression.fit(training)
+    model = regression.setWeightCol("weight").fit(training)
     weights = {INTERCEPT: model.intercept, **dict(zip(features, model.coefficients, strict=True))}
     return {name: round(float(weight), 6) for name, weight in weights.items()}
 

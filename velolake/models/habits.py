@@ -13,15 +13,27 @@ MEASURES = ("net_change", "turnover", "departures", "previous_bikes")
 
 # A slot's mean is drawn toward its station's as if by this many further hours.
 PRIOR_HOURS = 2
-# No station holds more bikes. One overflowed counter would outweigh all true counts in a fit.
-LARGEST_CREDIBLE_COUNT = 2_000
+# A count up to this many times its station's usual one is taken at face value.
+TRUSTED_MULTIPLE = 32
 
 
-def credible(flows: DataFrame) -> DataFrame:
-    """The flow hours that are fit to learn from."""
-    limit = LARGEST_CREDIBLE_COUNT
-    return flows.where(
-        F.col("previous_bikes").between(-limit, limit) & F.col("nb_bikes").between(-limit, limit)
+def with_outliers_damped(flows: DataFrame, *further: str) -> DataFrame:
+    """Add each flow hour's ``trust``, and its station's ``scale``; scale the measures by the trust.
+
+    One overflowed counter would outweigh all true counts in a fit. The scale is the geometric mean
+    of a station's counts, which such a value hardly moves. Trust is 1 up to ``TRUSTED_MULTIPLE``
+    times the scale, and beyond that falls with the square. No hour is left out, and a station of
+    any size is treated alike. The columns ``further`` count towards the trust too.
+    """
+    names = ("nb_bikes", "previous_bikes", *further)
+    counts = (F.abs(F.col(name).cast("double")) for name in names)
+    size, station = F.greatest(F.lit(1.0), *counts), Window.partitionBy("station_id")
+    trust = F.least(TRUSTED_MULTIPLE * F.col("scale") / size, F.lit(1.0)) ** 2
+    damped = {name: F.rint(F.col("trust") * F.col(name)).cast("bigint") for name in MEASURES}
+    return (
+        flows.withColumn("scale", F.pow(2, F.avg(F.ceil(F.log2(size))).over(station)))
+        .withColumn("trust", trust)
+        .withColumns(damped)
     )
 
 

@@ -8,11 +8,11 @@ from velolake.functions.weather import ADVERSE
 from velolake.models.habits import (
     MEASURES,
     adverse_pace,
-    credible,
     learn_habits,
     pace_evidence,
     with_habits,
     with_local_slot,
+    with_outliers_damped,
 )
 from velolake.plans.gold import STATION_HOUR
 from velolake.plans.hourly import station_timeline, with_flow, with_weather
@@ -37,7 +37,8 @@ def fill_gaps(hours: DataFrame, dim_weather: DataFrame, longest_span: int = 24)
             F.lead("nb_bikes").over(timeline).alias("closing_bikes"),
         )
     )
-    flows = with_weather(with_local_slot(credible(known)), dim_weather)
+    changes = with_outliers_damped(known.where("net_change IS NOT NULL"))
+    flows = with_weather(with_local_slot(changes), dim_weather)
     habits = materialize(learn_habits(flows, *pace_evidence(F.col("net_change"))))
 
     steps = (

@@ -3,6 +3,9 @@
 Net change understates both: a hire and a return cancel, and riders who meet an empty or a full
 station leave no trace. Here stock is a birth-death queue that stops at those limits. The mean of
 the hourly changes then tells the difference of the two rates, and their scatter tells the sum.
+
+While an hour's moves are few, their exact chances are weighed on a grid of rates. Busier slots
+have nearly normal changes, and their rates follow in closed form, with no upper limit.
 """
 
 from collections.abc import Iterator
@@ -18,7 +21,7 @@ from velolake.models.habits import HABIT_SLOT, adverse_pace, pace_evidence, with
 from velolake.plans.hourly import flow_hours, with_weather
 from velolake.session import materialize
 
-# Candidate rates, in riders an hour. Every pair of them is weighed for every slot.
+# Candidate rates, in riders an hour. Every pair of them is weighed for every quiet slot.
 RATES = np.geomspace(0.02, 80.0, 26)
 # Stock is counted from the nearer limit. From half of this depth on, the limit plays no part.
 DEPTH = 64
@@ -30,6 +33,8 @@ LEVEL_SPREAD, BALANCE_SPREAD = 0.8, 1.2
 _ESTIMATES = ("hire_rate", "return_rate", "hire_rate_error", "return_rate_error")
 # A floor for log weights. Anything lower would count for nothing and be slow to exponentiate.
 _NEGLIGIBLE = -60
+# The scatter of the hours around a busy slot counts as this many hours of its own.
+_PRIOR_HOURS = 2 / LEVEL_SPREAD**2
 
 
 def hire_and_return_rates(hours: DataFrame, dim_weather: DataFrame) -> DataFrame:
@@ -52,6 +57,7 @@ def hire_and_return_rates(hours: DataFrame, dim_weather: DataFrame) -> DataFrame
             F.avg("arrivals").alias("observed_arrivals"),
             F.sort_array(F.collect_list("move")).alias("moves"),
             *pace_evidence(F.col("ridden")),
+            *_free_moments(),
         )
     )
     pace = adverse_pace(observed)
@@ -59,13 +65,15 @@ def hire_and_return_rates(hours: DataFrame, dim_weather: DataFrame) -> DataFrame
 
     # A slot's prior is centred on the scatter of the hours around it.
     around = Window.partitionBy(*HABIT_SLOT[:2]).orderBy("local_hour").rangeBetween(-2, 2)
-    slots = observed.select(
+    scatter = F.coalesce(F.avg("variance").over(around), F.lit(2.0))
+    slots = _with_closed_form(observed.withColumn("scatter", scatter), pace).select(
         *HABIT_SLOT,
         "flow_hours",
         "observed_departures",
         "observed_arrivals",
         "moves",
-        F.coalesce(F.avg("variance").over(around), F.lit(2.0)).alias("scatter"),
+        "scatter",
+        *(f"busy_{name}" for name in _ESTIMATES),
     )
 
     def estimate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -81,13 +89,55 @@ def hire_and_return_rates(hours: DataFrame, dim_weather: DataFrame) -> DataFrame
         F.when(F.col("local_weekend"), "weekend").otherwise("weekday").alias("day_type"),
         "local_hour",
         "flow_hours",
-        *_ESTIMATES,
+        *(F.coalesce(f"busy_{name}", name).alias(name) for name in _ESTIMATES),
         F.lit(pace).alias("adverse_factor"),
         "observed_departures",
         "observed_arrivals",
     )
 
 
+def _free_moments() -> Iterator[Column]:
+    """A slot's capacity, and by weather the power sums of its changes away from both limits."""
+    is_free = (F.least("previous_bikes", "nb_bikes") > 0) & (
+        F.greatest("previous_bikes", "nb_bikes") < F.col("nb_docks")
+    )
+    is_adverse = F.col("weather_class") == ADVERSE
+    yield F.avg("nb_docks").alias("docks")
+    for kind, applies in (("adverse", is_adverse), ("other", ~is_adverse)):
+        change = F.when(is_free & applies, F.col("ridden"))
+        for power in range(3):
+            yield F.coalesce(F.sum(change**power), F.lit(0.0)).alias(f"{kind}_power_{power}")
+
+
+def _with_closed_form(slots: DataFrame, pace: float) -> DataFrame:
+    """Add the ``_ESTIMATES``, prefixed ``busy_``, where a slot's moves outrun the grid's depth."""
+
+    def summed(power: int, adverse_weight: float = 1.0) -> Column:
+        return F.col(f"other_power_{power}") + adverse_weight * F.col(f"adverse_power_{power}")
+
+    fair_hours, freedom = F.nullifzero(summed(0, pace)), summed(0) - 1 + _PRIOR_HOURS
+    drift, spread, riders = F.col("drift"), F.col("spread"), F.col("riders")
+    squares = F.greatest(summed(2, 1 / pace) - drift * summed(1), F.lit(0.0))
+    # Between its limits, stock cannot scatter more than if each hour drew it anew. The nearer it
+    # comes to that, the more riders it hides and the less certain their number is.
+    ceiling = F.col("docks") ** 2 / 6
+    headroom = F.greatest(1 - spread / ceiling, F.lit(0.05))
+    error = F.sqrt(2 * (spread / headroom) ** 2 / freedom + riders / fair_hours) / 2
+    estimates = ((riders - drift) / 2, (riders + drift) / 2, error, error)
+    is_busy = F.abs(drift) + 3 * F.sqrt(spread) > DEPTH / 2
+    return (
+        slots.withColumn("drift", summed(1) / fair_hours)
+        .withColumn("spread", (squares + _PRIOR_HOURS * F.col("scatter")) / freedom)
+        .withColumn("riders", F.greatest(-ceiling * F.log(headroom), spread, F.abs(drift)))
+        .withColumns(
+            {
+                f"busy_{name}": F.when(is_busy, F.round(value, 4))
+                for name, value in zip(_ESTIMATES, estimates, strict=True)
+            }
+        )
+    )
+
+
 def _move_number() -> Column:
     """A flow hour's row in the table of chances: by weather, nearer limit, start and end."""
     bikes = F.col("previous_bikes").cast("bigint")

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ _SETTLED_STEP = 1e-7
 _WIDEST_STEP = 8.0
 # Information per departure below which the likelihood is flat in some weather direction.
 _LEAST_INFORMATION = 1e-9
+# The size of the table of stations by hours that a task works on at a time.
+_CELLS_PER_BLOCK = 2_000_000
 
 
 def weather_terms(dim_weather: DataFrame) -> DataFrame:
@@ -84,7 +87,8 @@ def network_rate_ratios(hours: DataFrame, dim_weather: DataFrame) -> DataFrame:
 
     A Poisson model with a free factor per station and per hour of day. The stations' factors have
     a closed form and are solved away inside the tasks, which leaves Newton's method 27 unknowns
-    at most, whatever the size of the network. The ratios are null without a unique finite fit.
+    at most, whatever the size of the network. The ratios are null without a unique finite fit,
+    and a fit that fails to converge raises.
     """
     hour = F.col("join_hour")
     terms = weather_terms(dim_weather).withColumns(
@@ -154,7 +158,7 @@ def _fit_ratios(exposures: DataFrame, calendar: pd.DataFrame) -> list[float] | N
             here, weights, radius = there, weights + step, 2 * radius
         else:
             radius = np.linalg.norm(step) / 2
-    return None
+    raise ArithmeticError(f"The Poisson fit did not settle in {_MOST_NEWTON_STEPS} steps")
 
 
 def _likelihood(
@@ -164,25 +168,28 @@ def _likelihood(
     hour_numbers, observed = calendar["hour_number"].to_numpy(), calendar["departures"].to_numpy()
     log_rates, size = design @ weights, len(weights)
 
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index = pd.Index(hour_numbers)
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, stations = pd.Index(hour_numbers), _CELLS_PER_BLOCK // len(design) + 1
         expected, between, normalizer = np.zeros(len(design)), np.zeros((size, size)), 0.0
         for batch in batches:
-            for station_hours, departures in batch.itertuples(index=False):
-                rows = index.get_indexer(station_hours)
-                rows = rows[rows >= 0]
-                peak = log_rates[rows].max()
-                rates = np.exp(log_rates[rows] - peak)
-                shares = rates / rates.sum()
-                centre = shares @ design[rows]
-                expected[rows] += departures * shares
-                between += departures * np.outer(centre, centre)
-                normalizer += departures * (peak + np.log(rates.sum()))
+            for block in pa.table(batch).to_batches(stations):
+                lists, departures = block["hour_number"], block["departures"].to_numpy()
+                station = np.repeat(np.arange(len(block)), lists.value_lengths())
+                hour = index.get_indexer(lists.flatten().to_numpy())
+                logs = np.full((len(block), len(design)), -np.inf)
+                logs[station[hour >= 0], hour[hour >= 0]] = log_rates[hour[hour >= 0]]
+                peaks = logs.max(axis=1)
+                rates = np.exp(logs - peaks[:, None])
+                shares = rates / rates.sum(axis=1, keepdims=True)
+                centres = shares @ design
+                expected += departures @ shares
+                between += centres.T @ (departures[:, None] * centres)
+                normalizer += departures @ (peaks + np.log(rates.sum(axis=1)))
         information = design.T @ (expected[:, None] * design) - between
         sums = np.r_[normalizer, expected @ design, information.ravel()]
-        yield pd.DataFrame({"position": np.arange(len(sums)), "part": sums})
+        yield pa.record_batch({"position": np.arange(len(sums)), "part": sums})
 
-    parts = exposures.mapInPandas(partial_sums, "position bigint, part double")
+    parts = exposures.mapInArrow(partial_sums, "position bigint, part double")
     sums = np.array([part for _, part in sorted(parts.groupBy("position").sum("part").collect())])
     total = observed.sum()
     return _Likelihood(

@@ -1,8 +1,9 @@
-"""Repeatable k-means: many starts compete on a fixed-size sample, and Spark refines the winner.
+"""Repeatable k-means: many starts, seeded from a sample, compete on all rows.
 
 A single start, as in Spark ML, can end in a poor split, and which one depends on partitioning.
 """
 
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,6 @@ from velolake.sources.files import small_table
 
 SAMPLE_VECTORS = 512
 STARTS = 30
-LEAST_GAIN = 0.002
 
 
 class Clustering(NamedTuple):
@@ -27,17 +27,20 @@ class Clustering(NamedTuple):
 def k_means(rows: DataFrame, name: str, vector: str, count: int) -> Clustering:
     """Split rows into ``count`` non-empty clusters, or fewer if fewer vectors differ.
 
-    Clusters are numbered from 0 in the order of their lowest ``name``.
+    All starts take a step of Lloyd's method in one pass over the rows, and the better half go on.
+    The last one is refined until it stops improving. Clusters are numbered from 0 in the order of
+    their lowest ``name``.
     """
     rows = materialize(rows.select(name, F.col(vector).alias("vector")))
-    centres = _best_start(rows, count)
-    summary = _summarize(rows, name, centres)
-    while summary:
-        moved = np.array([cluster.mean for cluster in summary])
-        trial = _summarize(rows, name, moved)
-        if len(trial) < len(summary) or _scatter(trial) >= (1 - LEAST_GAIN) * _scatter(summary):
+    running, centres, summary = _starts(rows, count), np.empty((0, 0)), []
+    while running:
+        outcomes = zip(_summarize(rows, name, running), running, strict=True)
+        ranked = sorted(outcomes, key=lambda outcome: _badness(outcome[0]))
+        if _badness(ranked[0][0]) >= _badness(summary):
             break
-        centres, summary = moved, trial
+        summary, centres = ranked[0]
+        better_half = ranked[: (len(ranked) + 1) // 2]
+        running = [np.array([cluster.mean for cluster in found]) for found, _ in better_half]
 
     numbered = [
         (cluster.centre, number, cluster.size, cluster.mean)
@@ -46,7 +49,7 @@ def k_means(rows: DataFrame, name: str, vector: str, count: int) -> Clustering:
     columns = "centre int, cluster_id int, size bigint, mean array<double>"
     clusters = small_table(rows.sparkSession, numbered, columns).coalesce(1)
     members = (
-        rows.withColumn("centre", _nearest_centre(centres))
+        rows.withColumn("centre", _nearest_centre(_literal([centres])[0]))
         .join(F.broadcast(clusters), "centre")
         .select(name, "cluster_id", F.sqrt(_squared_distance(F.col("mean"))).alias("distance"))
     )
@@ -58,39 +61,45 @@ def _squared_distance(centre: Column) -> Column:
     return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
 
-def _nearest_centre(centres: np.ndarray) -> Column:
-    table = F.from_json(F.lit(str(centres.tolist())), "array<array<double>>")
+def _literal(starts: list[np.ndarray]) -> Column:
+    listed = str([centres.tolist() for centres in starts])
+    return F.from_json(F.lit(listed), "array<array<array<double>>>")
+
+
+def _nearest_centre(centres: Column) -> Column:
     ranked = F.transform(
-        table, lambda centre, index: F.struct(_squared_distance(centre), index.alias("index"))
+        centres, lambda centre, index: F.struct(_squared_distance(centre), index.alias("index"))
     )
     return F.array_min(ranked)["index"]
 
 
-def _summarize(rows: DataFrame, name: str, centres: np.ndarray) -> list[Row]:
-    """One step of Lloyd's method: a row for each centre that is the nearest of any vector."""
-    if not len(centres):
-        return []
-    coordinates = [f"vector[{index}]" for index in range(centres.shape[1])]
+def _summarize(rows: DataFrame, name: str, starts: list[np.ndarray]) -> list[list[Row]]:
+    """For each of ``starts``, a row for each of its centres that is the nearest of any vector."""
+    coordinates = [f"vector[{index}]" for index in range(starts[0].shape[1])]
     means = ", ".join(f"round(avg({value}), 12)" for value in coordinates)
     variance = " + ".join(f"var_pop({value})" for value in coordinates)
-    clusters = rows.groupBy(_nearest_centre(centres).alias("centre")).agg(
+    nearest = F.posexplode(F.transform(_literal(starts), _nearest_centre))
+    assigned = rows.select("*", nearest.alias("start", "centre"))
+    clusters = assigned.groupBy("start", "centre").agg(
         F.count("*").alias("size"),
         F.min(name).alias("lowest"),
         F.expr(f"array({means}) AS mean"),
         F.expr(f"count(*) * ({variance}) AS scatter"),
     )
-    return sorted(clusters.collect())
+    by_start = groupby(sorted(clusters.collect()), lambda cluster: cluster.start)
+    return [list(summary) for _, summary in by_start]
 
 
-def _scatter(summary: list[Row]) -> float:
-    return sum(cluster.scatter for cluster in summary)
+def _badness(summary: list[Row]) -> tuple[int, np.float32]:
+    """Fewer clusters, and then more scatter, rounded so that summation order cannot show."""
+    return -len(summary), np.float32(sum(cluster.scatter for cluster in summary))
 
 
-def _best_start(rows: DataFrame, count: int) -> np.ndarray:
-    """The best centres that k-means++ finds on the sample in ``STARTS`` tries."""
+def _starts(rows: DataFrame, count: int) -> list[np.ndarray]:
+    """The centres that k-means++ finds on the sample in ``STARTS`` tries, without repeats."""
     vectors, weights = _weighted_sample(rows)
     if len(vectors) <= count:
-        return vectors
+        return [vectors] if len(vectors) else []
     random = np.random.default_rng(0)
 
     def squares(centres: np.ndarray) -> np.ndarray:
@@ -110,7 +119,7 @@ def _best_start(rows: DataFrame, count: int) -> np.ndarray:
                 return best
             best, centres = (cost, centres), shares @ vectors / shares.sum(axis=1, keepdims=True)
 
-    return min((attempt() for _ in range(STARTS)), key=lambda result: result[0])[1]
+    return list(dict(attempt() for _ in range(STARTS)).values())
 
 
 def _weighted_sample(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:

@@ -1,16 +1,18 @@
 """Greedy bipartite matching that gives the sequential answer from parallel tasks."""
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from velolake.session import materialize
+from velolake.session import materialize, spread_groups
+
+_EDGES_PER_STRETCH = 4_096
 
 
 def greedy_matching(
@@ -27,22 +29,18 @@ def greedy_matching(
     queue = Window.partitionBy(market, right).orderBy(*order)
     schema = StructType(list(edges.schema)).add("_kept", "boolean")
 
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ledger = _Ledger()
-        for batch in batches:
-            columns = (np.asarray(batch[name]).tolist() for name in (market, left, right, "_turn"))
-            verdicts = pa.array(map(ledger.decide, *columns), pa.bool_())
-            yield batch.drop_columns("_turn").append_column("_kept", verdicts)
+    def settle(group: pa.Table) -> pa.Table:
+        group = group.sort_by([(name, "ascending") for name in order])
+        lefts, rights = (pd.factorize(group[end].to_numpy())[0] for end in (left, right))
+        turns_here = pd.Series(rights).groupby(rights).cumcount().to_numpy() + 1
+        is_kept, is_waiting = _settle(lefts, rights, group["_turn"].to_numpy() == turns_here)
+        decided = group.drop_columns("_turn").append_column("_kept", pa.array(is_kept))
+        return decided.filter(is_kept | is_waiting)
 
     kept = []
     while True:
-        settled = materialize(
-            edges.withColumn("_turn", F.row_number().over(queue))
-            .repartition(market, *tile)
-            .sortWithinPartitions(market, *order)
-            .mapInArrow(settle, schema)
-            .where("_kept IS NOT NULL")
-        )
+        queued = edges.withColumn("_turn", F.row_number().over(queue))
+        settled = materialize(spread_groups(queued, market, *tile).applyInArrow(settle, schema))
         kept.append(settled.where("_kept").drop("_kept", *tile))
         waiting = settled.where("NOT _kept").drop("_kept")
         if waiting.isEmpty():
@@ -51,27 +49,26 @@ def greedy_matching(
         edges = edges.withColumns({axis: F.shiftright(axis, 2) for axis in tile})
 
 
-class _Ledger:
-    """What one task knows for certain about the market that it is going through."""
-
-    def __init__(self) -> None:
-        self._open(None)
+def _settle(
+    lefts: np.ndarray, rights: np.ndarray, may_keep: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the ordered edges are kept, and which can be neither kept nor ruled out here.
 
-    def _open(self, market: object) -> None:
-        self.market = market
-        self.taken_left, self.taken_right, self.waiting_left = set(), set(), set()
-        self.fallen = Counter()
-
-    def decide(self, market: object, left: object, right: object, turn: int) -> bool | None:
-        """True to keep the edge, None if it falls, False if that cannot be told here."""
-        if market != self.market:
-            self._open(market)
-        if left in self.taken_left or right in self.taken_right:
-            self.fallen[right] += 1
-            return None
-        if left in self.waiting_left or self.fallen[right] < turn - 1:
-            self.waiting_left.add(left)
-            return False
-        self.taken_left.add(left)
-        self.taken_right.add(right)
-        return True
+    An edge that is the first still standing at both its ends is kept whatever happens to the
+    others, so all such edges of a stretch are kept at once.
+    """
+    is_kept = np.zeros(len(lefts), bool)
+    ends = np.column_stack([lefts, rights + len(lefts)])
+    is_taken, is_blocked = np.zeros((2, 2 * len(lefts)), bool)
+    for standing in np.array_split(np.arange(len(ends)), len(ends) // _EDGES_PER_STRETCH + 1):
+        while True:
+            standing = standing[~is_taken[ends[standing]].any(axis=1)]
+            is_first = np.zeros(2 * len(standing), bool)
+            is_first[np.unique(ends[standing], return_index=True)[1]] = True
+            leads = is_first.reshape(-1, 2) & ~is_blocked[ends[standing]]
+            winners = standing[leads.all(axis=1) & may_keep[standing]]
+            if not len(winners):
+                break
+            is_kept[winners] = is_taken[ends[winners]] = True
+        is_blocked[ends[standing]] = True
+    return is_kept, ~is_taken[ends].any(axis=1)

@@ -22,6 +22,9 @@ POINTS_PER_SHARD = 256
 SCOUTS_PER_CLIQUE = 8
 TILE_DEGREES = 0.1
 
+# Odd, so that grids shifted by this part of the widest cube are staggered at every size.
+LAYOUTS = 5
+
 # Cube sides in metres. The largest holds the globe; the smallest needs 21 bits per axis.
 _SIDES = [2**power for power in range(3, 25)]
 _AXES = ("_x", "_y", "_z")
@@ -61,6 +64,18 @@ def pairs_within(
     return _with_distance(in_band.drop("_cube")).where(F.col("distance_m") <= metres)
 
 
+def cube_of(side_m: float, shift_m: float = 0) -> Column:
+    """The cube that holds a point, in a grid moved by ``shift_m`` along all three axes."""
+    if side_m < _SIDES[0]:
+        raise ValueError(f"A side of {side_m:.1f} metres is too short for the finest grid")
+    return _pack(*(F.floor((axis + shift_m) / side_m) for axis in cartesian(*map(F.col, SITE))))
+
+
+def clique_of(metres: int) -> Column:
+    """The cube that holds a point, so small that all points in it are within ``metres``."""
+    return cube_of((metres - _SLACK_M) / math.sqrt(3))
+
+
 def with_chains(sites: DataFrame, metres: int, scouts: int = SCOUTS_PER_CLIQUE) -> DataFrame:
     """Add ``component``: equal exactly for sites that a chain of steps up to ``metres`` joins.
 
@@ -68,10 +83,7 @@ def with_chains(sites: DataFrame, metres: int, scouts: int = SCOUTS_PER_CLIQUE)
     ``scouts`` of each find nearly all links between cliques. The others are compared only where a
     crowded clique lies near one that it has not reached, so a dense district costs linear work.
     """
-    side = (metres - _SLACK_M) / math.sqrt(3)
-    if side < _SIDES[0]:
-        raise ValueError(f"A step of {metres} metres is too short for the finest grid")
-    members = materialize(_with_axes(sites).withColumn("clique", _cube(F.lit(side))).drop(*_AXES))
+    members = materialize(sites.withColumn("clique", clique_of(metres)))
     tile = work_tile(*map(F.col, SITE), TILE_DEGREES)
 
     points = members.select("clique", *SITE)
@@ -145,35 +157,34 @@ def nearest_neighbours(points: DataFrame, name: str, count: int) -> DataFrame:
 
 
 def with_territories(
-    points: DataFrame, most_points: int, widest_m: int, layouts: int = 1, on: Sequence[str] = ()
+    points: DataFrame, most_points: int, widest_m: int, layout: int = 0, on: Sequence[str] = ()
 ) -> DataFrame:
-    """Cut distinct points into compact territories small enough for a task to optimize.
+    """Add ``territory``: a compact group of points, small enough for a task to optimize.
 
     A territory is the largest cube, up to ``widest_m``, with no more than ``most_points`` that
-    agree in the columns ``on``; a crowd at one spot is dealt out by hash. ``territories`` holds a
-    point's territory in each of ``layouts`` grids, staggered so that their borders differ.
+    agree in the columns ``on``; a crowd at one spot is dealt out by hash. Successive values of
+    ``layout`` move the borders, so that a later pass can mend what an earlier one cut apart.
     """
     sides = [side for side in _SIDES if side <= widest_m]
-    side, layout = F.col("_side"), F.col("_layout")
-    cube = ["_cube", "_side", "_layout", *on]
+    side, shift = F.col("_side"), layout % LAYOUTS * sides[-1] / LAYOUTS
+    cube = ["_cube", "_side", *on]
     by_side = (
         _with_axes(points)
-        .withColumn("_layout", F.explode(F.lit(list(range(layouts)))))
         .withColumn("_side", F.explode(F.lit(sides)))
-        .withColumn("_cube", _cube(side, shift=layout * sides[-1] / layouts))
+        .withColumns({"_cube": _cube(side, shift), "_parent": _cube(2 * side, shift)})
     )
-    crowded = (
+    crowded = materialize(
         by_side.groupBy(cube)
         .agg(F.ceil(F.count("*") / most_points).alias("_shares"))
         .where("_shares > 1")
     )
-    territory = F.xxhash64(*cube, F.pmod(F.xxhash64(layout, *points.columns), "_shares"))
-    widest = [F.max_by(territory, F.when(layout == number, side)) for number in range(layouts)]
+    parents = crowded.selectExpr("_cube AS _parent", "_side DIV 2 AS _side", *on, "true AS _cut")
+    territory = F.xxhash64(*cube, F.pmod(F.xxhash64(F.lit(layout), *points.columns), "_shares"))
     return (
-        lookup(by_side, crowded, cube, "left")
+        lookup(lookup(by_side, crowded, cube, "left"), parents, ["_parent", "_side", *on], "left")
+        .where(F.col("_cut") | (side == sides[-1]))
         .where(F.col("_shares").isNull() | (side == sides[0]))
-        .groupBy(points.columns)
-        .agg(F.array(*widest).alias("territories"))
+        .select(*points.columns, territory.alias("territory"))
     )
 
 
@@ -199,7 +210,7 @@ def _with_distance(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("distance_m", distance_m(*map(F.col, SITE + NEAR_SITE)))
 
 
-def _cube(side: Column, shift: Column | int = 0) -> Column:
+def _cube(side: Column, shift: float = 0) -> Column:
     return _pack(*(F.floor((F.col(axis) + shift) / side) for axis in _AXES))
 
 

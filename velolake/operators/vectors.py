@@ -12,7 +12,6 @@ from velolake.operators.joins import lookup
 from velolake.operators.latest import top_per_key
 from velolake.session import materialize, spread_groups
 
-MOST_PIVOTS = 32_768
 TRIAL_VECTORS = 256
 
 _DISTANCES_PER_BLOCK = 4_000_000
@@ -30,7 +29,7 @@ def nearest_vectors(
     rows = materialize(rows.select(F.col(name).alias("name"), F.col(vector).alias("vector")))
     filed = materialize(top_per_key(rows, ["vector"], ["name"], count + 1, "turn"))
     distinct = filed.where("turn = 1")
-    pivots = _sample(distinct, min(math.isqrt(4 * distinct.count()) + count, MOST_PIVOTS), seed=1)
+    pivots = _sample(distinct, math.isqrt(4 * distinct.count()) + count, seed=1)
     # Every file holds at least its pivot, so this many files always yield enough neighbours.
     width = max(_search_width(filed, pivots, count, recall), count + 1)
 

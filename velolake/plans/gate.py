@@ -58,7 +58,7 @@ def gated_refresh(
 
 
 def releases(attempts: DataFrame) -> DataFrame:
-    """Each accepted attempt's ``released_at``, and whether it is published, superseded or waiting."""
+    """Each accepted attempt's ``released_at``, and its ``outcome`` so far."""
     accepted = attempts.where(F.col("verdict") == landing.ACCEPTED)
     moments = landing.run_readiness(accepted).where("triggers_silver")
 
@@ -108,9 +108,11 @@ def _publish(table: SilverTable, published: DataFrame, clock: datetime) -> None:
 
 def _with_silver_rows(decided: DataFrame, tables: Mapping[Feed, SilverTable]) -> DataFrame:
     def stored(table: SilverTable) -> DataFrame:
-        spark, path = table.spark, table.current_path()
         schema = "poll_id bigint, observation_time timestamp_ntz"
-        rows = files.read_parquet(spark, path, schema) if path else files.small_table(spark, [], schema)
+        if path := table.current_path():
+            rows = files.read_parquet(table.spark, path, schema)
+        else:
+            rows = files.small_table(table.spark, [], schema)
         return rows.withColumn("feed", F.lit(table.feed.name))
 
     found = (

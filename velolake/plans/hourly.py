@@ -21,6 +21,7 @@ from velolake.functions.weather import ADVERSE_CONDITIONS, weather_class
 from velolake.operators.latest import latest_per_key
 from velolake.plans import gold
 from velolake.plans.silver import COUNTER_PROPERTIES
+from velolake.session import shuffle_partitions
 from velolake.sources.extract import Extract
 from velolake.sources.feeds import BIKE, WEATHER
 from velolake.sources.warehouse import Warehouse
@@ -83,11 +84,11 @@ def hours_of_fact(fact: DataFrame) -> DataFrame:
 def publish_hours(
     readings: DataFrame, warehouse: Warehouse, buckets: int | None = None
 ) -> DataFrame:
-    """Store the station-hours bucketed by station, by default in one bucket per core.
+    """Store the station-hours bucketed by station, by default in one bucket per shuffle partition.
 
     Reports that are handed the result skip the two shuffles with which each would start.
     """
-    buckets = buckets or warehouse.spark.sparkContext.defaultParallelism
+    buckets = buckets or shuffle_partitions(warehouse.spark)
     hours = station_hours(readings)
     return warehouse.publish_bucketed("station_hours", hours, gold.STATION_HOUR, buckets)
 

@@ -2,12 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velolake.functions.parsing import all_present
 from velolake.functions.times import date_of, hour_bucket
-from velolake.operators.joins import broadcast_if_small, lookup
+from velolake.operators.joins import broadcast_if_small
 from velolake.operators.latest import latest_per_key
 from velolake.operators.sequences import change_points
 from velolake.plans.gold import (
@@ -23,7 +23,6 @@ from velolake.sources.dated import DATE, DatedTable, distinct_dates
 from velolake.sources.warehouse import FACT, Warehouse
 
 VERSIONED_COLUMNS = ("station_name", "latitude", "longitude", "nb_docks")
-FLOOD_ROWS = 1_000_000
 
 
 def merge_backlog(warehouse: Warehouse, backlog: DataFrame, clock: datetime) -> DataFrame:
@@ -161,7 +160,7 @@ def _possible_changes(readings: DataFrame) -> DataFrame:
     return steady.unionByName(detailed.select(steady.columns))
 
 
-def load_restatements(readings: DataFrame, flood_rows: int = FLOOD_ROWS) -> DataFrame:
+def load_restatements(readings: DataFrame) -> DataFrame:
     """Per silver load and date it touches, the station-hours it adds, restates or leaves as is.
 
     Shows how far back each load reaches, and so which gold dates a backfill has to cover.
@@ -169,7 +168,7 @@ def load_restatements(readings: DataFrame, flood_rows: int = FLOOD_ROWS) -> Data
     timed = with_join_hour(readings.where(all_present("station_id", "observation_time")))
     newest, known = F.col("newest"), F.col("known")
     return (
-        _loads_of_hours(timed, flood_rows)
+        _loads_of_hours(timed)
         .groupBy("processed_at", date_of(F.col("join_hour")).alias("observation_date"))
         .agg(
             F.sum("rows").alias("rows_loaded"),
@@ -181,30 +180,28 @@ def load_restatements(readings: DataFrame, flood_rows: int = FLOOD_ROWS) -> Data
     )
 
 
-def _loads_of_hours(timed: DataFrame, flood_rows: int) -> DataFrame:
+def _loads_of_hours(timed: DataFrame) -> DataFrame:
     """Per station-hour and load: its ``rows``, their ``newest`` stamp and the one ``known`` before.
 
-    A stuck terminal can repeat one hour in every load. So the loads of a station with more than
-    ``flood_rows`` are compared an hour's worth at a time, and only a maximum is carried forward.
+    A stuck terminal can repeat one hour in every load. So loads are compared an hour's worth at a
+    time, and only a maximum is carried forward.
     """
+    key = [*STATION_HOUR, "load_hour"]
+    loads = (
+        timed.groupBy(*STATION_HOUR, "processed_at")
+        .agg(F.count("*").alias("rows"), F.max("observation_time").alias("newest"))
+        .withColumn("load_hour", hour_bucket(F.col("processed_at")))
+    )
 
-    def loads(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
+    def newest_before(keys: list[str], order: str) -> Column:
         earlier = Window.partitionBy(keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return (
-            rows.groupBy(*keys, order)
-            .agg(F.count("*").alias("rows"), F.max("observation_time").alias("newest"))
-            .withColumn("known", F.max("newest").over(earlier))
-        )
+        return F.max("newest").over(earlier)
 
-    floods = materialize(timed.groupBy("station_id").count().where(F.col("count") > flood_rows))
-    if floods.isEmpty():
-        return loads(timed, [*STATION_HOUR], "processed_at")
-
-    key = [*STATION_HOUR, "load_hour"]
-    sliced = timed.join(broadcast_if_small(floods), "station_id", "left").withColumn(
-        "load_hour", F.when(all_present("count"), hour_bucket(F.col("processed_at")))
+    carried = (
+        loads.groupBy(key)
+        .agg(F.max("newest").alias("newest"))
+        .select(*key, newest_before([*STATION_HOUR], "load_hour").alias("carried"))
+        .where("carried IS NOT NULL")
     )
-    slices = loads(sliced.where(all_present("count")), [*STATION_HOUR], "load_hour")
-    carried = slices.select(*key, F.col("known").alias("carried"))
-    joined = lookup(loads(sliced, key, "processed_at"), carried, key, "left")
-    return joined.withColumn("known", F.greatest("known", "carried"))
+    known = F.greatest(newest_before(key, "processed_at"), "carried")
+    return loads.join(carried, key, "left").withColumn("known", known)

@@ -1,11 +1,5 @@
 """Health of the feeds: missed polls, drifting fields, stale rows and flooding terminals."""
 
-import json
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-from itertools import chain
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,23 +16,11 @@ from velolake.functions.times import (
 from velolake.operators.joins import lookup
 from velolake.plans.landing import ACCEPTED, HTTP_ERROR, NOT_JSON, attempt_verdict
 from velolake.quality.validation import station_rules
-from velolake.session import on_all_cores
 from velolake.sources.feeds import BIKE, FEEDS, WEATHER
 
 LATE_AFTER_SECONDS = 86_400
 LAG_QUANTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
 
-# Objects are decoded as tuples of members, so that a repeated name is still seen twice.
-_JSON_TYPES = {
-    tuple: "object",
-    list: "array",
-    str: "string",
-    bool: "boolean",
-    int: "integer",
-    float: "decimal",
-    type(None): "null",
-}
-
 
 def both_feeds(bike: DataFrame, weather: DataFrame, *columns: Column | str) -> DataFrame:
     """The same ``columns`` of a table of each feed, stacked under a ``feed`` column."""
@@ -122,61 +104,6 @@ def poll_outcomes(bike_polls: DataFrame, weather_polls: DataFrame) -> DataFrame:
     )
 
 
-def payload_fields(bike_polls: DataFrame, weather_polls: DataFrame) -> DataFrame:
-    """Every JSON path and type in the accepted responses, how often and since when it is sent.
-
-    Spark's JSON readers need a schema and cannot tell ``7`` from ``7.0``, so each task walks its
-    own bodies and emits one count per body and field.
-    """
-
-    def count_fields(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame(
-                [
-                    (feed, run_ts, *field)
-                    for feed, run_ts, payload in batch.itertuples(index=False)
-                    for field in _fields(payload)
-                ],
-                columns=["feed", "run_ts", "json_path", "json_type", "found"],
-            )
-
-    polls = both_feeds(bike_polls, weather_polls, "run_ts", "status", "payload")
-    return (
-        on_all_cores(polls.where(attempt_verdict() == ACCEPTED).drop("status"))
-        .mapInPandas(
-            count_fields,
-            "feed string, run_ts timestamp_ntz, json_path string, json_type string, found bigint",
-        )
-        .groupBy("feed", "json_path", "json_type")
-        .agg(
-            F.sum("found").alias("occurrences"),
-            F.count("*").alias("payloads"),
-            F.min("run_ts").alias("first_run"),
-            F.max("run_ts").alias("last_run"),
-        )
-    )
-
-
-def _fields(payload: str) -> Iterator[tuple[str, str, int]]:
-    """The number of values of each path and type in one JSON document."""
-    counts, pending = Counter(), [("$", [json.loads(payload, object_pairs_hook=tuple)])]
-    while pending:
-        path, values = pending.pop()
-        kinds = Counter(map(type, values))
-        counts.update({(path, kind): found for kind, found in kinds.items()})
-        if list in kinds:
-            elements = [element for value in values if type(value) is list for element in value]
-            pending.append((f"{path}[]", elements))
-        if tuple in kinds:
-            members = defaultdict(list)
-            for name, member in chain.from_iterable(one for one in values if type(one) is tuple):
-                members[name].append(member)
-            pending += [(f"{path}.{name}", found) for name, found in members.items()]
-    for (path, kind), found in counts.items():
-        # A name may hold half of a surrogate pair, which UTF-8 cannot. It keeps its escape.
-        yield path.encode(errors="backslashreplace").decode(), _JSON_TYPES[kind], found
-
-
 def property_keys(records: DataFrame) -> DataFrame:
     """Per property key of the station records: how often it occurs, repeats and holds a number.
 

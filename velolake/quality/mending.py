@@ -81,8 +81,8 @@ def _with_attributes(damaged: DataFrame, readings: DataFrame) -> DataFrame:
             }
         )
     )
-    day = date_of(F.col("observation_time"))
-    known = with_running_max(materialize(stamps), ["station_id"], day, "observation_time", [*_CARRIED])
+    stamps, day = materialize(stamps), date_of(F.col("observation_time"))
+    known = with_running_max(stamps, ["station_id"], day, "observation_time", [*_CARRIED])
 
     mended = {}
     for name, columns in _CARRIED.items():

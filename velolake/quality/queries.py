@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from velolake.plans.hourly import History
-from velolake.quality import feeds, mending, repair, star, validation
+from velolake.quality import drift, feeds, mending, repair, star, validation
 from velolake.session import scratch_folder
 from velolake.sources import files
 from velolake.sources.extract import Extract
@@ -25,7 +25,7 @@ def poll_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that the feeds send, with the first and last run of each."""
     data = Extract(spark, data_dir)
-    return feeds.payload_fields(data.polls(BIKE), data.polls(WEATHER))
+    return drift.payload_fields(data.polls(BIKE), data.polls(WEATHER))
 
 
 def property_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """One-stop truck jobs: in every hour, full stations paired with empty ones, closest first."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,22 +9,55 @@ from velolake.functions.geo import work_tile
 from velolake.functions.stock import EMPTY, FULL
 from velolake.operators.joins import prefixed
 from velolake.operators.matching import greedy_matching
-from velolake.operators.proximity import NEAR_SITE, SITE, pairs_within
+from velolake.operators.proximity import NEAR_SITE, SITE, cube_of, pairs_within
 from velolake.session import materialize
 
+# Each band reaches this many times as far as the one before.
+_BAND_GROWTH = 3
+# The first band is as wide as a cube that nowhere holds more sites of one hour and state than this.
+_SITES_IN_FIRST_BAND = 16
+_NARROWEST_BAND_M = 8
+
 
 def closest_pairs(
     hours: DataFrame, positions: DataFrame, reach_m: int = 2_000, tile_degrees: float = 0.25
 ) -> DataFrame:
     """Pairs within ``reach_m``, taken by distance and then by id while both stations are free.
 
-    A job moves half of the smaller station's docks. ``tile_degrees`` only divides the work.
+    A job moves half of the smaller station's docks. Pairs are sought in bands of rising distance,
+    each among the stations still unpaired, which gives the same answer without listing all that
+    lie within reach of each other. ``tile_degrees`` only divides the work.
     """
+    stressed = hours.where("state IS NOT NULL AND nb_docks >= 2").join(positions, "station_id")
+    unpaired, found = _queued(stressed), []
+    tile = work_tile(*map(F.col, SITE), tile_degrees)
+    ends = ("from_station_id", "to_station_id")
+    for band_m in _bands(unpaired, reach_m):
+        if found:
+            paired = found[-1].select("join_hour", F.explode(F.array(*ends)).alias("station_id"))
+            unpaired = _queued(unpaired.join(paired, ["join_hour", "station_id"], "left_anti"))
+        full, empty = (unpaired.where(F.col("state") == one).drop("state") for one in (FULL, EMPTY))
+        candidates = (
+            _candidates(full, empty, band_m)
+            .withColumns(tile)
+            .select(
+                "join_hour",
+                F.col("station_id").alias("from_station_id"),
+                F.col("near_station_id").alias("to_station_id"),
+                "distance_m",
+                F.floor(F.least("nb_docks", "near_nb_docks") / 2).cast("int").alias("bikes"),
+                *tile,
+            )
+        )
+        found.append(greedy_matching(candidates, "join_hour", *ends, "distance_m", list(tile)))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _queued(stations: DataFrame) -> DataFrame:
+    """Each station's ``turn`` among the ``queued`` ones of its hour, site and state."""
     queue = Window.partitionBy("join_hour", *SITE, "state")
-    stressed = materialize(
-        hours.where("state IS NOT NULL AND nb_docks >= 2")
-        .join(positions, "station_id")
-        .select(
+    return materialize(
+        stations.select(
             "join_hour",
             *SITE,
             "state",
@@ -32,23 +67,17 @@ def closest_pairs(
             F.count("*").over(queue).alias("queued"),
         )
     )
-    full, empty = (stressed.where(F.col("state") == state).drop("state") for state in (FULL, EMPTY))
-    tile = work_tile(*map(F.col, SITE), tile_degrees)
-    candidates = (
-        _candidates(full, empty, reach_m)
-        .withColumns(tile)
-        .select(
-            "join_hour",
-            F.col("station_id").alias("from_station_id"),
-            F.col("near_station_id").alias("to_station_id"),
-            "distance_m",
-            F.floor(F.least("nb_docks", "near_nb_docks") / 2).cast("int").alias("bikes"),
-            *tile,
-        )
-    )
-    return greedy_matching(
-        candidates, "join_hour", "from_station_id", "to_station_id", "distance_m", list(tile)
-    )
+
+
+def _bands(queued: DataFrame, reach_m: int) -> list[int]:
+    """The outer radius of each band, up to ``reach_m``."""
+    bands, sites = [reach_m], queued.where("turn = 1")
+    while bands[0] >= _BAND_GROWTH * _NARROWEST_BAND_M:
+        crowds = sites.groupBy("join_hour", "state", cube_of(bands[0])).count()
+        if crowds.where(F.col("count") > _SITES_IN_FIRST_BAND).isEmpty():
+            break
+        bands.insert(0, bands[0] // _BAND_GROWTH)
+    return bands
 
 
 def _candidates(full: DataFrame, empty: DataFrame, reach_m: int) -> DataFrame:

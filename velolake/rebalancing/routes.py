@@ -1,10 +1,10 @@
 """Routes for the night shift: every station that ends a day empty or full gets one visit."""
 
 from dataclasses import dataclass
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, count, pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +15,7 @@ from velolake.operators.latest import latest_per_key
 from velolake.operators.proximity import SITE, with_territories
 from velolake.session import materialize, spread_groups
 
-STOPS_PER_TERRITORY = 300
+ROUTES_PER_TASK = 300
 WIDEST_TERRITORY_M = 2**15
 
 
@@ -52,30 +52,22 @@ def nightly_stops(hours: DataFrame, positions: DataFrame, truck: Truck) -> DataF
     )
 
 
-def plan_routes(hours: DataFrame, positions: DataFrame, truck: Truck = STANDARD_TRUCK) -> DataFrame:
+def plan_routes(
+    hours: DataFrame,
+    positions: DataFrame,
+    truck: Truck = STANDARD_TRUCK,
+    routes_per_task: int = ROUTES_PER_TASK,
+) -> DataFrame:
     """One row per stop, in driving order, with the truck's load and the metres driven.
 
     A route is named after its first station. It starts with the fewest bikes that carry it
     through, and its load never leaves the range from 0 to the truck's capacity. The feeds name no
     depot, so the drives to the first stop and from the last are not counted.
     """
-    stops = materialize(nightly_stops(hours, positions, truck))
-
-    def route_territory(territory: pd.DataFrame) -> pd.DataFrame:
-        places = territory.drop(columns="territories").sort_values("station_id")
-        metres = distance_matrix(places[list(SITE)].to_numpy(), places[list(SITE)].to_numpy())
-        loaded, names = places["loaded"].tolist(), places["station_id"].tolist()
-        chained = _chain(metres, loaded, truck)
-        routes = [_untangle(route, metres, loaded, truck) for route in chained]
-        return places.iloc[np.concatenate(routes)].assign(
-            route_id=[names[route[0]] for route in routes for _ in route],
-            stop_number=np.concatenate([np.arange(len(route)) + 1 for route in routes]),
-        )
-
-    zoned = with_territories(stops, STOPS_PER_TERRITORY, WIDEST_TERRITORY_M, on=["service_date"])
-    ordered = spread_groups(zoned, "service_date", "territories").applyInPandas(
-        route_territory, f"{stops.schema.toDDL()}, route_id string, stop_number int"
-    )
+    routes = _join_routes(nightly_stops(hours, positions, truck), truck, routes_per_task)
+    ordered = routes.select(
+        "service_date", F.col("stops")[0]["station_id"].alias("route_id"), F.posexplode("stops")
+    ).select("service_date", "route_id", (F.col("pos") + 1).alias("stop_number"), "col.*")
 
     route = Window.partitionBy("service_date", "route_id")
     so_far, loaded = route.orderBy("stop_number"), F.col("loaded")
@@ -98,10 +90,47 @@ def plan_routes(hours: DataFrame, positions: DataFrame, truck: Truck = STANDARD_
     )
 
 
-def _chain(metres: np.ndarray, loaded: list[int], truck: Truck) -> list[list[int]]:
-    """Start with a route per stop and join route ends, shortest legs first, while feasible."""
-    route_of = [[stop] for stop in range(len(loaded))]
-    legs = np.argwhere(np.triu(metres <= truck.longest_leg_m, 1))
+def _join_routes(stops: DataFrame, truck: Truck, routes_per_task: int) -> DataFrame:
+    """Start with a route per stop, and join routes within territories whose borders keep moving.
+
+    Routes with room for more go into the next pass, placed by their first and their last stop in
+    turn. Having become fewer, they get wider territories. Two passes without a join end it.
+    """
+    stop = F.struct("station_id", *SITE, "loaded")
+    routes = materialize(stops.select("service_date", F.array(stop).alias("stops")))
+
+    def join_up(territory: pa.Table) -> pa.Table:
+        given = sorted(territory["stops"].to_pylist(), key=lambda route: route[0]["station_id"])
+        places = [place for route in given for place in route]
+        sites = np.array([[place[axis] for axis in SITE] for place in places])
+        metres, loaded = distance_matrix(sites, sites), [place["loaded"] for place in places]
+        numbered = [list(range(*span)) for span in pairwise(accumulate(map(len, given), initial=0))]
+        joined = [
+            [places[number] for number in _untangle(route, metres, loaded, truck)]
+            for route in _chain(numbered, metres, loaded, truck)
+        ]
+        dates = territory["service_date"][: len(joined)]
+        return pa.table({"service_date": dates, "stops": pa.array(joined, territory["stops"].type)})
+
+    night, has_room, counts = ["service_date"], F.size("stops") < truck.most_stops, []
+    for turn in count():
+        end = F.element_at("stops", -1 if turn % 2 else 1)
+        placed = routes.where(has_room).withColumns({axis: end[axis] for axis in SITE})
+        zoned = with_territories(placed, routes_per_task, WIDEST_TERRITORY_M, turn, night)
+        grown = spread_groups(zoned, *night, "territory").applyInArrow(join_up, routes.schema)
+        routes = materialize(routes.where(~has_room).union(grown).hint("rebalance"))
+        counts.append(routes.count())
+        if turn >= 2 and counts[-1] == counts[-3]:
+            return routes
+
+
+def _chain(
+    routes: list[list[int]], metres: np.ndarray, loaded: list[int], truck: Truck
+) -> list[list[int]]:
+    """Join the ends of ``routes``, shortest legs first, while a truck can serve the result."""
+    route_of = [route for route in routes for _ in route]
+    is_end = np.array([stop in (route[0], route[-1]) for stop, route in enumerate(route_of)])
+    legs = np.argwhere(np.triu((metres <= truck.longest_leg_m) & is_end & is_end[:, None], 1))
     for here, there in legs[np.argsort(metres[tuple(legs.T)], kind="stable")].tolist():
         first, second = route_of[here], route_of[there]
         are_ends = here in (first[0], first[-1]) and there in (second[0], second[-1])

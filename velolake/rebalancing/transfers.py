@@ -1,115 +1,156 @@
 """A plan of bike transfers that brings stations toward half full at little haulage.
 
-This is a transportation problem as large as the network. It is solved exactly within bounded
-territories, on four staggered layouts in turn. A transfer that crosses a border of the current
-layout stays as it is and all else is planned anew, so the cost can only fall. Where territories
-have their full size, every transfer in reach lies inside one of them in at least one layout.
+This is a transportation problem as large as the network, and it is solved from coarse to fine.
+Stations are first pooled into cells, of which an area holds a bounded number however dense it is,
+and the cells are planned at full reach. Their flows are handed to the stations and then refined.
+
+A plan is a table of *lots*: bikes that go from one station to another, or that a station still has
+over or lacks. Any group of lots can be planned anew, exactly and on its own, which never raises the
+cost. Each pass groups them differently.
 """
 
-from collections.abc import Callable
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from velolake.functions.aggregates import total
 from velolake.functions.geo import distance_m, distance_matrix
 from velolake.operators.joins import prefixed
-from velolake.operators.proximity import NEAR_SITE, SITE, with_territories
+from velolake.operators.proximity import SITE, cube_of, with_territories
 from velolake.operators.sequences import share_out
 from velolake.session import materialize, spread_groups
 
-LAYOUTS = 4
-SITES_PER_TERRITORY = 1_000
+LOTS_PER_TASK = 500
+
+# Cubes four reaches wide, on four staggered grids: every transfer lies inside one of them.
+_GRIDS = 4
+_CELLS_PER_REACH = 4
+
+# Lots are grouped by their midpoint, by their start and by their end in turn.
+_ANCHORS = (0.5, 0.0, 1.0)
+
+_FROM, _TO = ([f"{end}_{name}" for name in ("station_id", *SITE)] for end in ("from", "to"))
+_LOT = [*_FROM, *_TO, "bikes"]
 
 
 def plan_transfers(
-    stations: DataFrame, reach_m: int = 2_000, shortfall_cost: int = 2_500
+    stations: DataFrame, reach_m: int = 2_000, shortfall_cost: int = 2_500, least_gain: float = 0.02
 ) -> DataFrame:
     """Transfers of at most ``reach_m`` from stations above half full to stations below it.
 
     A plan costs its bike-metres, plus ``shortfall_cost`` for each bike that is still lacking.
+    Refining ends when three passes together save less than the share ``least_gain`` of that.
     """
     surplus = F.col("nb_bikes") - F.floor(F.col("nb_docks") / 2)
     unbalanced = materialize(
         stations.where((F.col("nb_docks") > 0) & (F.col("nb_bikes") >= 0) & (surplus != 0)).select(
-            "station_id", *SITE, (surplus > 0).alias("gives"), F.abs(surplus).alias("bikes")
+            "station_id",
+            *SITE,
+            cube_of(reach_m / _CELLS_PER_REACH).cast("string").alias("cell"),
+            (surplus > 0).alias("gives"),
+            F.abs(surplus).alias("bikes"),
         )
     )
-    sites = unbalanced.groupBy(*SITE, "gives").agg(F.sum("bikes").alias("bikes"))
+    replanned = partial(_replanned, reach_m=reach_m, shortfall_cost=shortfall_cost)
+
+    givers, takers = _sides(_pooled(unbalanced))
+    lots = givers.unionByName(takers, allowMissingColumns=True)
+    for grid in range(_GRIDS):
+        cube = cube_of(_GRIDS * reach_m, shift_m=grid * reach_m)
+        lots = replanned(_anchored(lots, _ANCHORS[0]).withColumn("territory", cube))
+    lots = materialize(_handed_down(materialize(lots), unbalanced))
+
+    price = F.coalesce(_length(), F.when(F.isnull("from_station_id"), shortfall_cost))
+    costs = []
+    for turn in count():
+        anchored = _anchored(lots, _ANCHORS[turn % len(_ANCHORS)])
+        lots = materialize(replanned(with_territories(anchored, LOTS_PER_TASK, 8 * reach_m, turn)))
+        costs.append(lots.agg(total(price * F.col("bikes"))).first()[0])
+        if turn >= len(_ANCHORS) and costs[-1] >= (1 - least_gain) * costs[-1 - len(_ANCHORS)]:
+            break
+    return (
+        lots.where(_length().isNotNull())
+        .groupBy("from_station_id", "to_station_id")
+        .agg(F.sum("bikes").alias("bikes"), F.max(_length()).alias("distance_m"))
+    )
 
-    # A lot is a number of bikes that a site gives or takes. Once planned it names the other site,
-    # and bit n of ``pinned`` is set if that site is in another territory in layout n.
-    lots = with_territories(sites, SITES_PER_TERRITORY, 2 * LAYOUTS * reach_m, LAYOUTS)
-    lots = lots.withColumns(
-        {"pinned": F.lit(0), **{name: F.lit(None).cast("double") for name in NEAR_SITE}}
+
+def _length() -> Column:
+    """Null for a lot that goes nowhere."""
+    has_both_ends = F.isnotnull("from_station_id") & F.isnotnull("to_station_id")
+    return F.when(has_both_ends, distance_m(*map(F.col, _FROM[1:] + _TO[1:])))
+
+
+def _sides(unbalanced: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return (
+        prefixed(unbalanced.where("gives").drop("gives"), "from_", keep=["bikes"]),
+        prefixed(unbalanced.where("NOT gives").drop("gives"), "to_", keep=["bikes"]),
     )
-    for layout in range(LAYOUTS):
-        placed = lots.withColumn("territory", F.col("territories")[layout])
-        replan = _replanner(layout, reach_m, shortfall_cost)
-        lots = spread_groups(placed, "territory").applyInPandas(replan, lots.schema)
-    shipments = materialize(
-        lots.where("gives AND near_latitude IS NOT NULL").select(*SITE, *NEAR_SITE, "bikes")
+
+
+def _pooled(unbalanced: DataFrame) -> DataFrame:
+    """A cell's givers, and its takers, as one station at their centre."""
+    east = F.radians("longitude")
+    return unbalanced.groupBy(F.col("cell").alias("station_id"), "gives").agg(
+        F.round(F.avg("latitude"), 7).alias("latitude"),
+        F.round(F.degrees(F.atan2(F.sum(F.sin(east)), F.sum(F.cos(east)))), 7).alias("longitude"),
+        F.sum("bikes").alias("bikes"),
     )
 
-    givers = unbalanced.where("gives").drop("gives")
-    takers = prefixed(unbalanced.where("NOT gives").drop("gives"), "near_", keep=["bikes"])
-    loaded = materialize(share_out(shipments, givers, SITE, "bikes"))
-    return (
-        share_out(loaded, takers, NEAR_SITE, "bikes")
-        .groupBy(
-            F.col("station_id").alias("from_station_id"),
-            F.col("near_station_id").alias("to_station_id"),
-        )
-        .agg(
-            F.sum("bikes").alias("bikes"),
-            F.max(distance_m(*map(F.col, SITE + NEAR_SITE))).alias("distance_m"),
-        )
+
+def _handed_down(cell_lots: DataFrame, unbalanced: DataFrame) -> DataFrame:
+    """The lots of cells, divided among the cells' stations."""
+    lots = cell_lots.groupBy(
+        F.col("from_station_id").alias("from_cell"), F.col("to_station_id").alias("to_cell")
+    ).agg(F.sum("bikes").alias("bikes"))
+
+    def divided(lots: DataFrame, members: DataFrame, cell: str) -> DataFrame:
+        shares = share_out(lots.where(F.isnotnull(cell)), members, [cell], "bikes")
+        return shares.unionByName(lots.where(F.isnull(cell)), allowMissingColumns=True)
+
+    givers, takers = _sides(unbalanced)
+    return divided(materialize(divided(lots, givers, "from_cell")), takers, "to_cell").select(_LOT)
+
+
+def _anchored(lots: DataFrame, share: float) -> DataFrame:
+    """Add the position at ``share`` of each lot's way."""
+    start, end = (
+        {axis: F.coalesce(f"{own}_{axis}", f"{other}_{axis}") for axis in SITE}
+        for own, other in (("from", "to"), ("to", "from"))
     )
+    way = {axis: F.pmod(end[axis] - start[axis] + 180, F.lit(360)) - 180 for axis in SITE}
+    return lots.withColumns({axis: start[axis] + share * way[axis] for axis in SITE})
 
 
-def _replanner(
-    layout: int, reach_m: int, shortfall_cost: int
-) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    def replan(lots: pd.DataFrame) -> pd.DataFrame:
-        lots = lots.drop(columns="territory")
-        is_pinned = lots["pinned"] & (1 << layout) > 0
-        pooled = (
-            lots[~is_pinned]
-            .groupby([*SITE, "gives"], as_index=False)
-            .agg({"bikes": "sum", "territories": "first"})
-        )
-        givers, takers = pooled[pooled["gives"]], pooled[~pooled["gives"]]
+def _replanned(lots: DataFrame, reach_m: int, shortfall_cost: int) -> DataFrame:
+    """The cheapest lots for the same bikes, within each ``territory``."""
+
+    def replan(group: pd.DataFrame) -> pd.DataFrame:
+        givers, takers = (group.groupby(end, as_index=False)["bikes"].sum() for end in (_FROM, _TO))
         if givers.empty or takers.empty:
-            return lots
+            return group[_LOT]
 
-        metres = distance_matrix(givers[list(SITE)].to_numpy(), takers[list(SITE)].to_numpy())
+        metres = distance_matrix(givers[_FROM[1:]].to_numpy(), takers[_TO[1:]].to_numpy())
         is_worthwhile = (metres <= reach_m) & (metres < shortfall_cost)
         saving = np.where(is_worthwhile, shortfall_cost - metres, 0)
         moved = best_shipment(saving, givers["bikes"].to_numpy(), takers["bikes"].to_numpy())
         moved *= is_worthwhile
-        planned = [*_lots(givers, takers, moved), *_lots(takers, givers, moved.T)]
-        return pd.concat([part for part in (lots[is_pinned], *planned) if len(part)]).reindex(
-            columns=lots.columns
+        giver, taker = np.nonzero(moved)
+        ends = {name: takers[name].to_numpy()[taker] for name in _TO}
+        planned = pd.concat(
+            [
+                givers.iloc[giver].assign(**ends, bikes=moved[giver, taker]),
+                givers.assign(bikes=givers["bikes"] - moved.sum(axis=1)),
+                takers.assign(bikes=takers["bikes"] - moved.sum(axis=0)),
+            ]
         )
+        return planned.loc[planned["bikes"] > 0, _LOT]
 
-    return replan
-
-
-def _lots(
-    sites: pd.DataFrame, partners: pd.DataFrame, moved: np.ndarray
-) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """The planned lots of ``sites`` and what each has left over."""
-    own, other = np.nonzero(moved)
-    differs = np.stack(sites["territories"])[own] != np.stack(partners["territories"])[other]
-    planned = sites.iloc[own].assign(
-        bikes=moved[own, other],
-        pinned=differs @ (1 << np.arange(LAYOUTS)),
-        near_latitude=partners["latitude"].to_numpy()[other],
-        near_longitude=partners["longitude"].to_numpy()[other],
-    )
-    spare = sites.assign(bikes=sites["bikes"] - moved.sum(axis=1), pinned=0)
-    return planned, spare[spare["bikes"] > 0]
+    return spread_groups(lots, "territory").applyInPandas(replan, lots.select(_LOT).schema)
 
 
 def best_shipment(saving: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:

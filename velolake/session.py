@@ -78,21 +78,17 @@ def require(**arguments: object) -> None:
         raise ValueError(f"Missing argument: {', '.join(missing)}")
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a scan of fewer splits than cores, for rows that are small on disk but slow to use.
-
-    A larger scan is returned as it is, without a shuffle.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session is set to use for its largest stage."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` over all cores, for groups that are small to store but slow to solve.
+    """Partition by ``keys`` without coalescing, for groups small to store but slow to solve.
 
     Adaptive execution sizes tasks by bytes, and would put many such groups into one.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:

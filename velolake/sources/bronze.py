@@ -112,11 +112,11 @@ def parse_records(bodies: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> Da
     record of nulls. The columns ``keep`` are repeated on each of a body's records.
     """
     name = feed.list_member
-    entry_type = StructType.fromDDL(feed.record_schema)[name].dataType.elementType
+    entry = StructType.fromDDL(feed.record_schema)[name].dataType.elementType
 
     # One stray number or text among its entries nulls a whole list, which is then read again.
     def with_entries(record: Column, unparsed: Column) -> Column:
-        entries = F.transform(unparsed[name], lambda text: F.from_json(text, entry_type, STRICT_JSON))
+        entries = F.transform(unparsed[name], lambda text: F.from_json(text, entry, STRICT_JSON))
         return record.withField(name, F.coalesce(record[name], entries))
 
     lacks_a_list = F.exists("elements", lambda record: record[name].isNull())

@@ -7,19 +7,9 @@ than a single one.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velolake.functions import masks
 from velolake.functions.aggregates import total
-from velolake.functions.geo import work_tile
-from velolake.functions.times import HOURS_OF_DAY, date_of
-from velolake.operators.components import with_components, with_node_ids
 from velolake.operators.joins import lookup
-from velolake.operators.proximity import (
-    SITE,
-    TILE_DEGREES,
-    nearest_neighbours,
-    pairs_within,
-    with_chains,
-)
+from velolake.operators.proximity import SITE, nearest_neighbours, pairs_within, with_chains
 from velolake.session import materialize
 
 
@@ -76,63 +66,3 @@ def walkable_groups(stations: DataFrame, walk_m: int = 300) -> DataFrame:
     return lookup(stations, lookup(grouped, groups, "component"), SITE).select(
         "station_id", "group_id", "group_stations", "group_docks"
     )
-
-
-def outbreaks(hours: DataFrame, positions: DataFrame, radius_m: int = 500) -> DataFrame:
-    """Clusters of empty, or of full, hours that spread over at least two stations.
-
-    Two station-hours in the same state are linked when at most an hour and ``radius_m`` apart.
-    A site's consecutive hours of one date are linked in any case, so they make a single node.
-    """
-    hour, date = F.col("join_hour"), F.col("date")
-    station_days = materialize(
-        hours.where("state IS NOT NULL")
-        .groupBy("station_id", "state", date_of(hour).alias("date"))
-        .agg(masks.hour_mask(hour).alias("stressed"))
-        .join(positions, "station_id")
-    )
-    site_day = [*SITE, "state", "date"]
-    spells = with_node_ids(
-        station_days.groupBy(site_day)
-        .agg(F.bit_or("stressed").alias("stressed"))
-        .select(*site_day, F.explode(masks.unbroken_runs(F.col("stressed"))).alias("spell"))
-    )
-    tile = {**work_tile(*map(F.col, SITE), TILE_DEGREES), "tile_year": F.abs(F.year(date))}
-    links = _touching_spells(spells, radius_m).withColumns(tile)
-
-    share = F.col("stressed").bitwiseAND(F.col("spell"))
-    return (
-        lookup(station_days, with_components(spells, links, list(tile)), site_day)
-        .where(share != 0)
-        .groupBy("component", "state", "station_id")
-        .agg(
-            F.min(masks.first_hour(date, share)).alias("first"),
-            F.max(masks.last_hour(date, share)).alias("last"),
-            F.sum(F.bit_count(share)).alias("hours"),
-        )
-        .groupBy("component", "state")
-        .agg(
-            F.min("first").alias("first_hour"),
-            F.min(F.struct("first", "station_id"))["station_id"].alias("first_station_id"),
-            F.max("last").alias("last_hour"),
-            F.count("*").alias("stations"),
-            F.sum("hours").alias("station_hours"),
-        )
-        .where("stations >= 2")
-        .select("first_hour", "first_station_id", "state", "last_hour", "stations", "station_hours")
-    )
-
-
-def _touching_spells(spells: DataFrame, radius_m: int) -> DataFrame:
-    """The pairs of nearby spells in one state that overlap or adjoin, across midnight too."""
-    spell = F.col("spell")
-    widened = spell.bitwiseOR(F.shiftleft(spell, 1)).bitwiseOR(F.shiftright(spell, 1))
-    same_and_next_date = F.array(widened, F.shiftright(widened, HOURS_OF_DAY))
-    reaches = (
-        spells.select("*", F.posexplode(same_and_next_date).alias("days_ahead", "reach"))
-        .where("reach != 0")
-        .withColumn("date", F.date_add("date", "days_ahead"))
-    )
-    return pairs_within(reaches, spells, radius_m, on=["state", "date"]).where(
-        "(reach & near_spell) != 0 AND (days_ahead = 1 OR node < near_node)"
-    )

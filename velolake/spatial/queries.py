@@ -6,7 +6,7 @@ from velolake.plans.gold import station_dimension
 from velolake.plans.hourly import History, located_stations
 from velolake.session import scratch_folder
 from velolake.sources import files
-from velolake.spatial import commutes, diversions, heatmaps, neighbourhoods
+from velolake.spatial import commutes, diversions, heatmaps, neighbourhoods, outbreaks
 
 
 def spatial_turnover_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def walkable_station_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def stress_outbreaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and when emptiness or fullness spread from station to station."""
     history = History(spark, data_dir)
-    return neighbourhoods.outbreaks(history.hours, history.positions)
+    return outbreaks.find_outbreaks(history.hours, history.positions)
 
 
 def commute_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

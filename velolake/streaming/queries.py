@@ -98,10 +98,9 @@ def _streamed_silver(data: Extract, *feeds: Feed) -> list[DataFrame]:
     root = scratch_lake(data.spark)
     tables, streams = [SilverTable(data.spark, root, feed) for feed in feeds], []
     for table in tables:
-        records, checkpoint = data.bronze_stream(table.feed), f"{root}/checkpoints/{table.feed.name}"
-        streams.append(
-            layers.append_silver(records, table.feed, table.stream_path(), checkpoint, RUN_CLOCK)
-        )
+        feed, path = table.feed, table.stream_path()
+        records, checkpoint = data.bronze_stream(feed), f"{root}/checkpoints/{feed.name}"
+        streams.append(layers.append_silver(records, feed, path, checkpoint, RUN_CLOCK))
     finish(*streams)
     for table in tables:
         table.adopt_stream()
