@@ -12,10 +12,14 @@ import numpy as np
 _PSEUDO_COUNT = 0.5
 _ROUNDS = 300
 
-# Two voters echo each other if they correlate this much under both labels. Any other agreement is
-# left for the label to explain, since free dependencies could explain the label away.
+# Two voters echo each other if they correlate this much under both guessed labels, or under either
+# known one. Other agreement is left for the label to explain, lest it explain the label away.
 _LEAST_ECHO = 0.25
 
+# The most that all unlabelled rows weigh against the labelled ones, if there are any. By their
+# number they would otherwise bend the hidden label towards whatever the voters agree on most.
+_UNLABELLED_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class LabelModel:
@@ -34,10 +38,19 @@ class LabelModel:
 
         ``known`` is the true label behind a pattern, or NaN. A vote of 1 suggests the label 1.
         """
+        is_known = ~np.isnan(known)
+        known_echoes = np.zeros((votes.shape[1],) * 2)
+        if len(set(known[is_known])) == 2:
+            _, joint = _frequencies(votes[is_known], counts[is_known], known[is_known])
+            known_echoes = _correlations(joint).max(axis=0)
+            allowed = _UNLABELLED_SHARE * counts[is_known].sum()
+            counts = counts * np.where(is_known, 1, allowed / max(counts[~is_known].sum(), allowed))
+
         chances = 1 - 0.5 ** votes.sum(axis=1)
         for _ in range(_ROUNDS):
-            chances = np.where(np.isnan(known), chances, known)
-            model = cls._estimate(votes, np.stack([1 - chances, chances]) * counts)
+            prior, joint = _frequencies(votes, counts, np.where(is_known, known, chances))
+            echoes = np.maximum(_correlations(joint).min(axis=0), known_echoes)
+            model = cls(prior, joint, _heaviest_forest(echoes))
             chances = model.posterior(votes)
         return model
 
@@ -64,18 +77,20 @@ class LabelModel:
         """Between each two voters, the correlation that the label does not explain."""
         return np.tensordot(self.prior, _correlations(self.joint), 1)
 
-    @classmethod
-    def _estimate(cls, votes: np.ndarray, weights: np.ndarray) -> "LabelModel":
-        said = np.stack([1 - votes, votes], axis=2)
-        # Unseen combinations lean towards the voters' overall rates, which favour neither label.
-        overall = np.tensordot(weights.sum(axis=0), said, 1) + _PSEUDO_COUNT
-        overall /= overall.sum(axis=1, keepdims=True)
-        prior = weights.sum(axis=1) + _PSEUDO_COUNT
-        prior /= prior.sum()
-        joint = np.einsum("yp,pia,pjb->yijab", weights, said, said, optimize=True)
-        joint += np.einsum("y,ia,jb->yijab", prior, overall, overall)
-        joint /= joint.sum(axis=(3, 4), keepdims=True)
-        return cls(prior, joint, _heaviest_forest(_correlations(joint).min(axis=0)))
+
+def _frequencies(
+    votes: np.ndarray, counts: np.ndarray, chances: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``prior`` and ``joint`` of patterns that have the label 1 with the given ``chances``."""
+    said, weights = np.stack([1 - votes, votes], axis=2), np.stack([1 - chances, chances]) * counts
+    prior = weights.sum(axis=1) + _PSEUDO_COUNT
+    prior /= prior.sum()
+    # Unseen combinations lean towards the voters' overall rates, which favour neither label.
+    overall = np.tensordot(counts, said, 1) + _PSEUDO_COUNT
+    overall /= overall.sum(axis=1, keepdims=True)
+    joint = np.einsum("yp,pia,pjb->yijab", weights, said, said, optimize=True)
+    joint += np.einsum("y,ia,jb->yijab", prior, overall, overall)
+    return prior, joint / joint.sum(axis=(3, 4), keepdims=True)
 
 
 def _rates(joint: np.ndarray) -> np.ndarray:

@@ -92,11 +92,11 @@ def _ballots(docs: DataFrame, voters: Sequence[Voter]) -> DataFrame:
         least_shares = np.array([voter.least_share for voter in voters])
         for block in text_blocks(batches):
             words = Words.of_letters(block["text"])
-            hits = np.column_stack([voter.hits(block["text"], words) for voter in voters])
-            shares = hits / np.maximum(words.lengths, 1)[:, None]
+            hits, uses = np.stack([voter.hits(block["text"], words) for voter in voters], axis=2)
+            shares = uses / np.maximum(words.lengths, 1)[:, None]
             says_toxic = (hits >= least_hits) & (shares >= least_shares)
             votes = says_toxic @ (1 << np.arange(len(voters)))
-            values = np.hstack([np.minimum(hits, 2), np.tanh(100 * shares)])
+            values = np.hstack([np.minimum(hits, 3), np.tanh(100 * shares)])
             offsets = np.arange(len(block) + 1) * values.shape[1]
             features = pa.ListArray.from_arrays(offsets, values.ravel())
             yield pa.record_batch({"doc_id": block["doc_id"], "votes": votes, "features": features})
@@ -106,13 +106,14 @@ def _ballots(docs: DataFrame, voters: Sequence[Voter]) -> DataFrame:
 
 
 def _train(ballots: DataFrame, chances: dict[int, float]) -> tuple[list[float], float]:
-    """The weights and intercept of a logistic regression on the chance behind each row's votes."""
+    """The weights and intercept of a logistic regression on each row's posterior label."""
     if len(set(chances.values())) < 2:
         chance = next(iter(chances.values()), _DOUBT)
         return [], float(np.log(chance / (1 - chance)))
-    soft_labels = small_table(ballots.sparkSession, chances.items(), "votes bigint, label double")
+    soft_labels = small_table(ballots.sparkSession, chances.items(), "votes bigint, chance double")
+    label = F.coalesce(F.abs(F.col("toxic") - _DOUBT), "chance")
     examples = ballots.join(F.broadcast(soft_labels), "votes").select(
-        "label", array_to_vector(F.col("features")).alias("features")
+        label.alias("label"), array_to_vector(F.col("features")).alias("features")
     )
     fitted = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-2).fit(examples)
     return fitted.coefficients.toArray().tolist(), fitted.intercept

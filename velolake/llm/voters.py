@@ -14,12 +14,15 @@ from velolake.session import materialize
 
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8, 12)
 
+# Levels of the evidence for a stem: its toxic texts times the logarithm of its lift.
+_LIKELY, _SURE = 15, 50
+
 
 @dataclass(frozen=True)
 class Lexicon:
     """Counts the words that begin with one of ``stems``. A closing space asks for the whole word.
 
-    It votes toxic on ``least_hits`` that are also ``least_share`` of the text's words.
+    It votes toxic on ``least_hits`` different words that make up ``least_share`` of the text.
     """
 
     name: str
@@ -32,13 +35,16 @@ class Lexicon:
         """A lexicon of the whole lower-case ``words``."""
         return cls(name, tuple(f"{word} " for word in words.split()))
 
-    def hits(self, texts: pa.Array, words: Words) -> np.ndarray:
-        """The count for each text."""
+    def hits(self, texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """For each text, the number of different matching words and of all their uses."""
         closed, is_hit = _closed(words), np.zeros(len(words.vocabulary), bool)
         for length in set(map(len, self.stems)):
             openings = pc.utf8_slice_codeunits(closed, 0, length)
             is_hit |= np.array(pc.is_in(openings, pa.array(self.stems)))
-        return words.totals(is_hit)
+        found = np.flatnonzero(is_hit[words.index])
+        places = np.searchsorted(words.offsets, found, "right") - 1
+        different = np.unique(places * len(closed) + words.index[found]) // max(len(closed), 1)
+        return tuple(np.bincount(hits, minlength=len(texts)) for hits in (different, places))
 
 
 @dataclass(frozen=True)
@@ -50,9 +56,10 @@ class Pattern:
     least_hits: int = 1
     least_share: float = 0.0
 
-    def hits(self, texts: pa.Array, words: Words) -> np.ndarray:
-        """The count for each text."""
-        return pc.count_substring_regex(texts, self.expression).to_numpy()
+    def hits(self, texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """As for a lexicon, with every match counted as a different one."""
+        matches = pc.count_substring_regex(texts, self.expression).to_numpy()
+        return matches, matches
 
 
 Voter = Lexicon | Pattern
@@ -101,20 +108,23 @@ def induce_lexicons(
 
     expected = (F.col("clean_uses") + 1) * totals.toxic_uses / totals.clean_uses
     lift = F.col("toxic_uses") / expected
+    evidence = F.col("toxic_texts") * F.log(lift)
+    is_pure = (F.col("clean_uses") == 0) & (evidence >= _LIKELY)
     found = (
         counts.where((F.col("toxic_texts") >= 3) & (lift >= least_lift))
-        .select("stem", (F.col("toxic_texts") * F.log(lift)).alias("evidence"))
+        .select("stem", evidence.alias("evidence"), is_pure.alias("is_pure"))
         .orderBy(F.desc("evidence"), "stem")
         .take(most_stems)
     )
     divisions = {
-        "short_stems": [stem for stem, _ in found if len(stem) <= 5],
-        "long_stems": [stem for stem, _ in found if len(stem) > 5],
-        "all_stems": [stem for stem, _ in found],
-        "likely_stems": [stem for stem, evidence in found if evidence >= 15],
-        "sure_stems": [stem for stem, evidence in found if evidence >= 50],
+        "short_stems": [row.stem for row in found if len(row.stem) <= 5],
+        "long_stems": [row.stem for row in found if len(row.stem) > 5],
+        "all_stems": [row.stem for row in found],
+        "likely_stems": [row.stem for row in found if row.evidence >= _LIKELY],
+        "sure_stems": [row.stem for row in found if row.evidence >= _SURE],
     }
-    return [Lexicon(name, tuple(stems), 2, 0.004) for name, stems in divisions.items()]
+    lexicons = [Lexicon(name, tuple(stems), 2, 0.004) for name, stems in divisions.items()]
+    return [*lexicons, Lexicon("never_clean", tuple(row.stem for row in found if row.is_pure))]
 
 
 def _closed(words: Words) -> pa.Array:
