@@ -1,15 +1,18 @@
 """Packing: every id comes back exactly once, and windows and steps are full and even."""
 
 import random
+import string
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.support import documents, odd_rows, prose
 from tests.support.compare import rows_of
 from velolake.llm.packing import Layout, assemble_sequences, pack_documents
+from velolake.llm.tokenizing import TextEncoder
 from velolake.llm.vocabularies import read_vocabulary
 
 WORD_BPE = "word_bpe_49k.json"
@@ -44,6 +47,15 @@ def test_every_id_of_every_row_lies_in_exactly_one_piece(spark, name):
     assert found == expected
 
 
+def test_asking_word_by_word_gives_the_ids_of_the_whole_text():
+    draw, alphabet = random.Random(0), [chr(point) for point in range(0x600)]
+    parts = [*string.punctuation, *"      aAéΣİß1", "the", "'s", "'re", "<|endoftext|>"]
+    texts = ["".join(draw.choices(parts + draw.sample(alphabet, 40), k=40)) for _ in range(5_000)]
+    tokenizer = Tokenizer.from_buffer(read_vocabulary(WORD_BPE))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert TextEncoder(read_vocabulary(WORD_BPE)).encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_windows_are_gapless_and_only_the_last_of_a_task_is_short(pieces):
     table = pieces.toPandas().sort_values(["sequence_id", "offset"])
     windows = table.groupby("sequence_id")

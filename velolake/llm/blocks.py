@@ -107,9 +107,14 @@ class Words:
     def of_letters(cls, texts: pa.Array) -> "Words":
         """The runs of letters and their marks, lower-cased."""
         spaced = cls.between_spaces(texts)
-        parts = cls.of(pc.split_pattern_regex(pc.utf8_lower(spaced.vocabulary), r"[^\pL\pM]+"))
-        lists = spaced.spell(pa.ListArray.from_arrays(parts.offsets, parts.index))
-        return cls(parts.vocabulary, lists.values.to_numpy(), lists.offsets.to_numpy())
+        letters = pc.split_pattern_regex(pc.utf8_lower(spaced.vocabulary), r"[^\pL\pM]+")
+        return spaced.divided(letters)
+
+    def divided(self, parts_per_word: pa.ListArray) -> "Words":
+        """The same texts with each distinct word replaced by its parts."""
+        parts = Words.of(parts_per_word)
+        lists = self.spell(pa.ListArray.from_arrays(parts.offsets, parts.index))
+        return Words(parts.vocabulary, lists.values.to_numpy(), lists.offsets.to_numpy())
 
     @property
     def lengths(self) -> np.ndarray:

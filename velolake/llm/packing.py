@@ -3,10 +3,9 @@
 The method follows Yao et al., "Hierarchical Balance Packing" (2025).
 """
 
-import os
 from bisect import bisect_right, insort
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count, pairwise
 from typing import NamedTuple
@@ -17,9 +16,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
-from velolake.llm.blocks import ID_LISTS, WordCache, Words, arrow_text, text_blocks
+from velolake.llm.blocks import arrow_text, text_blocks
+from velolake.llm.tokenizing import TextEncoder
 
 _ID = np.dtype("<u4")
 
@@ -71,7 +70,7 @@ def pack_documents(
     vocabulary = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(vocabulary.value)
+        encode = TextEncoder(vocabulary.value).encode
         first_id = TaskContext.get().partitionId() << 32
         step_ids, sequence_ids, pool = count(first_id), count(first_id), _Pool()
 
@@ -179,24 +178,3 @@ def _placed(
             for piece in window:
                 yield piece._asdict() | place
                 place["offset"] += piece.length
-
-
-def _encoder(tokenizer_json: bytes) -> Callable[[pa.Array], pa.ListArray]:
-    """Texts to ids. A tokenizer that drops white space is asked only once about each word."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_buffer(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def ids_of(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
-
-    def ids_of_words(words: list[str]) -> pa.ListArray:
-        encoded = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
-        return pa.ListArray.from_arrays(offsets, pa.array(encoded.ids, pa.int32()))
-
-    if ids_of(" of the \n\t. 1") != [n for word in ("of", "the", ".", "1") for n in ids_of(word)]:
-        return lambda texts: pa.array(map(ids_of, texts.to_pylist()), ID_LISTS)
-    cache = WordCache(ids_of_words)
-    return lambda texts: cache.ids_of(Words.between_spaces(texts))
