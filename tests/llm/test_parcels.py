@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.support import odd_rows, words_of
 from velolake.llm.blocks import BLOCK_ROWS, ID_LISTS, WordCache, Words, text_blocks
-from velolake.llm.parcels import pack, unpack
+from velolake.llm.parcels import Delivery, pack, split, unpack
 
 TEXTS = [text or "" for _, text in odd_rows()]
 
@@ -21,6 +21,16 @@ def test_columns_survive_packing(rows, is_sorted):
     assert np.array_equal(unpack(pack(*columns)), columns)
 
 
+@pytest.mark.parametrize(("shards", "width"), [(3, 0), (3_000, 2)])
+def test_rows_arrive_alike_in_packed_and_in_plain_parcels(shards, width):
+    values = np.random.default_rng(0).integers(0, 2**64, 5_000, np.uint64)
+    parcels = split(values % shards, 0, 7, values % shards, values)
+    senders, addresses, received = Delivery(0, 0, parcels).rows()
+    assert set(parcels["width"].to_pylist()) == {width} and set(senders) == {7}
+    assert parcels["address"].to_pylist() == sorted(set(addresses))
+    assert received.tolist() == sorted(values.tolist(), key=lambda value: value % shards)
+
+
 def test_block_borders_do_not_depend_on_the_batches():
     def blocks(batch_rows):
         batches = pa.table({"text": TEXTS}).to_batches(batch_rows)

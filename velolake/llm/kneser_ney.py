@@ -29,7 +29,7 @@ from velolake.llm.blocks import (
     summed_by,
     text_blocks,
 )
-from velolake.llm.parcels import PARCELS, Parcel, pack, unpack
+from velolake.llm.parcels import PARCELS, Delivery, unpack
 
 BEGIN, END, UNKNOWN = range(3)
 
@@ -101,18 +101,18 @@ class TrigramModel:
         texts = trusted.select(arrow_text())
         codebook, rare_words = _build_codebook(texts, most_words, shard_tokens)
 
-        def count_trigrams(number: int, block: pa.RecordBatch) -> Iterator[Parcel]:
+        def count_trigrams(number: int, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             all_keys = codebook.trigrams(Words.between_spaces(block["text"]))
             keys, counts = np.unique(all_keys, return_counts=True)
-            return parcels.split(codebook.shard_of(keys), _TRIGRAMS, number, *_fields(keys), counts)
+            yield parcels.split(codebook.shard_of(keys), _TRIGRAMS, number, *_fields(keys), counts)
 
         def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for keys, counts in _stored_counts(batches):
                 # Nothing precedes the start of a text, so its bigrams keep their plain counts.
                 weights = np.where(keys >> 32 == BEGIN, counts, 1)
-                keys, counts = summed_by((keys >> 32 << 16) | (keys & _ID_MASK), weights)
-                groups, columns = (keys >> 16) % codebook.groups, (*_fields(keys), counts)
-                yield from parcels.as_rows(parcels.split(groups, _BIGRAMS, 0, *columns))
+                keys, counts = summed_by(_bigrams_in(keys), weights)
+                groups = (keys >> 16) % codebook.groups
+                yield parcels.split(groups, _BIGRAMS, 0, *_fields(keys), counts)
 
         trigrams = _merged(parcels.from_blocks(texts, count_trigrams, BLOCK_BYTES), codebook.shards)
         bigrams = _merged(trigrams.mapInArrow(count_bigrams, PARCELS), codebook.groups)
@@ -132,43 +132,43 @@ class TrigramModel:
         blocks = parcels.block_count(texts, block_bytes)
         first_copies = offsets_of(self._copies(blocks))
 
-        def ask(number: int, block: pa.RecordBatch) -> Iterator[Parcel]:
+        def ask(number: int, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             words = Words.between_spaces(block["text"])
             places = np.repeat(np.arange(len(block), dtype=np.uint64), words.lengths + 1)
             asked = np.sort(codebook.trigrams(words) << 16 | places)
             copy_of = first_copies[:-1] + number % np.diff(first_copies)
             addresses = copy_of[codebook.shard_of(asked >> 16)]
             columns = (*_fields(asked >> 16), asked.astype(np.uint16))
-            yield from parcels.split(addresses, _QUESTIONS, number, *columns)
+            yield parcels.split(addresses, _QUESTIONS, number, *columns)
             manifest = block.drop_columns("text").append_column("n_words", pa.array(words.lengths))
-            address = int(copy_of[number % len(copy_of)])
-            yield Parcel(address, _MANIFEST, number, parcels.pack_manifest(manifest))
+            yield parcels.manifest(copy_of[number % len(copy_of)], _MANIFEST, number, manifest)
 
         def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             borders = {_BIGRAMS: first_copies[codebook.first_shards], _TRIGRAMS: first_copies}
-            for stored in (Parcel(**row) for batch in batches for row in batch.to_pylist()):
-                for address in range(*borders[stored.kind][stored.address : stored.address + 2]):
-                    yield from parcels.as_rows([stored._replace(address=address)])
+            for stored in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+                kind, home = stored["kind"][0].as_py(), stored["address"][0].as_py()
+                for address in range(*borders[kind][home : home + 2]):
+                    yield stored.set_column(0, "address", pa.array([address]))
 
-        def answer(address: int, arrivals: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
+        def answer(address: int, arrivals: Iterator[Delivery]) -> Iterator[pa.RecordBatch]:
             orders = {}
-            for _, kind, sender, payload in arrivals:
-                if kind in discounts:
-                    orders[kind] = _Order(*_keyed(payload), discounts[kind])
+            for delivery in arrivals:
+                if delivery.kind == _MANIFEST:
+                    yield delivery.returned()
                     continue
-                if kind == _QUESTIONS:
-                    keys, places = _keyed(payload)
-                    word = keys & _ID_MASK
-                    grams = {_BIGRAMS: (keys >> 32 << 16) | word, _TRIGRAMS: keys}
-                    chances = unigram_chances[word]
-                    for length, order in orders.items():
-                        chances = order.interpolate(grams[length], chances)
-                    costs = np.rint(_NAT * (spelling_cost * (word == UNKNOWN) - np.log(chances)))
-                    sums = np.bincount(places.astype(np.int64), costs)
-                    kind, payload = _ANSWERS, pack(np.flatnonzero(sums), sums[sums != 0])
-                yield from parcels.as_rows([Parcel(sender, kind, address, payload)])
-
-        counts = self.bigrams.union(self.trigrams).select(*Parcel._fields)
+                senders, *columns = delivery.rows()
+                keys, values = _keyed(*columns)
+                if delivery.kind != _QUESTIONS:
+                    orders[delivery.kind] = _Order(keys, values, discounts[delivery.kind])
+                    continue
+                words, grams = keys & _ID_MASK, {_BIGRAMS: _bigrams_in(keys), _TRIGRAMS: keys}
+                chances = unigram_chances[words]
+                for length, order in orders.items():
+                    chances = order.interpolate(grams[length], chances)
+                surprisals = spelling_cost * (words == UNKNOWN) - np.log(chances)
+                yield _answers(address, senders, values.astype(np.int64), surprisals)
+
+        counts = self.bigrams.union(self.trigrams).drop("tokens", "counts_of_counts")
         questions = parcels.from_blocks(texts, ask, block_bytes)
         joined = questions.union(counts.mapInArrow(serve, PARCELS))
         answers = parcels.by_address(joined, answer, PARCELS, int(first_copies[-1]))
@@ -216,13 +216,18 @@ def _fields(keys: np.ndarray) -> list[np.ndarray]:
     return [(keys >> shift).astype(np.uint16) for shift in (32, 16, 0)]
 
 
-def _keyed(payload: bytes) -> tuple[np.ndarray, np.ndarray]:
-    high, middle, low, values = unpack(payload)
+def _keyed(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that the three columns of ``_fields`` stand for, and the column after those."""
+    high, middle, low, values = columns
     return high << 32 | middle << 16 | low, values
 
 
+def _bigrams_in(trigrams: np.ndarray) -> np.ndarray:
+    return (trigrams >> 32 << 16) | (trigrams & _ID_MASK)
+
+
 def _stored_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return (_keyed(payload.as_py()) for batch in batches for payload in batch["payload"])
+    return (_keyed(*unpack(stored.as_py())) for batch in batches for stored in batch["payload"])
 
 
 def _build_codebook(texts: DataFrame, most_words: int, shard_tokens: int) -> tuple[_Codebook, int]:
@@ -257,16 +262,18 @@ def _build_codebook(texts: DataFrame, most_words: int, shard_tokens: int) -> tup
 def _merged(partial_counts: DataFrame, tasks: int) -> DataFrame:
     """One stored row per address, with the sums of its parcels' counts."""
 
-    def merge(address: int, arrivals: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
+    def merge(address: int, arrivals: Iterator[Delivery]) -> Iterator[pa.RecordBatch]:
         held, waiting = [], 0
-        for parcel in arrivals:
-            held.append(_keyed(parcel.payload))
+        for delivery in arrivals:
+            held.append(_keyed(*delivery.rows()[1:]))
             if (waiting := waiting + len(held[-1][0])) > SHARD_TOKENS:
                 held, waiting = [summed_by(*map(np.concatenate, zip(*held)))], 0
         keys, counts = summed_by(*map(np.concatenate, zip(*held)))
-        merged = Parcel(address, parcel.kind, 0, pack(*_fields(keys), counts))
-        summary = {"tokens": int(counts.sum()), "counts_of_counts": _counts_of_counts(counts)}
-        yield pa.RecordBatch.from_pylist([merged._asdict() | summary])
+        yield (
+            parcels.whole(address, delivery.kind, 0, *_fields(keys), counts)
+            .append_column("tokens", pa.array([int(counts.sum())]))
+            .append_column("counts_of_counts", pa.array([_counts_of_counts(counts)]))
+        )
 
     return parcels.settle(parcels.by_address(partial_counts, merge, _SHARDS, tasks))
 
@@ -309,11 +316,20 @@ def _unigram_chances(bigrams: DataFrame, codebook: _Codebook) -> np.ndarray:
     return (counts - withheld + withheld.sum() * uniform) / counts.sum()
 
 
-def _perplexities(_: int, arrivals: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
-    documents = parcels.unpack_manifest(next(arrivals).payload)
+def _answers(
+    shard: int, blocks: np.ndarray, places: np.ndarray, surprisals: np.ndarray
+) -> pa.RecordBatch:
+    """For each block, whose rows lie together, the sum of the surprisals of each of its texts."""
+    offsets = run_offsets(blocks)
+    turns = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    texts, sums = summed_by(turns << 16 | places, np.rint(_NAT * surprisals).astype(np.int64))
+    return parcels.split(blocks[offsets[texts >> 16]], _ANSWERS, shard, texts & _ID_MASK, sums)
+
+
+def _perplexities(_: int, arrivals: Iterator[Delivery]) -> Iterator[pa.RecordBatch]:
+    documents = next(arrivals).documents()
     surprisal = np.zeros(len(documents), np.uint64)
-    for parcel in arrivals:
-        places, sums = unpack(parcel.payload)
-        surprisal[places] += sums
+    for delivery in arrivals:
+        np.add.at(surprisal, *delivery.rows()[1:])
     per_word = surprisal / _NAT / (documents["n_words"].to_numpy() + 1)
     yield documents.append_column("perplexity", pa.array(np.exp(per_word)))

@@ -3,24 +3,33 @@
 A corpus has as many n-grams as words, and a Spark row for each would be several times the size of
 the text. Sorted and delta-coded, they take a few bytes apiece. Texts are known by their place in
 their block, so a block also sends a manifest of its documents, which comes back with the replies.
+
+The more shards there are, the fewer n-grams a parcel holds. Once compressing them one by one no
+longer pays, they are cut from one plain table, so an n-gram never costs more than a row of its own.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, pairwise
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velolake.functions.aggregates import total
-from velolake.llm.blocks import run_offsets, text_blocks
-from velolake.session import materialize
+from velolake.llm.blocks import offsets_of, run_offsets, text_blocks
+from velolake.session import materialize, shuffle_partitions
+
+# ``width`` is the number of columns in a plain payload, and 0 in any other.
+PARCELS = "address bigint, kind bigint, sender bigint, width bigint, payload binary"
 
-PARCELS = "address bigint, kind bigint, sender bigint, payload binary"
+_NUMBER = np.dtype("<u8")
+_PACKED_FROM_ROWS = 64
+_DELIVERY_BYTES = 2**20
 
 # A prime, so that block numbers spread over any number of partitions.
 _BLOCKS_PER_TASK = 1_000_003
@@ -28,13 +37,31 @@ _BLOCKS_PER_TASK = 1_000_003
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-class Parcel(NamedTuple):
-    """A row of ``PARCELS``. Those for one ``address`` arrive in the order of their ``kind``."""
+class Delivery(NamedTuple):
+    """About a megabyte of the ``parcels`` of one ``kind`` for one ``address``."""
 
     address: int
     kind: int
-    sender: int
-    payload: bytes
+    parcels: pa.RecordBatch
+
+    def rows(self) -> list[np.ndarray]:
+        """The sender of each row that was sent, and then the rows' columns."""
+        payloads, width = self.parcels["payload"], self.parcels["width"][0].as_py()
+        if width:
+            counts = pc.binary_length(payloads).to_numpy() // (width * _NUMBER.itemsize)
+            columns = np.frombuffer(b"".join(payloads.to_pylist()), _NUMBER).reshape(-1, width).T
+        else:
+            parts = [unpack(payload) for payload in payloads.to_pylist()]
+            counts, columns = [len(part[0]) for part in parts], map(np.concatenate, zip(*parts))
+        return [np.repeat(self.parcels["sender"].to_numpy(), counts), *columns]
+
+    def documents(self) -> pa.RecordBatch:
+        """The batch that ``manifest`` was given."""
+        return pa.ipc.open_stream(self.parcels["payload"][0].as_py()).read_next_batch()
+
+    def returned(self) -> pa.RecordBatch:
+        """The parcels, addressed to their senders."""
+        return self.parcels.set_column(0, "address", self.parcels["sender"])
 
 
 def block_count(texts: DataFrame, block_bytes: int) -> int:
@@ -44,7 +71,9 @@ def block_count(texts: DataFrame, block_bytes: int) -> int:
 
 
 def from_blocks(
-    texts: DataFrame, compose: Callable[[int, pa.RecordBatch], Iterable[Parcel]], block_bytes: int
+    texts: DataFrame,
+    compose: Callable[[int, pa.RecordBatch], Iterable[pa.RecordBatch]],
+    block_bytes: int,
 ) -> DataFrame:
     """The parcels that ``compose`` makes of each block and its number.
 
@@ -54,7 +83,7 @@ def from_blocks(
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() * _BLOCKS_PER_TASK
         for number, block in enumerate(text_blocks(batches, block_bytes), first):
-            yield from as_rows(compose(number, block))
+            yield from compose(number, block)
 
     others = [name for name in texts.columns if name != "text"]
     return texts.sortWithinPartitions(*others, "text").mapInArrow(send, PARCELS)
@@ -62,20 +91,31 @@ def from_blocks(
 
 def by_address(
     parcels: DataFrame,
-    handle: Callable[[int, Iterator[Parcel]], Iterable[pa.RecordBatch]],
+    handle: Callable[[int, Iterator[Delivery]], Iterable[pa.RecordBatch]],
     schema: str,
     tasks: int,
 ) -> DataFrame:
-    """Shuffle ``parcels`` into ``tasks`` and stream those of each address through ``handle``."""
+    """Shuffle ``parcels`` and stream those of each address through ``handle``, ordered by kind.
+
+    There are ``tasks``, or as many as the session has shuffle partitions if that is fewer.
+    """
+    order = ("address", "kind", "width")
+    tasks = min(tasks, shuffle_partitions(parcels.sparkSession))
+
+    def deliveries(batch: pa.RecordBatch) -> Iterator[Delivery]:
+        addresses, kinds, widths = (batch[name].to_numpy() for name in order)
+        portions = offsets_of(pc.binary_length(batch["payload"]))[:-1] // _DELIVERY_BYTES
+        for start, end in pairwise(run_offsets(addresses, kinds, widths, portions)):
+            yield Delivery(int(addresses[start]), int(kinds[start]), batch[start:end])
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrivals = (Parcel(**row) for batch in batches for row in batch.to_pylist())
-        for address, group in groupby(arrivals, lambda parcel: parcel.address):
+        arrivals = chain.from_iterable(map(deliveries, batches))
+        for address, group in groupby(arrivals, lambda delivery: delivery.address):
             yield from handle(address, group)
 
     return (
         parcels.repartitionById(tasks, F.pmod("address", F.lit(tasks)).cast("int"))
-        .sortWithinPartitions("address", "kind")
+        .sortWithinPartitions(*order)
         .mapInArrow(receive, schema)
     )
 
@@ -91,20 +131,33 @@ def settle(frame: DataFrame) -> DataFrame:
         settings.set(_CLEANUP_SETTING, before)
 
 
-def as_rows(parcels: Iterable[Parcel]) -> Iterator[pa.RecordBatch]:
-    """``parcels`` as one batch, or none."""
-    if rows := [parcel._asdict() for parcel in parcels]:
-        yield pa.RecordBatch.from_pylist(rows)
+def manifest(address: int, kind: int, sender: int, documents: pa.RecordBatch) -> pa.RecordBatch:
+    """A parcel of what a block needs to know of its ``documents`` once the replies are in."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, documents.schema) as writer:
+        writer.write_batch(documents)
+    return _addressed([address], kind, sender, 0, [sink.getvalue().to_pybytes()])
+
+
+def whole(address: int, kind: int, sender: int, *columns: np.ndarray) -> pa.RecordBatch:
+    """One parcel that holds all rows of ``columns``."""
+    return _addressed([address], kind, sender, 0, [pack(*columns)])
 
 
-def split(addresses: np.ndarray, kind: int, sender: int, *columns: np.ndarray) -> Iterator[Parcel]:
+def split(addresses: np.ndarray, kind: int, sender: int, *columns: np.ndarray) -> pa.RecordBatch:
     """One parcel for each address, holding its rows of ``columns`` in their given order."""
     narrow = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
     order = np.argsort(narrow, kind="stable")
-    for start, end in pairwise(run_offsets(narrow[order])):
-        rows = order[start:end]
-        payload = pack(*(column[rows] for column in columns))
-        yield Parcel(int(narrow[rows[0]]), kind, sender, payload)
+    offsets = run_offsets(narrow[order])
+    distinct = narrow[order[offsets[:-1]]]
+    table = np.stack([column[order].astype(_NUMBER) for column in columns])
+    if len(order) >= _PACKED_FROM_ROWS * len(distinct):
+        packed = [pack(*table[:, start:end]) for start, end in pairwise(offsets)]
+        return _addressed(distinct, kind, sender, 0, packed)
+    borders = (offsets * len(columns) * _NUMBER.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(borders), pa.py_buffer(table.T.tobytes())]
+    plain = pa.Array.from_buffers(pa.binary(), len(distinct), buffers)
+    return _addressed(distinct, kind, sender, len(columns), plain)
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -117,7 +170,7 @@ def pack(*columns: np.ndarray) -> bytes:
     widths, chunks = [], []
     stream = zstandard.ZstdCompressor(level=1).compressobj()
     for column in columns:
-        values = column.astype("<u8", copy=False)
+        values = column.astype(_NUMBER, copy=False)
         rises = np.diff(values, prepend=np.uint64(0))
         coded = np.where(repeats, rises, values)
         repeats &= rises == 0
@@ -136,7 +189,7 @@ def unpack(payload: bytes) -> list[np.ndarray]:
     planes = iter(np.frombuffer(raw, np.uint8).reshape(sum(widths), rows))
     repeats, columns = np.arange(rows) > 0, []
     for width in widths:
-        coded = np.zeros(rows, "<u8")
+        coded = np.zeros(rows, _NUMBER)
         for position in range(width):
             coded.view(np.uint8)[position::8] = next(planes)
         totals, restarts = np.cumsum(coded), np.flatnonzero(~repeats)
@@ -146,14 +199,14 @@ def unpack(payload: bytes) -> list[np.ndarray]:
     return columns
 
 
-def pack_manifest(documents: pa.RecordBatch) -> bytes:
-    """What a block needs to know of its documents once the replies are in."""
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, documents.schema) as writer:
-        writer.write_batch(documents)
-    return sink.getvalue().to_pybytes()
-
-
-def unpack_manifest(payload: bytes) -> pa.RecordBatch:
-    """The batch that ``pack_manifest`` was given."""
-    return pa.ipc.open_stream(payload).read_next_batch()
+def _addressed(
+    addresses: Sequence[int], kind: int, sender: int, width: int, payloads: Sequence[bytes]
+) -> pa.RecordBatch:
+    labels = {"kind": kind, "sender": sender, "width": width}
+    return pa.record_batch(
+        {
+            "address": np.asarray(addresses, np.int64),
+            **{name: np.full(len(addresses), value, np.int64) for name, value in labels.items()},
+            "payload": pa.array(payloads, pa.binary()),
+        }
+    )

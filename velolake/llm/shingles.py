@@ -5,7 +5,7 @@ Shingles that exactly the same documents hold are interchangeable, so they are f
 intersection is still exact: the weight of the atoms in common.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,7 +25,7 @@ from velolake.llm.blocks import (
     stretch_sums,
 )
 from velolake.llm.columns import document_key
-from velolake.llm.parcels import PARCELS, Parcel, pack, unpack
+from velolake.llm.parcels import PARCELS, Delivery
 
 _MANIFEST, _HOLDERS, _SHINGLES, _ATOMS = range(4)
 
@@ -49,18 +49,18 @@ def shingle_sets(docs: DataFrame, width: int, block_bytes: int = BLOCK_BYTES) ->
     texts = docs.select(document_key().alias("document"), arrow_text())
     shards = parcels.block_count(texts, block_bytes)
 
-    def send(number: int, block: pa.RecordBatch) -> Iterator[Parcel]:
+    def send(number: int, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         shingles, places = _postings(Words.between_spaces(pc.ascii_lower(block["text"])), width)
         manifest = _manifest(block["document"], shingles, places)
-        yield Parcel(number % shards, _MANIFEST, number, parcels.pack_manifest(manifest))
+        yield parcels.manifest(number % shards, _MANIFEST, number, manifest)
 
         offsets = run_offsets(shingles)
         tags, holders = _holder_groups(places, offsets, len(block))
-        yield Parcel(number % shards, _HOLDERS, number, pack(*holders))
+        yield parcels.whole(number % shards, _HOLDERS, number, *holders)
 
         distinct = shingles[offsets[:-1]]
         addresses = (distinct >> 32) * shards >> 32
-        yield from parcels.split(addresses, _SHINGLES, number, distinct, tags, np.diff(offsets))
+        yield parcels.split(addresses, _SHINGLES, number, distinct, tags, np.diff(offsets))
 
     sent = parcels.from_blocks(texts, send, block_bytes)
     replies = parcels.by_address(sent, _find_atoms, PARCELS, shards)
@@ -118,19 +118,18 @@ def _holder_groups(
     return tags, (np.append(alone, listed_tags), np.append(alone, places[listed]))
 
 
-def _find_atoms(shard: int, arrivals: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
+def _find_atoms(shard: int, arrivals: Iterator[Delivery]) -> Iterator[pa.RecordBatch]:
     """Tell every block which atoms its groups hold. An atom's id is a hash of all its holders."""
     received = []
-    for _, kind, sender, payload in arrivals:
-        if kind == _SHINGLES:
-            columns = unpack(payload)
-            received.append([*columns, np.full(len(columns[0]), sender)])
+    for delivery in arrivals:
+        if delivery.kind == _SHINGLES:
+            received.append(delivery.rows())
         else:
-            yield from parcels.as_rows([Parcel(sender, kind, shard, payload)])
+            yield delivery.returned()
     if not received:
         return
 
-    shingles, tags, counts, blocks = map(np.concatenate, zip(*received))
+    blocks, shingles, tags, counts = map(np.concatenate, zip(*received))
     received.clear()
     order = np.argsort(shingles)
     offsets = run_offsets(shingles[order])
@@ -144,20 +143,19 @@ def _find_atoms(shard: int, arrivals: Iterator[Parcel]) -> Iterator[pa.RecordBat
     offsets = run_offsets(blocks[order], atoms[order])
     rows = order[offsets[:-1]]
     columns = tags[rows], atoms[rows], np.repeat(documents, groups)[rows], np.diff(offsets)
-    yield from parcels.as_rows(parcels.split(blocks[rows], _ATOMS, shard, *columns))
+    yield parcels.split(blocks[rows], _ATOMS, shard, *columns)
 
 
-def _collect_atoms(_: int, arrivals: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
-    manifest = parcels.unpack_manifest(next(arrivals).payload)
-
-    def frame(parts: list[list[np.ndarray]], *names: str) -> pd.DataFrame:
+def _collect_atoms(_: int, arrivals: Iterator[Delivery]) -> Iterator[pa.RecordBatch]:
+    def frame(deliveries: Iterable[Delivery], *names: str) -> pd.DataFrame:
+        parts = (delivery.rows()[1:] for delivery in deliveries)
         values = np.concatenate([np.empty((len(names), 0), np.uint64), *parts], axis=1)
-        return pd.DataFrame(dict(zip(names, values.view(np.int64))))
+        return pd.DataFrame(dict(zip(names, values.astype(np.int64))))
 
-    holders = frame([unpack(next(arrivals).payload)], "tag", "place")
-    replies = [unpack(parcel.payload) for parcel in arrivals]
+    manifest = next(arrivals).documents()
+    holders = frame([next(arrivals)], "tag", "place")
     held = (
-        frame(replies, "tag", "atom", "documents", "weight")
+        frame(arrivals, "tag", "atom", "documents", "weight")
         .groupby(["tag", "atom", "documents"], as_index=False)
         .sum()
         .merge(holders, on="tag")
