@@ -18,14 +18,15 @@ def shingles(text, width=5):
 
 
 def are_linked(one, other, threshold):
-    return bool(one) and len(one & other) >= Fraction(str(threshold)) * len(one | other)
+    common = len(one & other)
+    return common > 0 and common >= Fraction(str(threshold)) * (len(one) + len(other) - common)
 
 
 def brute_force(rows, threshold=0.75, width=5):
     sets = [shingles(text, width) for _, text in rows]
     groups = [{at} for at in range(len(rows))]
     for one, other in combinations(range(len(rows)), 2):
-        if not sets[one].isdisjoint(sets[other]) and are_linked(sets[one], sets[other], threshold):
+        if groups[one] is not groups[other] and are_linked(sets[one], sets[other], threshold):
             for member in (merged := groups[one] | groups[other]):
                 groups[member] = merged
     for (doc_id, _), own, group in zip(rows, sets, groups):
@@ -74,14 +75,20 @@ def test_the_threshold_itself_links_and_one_whole_row_of_a_group_stays(spark):
     assert rows_of(left, "doc_id", "text") == [rows[0], rows[2], rows[3], (5, None), (6, None)]
 
 
-def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
-    compared, verified = [], JaccardJoin._verified
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs that reach the further filters, round by round."""
+    counts, verified = [], JaccardJoin._verified
 
     def counting(self, pairs, sets):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return verified(self, pairs, sets)
 
     monkeypatch.setattr(JaccardJoin, "_verified", counting)
+    return counts
+
+
+def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, compared):
     words = prose(0, 150).split()
     rows = [(n, " ".join([*words[: n % 150], f"w{n}", *words[n % 150 :]])) for n in range(3_000)]
     found = JaccardJoin().components(documents(spark, rows))
@@ -89,5 +96,15 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypa
     assert sum(compared) < 3 * len(rows)
 
 
+def test_a_loose_group_without_a_centre_is_found_from_a_small_share_of_its_pairs(spark, compared):
+    draw, words = random.Random(0), prose(0, 150).split()
+    cuts = (set(draw.sample(range(150), 4)) for _ in range(1_500))
+    texts = (" ".join(word for at, word in enumerate(words) if at not in cut) for cut in cuts)
+    rows = list(enumerate(texts))
+    found = JaccardJoin().components(documents(spark, rows))
+    assert rows_of(found, "doc_id", "n_shingles", "component_id") == in_order(brute_force(rows))
+    assert sum(compared) < 0.1 * len(rows) ** 2 / 2
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert JaccardJoin().drop_near_copies(documents(spark, [])).isEmpty()

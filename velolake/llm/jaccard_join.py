@@ -5,10 +5,12 @@ Two sets that overlap enough share a token early in *every* order of the tokens
 of a prefix token of the first order, and are verified only if their prefixes meet in all others.
 """
 
+import math
 import operator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,10 @@ from velolake.session import materialize
 _BUCKET_SHARD_ROWS = 2_000
 _TILES = 256
 
+# The partners that a set gets per bucket in the first round, and their growth from round to round.
+_FIRST_PARTNERS = 16
+_PARTNER_GROWTH = 8
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -56,17 +62,22 @@ class JaccardJoin:
 
         A group of near copies is never expanded into its pairs. Each set is first compared with
         the most typical set of each of its buckets. After that only sets that share a bucket and
-        are still in different components are compared, which loses no link that matters.
+        are still in different components are compared: with a few partners each at first, then with
+        ever more, and in the last round with all. No link that could join two components is lost.
         """
         members, sets = self._sets(docs)
         entries = self._entries(sets)
         labels = _joined(
             sets.select("node", "set_id", F.col("node").alias("label")),
-            self._verified(self._pairs_with_pivots(entries), sets),
+            self._verified(self._pairs_with_pivots(entries), sets).select("node", "near_node"),
         )
-        labelled = entries.join(labels.select("node", "label"), "node")
-        bridges = self._verified(self._pairs_across_labels(labelled), sets)
-        labels = _joined(labels, bridges.selectExpr("label AS node", "near_label AS near_node"))
+        for turn in count():
+            labelled = entries.join(labels.select("node", "label"), "node")
+            unsettled = _unsettled(labelled, _FIRST_PARTNERS * _PARTNER_GROWTH**turn)
+            bridges = self._verified(self._pairs_across_labels(unsettled), sets)
+            labels = _joined(labels, bridges.select("label", "near_label"))
+            if unsettled.where("cell > 0").isEmpty():
+                break
 
         placed = members.withColumn("own", precedence("smallest")).drop("atoms")
         linked = lookup(placed.where("may_link"), labels.select("set_id", "label"), "set_id")
@@ -91,7 +102,8 @@ class JaccardJoin:
         by its nature quadratic in the size of a group of near copies.
         """
         _, sets = self._sets(docs)
-        pairs = self._pairs_across_labels(self._entries(sets).withColumn("label", F.col("node")))
+        entries = self._entries(sets).withColumn("label", F.col("node"))
+        pairs = self._pairs_across_labels(_unsettled(entries, partners=math.inf))
         return self._verified(pairs, sets).select("doc_id", "near_doc_id", "similarity")
 
     def _reaches(self, overlap: Column, union: Column) -> Column:
@@ -164,28 +176,10 @@ class JaccardJoin:
             .distinct()
         )
 
-    def _pairs_across_labels(self, entries: DataFrame) -> DataFrame:
-        """The candidates whose labels differ.
-
-        Entries with a bucket's commonest label are never paired with each other, so the work
-        follows the number of its outsiders.
-        """
-        mixed = (
-            entries.groupBy("atom", "label")
-            .agg(F.count("*").alias("sets"), F.bool_or("indexed").alias("indexed"))
-            .groupBy("atom")
-            .agg(
-                F.max(F.struct("sets", "label")).label.alias("main_label"),
-                ((F.count("*") > 1) & F.bool_or("indexed")).alias("is_open"),
-            )
-            .where("is_open")
-        )
-        is_outsider = (F.col("label") != F.col("main_label")).alias("is_outsider")
-        shape = ("atom", "node", "label", "size", "rest")
-        in_mixed = lookup(entries, mixed, "atom")
-        unsettled = materialize(in_mixed.select(*shape, "indexed", is_outsider))
-
-        keys = ["atom", "is_outsider"]
+    def _pairs_across_labels(self, unsettled: DataFrame) -> DataFrame:
+        """The candidates of each cell whose labels differ. One of the two is always an outsider."""
+        keys = ["atom", "cell", "is_outsider"]
+        shape = ("atom", "cell", "node", "label", "size", "rest")
         wanted = F.when(F.col("is_outsider"), F.lit([True, False])).otherwise(F.lit([True]))
         probes = unsettled.select(*shape, F.explode(wanted).alias("is_outsider"))
         index = prefixed(unsettled.where("indexed").drop("indexed"), "near_", keep=keys)
@@ -228,9 +222,36 @@ def _sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: total + number)
 
 
+def _unsettled(entries: DataFrame, partners: float) -> DataFrame:
+    """The entries of the buckets that hold several labels.
+
+    An entry ``is_outsider`` unless it has its bucket's commonest label. A bucket is dealt into as
+    many cells as leave each ``cell`` about ``partners`` outsiders.
+    """
+    mixed = (
+        entries.groupBy("atom", "label")
+        .agg(F.count("*").alias("sets"), F.bool_or("indexed").alias("indexed"))
+        .groupBy("atom")
+        .agg(
+            F.max(F.struct("sets", "label")).label.alias("main_label"),
+            (F.sum("sets") - F.max("sets")).alias("outsiders"),
+            F.bool_or("indexed").alias("has_index"),
+        )
+        .where("outsiders > 0 AND has_index")
+    )
+    cells = F.floor(F.col("outsiders") / partners) + 1
+    return materialize(
+        lookup(entries, mixed, "atom").select(
+            *entries.drop("typicality").columns,
+            (F.col("label") != F.col("main_label")).alias("is_outsider"),
+            F.pmod(F.xxhash64("atom", "node"), cells).alias("cell"),
+        )
+    )
+
+
 def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """``labels`` with one ``label`` for all those that ``links`` between labels connect."""
-    edges = links.withColumn("tile", F.pmod("near_node", F.lit(_TILES)))
+    """``labels`` with one ``label`` for all those that ``links``, pairs of labels, connect."""
+    edges = links.toDF("node", "near_node").withColumn("tile", F.pmod("near_node", F.lit(_TILES)))
     nodes = labels.selectExpr("node AS member", "set_id", "label AS node")
     merged = with_components(nodes, edges, ["tile"])
     return materialize(merged.selectExpr("member AS node", "set_id", "component AS label"))
