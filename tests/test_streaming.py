@@ -21,6 +21,7 @@ from tests.support.tables import (
 )
 from velolake.plans import gold, landing, silver
 from velolake.sources import files
+from velolake.sources.dated import DatedTable
 from velolake.sources.extract import Extract
 from velolake.sources.feeds import BIKE, WEATHER
 from velolake.sources.warehouse import DIM_STATION, DIM_WEATHER, FACT, Warehouse
@@ -205,6 +206,47 @@ def test_a_late_row_joins_two_sessions_across_midnight(deployment):
     assert rows_of(deployment.stream_reporting_sessions()) == [("A", at(20), at(26), 3, None)]
 
 
+TIMELINES = [Deployment.stream_stress_alerts, Deployment.stream_reporting_sessions]
+
+
+@pytest.mark.parametrize("job", TIMELINES)
+def test_late_rows_change_timelines_months_away(deployment, job):
+    dice = random.Random(5)
+    # A steady terminal with one silence, a busy one, and several that are seldom heard of.
+    history = [reading("steady", hour, 0) for hour in range(3, 3_000, 3) if hour != 1_500]
+    for station, count in {"busy": 900, **{f"rare{n}": n for n in range(25)}}.items():
+        hours = dice.sample(range(3_000), count)
+        history += [reading(station, hour, dice.choice([0, 5, 20])) for hour in hours]
+    stations = sorted({row["station_id"] for row in history})
+    late = ([reading(one, hour, dice.choice([0, 5])) for one in stations] for hour in (1_500, 0))
+    for rows in (history, *late):
+        deliver(deployment.inbox, STATIONS, rows)
+        assert_as_defined(job(deployment), job.__name__, deployment.inbox)
+
+
+@pytest.mark.parametrize("job", TIMELINES)
+def test_one_row_reads_little_more_after_ten_times_the_history(spark, tmp_path, monkeypatch, job):
+    rows_read, read_folders = [], DatedTable._read_folders
+
+    def counting(table, wanted):
+        rows = read_folders(table, wanted)
+        rows_read[-1] += rows.count()
+        return rows
+
+    for days in (30, 300):
+        deployment = Deployment(spark, tmp_path / str(days))
+        history = [reading("A", 250 - 4 * step, 20 * (step % 2)) for step in range(6 * days)]
+        deliver(deployment.inbox, STATIONS, history)
+        job(deployment)
+        deliver(deployment.inbox, STATIONS, [reading("A", 252, 5)])
+        rows_read.append(0)
+        with monkeypatch.context() as patch:
+            patch.setattr(DatedTable, "_read_folders", counting)
+            result = job(deployment)
+        rows_read[-1] -= result.count()
+    assert rows_read[1] <= 1.3 * rows_read[0]
+
+
 def test_weather_that_arrives_alone_corrects_earlier_observations(deployment):
     deliver(deployment.inbox, STATIONS, [reading("A", 8.1, 0)])
     deliver(deployment.inbox, REPORTS, [])

@@ -130,10 +130,10 @@ def change_points(rows: DataFrame, keys: Sequence[str], time: str, value: str) -
             }
         )
     )
-    return splice_changes(hourly_changes, keys, F.col("_hour"), time, value)
+    return _splice_changes(hourly_changes, keys, F.col("_hour"), time, value)
 
 
-def splice_changes(
+def _splice_changes(
     changes: DataFrame, keys: Sequence[str], period: Column, time: str, value: str
 ) -> DataFrame:
     """The ``change_points`` of whole keys, given those of each ``period`` of time on its own.

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from velolake.functions.times import date_of
-from velolake.session import materialize
 from velolake.sources import files
 
 DATE = "observation_date"
@@ -83,30 +82,13 @@ class DatedTable:
         """Replace the dates that occur in ``rows`` and leave all other files alone."""
         self.writer(rows).option("partitionOverwriteMode", "dynamic").save(self.path)
 
-    def synchronize(self, rows: DataFrame) -> None:
-        """Make the table equal ``rows``, rewriting only the dates that differ.
-
-        The comparison is with what is really stored, so a repeat mends an interrupted call.
-        """
-        if not files.exists(self.spark, self.path):
-            self.replace(rows)
-            return
-        wanted = materialize(rows.select(self.schema.names))
-        differing = (
-            wanted.withColumn("surplus", F.lit(1))
-            .unionByName(self.read().withColumn("surplus", F.lit(-1)))
-            .groupBy(self.schema.names)
-            .agg(F.sum("surplus").alias("surplus"))
-            .where("surplus != 0")
-        )
-        changed = distinct_dates(differing, self.time_column)
-        if not changed:
-            return
-        replacements = self.on_dates(wanted, changed)
-        self.replace_dates(replacements)
-        for emptied in set(changed) - set(distinct_dates(replacements, self.time_column)):
+    def rewrite(self, dates: Dates, rows: DataFrame) -> None:
+        """Make ``dates`` hold exactly ``rows``, even if that leaves some of them without any."""
+        self.replace_dates(rows)
+        for emptied in set(dates) - set(distinct_dates(rows, self.time_column)):
             folder = f"{self.path}/{DATE}={emptied or '__HIVE_DEFAULT_PARTITION__'}"
-            wanted.drop(DATE).limit(0).write.save(folder, self.file_format, "overwrite")
+            nothing = rows.select(self.schema.names).drop(DATE).limit(0)
+            nothing.write.save(folder, self.file_format, "overwrite")
 
     def _read_folders(self, wanted: Column) -> DataFrame:
         if not files.exists(self.spark, self.path):

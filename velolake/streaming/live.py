@@ -88,7 +88,7 @@ def keep_stress_weather(
         latest = latest_per_key(hourly, ["station_id", "state", "moment"], gold.WEATHER_RECENCY)
         return latest.select(rows.columns)
 
-    def revise(known: DataFrame) -> None:
+    def revise(known: DataFrame, _batch_id: int) -> None:
         hourly = gold.with_join_hour(known)
         weather = hourly.where("state IS NULL").select(
             "join_hour",
@@ -125,7 +125,7 @@ def keep_cell_occupancy(
         .select(*identity, F.explode(F.array_distinct(window_dates)).alias(DATE))
     )
 
-    def revise(known: DataFrame) -> None:
+    def revise(known: DataFrame, _batch_id: int) -> None:
         hourly = (
             gold.with_join_hour(known)
             .groupBy(

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from velolake.session import require
 from velolake.sources import files
@@ -41,13 +42,20 @@ class Staging:
         """Whether anything has been stored. A first write has nothing to merge and none to lose."""
         return files.exists(self.spark, self.target) or files.exists(self.spark, self._folder)
 
+    def holds(self, batch_id: int) -> bool:
+        """Whether an attempt at this batch has staged its rows in full."""
+        return files.is_flag_on(self.spark, f"{self._folder}/_batch_{batch_id}")
+
     def hold(self, merged: DataFrame, batch_id: int) -> DataFrame:
         """Write ``merged`` aside, unless an earlier attempt at this batch did, and read it back."""
-        marker = f"{self._folder}/_batch_{batch_id}"
-        if not files.is_flag_on(self.spark, marker):
+        if not self.holds(batch_id):
             merged.write.parquet(self._folder, mode="overwrite")
-            files.set_flag(self.spark, marker)
-        return files.read_parquet(self.spark, self._folder, merged.schema)
+            files.set_flag(self.spark, f"{self._folder}/_batch_{batch_id}")
+        return self.read(merged.schema)
+
+    def read(self, schema: StructType) -> DataFrame:
+        """The staged rows."""
+        return files.read_parquet(self.spark, self._folder, schema)
 
     @property
     def _folder(self) -> str:
@@ -57,14 +65,14 @@ class Staging:
 def revise_dates(
     rows: DataFrame,
     condense: Step,
-    revise: Callable[[DataFrame], None],
+    revise: Callable[[DataFrame, int], None],
     checkpoint: str,
     every: str | None,
     time_column: str = "observation_time",
 ) -> StreamingQuery:
-    """After each batch, call ``revise`` with what is known of the dates that it touched.
+    """After each batch, call ``revise`` with what is known of its dates, and with its number.
 
-    That is all rows ever seen for those dates, less the repeats that ``condense`` drops.
+    Known are all rows ever seen for those dates, less the repeats that ``condense`` drops.
     """
     history = DatedTable(rows.sparkSession, f"{checkpoint}/history", rows.schema, time_column)
     staging = Staging(history.spark, checkpoint, history.path)
@@ -77,7 +85,7 @@ def revise_dates(
         else:
             history.replace(condense(batch))
             known = history.read()
-        revise(known)
+        revise(known, batch_id)
 
     return stream_writer(rows, checkpoint, every).foreachBatch(apply).start()
 

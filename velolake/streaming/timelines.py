@@ -1,11 +1,15 @@
 """Per-station timelines, in which a late row can change rows of other dates.
 
-Each job digests the touched dates one by one, then stitches the stored digests, a few rows per
-station and day, across midnight. Raw rows of untouched dates are never read again, and only
-result dates that really changed are rewritten.
+Each job digests the touched dates one by one and stitches the digests across midnight. Of the
+months that a batch does not touch, only each station's first and last two pieces can bear on the
+result or be changed by it, so those are kept as the month's *edges*. A batch stitches the digests
+of its own months to the edges of the others, with and without its news, and applies the difference.
 """
 
-from functools import partial
+import calendar
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,11 +19,13 @@ from pyspark.sql.types import StructType
 from velolake.functions.parsing import all_present
 from velolake.functions.stock import stress_state
 from velolake.functions.times import date_of, hour_bucket, plus_hours
-from velolake.operators.sequences import change_points, splice_changes
+from velolake.operators.latest import top_per_key
+from velolake.operators.sequences import change_points
 from velolake.plans import gold
 from velolake.plans.hourly import counted_observations
-from velolake.sources.dated import DATE, DatedTable
-from velolake.streaming.runner import Step, revise_dates
+from velolake.session import materialize
+from velolake.sources.dated import DATE, DatedTable, distinct_dates
+from velolake.streaming.runner import Staging, Step, revise_dates
 
 NORMAL = "normal"
 LONGEST_SILENCE_HOURS = 3
@@ -47,8 +53,8 @@ def keep_alerts(
     A late row may add, change or withdraw alerts.
     """
     observations = counted_observations(readings).drop("processed_at")
-    revise = partial(_revise, table, checkpoint, _daily_turns, _stitch_alerts)
-    return revise_dates(observations, gold.last_per_stamp, revise, checkpoint, every)
+    timeline = _Timeline(table, checkpoint, _states, _turns, _alerts)
+    return revise_dates(observations, gold.last_per_stamp, timeline.revise, checkpoint, every)
 
 
 def session_table(spark: SparkSession, path: str) -> DatedTable:
@@ -65,64 +71,110 @@ def keep_sessions(
     """
     stamp = ("station_id", "observation_time")
     stamps = readings.where(all_present(*stamp)).select(*stamp)
-    revise = partial(_revise, table, checkpoint, _daily_sessions, _stitch_sessions)
-    return revise_dates(stamps, lambda rows: rows.distinct(), revise, checkpoint, every)
-
-
-def _revise(
-    table: DatedTable, checkpoint: str, digest: Step, stitch: Step, known: DataFrame
-) -> None:
-    fresh = digest(known)
-    digests = DatedTable(table.spark, f"{checkpoint}/digests", fresh.schema, table.time_column)
-    digests.replace_dates(fresh)
-    table.synchronize(stitch(digests.read()))
-
-
-def _daily_turns(known: DataFrame) -> DataFrame:
-    """Each station's first state of a date and its changes of state during that date."""
+    timeline = _Timeline(table, checkpoint, _blocks, _join_periods, _sessions)
+    return revise_dates(stamps, lambda rows: rows.distinct(), timeline.revise, checkpoint, every)
+
+
+@dataclass(frozen=True)
+class _Timeline:
+    """How to cut rows into ``pieces``, ``merge`` those of any period, and ``stitch`` them all."""
+
+    table: DatedTable
+    checkpoint: str
+    pieces: Step
+    merge: Callable[[DataFrame, list[str]], DataFrame]
+    stitch: Step
+
+    def revise(self, known: DataFrame, batch_id: int) -> None:
+        """Bring the table up to date with all that is ``known`` of some dates."""
+        spark, time = self.table.spark, self.table.time_column
+        dated = self.pieces(known).withColumn(DATE, date_of(F.col(time)))
+        fresh = materialize(self.merge(dated, ["station_id", DATE]).drop(DATE))
+        digests = DatedTable(spark, f"{self.checkpoint}/digests", fresh.schema, time)
+        edge_schema = StructType(list(fresh.schema)).add("month", "date")
+        edges = DatedTable(spark, f"{self.checkpoint}/edges", edge_schema, "month")
+        if batch_id == 0:
+            self.table.replace(self.stitch(fresh))
+            digests.replace(fresh)
+            edges.replace(self._edges_of(fresh))
+            return
+
+        touched = distinct_dates(fresh, time)
+        months = {day.replace(day=1) for day in touched}
+        days = {day for month in months for day in _days_of(month)}
+        # The difference is staged first: once the digests are replaced it cannot be found again.
+        staging = Staging(spark, f"{self.checkpoint}/result", self.table.path)
+        if not staging.holds(batch_id):
+            around = digests.read(days.difference(touched))
+            context = materialize(around.union(edges.read_except(months).drop("month")))
+            before, after = context.union(digests.read(touched)), context.union(fresh)
+            staging.hold(self._changed_dates(self.stitch(before), self.stitch(after)), batch_id)
+        staged = staging.read(StructType(list(self.table.schema)).add("copies", "long"))
+        self.table.rewrite(distinct_dates(staged, time), staged.where("copies > 0"))
+        digests.replace_dates(fresh)
+        edges.replace_dates(self._edges_of(digests.read(days)))
+
+    def _changed_dates(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        """All rows of the dates that change, with ``copies`` 0 for those that are withdrawn."""
+        names = self.table.schema.names
+
+        def counted(rows: DataFrame, copies: int) -> DataFrame:
+            return rows.select(*names, F.lit(copies).alias("copies"))
+
+        def summed(one: DataFrame, other: DataFrame) -> DataFrame:
+            return one.union(other).groupBy(names).agg(F.sum("copies").alias("copies"))
+
+        changes = materialize(summed(counted(after, 1), counted(before, -1)).where("copies != 0"))
+        return summed(changes, counted(self.table.read_dates_of(changes), 1))
+
+    def _edges_of(self, digests: DataFrame) -> DataFrame:
+        time, keys = F.col(self.table.time_column), ["station_id", "month"]
+        merged = self.merge(digests.withColumn("month", F.trunc(date_of(time), "month")), keys)
+        first, last = (top_per_key(merged, keys, [way], 2, "place") for way in (time, time.desc()))
+        return first.union(last).drop("place").distinct()
+
+
+def _days_of(month: date) -> list[date]:
+    _, length = calendar.monthrange(month.year, month.month)
+    return [month.replace(day=number + 1) for number in range(length)]
+
+
+def _states(known: DataFrame) -> DataFrame:
     state = F.coalesce(stress_state(F.col("nb_bikes"), F.col("nb_docks")), F.lit(NORMAL))
     time = F.col("observation_time")
-    states = known.select(
-        "station_id", date_of(time).alias(DATE), time.alias("alert_time"), state.alias("state")
-    )
-    return change_points(states, ["station_id", DATE], "alert_time", "state").drop(DATE)
+    return known.select("station_id", time.alias("alert_time"), state.alias("state"))
 
 
-def _stitch_alerts(turns: DataFrame) -> DataFrame:
-    """Drop the openings of days that only continue a state, and link alerts across days.
+def _turns(states: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key's first state and its changes of state."""
+    return change_points(states, keys, "alert_time", "state").select(*keys, "alert_time", "state")
 
-    A station starts out normal, so a normal first observation is no alert and precedes none.
-    """
-    day = date_of(F.col("alert_time"))
+
+def _alerts(turns: DataFrame) -> DataFrame:
+    """A station starts out normal, so a normal first observation is no alert and precedes none."""
     follows_normal_start = (F.col("ordinal") == 2) & (F.col("previous_value") == NORMAL)
     return (
-        splice_changes(turns, ["station_id"], day, "alert_time", "state")
+        change_points(turns, ["station_id"], "alert_time", "state")
         .withColumn("previous_state", F.coalesce("previous_value", F.lit(NORMAL)))
         .where("state != previous_state")
         .withColumn("previous_alert_time", F.when(~follows_normal_start, F.col("previous_time")))
     )
 
 
-def _daily_sessions(known: DataFrame) -> DataFrame:
-    """Sessions cut at midnight.
+def _blocks(known: DataFrame) -> DataFrame:
+    """Stamps within a block as short as the longest silence always share a session.
 
-    Stamps within a block as short as the longest silence always share a session, so they are
-    folded on the map side and a station brings only a few rows a day to the window.
+    So they are folded on the map side, and a station brings only a few rows a day to a window.
     """
     time = F.col("observation_time")
-    blocks = (
-        known.withColumn("block", hour_bucket(time, LONGEST_SILENCE_HOURS))
-        .groupBy("station_id", date_of(time).alias(DATE), "block")
-        .agg(
-            F.min(time).alias("first_seen"),
-            F.max(time).alias("last_seen"),
-            F.count("*").alias("observations"),
-        )
+    return known.groupBy("station_id", hour_bucket(time, LONGEST_SILENCE_HOURS).alias("block")).agg(
+        F.min(time).alias("first_seen"),
+        F.max(time).alias("last_seen"),
+        F.count("*").alias("observations"),
     )
-    return _join_periods(blocks, ["station_id", DATE]).drop(DATE)
 
 
-def _stitch_sessions(pieces: DataFrame) -> DataFrame:
+def _sessions(pieces: DataFrame) -> DataFrame:
     following = F.lead("first_seen").over(Window.partitionBy("station_id").orderBy("first_seen"))
     return _join_periods(pieces, ["station_id"]).withColumn("next_seen", following)
 
