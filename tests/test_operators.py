@@ -23,7 +23,7 @@ from velolake.operators.proximity import (
     with_territories,
 )
 from velolake.operators.sequences import change_points, exact_medians, share_out
-from velolake.operators.vectors import nearest_vectors
+from velolake.operators.vectors import Index, nearest_vectors
 
 POINTS = "name int, latitude double, longitude double"
 
@@ -189,7 +189,8 @@ def vector_frame(spark, vectors: np.ndarray):
 def test_nearest_vectors_widen_their_search_for_data_without_structure(spark):
     vectors = np.random.default_rng(1).random((3_000, 24))
     vectors[2_000:] = vectors[0]
-    found = nearest_vectors(vector_frame(spark, vectors), "name", "curve", 5).toPandas()
+    index = Index(file_size=24, top_size=200)
+    found = nearest_vectors(vector_frame(spark, vectors), "name", "curve", 5, index).toPandas()
 
     assert len(found) == len(found.drop_duplicates(["name", "near_name"])) == 5 * len(vectors)
     assert (found.name != found.near_name).all()
@@ -212,3 +213,12 @@ def test_k_means_makes_no_more_clusters_than_there_are_distinct_vectors(spark):
     vectors = np.array([[1.0, 0.0], [0.0, 1.0], [1.0, 0.0]])
     members, _ = k_means(vector_frame(spark, vectors), "name", "curve", 4)
     assert rows_of(members) == [(0, 0, 0.0), (1, 1, 0.0), (2, 0, 0.0)]
+
+
+def test_an_index_of_three_levels_finds_nearly_all_true_neighbours(spark):
+    points = np.random.default_rng(11).normal(size=(3_000, 4))
+    index = Index(file_size=8, top_size=100)
+    found = nearest_vectors(vector_frame(spark, points), "name", "curve", 5, index).toPandas()
+    fifth = np.array([np.sort(np.linalg.norm(points - point, axis=1))[5] for point in points])
+    assert len(found) == 5 * len(points)
+    assert (found.distance <= fifth[found.name] + 1e-9).mean() >= 0.95

@@ -1,7 +1,12 @@
-"""Nearest neighbours among vectors of moderate length, through an inverted file of pivots."""
+"""Nearest neighbours among vectors of moderate length, through inverted files in several levels.
+
+Vectors are filed under their nearest pivot and search the files of their closest few pivots.
+Finding those pivots is the same problem on far fewer vectors, and is solved in the same way until
+few enough are left to broadcast. Files thus keep their size however many vectors there are.
+"""
 
-import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -13,54 +18,64 @@ from velolake.operators.latest import top_per_key
 from velolake.session import materialize, spread_groups
 
 TRIAL_VECTORS = 256
+TRIAL_PAIRS = 2_048
 
 _DISTANCES_PER_BLOCK = 4_000_000
+_NEAREST_FIRST = ["distance", "near"]
+
+
+@dataclass(frozen=True)
+class Index:
+    """Files of about ``file_size`` vectors, below a top level of at most ``top_size``.
+
+    How many files to search is measured at each level, not guessed: enough for a trial sample to
+    find ``recall`` of its true neighbours.
+    """
+
+    recall: float = 0.98
+    file_size: int = 256
+    top_size: int = 4_096
+
+    def search(
+        self, seekers: DataFrame, targets: DataFrame, count: int, level: int = 0
+    ) -> DataFrame:
+        """``count`` ``near`` targets of each ``seeker``. The targets must be among the seekers."""
+        if targets.count() <= self.top_size:
+            return _search_all(seekers, targets.toPandas(), count)
+        is_pivot = F.pmod(F.xxhash64("name", F.lit(level)), F.lit(self.file_size)) == 0
+        pivots = materialize(targets.where("turn = 1").where(is_pivot))
+        if pivots.isEmpty():
+            return self.search(seekers, targets, count, level + 1)
+
+        # Every file holds at least its pivot, so ``count`` files always yield enough neighbours.
+        width = max(_search_width(seekers, targets, pivots, count, self.recall), count)
+        probes = self.search(seekers, pivots, width, level + 1)
+        members = targets.select("name", F.lit(True).alias("is_target"))
+        entries = probes.selectExpr("seeker AS name", "near AS file", "place").join(
+            seekers.join(members, "name", "left").fillna({"is_target": False}), "name"
+        )
+
+        def search_file(file: pd.DataFrame) -> pd.DataFrame:
+            filed = file[file["is_target"] & (file["place"] == 1)]
+            return _matches(file, filed, count) if len(filed) else pd.DataFrame()
+
+        found = spread_groups(entries, "file").applyInPandas(search_file, _match_schema(seekers))
+        return top_per_key(found, ["seeker"], _NEAREST_FIRST, count, "place")
 
 
 def nearest_vectors(
-    rows: DataFrame, name: str, vector: str, count: int, recall: float = 0.98
+    rows: DataFrame, name: str, vector: str, count: int, index: Index = Index()
 ) -> DataFrame:
     """For each row, ``count`` near other rows with their ``place`` and exact ``distance``.
 
-    Vectors are filed under their nearest pivot and search the files of their closest few pivots.
-    How many is measured, not guessed: enough for a trial sample to find ``recall`` of its true
-    neighbours. Equal vectors search only once.
+    Of equal vectors only the first few are indexed, and the others share their answer.
     """
     rows = materialize(rows.select(F.col(name).alias("name"), F.col(vector).alias("vector")))
     filed = materialize(top_per_key(rows, ["vector"], ["name"], count + 1, "turn"))
-    distinct = filed.where("turn = 1")
-    pivots = _sample(distinct, math.isqrt(4 * distinct.count()) + count, seed=1)
-    # Every file holds at least its pivot, so this many files always yield enough neighbours.
-    width = max(_search_width(filed, pivots, count, recall), count + 1)
-
-    @F.pandas_udf("array<int>")
-    def closest_files(vectors: pd.Series) -> pd.Series:
-        return pd.Series(list(closest(np.stack(vectors), pivots, width)[0]))
-
-    def search_file(entries: pd.DataFrame) -> pd.DataFrame:
-        seekers, members = entries[entries["turn"] == 1], entries[entries["choice"] == 0]
-        if members.empty:
-            return pd.DataFrame()
-        found, distances = closest(
-            np.stack(seekers["vector"]), np.stack(members["vector"]), count + 1
-        )
-        return pd.DataFrame(
-            {
-                "seeker": seekers["name"].to_numpy().repeat(found.shape[1]),
-                "near": members["name"].to_numpy()[found.ravel()],
-                "distance": distances.ravel(),
-            }
-        )
-
-    name_type, order = rows.schema["name"].dataType.simpleString(), ["distance", "near"]
-    entries = filed.select("*", F.posexplode(closest_files("vector")).alias("choice", "file"))
-    candidates = spread_groups(entries.where("turn = 1 OR choice = 0"), "file").applyInPandas(
-        search_file, f"seeker {name_type}, near {name_type}, distance double"
-    )
-    best = top_per_key(candidates, ["seeker"], order, count + 1, "place")
-    seekers = lookup(rows, distinct.select("vector", F.col("name").alias("seeker")), "vector")
-    others = lookup(seekers, best, "seeker").where("name != near")
-    return top_per_key(others, ["name"], order, count, "place").select(
+    distinct = filed.where("turn = 1").select("vector", F.col("name").alias("seeker"))
+    best = index.search(filed, filed, count + 1)
+    others = lookup(lookup(rows, distinct, "vector"), best, "seeker").where("name != near")
+    return top_per_key(others, ["name"], _NEAREST_FIRST, count, "place").select(
         F.col("name").alias(name), "place", F.col("near").alias(f"near_{name}"), "distance"
     )
 
@@ -85,32 +100,64 @@ def closest(queries: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.nd
     return np.concatenate(indices), np.concatenate(distances)
 
 
-def _sample(rows: DataFrame, size: int, seed: int) -> np.ndarray:
-    """The vectors of ``size`` rows picked by hash, so the same ones on every run."""
-    picked = rows.orderBy(F.xxhash64("name", F.lit(seed))).limit(size).select("vector")
-    return np.array([row.vector for row in picked.collect()])
+def _match_schema(rows: DataFrame) -> str:
+    name_type = rows.schema["name"].dataType.simpleString()
+    return f"seeker {name_type}, near {name_type}, distance double, place int"
+
+
+def _matches(seekers: pd.DataFrame, targets: pd.DataFrame, count: int) -> pd.DataFrame:
+    found, distances = closest(np.stack(seekers["vector"]), np.stack(targets["vector"]), count)
+    return pd.DataFrame(
+        {
+            "seeker": seekers["name"].to_numpy().repeat(found.shape[1]),
+            "near": targets["name"].to_numpy()[found.ravel()],
+            "distance": distances.ravel(),
+            "place": np.tile(np.arange(found.shape[1]) + 1, len(found)),
+        }
+    )
+
+
+def _search_all(seekers: DataFrame, targets: pd.DataFrame, count: int) -> DataFrame:
+    """The exact answer for any number of seekers among a few targets."""
+    shared = seekers.sparkSession.sparkContext.broadcast(targets)
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (_matches(batch, shared.value, count) for batch in batches)
+
+    return seekers.mapInPandas(search, _match_schema(seekers))
+
+
+def _scan(seekers: pd.DataFrame, targets: DataFrame, count: int) -> DataFrame:
+    """The exact answer for a few seekers: each ``seeker`` beside its nearest targets."""
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (_matches(seekers, batch, count) for batch in batches)
+
+    found = targets.mapInPandas(search, _match_schema(targets))
+    best = top_per_key(found, ["seeker"], _NEAREST_FIRST, count, "place")
+    return best.selectExpr("seeker", "near AS name").join(targets, "name")
 
 
-def _search_width(filed: DataFrame, pivots: np.ndarray, count: int, recall: float) -> int:
-    """How many files the trial vectors must search to reach ``recall``, by one exact scan."""
-    trials = _sample(filed.where("turn = 1"), TRIAL_VECTORS, seed=2)
+def _search_width(
+    seekers: DataFrame, targets: DataFrame, pivots: DataFrame, count: int, recall: float
+) -> int:
+    """How many files trial vectors must search to reach ``recall``."""
+    trials = seekers.orderBy(F.xxhash64("name")).limit(TRIAL_VECTORS).toPandas()
+    truth = _scan(trials, targets, count).orderBy(F.xxhash64("seeker", "name"))
+    pairs = truth.limit(TRIAL_PAIRS).toPandas()
+    homes = _scan(pairs.drop_duplicates("name"), pivots, 1).toPandas()
+    origins = np.stack(trials.set_index("name")["vector"].loc[pairs["seeker"]])
+    goals = np.stack(homes.set_index("seeker")["vector"].loc[pairs["name"]])
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count_nearer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             vectors = np.stack(batch["vector"])
-            found, distances = closest(trials, vectors, count + 1)
-            yield pd.DataFrame(
-                {
-                    "trial": np.arange(len(trials)).repeat(found.shape[1]),
-                    "file": closest(vectors[found.ravel()], pivots, 1)[0].ravel(),
-                    "distance": distances.ravel(),
-                }
-            )
-
-    scanned = filed.select("vector").mapInPandas(scan, "trial int, file int, distance double")
-    truth = top_per_key(scanned, ["trial"], ["distance", "file"], count + 1, "place")
-    neighbours = np.array(truth.where("place > 1").select("trial", "file").collect())
-    if not len(neighbours):
-        return 1
-    choice_of_file = closest(trials, pivots, len(pivots))[0].argsort(axis=1)
-    return int(np.quantile(choice_of_file[tuple(neighbours.T)], recall, method="higher")) + 1
+            nearer = [
+                (((vectors - origin) ** 2).sum(axis=1) < ((goal - origin) ** 2).sum()).sum()
+                for origin, goal in zip(origins, goals, strict=True)
+            ]
+            yield pd.DataFrame({"pair": range(len(nearer)), "nearer": nearer})
+
+    counted = pivots.mapInPandas(count_nearer, "pair int, nearer bigint")
+    ahead = [nearer for _, nearer in counted.groupBy("pair").sum("nearer").collect()]
+    return int(np.quantile(ahead, recall, method="higher")) + 1
