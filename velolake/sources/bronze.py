@@ -42,17 +42,17 @@ def run_folders() -> dict[str, Column]:
 
 
 def stored_folders(runs: DataFrame, feed_folder: str) -> list[str]:
-    """The existing folders of the stamps in ``runs``; at most one per second of the calendar."""
-    spark = runs.sparkSession
+    """The existing folders from the first to the last stamp that ``runs`` has on each date."""
+    spark, folders = runs.sparkSession, run_folders()
     if not files.exists(spark, feed_folder):
         return []
-    stamps = runs.select(*run_folders().values()).distinct().collect()
-    wanted = {f"ingest_date={day}/run_id={stamp}" for day, stamp in stamps}
+    name = F.format_string("ingest_date=%s/run_id=%s", *folders.values())
+    spans = runs.groupBy(folders["ingest_date"]).agg(F.min(name), F.max(name))
     return [
         f"{feed_folder}/{folder}"
-        for day in sorted({day for day, _ in stamps})
+        for day, first, last in sorted(spans.collect())
         for folder in files.matching(spark, feed_folder, f"ingest_date={day}/run_id=*")
-        if folder in wanted
+        if first <= folder <= last
     ]
 
 
