@@ -66,6 +66,12 @@ def test_random_keys_of_every_class_are_found(spark):
     assert sum(("entropy", 2, 32) in row.spans for row in scanned) >= 0.97 * len(keys)
 
 
+def test_a_key_is_found_anywhere_inside_a_long_dull_string(spark):
+    texts = ["_" * at + RANDOM_KEY[:24] + "_" * 600 for at in range(480, 520)]
+    scanned = Scanner().scan(documents(spark, enumerate(texts)))
+    assert [spans for _, spans in rows_of(scanned)] == [[("entropy", 0, len(t))] for t in texts]
+
+
 def test_the_allow_list_suppresses_entropy_but_no_known_shape(spark):
     harmless = [f"sha256-{RANDOM_KEY}", f"{RANDOM_KEY}EXAMPLE", "theQuickBrownFoxJumpsOverLazyDogs"]
     docs = documents(spark, enumerate([*harmless, prose(0, 500), "password=example123"]))
@@ -77,11 +83,11 @@ def test_the_allow_list_suppresses_entropy_but_no_known_shape(spark):
 
 
 def test_redaction_merges_overlaps_and_changes_nothing_else(spark):
-    rows = [(1, f'😀 token = "{"0f3a9c1e" * 5}" and {RANDOM_KEY}'), (2, f"{RANDOM_KEY} é")]
+    rows = [(1, f'😀 token = "{"0f3a9c1e" * 5}" and {RANDOM_KEY}'), (2, f"{RANDOM_KEY}\ufeffé")]
     untouched = [(3, None), (4, ""), (None, prose(0, 50))]
     docs = documents(spark, rows + untouched)
     redacted = Scanner().redact(docs, "#")
-    expected = [(1, '😀 #" and #'), (2, "# é"), *untouched]
+    expected = [(1, '😀 #" and #'), (2, "#\ufeffé"), *untouched]
     assert rows_of(redacted, "doc_id", "text") == in_order(expected)
     assert redacted.columns == docs.columns
 

@@ -1,5 +1,6 @@
 """Finding and masking credentials: known shapes by pattern, unknown ones by their entropy."""
 
+import codecs
 import math
 import operator
 import re
@@ -68,6 +69,7 @@ ALLOW_LIST = (
 
 # Entropy sums are kept as whole numbers of this part of a bit, so a long slide cannot drift.
 _BIT = 2**30
+_STRETCH = 512
 
 
 @dataclass(frozen=True)
@@ -131,10 +133,7 @@ class Scanner:
             value = match.value
             allowed = (F.when(value.rlike(pattern), False) for pattern in self.allow_list)
             judged = (
-                F.when(
-                    value.rlike(f"^{_any_of(entry.alphabet)}++$"),
-                    F.coalesce(peak_entropy(value, entry) >= entry.min_bits, F.lit(False)),
-                )
+                F.when(value.rlike(f"^{_any_of(entry.alphabet)}++$"), _reaches_bar(value, entry))
                 for entry in self.classes
             )
             return F.coalesce(*allowed, *judged)
@@ -178,6 +177,13 @@ def peak_entropy(value: Column, character_class: CharacterClass) -> Column:
     return math.log2(window) - let(numbered, least_sum) / (window * _BIT)
 
 
+def _reaches_bar(value: Column, entry: CharacterClass) -> Column:
+    """Whether any window does. A long string is read in overlapping stretches, to the first hit."""
+    overlapping = f"(?=(.{{{entry.window},{_STRETCH + entry.window - 1}}})).{{1,{_STRETCH}}}"
+    stretches = F.regexp_extract_all(value, F.lit(overlapping))
+    return F.exists(stretches, lambda stretch: peak_entropy(stretch, entry) >= entry.min_bits)
+
+
 def _window_state(seen: Column, counts: Column, total: Column, least: Column) -> Column:
     return F.struct(
         seen.alias("seen"),
@@ -224,21 +230,25 @@ def _matches(text: Column, pattern: str) -> Column:
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:
-    """``text`` with one ``mask`` for each stretch that the sorted ``spans`` cover."""
+    """``text`` with one ``mask`` for each stretch that the sorted ``spans`` cover.
+
+    The text is cut in UTF-32, where a position is found without counting from the start.
+    """
 
-    def rebuilt(characters: Column, reaches: Column) -> Column:
+    def rebuilt(wide: Column, reaches: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            piece = wide.substr(4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
         def up_to(span: Column, at: Column) -> Column:
             reached = F.coalesce(F.get(reaches, at - 1), F.lit(0))
             opens_stretch = (at == 0) | (span.start > reached)
             return F.when(opens_stretch, F.concat(between(reached, span.start), F.lit(mask)))
 
-        rest = between(F.array_max(reaches), F.size(characters))
+        rest = between(F.array_max(reaches), F.length(text))
         return F.concat_ws("", F.transform(spans, up_to), rest)
 
-    def with_reaches(characters: Column) -> Column:
-        return let(running(spans.end, F.greatest), lambda reaches: rebuilt(characters, reaches))
+    def with_reaches(wide: Column) -> Column:
+        return let(running(spans.end, F.greatest), lambda reaches: rebuilt(wide, reaches))
 
-    return F.when(F.size(spans) > 0, let(F.split(text, ""), with_reaches)).otherwise(text)
+    return F.when(F.size(spans) > 0, let(F.encode(text, "UTF-32"), with_reaches)).otherwise(text)
