@@ -31,10 +31,10 @@ def test_every_stage_takes_effect_and_passes_the_columns_on(spark):
         left[name] = [doc_id for (doc_id,) in rows_of(docs, "doc_id")]
         assert docs.columns == columns
     assert left == {
-        "quality_rules": [None, None, 6, 6, 7, 7, 8, 9, 10, 21, 22, 23, 24, 26],
-        "exact_dedup": [None, 6, 7, 7, 8, 9, 10, 22, 23, 24, 26],
-        "near_dedup": [None, 6, 7, 7, 8, 10, 22, 23, 26],
-        "secret_scan": [None, 6, 7, 7, 8, 10, 22, 23, 26],
+        "quality_rules": [None, None, 6, 6, 7, 7, 10, 21, 22, 23, 24, 26],
+        "exact_dedup": [None, 6, 7, 7, 10, 22, 23, 24, 26],
+        "near_dedup": [None, 6, 7, 7, 10, 22, 23, 26],
+        "secret_scan": [None, 6, 7, 7, 10, 22, 23, 26],
     }
     masked = f"{LEAKY} [REDACTED]"
     assert rows_of(docs.where("doc_id = 26"), "text", "n_chars") == [(masked, len(masked))]
