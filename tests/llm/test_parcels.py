@@ -21,12 +21,12 @@ def test_columns_survive_packing(rows, is_sorted):
     assert np.array_equal(unpack(pack(*columns)), columns)
 
 
-@pytest.mark.parametrize(("shards", "width"), [(3, 0), (3_000, 2)])
-def test_rows_arrive_alike_in_packed_and_in_plain_parcels(shards, width):
+@pytest.mark.parametrize(("shards", "is_plain"), [(3, False), (3_000, True)])
+def test_rows_arrive_alike_in_packed_and_in_plain_parcels(shards, is_plain):
     values = np.random.default_rng(0).integers(0, 2**64, 5_000, np.uint64)
     parcels = split(values % shards, 0, 7, values % shards, values)
     senders, addresses, received = Delivery(0, 0, parcels).rows()
-    assert set(parcels["width"].to_pylist()) == {width} and set(senders) == {7}
+    assert set(parcels["is_plain"].to_pylist()) == {is_plain} and set(senders) == {7}
     assert parcels["address"].to_pylist() == sorted(set(addresses))
     assert received.tolist() == sorted(values.tolist(), key=lambda value: value % shards)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import documents, in_order, odd_rows, prose, words_of
 from tests.support.compare import rows_of
 from velolake.llm.kneser_ney import FALLBACK_DISCOUNTS, TrigramModel
+from velolake.llm.perplexity import perplexities
 from velolake.llm.quality_classifier import classify
 
 TRUSTED = [prose(seed, 60, "ka lo mi ne su") for seed in range(200, 400)] + [None, "", "ka"] * 2
@@ -85,7 +86,7 @@ def test_perplexities_match_the_textbook(spark, model, block_bytes):
     rows += enumerate(TRUSTED[100:], 100)
     textbook = Textbook(TRUSTED)
     expected = in_order((n, len(words_of(text)), textbook.perplexity(text)) for n, text in rows)
-    scores = model.score(in_language(documents(spark, rows)), block_bytes)
+    scores = perplexities(in_language(documents(spark, rows)), model, block_bytes)
     found = rows_of(scores, "doc_id", "n_words", "perplexity")
     assert [row[:2] for row in found] == [row[:2] for row in expected]
     assert [row[2] for row in found] == pytest.approx([row[2] for row in expected], rel=2e-4)

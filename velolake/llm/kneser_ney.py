@@ -1,92 +1,69 @@
 """An interpolated modified Kneser-Ney trigram model whose counts stay sharded on the cluster.
 
 The estimates are those of Chen and Goodman, "An Empirical Study of Smoothing Techniques" (1998).
-
-To predict w after u and v takes only counts that have v in the middle. The counts are therefore
-grouped by v, and a trigram is scored by a single join. A frequent v has its trigrams split further
-by u, and a shard that still draws much of the traffic is served from several copies.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velolake.functions.aggregates import total
 from velolake.llm import parcels
-from velolake.llm.blocks import (
-    BLOCK_BYTES,
-    Words,
-    arrow_text,
-    mix,
-    offsets_of,
-    run_offsets,
-    summed_by,
-    text_blocks,
+from velolake.llm.blocks import BLOCK_BYTES, Words, arrow_text, run_offsets, summed_by
+from velolake.llm.parcels import PARCELS, Delivery
+from velolake.llm.trigrams import (
+    BEGIN,
+    MOST_WORDS,
+    Codebook,
+    bigrams_in,
+    ids_in,
+    keys_of,
+    predicted_in,
 )
-from velolake.llm.parcels import PARCELS, Delivery, unpack
-
-BEGIN, END, UNKNOWN = range(3)
 
-# Word ids have 16 bits, so the trigram v, u, w and the place of its text in a block fit one number.
-MOST_WORDS = 2**16 - 3
-_ID_MASK = 2**16 - 1
+# The kinds of parcel that hold counts.
+BIGRAMS, TRIGRAMS = range(2)
 
 SHARD_TOKENS = 750_000
 
 # For an order whose counts are too few or too odd to estimate discounts from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# Surprisal is summed in whole parts of a nat, so that no result depends on the order of the sum.
-_NAT = 4096
-
-_BIGRAMS, _TRIGRAMS, _MANIFEST, _QUESTIONS, _ANSWERS = range(5)
-_SHARDS = f"{PARCELS}, tokens bigint, counts_of_counts array<bigint>"
-
 
 @dataclass(frozen=True)
-class _Codebook:
-    """The ids of the words, and for each group of middle words its first shard, then the end."""
+class Counts:
+    """The n-grams of one length: a stored parcel per address, and their ``discounts``.
 
-    words: pa.Array
-    first_shards: np.ndarray
+    ``tokens`` holds the sum of the counts at each address.
+    """
 
-    @property
-    def groups(self) -> int:
-        return len(self.first_shards) - 1
+    shards: DataFrame
+    tokens: np.ndarray
+    discounts: np.ndarray
 
-    @property
-    def shards(self) -> int:
-        return int(self.first_shards[-1])
-
-    def shard_of(self, trigrams: np.ndarray) -> np.ndarray:
-        group = (trigrams >> 32) % self.groups
-        splits = np.diff(self.first_shards).astype(np.uint64)
-        return self.first_shards[group] + (mix(trigrams >> 16) % splits[group]).astype(np.int64)
-
-    def trigrams(self, words: Words) -> np.ndarray:
-        """A key for every word and for the end of every text, in reading order."""
-        known = pc.add(pc.index_in(_plain(words.vocabulary), self.words), UNKNOWN + 1)
-        ids = known.fill_null(UNKNOWN).to_numpy().astype(np.uint64)[words.index]
-        middle = np.insert(ids, words.offsets[:-1], BEGIN)
-        first = np.where(middle == BEGIN, middle, np.roll(middle, 1))
-        return middle << 32 | first << 16 | np.insert(ids, words.offsets[1:], END)
+    @classmethod
+    def summed(cls, partial_counts: DataFrame, addresses: int) -> "Counts":
+        """From any number of parcels of word ids and counts."""
+        schema = f"{PARCELS}, tokens bigint, counts_of_counts array<bigint>"
+        merged = parcels.settle(parcels.by_address(partial_counts, _merge, schema, addresses))
+        sizes, tokens = merged.select("address", "tokens").toArrow(), np.zeros(addresses)
+        tokens[sizes["address"].to_numpy()] = sizes["tokens"].to_numpy()
+        seen = merged.agg(*(total(F.get("counts_of_counts", at)) for at in range(4))).first()
+        return cls(merged.drop("tokens", "counts_of_counts"), tokens, _discounts(seen))
 
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """The bigram and trigram counts as tables of shards, and what the vocabulary's size bounds."""
+    """The sharded bigram and trigram counts, and the parts that the vocabulary's size bounds."""
 
-    codebook: _Codebook
+    codebook: Codebook
     unigram_chances: np.ndarray
-    bigrams: DataFrame
-    trigrams: DataFrame
-    rare_words: int
+    bigrams: Counts
+    trigrams: Counts
 
     @classmethod
     def fit(
@@ -99,92 +76,29 @@ class TrigramModel:
         word, and each of them has an equal part of its probability.
         """
         texts = trusted.select(arrow_text())
-        codebook, rare_words = _build_codebook(texts, most_words, shard_tokens)
+        codebook = Codebook.of(texts, most_words, shard_tokens)
 
         def count_trigrams(number: int, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             all_keys = codebook.trigrams(Words.between_spaces(block["text"]))
             keys, counts = np.unique(all_keys, return_counts=True)
-            yield parcels.split(codebook.shard_of(keys), _TRIGRAMS, number, *_fields(keys), counts)
+            yield parcels.split(codebook.shard_of(keys), TRIGRAMS, number, *ids_in(keys), counts)
 
-        def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for keys, counts in _stored_counts(batches):
+        def count_continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for keys, counts in _stored(batches):
                 # Nothing precedes the start of a text, so its bigrams keep their plain counts.
-                weights = np.where(keys >> 32 == BEGIN, counts, 1)
-                keys, counts = summed_by(_bigrams_in(keys), weights)
+                keys, counts = summed_by(bigrams_in(keys), np.where(keys >> 32 == BEGIN, counts, 1))
                 groups = (keys >> 16) % codebook.groups
-                yield parcels.split(groups, _BIGRAMS, 0, *_fields(keys), counts)
+                yield parcels.split(groups, BIGRAMS, 0, *ids_in(keys), counts)
 
-        trigrams = _merged(parcels.from_blocks(texts, count_trigrams, BLOCK_BYTES), codebook.shards)
-        bigrams = _merged(trigrams.mapInArrow(count_bigrams, PARCELS), codebook.groups)
-        return cls(codebook, _unigram_chances(bigrams, codebook), bigrams, trigrams, rare_words)
+        counted = parcels.from_blocks(texts, count_trigrams, BLOCK_BYTES)
+        trigrams = Counts.summed(counted, codebook.shards)
+        continued = trigrams.shards.mapInArrow(count_continuations, PARCELS)
+        bigrams = Counts.summed(continued, codebook.groups)
+        return cls(codebook, _unigram_chances(bigrams.shards, codebook.ids), bigrams, trigrams)
 
-    def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-        """Per row: ``doc_id``, ``lang``, ``n_words`` and the ``perplexity`` of its whole text.
 
-        The end of the text counts as a word, so a null or empty text has a perplexity too.
-        """
-        texts = docs.select(
-            F.col("doc_id").cast("bigint"), F.col("lang").cast("string"), arrow_text()
-        )
-        codebook, unigram_chances = self.codebook, self.unigram_chances
-        discounts = {_BIGRAMS: _discounts_of(self.bigrams), _TRIGRAMS: _discounts_of(self.trigrams)}
-        spelling_cost = math.log(max(self.rare_words, 1))
-        blocks = parcels.block_count(texts, block_bytes)
-        first_copies = offsets_of(self._copies(blocks))
-
-        def ask(number: int, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            words = Words.between_spaces(block["text"])
-            places = np.repeat(np.arange(len(block), dtype=np.uint64), words.lengths + 1)
-            asked = np.sort(codebook.trigrams(words) << 16 | places)
-            copy_of = first_copies[:-1] + number % np.diff(first_copies)
-            addresses = copy_of[codebook.shard_of(asked >> 16)]
-            columns = (*_fields(asked >> 16), asked.astype(np.uint16))
-            yield parcels.split(addresses, _QUESTIONS, number, *columns)
-            manifest = block.drop_columns("text").append_column("n_words", pa.array(words.lengths))
-            yield parcels.manifest(copy_of[number % len(copy_of)], _MANIFEST, number, manifest)
-
-        def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            borders = {_BIGRAMS: first_copies[codebook.first_shards], _TRIGRAMS: first_copies}
-            for stored in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-                kind, home = stored["kind"][0].as_py(), stored["address"][0].as_py()
-                for address in range(*borders[kind][home : home + 2]):
-                    yield stored.set_column(0, "address", pa.array([address]))
-
-        def answer(address: int, arrivals: Iterator[Delivery]) -> Iterator[pa.RecordBatch]:
-            orders = {}
-            for delivery in arrivals:
-                if delivery.kind == _MANIFEST:
-                    yield delivery.returned()
-                    continue
-                senders, *columns = delivery.rows()
-                keys, values = _keyed(*columns)
-                if delivery.kind != _QUESTIONS:
-                    orders[delivery.kind] = _Order(keys, values, discounts[delivery.kind])
-                    continue
-                words, grams = keys & _ID_MASK, {_BIGRAMS: _bigrams_in(keys), _TRIGRAMS: keys}
-                chances = unigram_chances[words]
-                for length, order in orders.items():
-                    chances = order.interpolate(grams[length], chances)
-                surprisals = spelling_cost * (words == UNKNOWN) - np.log(chances)
-                yield _answers(address, senders, values.astype(np.int64), surprisals)
-
-        counts = self.bigrams.union(self.trigrams).drop("tokens", "counts_of_counts")
-        questions = parcels.from_blocks(texts, ask, block_bytes)
-        joined = questions.union(counts.mapInArrow(serve, PARCELS))
-        answers = parcels.by_address(joined, answer, PARCELS, int(first_copies[-1]))
-        schema = "doc_id bigint, lang string, n_words bigint, perplexity double"
-        return parcels.by_address(answers, _perplexities, schema, blocks)
-
-    def _copies(self, blocks: int) -> np.ndarray:
-        """How many copies of each shard leave each with the questions of two blocks at most."""
-        sizes = self.trigrams.select("address", "tokens").toArrow()
-        tokens = np.ones(self.codebook.shards)
-        tokens[sizes["address"].to_numpy()] += sizes["tokens"].to_numpy()
-        return np.maximum(1, np.rint(blocks / 2 * tokens / tokens.sum())).astype(np.int64)
-
-
-class _Order:
-    """The sorted n-grams of one length in one shard. A key's low 16 bits are the predicted word."""
+class Shard:
+    """The sorted n-grams of one length at one address, ready to be asked."""
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
         starts = run_offsets(keys >> 16)[:-1]
@@ -207,82 +121,30 @@ def _find(ordered: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return places, ordered[places] == keys
 
 
-def _plain(words: pa.Array) -> pa.Array:
-    return pc.replace_substring_regex(pc.utf8_lower(words), r'^["(]|[.,;:!?")]$', "")
-
-
-def _fields(keys: np.ndarray) -> list[np.ndarray]:
-    """The word ids inside ``keys``, which compress far better apart."""
-    return [(keys >> shift).astype(np.uint16) for shift in (32, 16, 0)]
-
-
-def _keyed(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The keys that the three columns of ``_fields`` stand for, and the column after those."""
-    high, middle, low, values = columns
-    return high << 32 | middle << 16 | low, values
-
-
-def _bigrams_in(trigrams: np.ndarray) -> np.ndarray:
-    return (trigrams >> 32 << 16) | (trigrams & _ID_MASK)
-
-
-def _stored_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return (_keyed(*unpack(stored.as_py())) for batch in batches for stored in batch["payload"])
+def _stored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for payload in batch["payload"]:
+            *ids, counts = parcels.unpack(payload.as_py())
+            yield keys_of(*ids), counts
 
 
-def _build_codebook(texts: DataFrame, most_words: int, shard_tokens: int) -> tuple[_Codebook, int]:
-    """The codebook, and the number of different words that it leaves unknown."""
-    if not 0 < most_words <= MOST_WORDS:
-        raise ValueError(f"most_words must lie between 1 and {MOST_WORDS}")
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            words = Words.between_spaces(block["text"])
-            plain = _plain(words.vocabulary)
-            yield pa.record_batch({"word": plain, "uses": words.counts})
-            yield pa.record_batch({"word": pa.nulls(1, plain.type), "uses": [len(block)]})
-
-    counted = texts.mapInArrow(count_words, "word string, uses bigint")
-    counts = parcels.settle(counted.groupBy("word").agg(F.sum("uses").alias("uses")))
-    distinct, tokens, beginnings = counts.agg(
-        F.count("word"), total(F.col("uses")), total(F.when(F.isnull("word"), F.col("uses")))
-    ).first()
-    repeated = counts.where("word IS NOT NULL AND uses > 1")
-    common = repeated.orderBy(F.desc("uses"), "word").limit(most_words).toArrow()
-
-    uses = common["uses"].to_numpy()
-    uses = np.concatenate([[beginnings, 0, tokens - beginnings - uses.sum()], uses])
-    # Frequent words hold about half of any text and get shards of their own on top of these.
-    groups = min(tokens // (2 * shard_tokens) + 1, len(uses))
-    splits = np.maximum(1, np.rint(np.bincount(np.arange(len(uses)) % groups, uses) / shard_tokens))
-    words = pa.array(common["word"].to_pylist(), pa.string())
-    return _Codebook(words, offsets_of(splits)), distinct - len(words)
-
-
-def _merged(partial_counts: DataFrame, tasks: int) -> DataFrame:
-    """One stored row per address, with the sums of its parcels' counts."""
-
-    def merge(address: int, arrivals: Iterator[Delivery]) -> Iterator[pa.RecordBatch]:
-        held, waiting = [], 0
-        for delivery in arrivals:
-            held.append(_keyed(*delivery.rows()[1:]))
-            if (waiting := waiting + len(held[-1][0])) > SHARD_TOKENS:
-                held, waiting = [summed_by(*map(np.concatenate, zip(*held)))], 0
-        keys, counts = summed_by(*map(np.concatenate, zip(*held)))
-        yield (
-            parcels.whole(address, delivery.kind, 0, *_fields(keys), counts)
-            .append_column("tokens", pa.array([int(counts.sum())]))
-            .append_column("counts_of_counts", pa.array([_counts_of_counts(counts)]))
-        )
-
-    return parcels.settle(parcels.by_address(partial_counts, merge, _SHARDS, tasks))
+def _merge(address: int, arrivals: Iterator[Delivery]) -> Iterator[pa.RecordBatch]:
+    keys = counts = np.empty(0, np.uint64)
+    for delivery in arrivals:
+        _, *ids, more = delivery.rows()
+        keys, counts = summed_by(np.append(keys, keys_of(*ids)), np.append(counts, more))
+    yield (
+        parcels.whole(address, delivery.kind, 0, *ids_in(keys), counts)
+        .append_column("tokens", pa.array([int(counts.sum())]))
+        .append_column("counts_of_counts", pa.array([_counts_of_counts(counts)]))
+    )
 
 
 def _counts_of_counts(counts: np.ndarray) -> list[int]:
     return [int(np.count_nonzero(counts == times)) for times in (1, 2, 3, 4)]
 
 
-def _discounts(counts_of_counts: list[int]) -> np.ndarray:
+def _discounts(counts_of_counts: Sequence[int]) -> np.ndarray:
     """What is withheld from a count of 0, of 1, of 2, and of 3 or more."""
     if all(counts_of_counts):
         seen, times = np.array(counts_of_counts), np.arange(1, 4)
@@ -292,44 +154,21 @@ def _discounts(counts_of_counts: list[int]) -> np.ndarray:
     return np.array([0, *FALLBACK_DISCOUNTS])
 
 
-def _discounts_of(shards: DataFrame) -> np.ndarray:
-    sums = (total(F.get("counts_of_counts", times)) for times in range(4))
-    return _discounts(list(shards.agg(*sums).first()))
-
-
-def _unigram_chances(bigrams: DataFrame, codebook: _Codebook) -> np.ndarray:
+def _unigram_chances(bigrams: DataFrame, ids: int) -> np.ndarray:
     """By word id, from the number of different words that each follows and a uniform floor."""
 
     def count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, _ in _stored_counts(batches):
-            words, contexts = np.unique((keys & _ID_MASK).astype(np.int64), return_counts=True)
-            yield pa.record_batch({"word": words, "contexts": contexts})
+        for keys, _ in _stored(batches):
+            words, contexts = np.unique(predicted_in(keys), return_counts=True)
+            yield pa.record_batch({"word": words.astype(np.int64), "contexts": contexts})
 
     counted = bigrams.mapInArrow(count_contexts, "word bigint, contexts bigint")
     words, contexts = counted.groupBy("word").sum("contexts").toArrow().columns
-    counts = np.zeros(UNKNOWN + 1 + len(codebook.words), np.int64)
+    counts = np.zeros(ids, np.int64)
     counts[words.to_numpy()] = contexts.to_numpy()
-    uniform = np.full(len(counts), 1 / (len(counts) - 1))
+    # The beginning of a text is the one id that is never predicted.
+    uniform = np.full(ids, 1 / (ids - 1))
     if not counts.any():
         return uniform
     withheld = _discounts(_counts_of_counts(counts))[np.minimum(counts, 3)]
     return (counts - withheld + withheld.sum() * uniform) / counts.sum()
-
-
-def _answers(
-    shard: int, blocks: np.ndarray, places: np.ndarray, surprisals: np.ndarray
-) -> pa.RecordBatch:
-    """For each block, whose rows lie together, the sum of the surprisals of each of its texts."""
-    offsets = run_offsets(blocks)
-    turns = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    texts, sums = summed_by(turns << 16 | places, np.rint(_NAT * surprisals).astype(np.int64))
-    return parcels.split(blocks[offsets[texts >> 16]], _ANSWERS, shard, texts & _ID_MASK, sums)
-
-
-def _perplexities(_: int, arrivals: Iterator[Delivery]) -> Iterator[pa.RecordBatch]:
-    documents = next(arrivals).documents()
-    surprisal = np.zeros(len(documents), np.uint64)
-    for delivery in arrivals:
-        np.add.at(surprisal, *delivery.rows()[1:])
-    per_word = surprisal / _NAT / (documents["n_words"].to_numpy() + 1)
-    yield documents.append_column("perplexity", pa.array(np.exp(per_word)))

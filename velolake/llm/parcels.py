@@ -14,7 +14,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -24,12 +23,13 @@ from velolake.functions.aggregates import total
 from velolake.llm.blocks import offsets_of, run_offsets, text_blocks
 from velolake.session import materialize, shuffle_partitions
 
-# ``width`` is the number of columns in a plain payload, and 0 in any other.
-PARCELS = "address bigint, kind bigint, sender bigint, width bigint, payload binary"
+PARCELS = """
+    address bigint, kind bigint, sender bigint, rows bigint, is_plain boolean, payload binary
+"""
 
 _NUMBER = np.dtype("<u8")
 _PACKED_FROM_ROWS = 64
-_DELIVERY_BYTES = 2**20
+_DELIVERY_ROWS = 2**19
 
 # A prime, so that block numbers spread over any number of partitions.
 _BLOCKS_PER_TASK = 1_000_003
@@ -38,7 +38,7 @@ _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Delivery(NamedTuple):
-    """About a megabyte of the ``parcels`` of one ``kind`` for one ``address``."""
+    """The ``parcels`` of one ``kind`` for one ``address``, some half a million rows at a time."""
 
     address: int
     kind: int
@@ -46,13 +46,11 @@ class Delivery(NamedTuple):
 
     def rows(self) -> list[np.ndarray]:
         """The sender of each row that was sent, and then the rows' columns."""
-        payloads, width = self.parcels["payload"], self.parcels["width"][0].as_py()
-        if width:
-            counts = pc.binary_length(payloads).to_numpy() // (width * _NUMBER.itemsize)
-            columns = np.frombuffer(b"".join(payloads.to_pylist()), _NUMBER).reshape(-1, width).T
+        payloads, counts = self.parcels["payload"].to_pylist(), self.parcels["rows"].to_numpy()
+        if self.parcels["is_plain"][0].as_py():
+            columns = np.frombuffer(b"".join(payloads), _NUMBER).reshape(counts.sum(), -1).T
         else:
-            parts = [unpack(payload) for payload in payloads.to_pylist()]
-            counts, columns = [len(part[0]) for part in parts], map(np.concatenate, zip(*parts))
+            columns = map(np.concatenate, zip(*map(unpack, payloads)))
         return [np.repeat(self.parcels["sender"].to_numpy(), counts), *columns]
 
     def documents(self) -> pa.RecordBatch:
@@ -99,13 +97,13 @@ def by_address(
 
     There are ``tasks``, or as many as the session has shuffle partitions if that is fewer.
     """
-    order = ("address", "kind", "width")
+    order = ("address", "kind", "is_plain")
     tasks = min(tasks, shuffle_partitions(parcels.sparkSession))
 
     def deliveries(batch: pa.RecordBatch) -> Iterator[Delivery]:
-        addresses, kinds, widths = (batch[name].to_numpy() for name in order)
-        portions = offsets_of(pc.binary_length(batch["payload"]))[:-1] // _DELIVERY_BYTES
-        for start, end in pairwise(run_offsets(addresses, kinds, widths, portions)):
+        addresses, kinds, forms = (np.asarray(batch[name]) for name in order)
+        portions = offsets_of(batch["rows"].to_numpy())[:-1] // _DELIVERY_ROWS
+        for start, end in pairwise(run_offsets(addresses, kinds, forms, portions)):
             yield Delivery(int(addresses[start]), int(kinds[start]), batch[start:end])
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,12 +134,12 @@ def manifest(address: int, kind: int, sender: int, documents: pa.RecordBatch) ->
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, documents.schema) as writer:
         writer.write_batch(documents)
-    return _addressed([address], kind, sender, 0, [sink.getvalue().to_pybytes()])
+    return _addressed([address], kind, sender, [len(documents)], [sink.getvalue().to_pybytes()])
 
 
 def whole(address: int, kind: int, sender: int, *columns: np.ndarray) -> pa.RecordBatch:
     """One parcel that holds all rows of ``columns``."""
-    return _addressed([address], kind, sender, 0, [pack(*columns)])
+    return _addressed([address], kind, sender, [len(columns[0])], [pack(*columns)])
 
 
 def split(addresses: np.ndarray, kind: int, sender: int, *columns: np.ndarray) -> pa.RecordBatch:
@@ -153,11 +151,11 @@ def split(addresses: np.ndarray, kind: int, sender: int, *columns: np.ndarray) -
     table = np.stack([column[order].astype(_NUMBER) for column in columns])
     if len(order) >= _PACKED_FROM_ROWS * len(distinct):
         packed = [pack(*table[:, start:end]) for start, end in pairwise(offsets)]
-        return _addressed(distinct, kind, sender, 0, packed)
+        return _addressed(distinct, kind, sender, np.diff(offsets), packed)
     borders = (offsets * len(columns) * _NUMBER.itemsize).astype(np.int32)
     buffers = [None, pa.py_buffer(borders), pa.py_buffer(table.T.tobytes())]
     plain = pa.Array.from_buffers(pa.binary(), len(distinct), buffers)
-    return _addressed(distinct, kind, sender, len(columns), plain)
+    return _addressed(distinct, kind, sender, np.diff(offsets), plain, is_plain=True)
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -200,13 +198,20 @@ def unpack(payload: bytes) -> list[np.ndarray]:
 
 
 def _addressed(
-    addresses: Sequence[int], kind: int, sender: int, width: int, payloads: Sequence[bytes]
+    addresses: Sequence[int],
+    kind: int,
+    sender: int,
+    rows: Sequence[int],
+    payloads: Sequence[bytes],
+    is_plain: bool = False,
 ) -> pa.RecordBatch:
-    labels = {"kind": kind, "sender": sender, "width": width}
     return pa.record_batch(
         {
             "address": np.asarray(addresses, np.int64),
-            **{name: np.full(len(addresses), value, np.int64) for name, value in labels.items()},
+            "kind": np.full(len(rows), kind),
+            "sender": np.full(len(rows), sender),
+            "rows": np.asarray(rows, np.int64),
+            "is_plain": np.full(len(rows), is_plain),
             "payload": pa.array(payloads, pa.binary()),
         }
     )

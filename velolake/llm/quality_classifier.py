@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from velolake.llm.kneser_ney import TrigramModel
 from velolake.llm.parcels import settle
+from velolake.llm.perplexity import perplexities
 from velolake.operators.joins import lookup
 
 # Perplexities within a thousandth of each other rank alike, which bounds a language's histogram.
@@ -25,7 +26,7 @@ def classify(docs: DataFrame, model: TrigramModel, keep_quantile: float = 0.9) -
     ignored, and an empty table gives an empty result. A model of no text keeps everything.
     """
     cell = F.struct("lang", F.floor(F.log("perplexity") * _BINS_PER_NAT).alias("bin"))
-    scores = settle(model.score(docs).withColumn("cell", cell))
+    scores = settle(perplexities(docs, model).withColumn("cell", cell))
     language = Window.partitionBy("cell.lang")
     below = F.sum("count").over(language.orderBy("cell.bin")) - F.col("count")
     quantiles = (
