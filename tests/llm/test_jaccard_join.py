@@ -77,7 +77,7 @@ def test_the_threshold_itself_links_and_one_whole_row_of_a_group_stays(spark):
 
 @pytest.fixture
 def compared(monkeypatch):
-    """The number of pairs that reach the further filters, round by round."""
+    """The number of pairs that reach the further filters, pass by pass."""
     counts, verified = [], JaccardJoin._verified
 
     def counting(self, pairs, sets):

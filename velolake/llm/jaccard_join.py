@@ -28,7 +28,7 @@ from velolake.session import materialize
 _BUCKET_SHARD_ROWS = 2_000
 _TILES = 256
 
-# The partners that a set gets per bucket in the first round, and their growth from round to round.
+# The partners that a set gets per bucket in the first pass, and their growth from pass to pass.
 _FIRST_PARTNERS = 16
 _PARTNER_GROWTH = 8
 
@@ -63,7 +63,7 @@ class JaccardJoin:
         A group of near copies is never expanded into its pairs. Each set is first compared with
         the most typical set of each of its buckets. After that only sets that share a bucket and
         are still in different components are compared: with a few partners each at first, then with
-        ever more, and in the last round with all. No link that could join two components is lost.
+        ever more, and in the last pass with all. No link that could join two components is lost.
         """
         members, sets = self._sets(docs)
         entries = self._entries(sets)

@@ -21,6 +21,9 @@ from velolake.llm.parcels import settle
 BEGIN, END, UNKNOWN = range(3)
 MOST_WORDS = 2**16 - 3
 
+# Anything longer is always a rare word, which bounds the codebook in bytes too.
+_LONGEST_WORD = 100
+
 
 @dataclass(frozen=True)
 class Codebook:
@@ -43,7 +46,7 @@ class Codebook:
         distinct, tokens, beginnings = counts.agg(
             F.count("word"), total(F.col("uses")), total(F.when(F.isnull("word"), F.col("uses")))
         ).first()
-        repeated = counts.where("word IS NOT NULL AND uses > 1")
+        repeated = counts.where((F.length("word") <= _LONGEST_WORD) & (F.col("uses") > 1))
         common = repeated.orderBy(F.desc("uses"), "word").limit(most_words).toArrow()
 
         uses = common["uses"].to_numpy()
