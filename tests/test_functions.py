@@ -134,3 +134,15 @@ def test_audit_time_is_utc_and_the_same_for_all_rows(spark):
     ((given, current),) = stamps.distinct().collect()
     assert given == datetime(2024, 6, 1, 10)
     assert abs(current.replace(tzinfo=UTC) - datetime.now(UTC)) < timedelta(minutes=5)
+
+
+def test_several_hour_buckets_fit_in_one_select(check):
+    def span(start, end):
+        return F.struct(times.hour_bucket(start), times.hour_bucket(end), times.next_hour(end))
+
+    before_1970, noon = datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(2024, 10, 27, 12)
+    cases = {
+        (before_1970, noon): (datetime(1969, 12, 31, 23), noon, noon + timedelta(hours=1)),
+        (noon, None): (noon, None, None),
+    }
+    check(span, "start timestamp_ntz, end timestamp_ntz", cases)
