@@ -3,16 +3,18 @@
 The approach is that of Wenzek et al., "CCNet" (2020).
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velolake.llm.kneser_ney import TrigramModel
 from velolake.llm.parcels import settle
 from velolake.llm.perplexity import perplexities
 from velolake.operators.joins import lookup
+from velolake.operators.sequences import with_running_total
 
 # Perplexities within a thousandth of each other rank alike, which bounds a language's histogram.
 _BINS_PER_NAT = 1000
+_BINS_PER_BAND = 128
 
 
 def classify(docs: DataFrame, model: TrigramModel, keep_quantile: float = 0.9) -> DataFrame:
@@ -27,12 +29,10 @@ def classify(docs: DataFrame, model: TrigramModel, keep_quantile: float = 0.9) -
     """
     cell = F.struct("lang", F.floor(F.log("perplexity") * _BINS_PER_NAT).alias("bin"))
     scores = settle(perplexities(docs, model).withColumn("cell", cell))
-    language = Window.partitionBy("cell.lang")
-    below = F.sum("count").over(language.orderBy("cell.bin")) - F.col("count")
-    quantiles = (
-        scores.groupBy("cell")
-        .count()
-        .select("cell", (below / F.sum("count").over(language)).alias("quantile"))
+    histogram = scores.groupBy("cell").count().withColumn("language", F.struct("cell.lang"))
+    band = F.floor(F.col("cell.bin") / _BINS_PER_BAND)
+    quantiles = with_running_total(histogram, ["language"], band, ["cell"], "count").select(
+        "cell", (F.col("total_before") / F.col("key_total")).alias("quantile")
     )
     ranked = lookup(scores, quantiles, "cell").drop("cell")
     return ranked.withColumn("kept", F.col("quantile") < keep_quantile)
