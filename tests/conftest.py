@@ -19,9 +19,7 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "1",
             # The tests run the same plans many times over, so let them share generated code.
-            "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.sql.artifact.isolation.enabled": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.buffer.pageSize": "2m",
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
