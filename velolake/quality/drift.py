@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from velolake.functions.parsing import is_json
 from velolake.plans.landing import FIRST_ERROR_STATUS
 from velolake.quality.feeds import both_feeds
-from velolake.session import materialize
+from velolake.session import materialize, spread
 
 _ATTEMPT = ("feed", "poll_id", "run_ts")
 _FIELD = ("json_path", "json_type")
@@ -40,8 +40,10 @@ def payload_fields(bike_polls: DataFrame, weather_polls: DataFrame) -> DataFrame
     a variant cannot state exactly, such as those that repeat a member name, are walked in Python.
     """
     payload = F.col("payload")
+    polls = both_feeds(bike_polls, weather_polls, "poll_id", "run_ts", "status", "payload")
+    # The counts per body reuse this partitioning, and so need no shuffle of their own.
     pending = (
-        both_feeds(bike_polls, weather_polls, "poll_id", "run_ts", "status", "payload")
+        spread(polls, "poll_id")
         .where((F.col("status") < FIRST_ERROR_STATUS) & is_json(payload))
         .withColumn("value", F.when(~payload.rlike(_BEYOND_VARIANT), F.try_parse_json(payload)))
         .select(
