@@ -46,6 +46,8 @@ def text_blocks(
             held.append(batch.slice(start, end - start))
     if held:
         yield pa.concat_batches(held)
+    # The worker outlives its task, and would sit idle on all that Arrow has pooled.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -148,12 +148,13 @@ def split(addresses: np.ndarray, kind: int, sender: int, *columns: np.ndarray) -
     order = np.argsort(narrow, kind="stable")
     offsets = run_offsets(narrow[order])
     distinct = narrow[order[offsets[:-1]]]
-    table = np.stack([column[order].astype(_NUMBER) for column in columns])
     if len(order) >= _PACKED_FROM_ROWS * len(distinct):
-        packed = [pack(*table[:, start:end]) for start, end in pairwise(offsets)]
+        shares = (order[start:end] for start, end in pairwise(offsets))
+        packed = [pack(*(column[rows] for column in columns)) for rows in shares]
         return _addressed(distinct, kind, sender, np.diff(offsets), packed)
+    table = np.column_stack([column[order].astype(_NUMBER) for column in columns])
     borders = (offsets * len(columns) * _NUMBER.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(borders), pa.py_buffer(table.T.tobytes())]
+    buffers = [None, pa.py_buffer(borders), pa.py_buffer(table)]
     plain = pa.Array.from_buffers(pa.binary(), len(distinct), buffers)
     return _addressed(distinct, kind, sender, np.diff(offsets), plain, is_plain=True)
 

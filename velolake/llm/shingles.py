@@ -50,7 +50,7 @@ def shingle_sets(docs: DataFrame, width: int, block_bytes: int = BLOCK_BYTES) ->
     shards = parcels.block_count(texts, block_bytes)
 
     def send(number: int, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        shingles, places = _postings(Words.between_spaces(pc.ascii_lower(block["text"])), width)
+        shingles, places = _postings(block["text"], width)
         manifest = _manifest(block["document"], shingles, places)
         yield parcels.manifest(number % shards, _MANIFEST, number, manifest)
 
@@ -67,22 +67,29 @@ def shingle_sets(docs: DataFrame, width: int, block_bytes: int = BLOCK_BYTES) ->
     return parcels.by_address(replies, _collect_atoms, _SETS, shards)
 
 
-def _postings(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _postings(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a shingle's hash and the place of a text that holds it, in order."""
-    spellings = words.vocabulary.cast(pa.binary()).to_pylist()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[words.index]
-    padded = np.insert(hashes, np.repeat(words.offsets[1:], width), 0)
-    rolled = padded
+    shingles, places = _shingles(Words.between_spaces(pc.ascii_lower(texts)), width)
+    order = np.argsort(shingles, kind="stable")
+    shingles, places = shingles[order], places[order]
+    distinct = run_offsets(shingles, places)[:-1]
+    return shingles[distinct], places[distinct]
+
+
+def _shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every shingle in reading order, and the place of its text."""
+    spellings = words.vocabulary.cast(pa.binary())
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings.to_pylist()), np.uint64)
+    pa.default_memory_pool().release_unused()
+    # Zeros after each text fill up the one shingle of a short text.
+    rolled = padded = np.insert(hashes[words.index], np.repeat(words.offsets[1:], width), 0)
     for step in range(1, width):
         rolled = mix(rolled[:-1]) + padded[step:]
 
     counts = np.maximum(words.lengths - width + 1, words.lengths > 0)
-    places = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
-    skipped = words.offsets[:-1] + width * np.arange(len(counts)) - offsets_of(counts)[:-1]
-    shingles = rolled[np.arange(len(places)) + skipped[places]]
-    order = np.argsort(shingles, kind="stable")
-    distinct = order[run_offsets(shingles[order], places[order])[:-1]]
-    return shingles[distinct], places[distinct]
+    used_and_skipped = np.column_stack([counts, words.lengths + width - counts]).ravel()
+    is_used = np.repeat(np.tile([True, False], len(counts)), used_and_skipped)
+    return rolled[is_used[: len(rolled)]], np.repeat(np.arange(len(counts), dtype=np.int32), counts)
 
 
 def _manifest(documents: pa.Array, shingles: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
