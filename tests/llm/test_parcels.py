@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import odd_rows, words_of
-from velolake.llm.blocks import BLOCK_ROWS, ID_LISTS, WordCache, Words, text_blocks
+from velolake.llm.blocks import BLOCK_ROWS, ID_LISTS, WordCache, Words, summed_rows, text_blocks
 from velolake.llm.parcels import Delivery, pack, split, unpack
 
 TEXTS = [text or "" for _, text in odd_rows()]
@@ -21,6 +21,22 @@ def test_columns_survive_packing(rows, is_sorted):
     assert np.array_equal(unpack(pack(*columns)), columns)
 
 
+def test_a_few_wide_values_cost_only_their_own_high_bytes():
+    draw = np.random.default_rng(0)
+    rows, narrow = np.arange(10_000), draw.integers(0, 2**16, 10_000, np.uint64)
+    mixed = np.where(rows % 10, narrow, draw.integers(0, 2**40, 10_000, np.uint64))
+    assert np.array_equal(unpack(pack(rows, mixed))[1], mixed)
+    assert len(pack(rows, mixed)) < len(pack(rows, narrow)) + 3_200
+
+
+def test_rows_wider_than_a_number_are_sorted_and_summed():
+    draw = np.random.default_rng(0)
+    columns = draw.choice(draw.integers(0, 2**64, 6, np.uint64), (3, 2_000))
+    distinct, counts = np.unique(columns, axis=1, return_counts=True)
+    *found, sums = summed_rows(list(columns), np.ones(2_000, np.int64))
+    assert np.array_equal(found, distinct) and np.array_equal(sums, counts)
+
+
 @pytest.mark.parametrize(("shards", "is_plain"), [(3, False), (3_000, True)])
 def test_rows_arrive_alike_in_packed_and_in_plain_parcels(shards, is_plain):
     values = np.random.default_rng(0).integers(0, 2**64, 5_000, np.uint64)

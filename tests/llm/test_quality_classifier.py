@@ -9,22 +9,20 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import documents, in_order, odd_rows, prose, words_of
 from tests.support.compare import rows_of
-from velolake.llm.kneser_ney import FALLBACK_DISCOUNTS, TrigramModel
+from velolake.llm.kneser_ney import TrigramModel
 from velolake.llm.perplexity import perplexities
 from velolake.llm.quality_classifier import classify
+from velolake.llm.smoothing import FALLBACK_DISCOUNTS
 
 TRUSTED = [prose(seed, 60, "ka lo mi ne su") for seed in range(200, 400)] + [None, "", "ka"] * 2
-MOST_WORDS = 500
+NUMBERED_WORDS = 100
 
 
 class Textbook:
     """Interpolated modified Kneser-Ney, in dictionaries."""
 
     def __init__(self, texts):
-        uses = Counter(word for text in texts for word in self.plain(text))
-        ranked = sorted((word for word in uses if uses[word] > 1), key=lambda w: (-uses[w], w))
-        self.known = set(ranked[:MOST_WORDS])
-        self.rare = len(uses) - len(self.known)
+        self.known = {word for text in texts for word in self.plain(text)}
         trigrams, bigrams = Counter(gram for text in texts for gram in self.grams(text)), Counter()
         for gram, count in trigrams.items():
             bigrams[gram[1:]] += count if gram[1] == "<s>" else 1
@@ -47,8 +45,7 @@ class Textbook:
         return found if min(found) > 0 else FALLBACK_DISCOUNTS
 
     def grams(self, text):
-        words = [word if word in self.known else "<unk>" for word in self.plain(text)]
-        padded = ["<s>", "<s>", *words, "</s>"]
+        padded = ["<s>", "<s>", *self.plain(text), "</s>"]
         return list(zip(padded, padded[1:], padded[2:]))
 
     def chance(self, gram):
@@ -60,13 +57,13 @@ class Textbook:
         return (count - discount + withheld * shorter) / total
 
     def perplexity(self, text):
-        chances = [self.chance(g) / (self.rare if g[2] == "<unk>" else 1) for g in self.grams(text)]
+        chances = [self.chance(gram) for gram in self.grams(text)]
         return math.exp(-sum(map(math.log, chances)) / len(chances))
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return TrigramModel.fit(documents(spark, enumerate(TRUSTED)), MOST_WORDS, shard_tokens=1_500)
+    return TrigramModel.fit(documents(spark, enumerate(TRUSTED)), NUMBERED_WORDS, 1_500)
 
 
 def in_language(docs, lang=None):
@@ -80,18 +77,50 @@ def test_the_textbook_chances_sum_to_one(context):
     assert sum(textbook.chance((*context, word)) for word in words) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("block_bytes", [3_000, 2**23])
-def test_perplexities_match_the_textbook(spark, model, block_bytes):
-    rows = [(doc_id, text and text[:20_000]) for doc_id, text in odd_rows()]
-    rows += enumerate(TRUSTED[100:], 100)
-    textbook = Textbook(TRUSTED)
+def assert_as_in_the_textbook(scores, trusted, rows):
+    textbook = Textbook(trusted)
     expected = in_order((n, len(words_of(text)), textbook.perplexity(text)) for n, text in rows)
-    scores = perplexities(in_language(documents(spark, rows)), model, block_bytes)
     found = rows_of(scores, "doc_id", "n_words", "perplexity")
     assert [row[:2] for row in found] == [row[:2] for row in expected]
     assert [row[2] for row in found] == pytest.approx([row[2] for row in expected], rel=2e-4)
 
 
+@pytest.mark.parametrize(("block_bytes", "passes"), [(3_000, 1), (2**23, 3)])
+def test_perplexities_match_the_textbook(spark, model, block_bytes, passes):
+    rows = [*odd_rows(), *enumerate(TRUSTED[100:], 100)]
+    scores = perplexities(in_language(documents(spark, rows)), model, block_bytes, passes)
+    assert_as_in_the_textbook(scores, TRUSTED, rows)
+
+
+def test_every_word_of_a_large_vocabulary_is_modelled(spark):
+    trusted = [" ".join(f"w{n}" for n in range(at, at + 100)) for at in range(0, 90_000, 100)] * 2
+    model = TrigramModel.fit(documents(spark, enumerate(trusted)), shard_tokens=50_000)
+    assert model.sizes == [90_001, 90_900, 90_900]
+    backwards = " ".join(reversed(trusted[-1].split()))
+    rows = [(1, trusted[-1]), (2, backwards), (3, backwards.replace("w", "x"))]
+    scores = perplexities(in_language(documents(spark, rows)), model, passes=1)
+    assert_as_in_the_textbook(scores, trusted, rows)
+    assert [doc_id for _, doc_id in rows_of(scores, "perplexity", "doc_id")] == [1, 2, 3]
+
+
+def test_a_word_with_half_the_text_and_countless_followers_is_split(spark):
+    trusted = [" ".join(f"the w{n}" for n in range(at, at + 50)) for at in range(0, 10_000, 50)]
+    model = TrigramModel.fit(documents(spark, enumerate(trusted)), 10, shard_tokens=1_000)
+    assert model.tokens.max() < 1_300
+    rows = [(1, trusted[0]), (2, "the w7 the the w9000 w1 the")]
+    scores = perplexities(in_language(documents(spark, rows)), model, passes=1)
+    assert_as_in_the_textbook(scores, trusted, rows)
+
+
+def test_shards_without_trigrams_still_answer(spark):
+    trusted = ["ka " * 2_000, "ka lo"]
+    model = TrigramModel.fit(documents(spark, enumerate(trusted)), shard_tokens=100)
+    assert (model.tokens == 0).any()
+    rows = [(n, f"ka w{n} ka") for n in range(50)]
+    scores = perplexities(in_language(documents(spark, rows)), model, passes=1)
+    assert_as_in_the_textbook(scores, trusted, rows)
+
+
 def test_each_language_is_cut_at_its_own_quantile(spark, model):
     unseen = [(n, prose(n, 60, "ka lo mi ne su")) for n in range(90)]
     junk = [(n, prose(n, 60).replace(" ", "## ")) for n in range(90, 100)]

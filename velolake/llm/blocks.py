@@ -4,8 +4,9 @@ A block holds far fewer distinct words than words, so whatever is slow is done o
 word and then spread over the texts by index.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -75,6 +76,31 @@ def summed_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndar
     return keys[order[offsets[:-1]]], stretch_sums(values[order], offsets)
 
 
+def summed_rows(columns: Sequence[np.ndarray], values: np.ndarray) -> list[np.ndarray]:
+    """The distinct rows of unsigned 64-bit ``columns`` in order, then the sum of their ``values``."""
+    keys = reduce(_sort_key, columns)
+    order = np.argsort(keys)
+    offsets = run_offsets(keys[order])
+    firsts = order[offsets[:-1]]
+    return [*(column[firsts] for column in columns), stretch_sums(values[order], offsets)]
+
+
+def _sort_key(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
+    """One column that sorts as the two do. Values too wide for that give way to their ranks."""
+
+    def bits(values: np.ndarray) -> int:
+        return int(values.max(initial=0)).bit_length()
+
+    def ranks(values: np.ndarray) -> np.ndarray:
+        return np.unique(values, return_inverse=True)[1].view(np.uint64)
+
+    if bits(major) + bits(minor) > 64:
+        major = ranks(major)
+    if bits(major) + bits(minor) > 64:
+        minor = ranks(minor)
+    return major << bits(minor) | minor
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers one to one, by the output function of SplitMix64."""
     mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)

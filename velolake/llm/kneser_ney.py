@@ -1,10 +1,13 @@
-"""An interpolated modified Kneser-Ney trigram model whose counts stay sharded on the cluster.
+"""An interpolated modified Kneser-Ney trigram model that stays sharded on the cluster.
 
-The estimates are those of Chen and Goodman, "An Empirical Study of Smoothing Techniques" (1998).
+Trigrams are counted into shards. The shards then pool their margins, each sending one row per
+context however often it occurs, and get back the sums. Only three small histograms, from which the
+discounts follow, are gathered.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,162 +16,125 @@ from pyspark.sql import functions as F
 
 from velolake.functions.aggregates import total
 from velolake.llm import parcels
-from velolake.llm.blocks import BLOCK_BYTES, Words, arrow_text, run_offsets, summed_by
+from velolake.llm.blocks import BLOCK_BYTES, Words, arrow_text, summed_rows
 from velolake.llm.parcels import PARCELS, Delivery
-from velolake.llm.trigrams import (
-    BEGIN,
-    MOST_WORDS,
-    Codebook,
-    bigrams_in,
-    ids_in,
-    keys_of,
-    predicted_in,
-)
-
-# The kinds of parcel that hold counts.
-BIGRAMS, TRIGRAMS = range(2)
+from velolake.llm.smoothing import HISTOGRAM_BINS, Shard, unigram_histogram
+from velolake.llm.trigrams import NUMBERED_WORDS, Codebook
+
+# The kinds of parcel that make up a model.
+_HISTOGRAM, COUNTS, MARGINS = range(3)
 
 SHARD_TOKENS = 750_000
 
-# For an order whose counts are too few or too odd to estimate discounts from.
-FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+_COUNTED = f"{PARCELS}, tokens bigint, histograms array<bigint>"
+_POOLED = f"{PARCELS}, histograms array<bigint>"
 
 
 @dataclass(frozen=True)
-class Counts:
-    """The n-grams of one length: a stored parcel per address, and their ``discounts``.
+class TrigramModel:
+    """A stored parcel of counts and one of margins for each of the ``shards``.
 
-    ``tokens`` holds the sum of the counts at each address.
+    ``tokens`` is the sum of each shard's counts. ``histograms`` has a row for each order.
     """
 
+    codebook: Codebook
     shards: DataFrame
     tokens: np.ndarray
-    discounts: np.ndarray
-
-    @classmethod
-    def summed(cls, partial_counts: DataFrame, addresses: int) -> "Counts":
-        """From any number of parcels of word ids and counts."""
-        schema = f"{PARCELS}, tokens bigint, counts_of_counts array<bigint>"
-        merged = parcels.settle(parcels.by_address(partial_counts, _merge, schema, addresses))
-        sizes, tokens = merged.select("address", "tokens").toArrow(), np.zeros(addresses)
-        tokens[sizes["address"].to_numpy()] = sizes["tokens"].to_numpy()
-        seen = merged.agg(*(total(F.get("counts_of_counts", at)) for at in range(4))).first()
-        return cls(merged.drop("tokens", "counts_of_counts"), tokens, _discounts(seen))
-
-
-@dataclass(frozen=True)
-class TrigramModel:
-    """The sharded bigram and trigram counts, and the parts that the vocabulary's size bounds."""
-
-    codebook: Codebook
-    unigram_chances: np.ndarray
-    bigrams: Counts
-    trigrams: Counts
+    histograms: np.ndarray
 
     @classmethod
     def fit(
-        cls, trusted: DataFrame, most_words: int = MOST_WORDS, shard_tokens: int = SHARD_TOKENS
+        cls,
+        trusted: DataFrame,
+        numbered_words: int = NUMBERED_WORDS,
+        shard_tokens: int = SHARD_TOKENS,
     ) -> "TrigramModel":
-        """Count every n-gram of the whole ``text`` of every row. No count is pruned.
+        """Count every n-gram of the whole ``text`` of every row. No word or count is left out.
 
-        Words are lower-cased and lose one punctuation mark at each end. The ``most_words``
-        commonest of those that occur twice have ids of their own. The others share the unknown
-        word, and each of them has an equal part of its probability.
+        Words are lower-cased and lose one punctuation mark at each end. ``numbered_words`` and
+        ``shard_tokens`` decide only how the counts are stored, not what the model predicts.
         """
         texts = trusted.select(arrow_text())
-        codebook = Codebook.of(texts, most_words, shard_tokens)
-
-        def count_trigrams(number: int, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            all_keys = codebook.trigrams(Words.between_spaces(block["text"]))
-            keys, counts = np.unique(all_keys, return_counts=True)
-            yield parcels.split(codebook.shard_of(keys), TRIGRAMS, number, *ids_in(keys), counts)
-
-        def count_continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for keys, counts in _stored(batches):
-                # Nothing precedes the start of a text, so its bigrams keep their plain counts.
-                keys, counts = summed_by(bigrams_in(keys), np.where(keys >> 32 == BEGIN, counts, 1))
-                groups = (keys >> 16) % codebook.groups
-                yield parcels.split(groups, BIGRAMS, 0, *ids_in(keys), counts)
-
-        counted = parcels.from_blocks(texts, count_trigrams, BLOCK_BYTES)
-        trigrams = Counts.summed(counted, codebook.shards)
-        continued = trigrams.shards.mapInArrow(count_continuations, PARCELS)
-        bigrams = Counts.summed(continued, codebook.groups)
-        return cls(codebook, _unigram_chances(bigrams.shards, codebook.ids), bigrams, trigrams)
-
-
-class Shard:
-    """The sorted n-grams of one length at one address, ready to be asked."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
-        starts = run_offsets(keys >> 16)[:-1]
-        withheld = discounts[np.minimum(counts, 3)]
-        self._keys, self._kept = keys, counts - withheld
-        self._contexts = keys[starts] >> 16
-        self._totals = np.add.reduceat(counts, starts)
-        self._withheld = np.add.reduceat(withheld, starts)
-
-    def interpolate(self, keys: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """The chances of ``keys``, given their chances after a context one word ``shorter``."""
-        gram, is_seen = _find(self._keys, keys)
-        context, has_context = _find(self._contexts, keys >> 16)
-        mass = self._kept[gram] * is_seen + self._withheld[context] * shorter
-        return np.where(has_context, mass / self._totals[context], shorter)
-
-
-def _find(ordered: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    places = np.minimum(np.searchsorted(ordered, keys), len(ordered) - 1)
-    return places, ordered[places] == keys
-
-
-def _stored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for payload in batch["payload"]:
-            *ids, counts = parcels.unpack(payload.as_py())
-            yield keys_of(*ids), counts
-
-
-def _merge(address: int, arrivals: Iterator[Delivery]) -> Iterator[pa.RecordBatch]:
-    keys = counts = np.empty(0, np.uint64)
+        codebook = Codebook.of(texts, numbered_words, shard_tokens)
+        shuffled = partial(parcels.by_address, tasks=codebook.shards)
+
+        def count(number: int, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            rows = codebook.trigrams(Words.between_spaces(block["text"]))
+            yield parcels.split(codebook.shard_of(*rows[:2]), COUNTS, number, *rows)
+
+        # A shard without trigrams must still answer for the words that reach into it.
+        blanks = parcels.blanks(texts.sparkSession, codebook.shards, COUNTS, columns=4)
+        counted = parcels.from_blocks(texts, count, BLOCK_BYTES).union(blanks)
+        counts = parcels.settle(shuffled(counted, partial(_merge, codebook), _COUNTED))
+        offered = counts.mapInArrow(partial(_offer, codebook), PARCELS)
+        margins = parcels.settle(shuffled(shuffled(offered, _pool, PARCELS), _gather, _POOLED))
+        return cls(
+            codebook,
+            counts.drop("tokens").union(margins).drop("histograms"),
+            counts.select("address", "tokens").toArrow().sort_by("address")["tokens"].to_numpy(),
+            np.vstack([_summed_histograms(margins, 1), _summed_histograms(counts, 2)]),
+        )
+
+    @property
+    def sizes(self) -> list[int]:
+        """The numbers of different words, bigrams and trigrams; the end of a text is a word."""
+        return self.histograms.sum(axis=1).tolist()
+
+
+def _merge(
+    codebook: Codebook, address: int, arrivals: Iterator[Delivery]
+) -> Iterator[pa.RecordBatch]:
+    """Add up the blocks' counts of one shard."""
+    rows = [np.empty(0, np.uint64)] * 4
     for delivery in arrivals:
-        _, *ids, more = delivery.rows()
-        keys, counts = summed_by(np.append(keys, keys_of(*ids)), np.append(counts, more))
+        *ids, counts = map(np.append, rows, delivery.rows()[1:])
+        rows = summed_rows(ids, counts)
+    histograms = Shard(rows, codebook.numbers_in(address)).histograms()
     yield (
-        parcels.whole(address, delivery.kind, 0, *ids_in(keys), counts)
-        .append_column("tokens", pa.array([int(counts.sum())]))
-        .append_column("counts_of_counts", pa.array([_counts_of_counts(counts)]))
+        parcels.whole(address, COUNTS, address, *rows)
+        .append_column("tokens", pa.array([int(rows[-1].sum())]))
+        .append_column("histograms", pa.array([histograms.ravel()]))
     )
 
 
-def _counts_of_counts(counts: np.ndarray) -> list[int]:
-    return [int(np.count_nonzero(counts == times)) for times in (1, 2, 3, 4)]
+def _offer(codebook: Codebook, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Send each shard's part of its margins to the pools, which hold ranges of keys."""
+    for batch in batches:
+        for address, payload in zip(batch["address"].to_pylist(), batch["payload"]):
+            shard = Shard(parcels.unpack(payload.as_py()), codebook.numbers_in(address))
+            keys, *parts = shard.own_margins()
+            pools = (keys >> 32) * codebook.shards >> 32
+            yield parcels.split(pools, MARGINS, address, keys, *parts)
 
 
-def _discounts(counts_of_counts: Sequence[int]) -> np.ndarray:
-    """What is withheld from a count of 0, of 1, of 2, and of 3 or more."""
-    if all(counts_of_counts):
-        seen, times = np.array(counts_of_counts), np.arange(1, 4)
-        found = times - (times + 1) * seen[0] / (seen[0] + 2 * seen[1]) * seen[1:] / seen[:-1]
-        if (found > 0).all():
-            return np.array([0, *found])
-    return np.array([0, *FALLBACK_DISCOUNTS])
+def _pool(address: int, arrivals: Iterator[Delivery]) -> Iterator[pa.RecordBatch]:
+    """Answer every part of a margin with the whole, in the order in which its shard sent them."""
+    senders, keys, *parts = map(np.concatenate, zip(*map(Delivery.rows, arrivals)))
+    distinct, places = np.unique(keys, return_inverse=True)
+    sums = [np.bincount(places, part).astype(np.uint64) for part in parts]
+    yield parcels.whole(address, _HISTOGRAM, address, unigram_histogram(distinct, sums[0]))
+    yield parcels.split(senders, MARGINS, address, *_numbered([whole[places] for whole in sums]))
+
+
+def _gather(address: int, arrivals: Iterator[Delivery]) -> Iterator[pa.RecordBatch]:
+    """One parcel of a shard's margins. Sorting the answers by pool sorts them by key."""
+    answers, histogram = [], [0] * HISTOGRAM_BINS
+    for delivery in arrivals:
+        if delivery.kind == _HISTOGRAM:
+            histogram = delivery.rows()[1].tolist()
+        else:
+            answers.append(delivery.rows())
+    pools, _, *sums = map(np.concatenate, zip(*answers))
+    order = np.argsort(pools, kind="stable")
+    margins = parcels.whole(address, MARGINS, address, *_numbered([part[order] for part in sums]))
+    yield margins.append_column("histograms", pa.array([histogram]))
 
 
-def _unigram_chances(bigrams: DataFrame, ids: int) -> np.ndarray:
-    """By word id, from the number of different words that each follows and a uniform floor."""
+def _numbered(columns: list[np.ndarray]) -> list[np.ndarray]:
+    """``columns`` after their row numbers, since rows compress well only if they are sorted."""
+    return [np.arange(len(columns[0])), *columns]
 
-    def count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, _ in _stored(batches):
-            words, contexts = np.unique(predicted_in(keys), return_counts=True)
-            yield pa.record_batch({"word": words.astype(np.int64), "contexts": contexts})
 
-    counted = bigrams.mapInArrow(count_contexts, "word bigint, contexts bigint")
-    words, contexts = counted.groupBy("word").sum("contexts").toArrow().columns
-    counts = np.zeros(ids, np.int64)
-    counts[words.to_numpy()] = contexts.to_numpy()
-    # The beginning of a text is the one id that is never predicted.
-    uniform = np.full(ids, 1 / (ids - 1))
-    if not counts.any():
-        return uniform
-    withheld = _discounts(_counts_of_counts(counts))[np.minimum(counts, 3)]
-    return (counts - withheld + withheld.sum() * uniform) / counts.sum()
+def _summed_histograms(stored: DataFrame, orders: int) -> np.ndarray:
+    bins = (total(F.get("histograms", at)) for at in range(orders * HISTOGRAM_BINS))
+    return np.reshape(list(stored.agg(*bins).first()), (orders, HISTOGRAM_BINS))

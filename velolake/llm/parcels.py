@@ -9,6 +9,7 @@ longer pays, they are cut from one plain table, so an n-gram never costs more th
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from io import BytesIO
 from itertools import chain, groupby, pairwise
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velolake.functions.aggregates import total
@@ -28,6 +29,7 @@ PARCELS = """
 """
 
 _NUMBER = np.dtype("<u8")
+_NARROW_BYTES = 2
 _PACKED_FROM_ROWS = 64
 _DELIVERY_ROWS = 2**19
 
@@ -137,6 +139,17 @@ def manifest(address: int, kind: int, sender: int, documents: pa.RecordBatch) ->
     return _addressed([address], kind, sender, [len(documents)], [sink.getvalue().to_pybytes()])
 
 
+def blanks(spark: SparkSession, addresses: int, kind: int, columns: int) -> DataFrame:
+    """A parcel without rows for every address, so that none of them goes unhandled."""
+    payload = pack(*np.empty((columns, 0), _NUMBER))
+    numbers = {"address": F.col("id"), "kind": F.lit(kind), "sender": F.lit(0), "rows": F.lit(0)}
+    return spark.range(0, addresses, 1, min(addresses, shuffle_partitions(spark))).select(
+        *(number.cast("bigint").alias(name) for name, number in numbers.items()),
+        F.lit(False).alias("is_plain"),
+        F.lit(payload).alias("payload"),
+    )
+
+
 def whole(address: int, kind: int, sender: int, *columns: np.ndarray) -> pa.RecordBatch:
     """One parcel that holds all rows of ``columns``."""
     return _addressed([address], kind, sender, [len(columns[0])], [pack(*columns)])
@@ -163,19 +176,21 @@ def pack(*columns: np.ndarray) -> bytes:
     """Compress equally long columns of unsigned numbers; best if the rows are sorted.
 
     While all columns to its left repeat the row before, a value is stored as its rise over that
-    row. Each byte position of each column is then compressed on its own.
+    row. Each byte position of each column is then compressed on its own, the higher positions only
+    for the values that reach them.
     """
     repeats = np.arange(len(columns[0])) > 0
-    widths, chunks = [], []
     stream = zstandard.ZstdCompressor(level=1).compressobj()
+    widths, chunks = [], [stream.compress(len(repeats).to_bytes(_NUMBER.itemsize))]
     for column in columns:
-        values = column.astype(_NUMBER, copy=False)
-        rises = np.diff(values, prepend=np.uint64(0))
-        coded = np.where(repeats, rises, values)
-        repeats &= rises == 0
+        coded = values = column.astype(_NUMBER, order="C", copy=False)
+        if repeats.any():
+            rises = np.diff(values, prepend=np.uint64(0))
+            coded = np.where(repeats, rises, values)
+            repeats &= rises == 0
         widths.append(max(1, (int(coded.max(initial=0)).bit_length() + 7) // 8))
-        for position in range(widths[-1]):
-            chunks.append(stream.compress(coded.view(np.uint8)[position::8].tobytes()))
+        for plane in _planes(coded, widths[-1]):
+            chunks.append(stream.compress(plane.tobytes()))
             chunks.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([bytes([len(widths), *widths]), *chunks, stream.flush()])
 
@@ -183,14 +198,14 @@ def pack(*columns: np.ndarray) -> bytes:
 def unpack(payload: bytes) -> list[np.ndarray]:
     """The columns that ``pack`` was given, as unsigned 64-bit numbers."""
     widths, body = payload[1 : 1 + payload[0]], payload[1 + payload[0] :]
-    raw = zstandard.ZstdDecompressor().decompressobj().decompress(body)
-    rows = len(raw) // sum(widths)
-    planes = iter(np.frombuffer(raw, np.uint8).reshape(sum(widths), rows))
+    raw = BytesIO(zstandard.ZstdDecompressor().decompressobj().decompress(body))
+    rows = int.from_bytes(raw.read(_NUMBER.itemsize))
     repeats, columns = np.arange(rows) > 0, []
     for width in widths:
-        coded = np.zeros(rows, _NUMBER)
-        for position in range(width):
-            coded.view(np.uint8)[position::8] = next(planes)
+        coded = _from_planes(raw, rows, width)
+        if not repeats.any():
+            columns.append(coded)
+            continue
         totals, restarts = np.cumsum(coded), np.flatnonzero(~repeats)
         carried = np.repeat(totals[restarts] - coded[restarts], np.diff(restarts, append=rows))
         columns.append(totals - carried)
@@ -198,6 +213,31 @@ def unpack(payload: bytes) -> list[np.ndarray]:
     return columns
 
 
+def _planes(values: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """The low bytes of all values, a bit for each that has more, and the high bytes of those."""
+    for position in range(width):
+        if position == _NARROW_BYTES:
+            is_wide = values >= 256**_NARROW_BYTES
+            values = values[is_wide]
+            yield np.packbits(is_wide)
+        yield values.view(np.uint8)[position::8].copy()
+
+
+def _from_planes(raw: BytesIO, rows: int, width: int) -> np.ndarray:
+    def read(count: int, positions: range) -> np.ndarray:
+        numbers = np.zeros(count, _NUMBER)
+        for position in positions:
+            numbers.view(np.uint8)[position::8] = np.frombuffer(raw.read(count), np.uint8)
+        return numbers
+
+    values = read(rows, range(min(width, _NARROW_BYTES)))
+    if width > _NARROW_BYTES:
+        is_wide = np.unpackbits(np.frombuffer(raw.read((rows + 7) // 8), np.uint8)).view(bool)
+        wide = np.flatnonzero(is_wide)
+        values[wide] |= read(len(wide), range(_NARROW_BYTES, width))
+    return values
+
+
 def _addressed(
     addresses: Sequence[int],
     kind: int,

@@ -1,12 +1,12 @@
-"""Perplexities of documents, by one join of their trigrams to the shards of a model.
+"""Perplexities of documents, by a join of their trigrams to the shards of a model.
 
 Each block of texts asks the shards about its trigrams, and a shard answers with one sum of
 surprisals per text. A shard that draws many of the questions is served from several copies.
 """
 
-import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from velolake.llm import parcels
 from velolake.llm.blocks import BLOCK_BYTES, Words, arrow_text, offsets_of, run_offsets, summed_by
-from velolake.llm.kneser_ney import BIGRAMS, TRIGRAMS, Shard, TrigramModel
+from velolake.llm.kneser_ney import MARGINS, TrigramModel
 from velolake.llm.parcels import PARCELS, Delivery
-from velolake.llm.trigrams import UNKNOWN, Codebook, bigrams_in, ids_in, keys_of, predicted_in
+from velolake.llm.smoothing import Shard
+from velolake.llm.trigrams import Codebook
 
-# Further kinds of parcel, which thus arrive after the counts.
-_MANIFEST, _QUESTIONS, _ANSWERS = range(TRIGRAMS + 1, TRIGRAMS + 4)
+# Further kinds of parcel, which thus arrive after the model's.
+_MANIFEST, _QUESTIONS, _ANSWERS = range(MARGINS + 1, MARGINS + 4)
 
 # Surprisal is summed in whole parts of a nat, so that no result depends on the order of the sum.
 _NAT = 4096
@@ -28,23 +29,33 @@ _NAT = 4096
 _SCORES = "doc_id bigint, lang string, n_words bigint, perplexity double"
 
 
-def perplexities(docs: DataFrame, model: TrigramModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def perplexities(
+    docs: DataFrame, model: TrigramModel, block_bytes: int = BLOCK_BYTES, passes: int = 3
+) -> DataFrame:
     """Per row: ``doc_id``, ``lang``, ``n_words`` and the ``perplexity`` of its whole text.
 
     The end of the text counts as a word, so a null or empty text has a perplexity too.
+
+    The rows are dealt into ``passes``, which are scored one after another. More passes need less
+    shuffle disk at a time, but each reads ``docs`` and the model again. The result is the same.
     """
+    if passes < 1:
+        raise ValueError("passes must be positive")
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("lang").cast("string"), arrow_text())
-    blocks = parcels.block_count(texts, block_bytes)
-    traffic = blocks * (model.trigrams.tokens + 1) / (model.trigrams.tokens + 1).sum()
+    blocks = parcels.block_count(texts, block_bytes * passes)
+    traffic = blocks * (model.tokens + 1) / (model.tokens + 1).sum()
     # A copy takes the questions of about two blocks.
     first_copies = offsets_of(np.maximum(1, np.rint(traffic / 2)))
-    discounts = {BIGRAMS: model.bigrams.discounts, TRIGRAMS: model.trigrams.discounts}
-    join = _CountJoin(model.codebook, model.unigram_chances, discounts, first_copies)
+    join = _CountJoin(model.codebook, model.histograms, first_copies)
+
+    def scored(turn: int) -> DataFrame:
+        share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == turn)
+        questions = parcels.from_blocks(share, join.ask, block_bytes)
+        counts = model.shards.mapInArrow(join.copy, PARCELS)
+        answers = parcels.by_address(questions.union(counts), join.answer, PARCELS, join.addresses)
+        return parcels.settle(parcels.by_address(answers, _add_up, _SCORES, blocks))
 
-    questions = parcels.from_blocks(texts, join.ask, block_bytes)
-    counts = model.bigrams.shards.union(model.trigrams.shards).mapInArrow(join.copy, PARCELS)
-    answers = parcels.by_address(questions.union(counts), join.answer, PARCELS, join.addresses)
-    return parcels.by_address(answers, _add_up, _SCORES, blocks)
+    return reduce(DataFrame.unionByName, map(scored, range(passes)))
 
 
 @dataclass(frozen=True)
@@ -52,8 +63,7 @@ class _CountJoin:
     """The tasks' side of the join. Shard n is served from ``first_copies[n]`` to the next entry."""
 
     codebook: Codebook
-    unigram_chances: np.ndarray
-    discounts: Mapping[int, np.ndarray]
+    histograms: np.ndarray
     first_copies: np.ndarray
 
     @property
@@ -64,44 +74,30 @@ class _CountJoin:
         """Each different trigram of each text, with the text's place and the number of uses."""
         words = Words.between_spaces(block["text"])
         places = np.repeat(np.arange(len(block), dtype=np.uint64), words.lengths + 1)
-        asked, uses = np.unique(self.codebook.trigrams(words) << 16 | places, return_counts=True)
-        keys, places = asked >> 16, asked.astype(np.uint16)
+        rows = self.codebook.trigrams(words, places)
         copy_of = self.first_copies[:-1] + number % np.diff(self.first_copies)
-        addresses = copy_of[self.codebook.shard_of(keys)]
-        yield parcels.split(addresses, _QUESTIONS, number, *ids_in(keys), places, uses)
+        yield parcels.split(copy_of[self.codebook.shard_of(*rows[:2])], _QUESTIONS, number, *rows)
         documents = block.drop_columns("text").append_column("n_words", pa.array(words.lengths))
         yield parcels.manifest(copy_of[number % len(copy_of)], _MANIFEST, number, documents)
 
     def copy(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A shard's trigrams for each of its copies, and a group's bigrams for all its shards."""
-        of_groups = self.first_copies[self.codebook.first_shards]
+        """A shard's counts and margins for each of its copies."""
         for stored in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            borders = of_groups if stored["kind"][0].as_py() == BIGRAMS else self.first_copies
             home = stored["address"][0].as_py()
-            for address in range(borders[home], borders[home + 1]):
+            for address in range(self.first_copies[home], self.first_copies[home + 1]):
                 yield stored.set_column(0, "address", pa.array([address]))
 
     def answer(self, address: int, arrivals: Iterator[Delivery]) -> Iterator[pa.RecordBatch]:
-        shards = {}
+        home = int(np.searchsorted(self.first_copies, address, "right")) - 1
+        shard = Shard(next(arrivals).rows()[1:], self.codebook.numbers_in(home))
+        terms = shard.terms(next(arrivals).rows()[2:], self.histograms)
         for delivery in arrivals:
             if delivery.kind == _MANIFEST:
                 yield delivery.returned()
-            elif delivery.kind == _QUESTIONS:
-                blocks, *ids, places, uses = delivery.rows()
-                surprisals = uses * self._surprisals(keys_of(*ids), shards)
-                yield _sums_by_text(address, blocks, places, surprisals)
-            else:
-                _, *ids, counts = delivery.rows()
-                shards[delivery.kind] = Shard(keys_of(*ids), counts, self.discounts[delivery.kind])
-
-    def _surprisals(self, trigrams: np.ndarray, shards: Mapping[int, Shard]) -> np.ndarray:
-        words = predicted_in(trigrams)
-        chances = self.unigram_chances[words]
-        for kind, keys in ((BIGRAMS, bigrams_in(trigrams)), (TRIGRAMS, trigrams)):
-            if kind in shards:
-                chances = shards[kind].interpolate(keys, chances)
-        which_rare_word = math.log(max(self.codebook.rare_words, 1)) * (words == UNKNOWN)
-        return np.rint(_NAT * (which_rare_word - np.log(chances))).astype(np.uint64)
+                continue
+            blocks, *ids, places, uses = delivery.rows()
+            surprisals = np.rint(_NAT * terms.surprisals(*ids)).astype(np.int64)
+            yield _sums_by_text(address, blocks, places, surprisals * uses.view(np.int64))
 
 
 def _sums_by_text(
@@ -117,9 +113,9 @@ def _sums_by_text(
 
 def _add_up(_: int, arrivals: Iterator[Delivery]) -> Iterator[pa.RecordBatch]:
     documents = next(arrivals).documents()
-    surprisals = np.zeros(len(documents), np.uint64)
+    surprisals = np.zeros(len(documents), np.int64)
     for delivery in arrivals:
         _, places, sums = delivery.rows()
-        np.add.at(surprisals, places, sums)
+        np.add.at(surprisals, places, sums.view(np.int64))
     per_word = surprisals / _NAT / (documents["n_words"].to_numpy() + 1)
     yield documents.append_column("perplexity", pa.array(np.exp(per_word)))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velolake.llm.kneser_ney import TrigramModel
-from velolake.llm.parcels import settle
 from velolake.llm.perplexity import perplexities
 from velolake.operators.joins import lookup
 from velolake.operators.sequences import with_running_total
@@ -28,7 +27,7 @@ def classify(docs: DataFrame, model: TrigramModel, keep_quantile: float = 0.9) -
     ignored, and an empty table gives an empty result. A model of no text keeps everything.
     """
     cell = F.struct("lang", F.floor(F.log("perplexity") * _BINS_PER_NAT).alias("bin"))
-    scores = settle(perplexities(docs, model).withColumn("cell", cell))
+    scores = perplexities(docs, model).withColumn("cell", cell)
     histogram = scores.groupBy("cell").count().withColumn("language", F.struct("cell.lang"))
     band = F.floor(F.col("cell.bin") / _BINS_PER_BAND)
     quantiles = with_running_total(histogram, ["language"], band, ["cell"], "count").select(

@@ -1,8 +1,8 @@
 """Word trigrams as numbers, and the shard in which each belongs.
 
-To predict w after u and v takes only counts that have v in the middle. A trigram's key is therefore
-the 16-bit ids of v, u and w, in that order, and counts are grouped by v. The trigrams of a frequent
-v are split further by u.
+Every word has an id of its own. The commonest are numbered, which makes them cheap to shuffle, and
+any other is known by a hash, so no vocabulary is ever gathered in one place. A trigram is held as
+its middle, last and first word, in that order, and lies in the shard of its closing bigram.
 """
 
 from collections.abc import Iterator
@@ -11,101 +11,93 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velolake.functions.aggregates import total
-from velolake.llm.blocks import Words, mix, offsets_of, text_blocks
+from velolake.llm.blocks import Words, mix, offsets_of, summed_rows, text_blocks
 from velolake.llm.parcels import settle
 
-BEGIN, END, UNKNOWN = range(3)
-MOST_WORDS = 2**16 - 3
+BEGIN, END, _FIRST_WORD = range(3)
 
-# Anything longer is always a rare word, which bounds the codebook in bytes too.
-_LONGEST_WORD = 100
+# Among a billion different words, one in a thousand would share its id with another.
+ID_BITS = 40
+
+_FIRST_HASH = 2**16
+NUMBERED_WORDS = _FIRST_HASH - _FIRST_WORD
+
+# Anything longer is always hashed, which bounds the codebook in bytes too.
+_LONGEST_NUMBERED = 100
 
 
 @dataclass(frozen=True)
 class Codebook:
-    """The ``words`` that have ids, the number of ``rare_words`` that have none, and the shards.
+    """The numbered ``words``, and how the middle words are dealt over the ``shards``.
 
-    The group n of middle words has the shards from ``first_shards[n]`` up to the next entry.
+    The numbered words lie along a line that is cut into equal shards. Id n stretches from
+    ``starts[n]`` to the next entry, in proportion to its uses, so a frequent word spans many shards.
     """
 
     words: pa.Array
-    rare_words: int
-    first_shards: np.ndarray
+    starts: np.ndarray
+    shards: int
 
     @classmethod
-    def of(cls, texts: DataFrame, most_words: int, shard_tokens: int) -> "Codebook":
-        """Ids for the ``most_words`` commonest repeated words, and shards of ``shard_tokens``."""
-        if not 0 < most_words <= MOST_WORDS:
-            raise ValueError(f"most_words must lie between 1 and {MOST_WORDS}")
+    def of(cls, texts: DataFrame, numbered_words: int, shard_tokens: int) -> "Codebook":
+        """Numbers for the ``numbered_words`` commonest words, and shards of ``shard_tokens``."""
+        if not 0 < numbered_words <= NUMBERED_WORDS:
+            raise ValueError(f"numbered_words must lie between 1 and {NUMBERED_WORDS}")
         counted = texts.mapInArrow(_count_words, "word string, uses bigint")
         counts = settle(counted.groupBy("word").agg(F.sum("uses").alias("uses")))
-        distinct, tokens, beginnings = counts.agg(
-            F.count("word"), total(F.col("uses")), total(F.when(F.isnull("word"), F.col("uses")))
+        tokens, beginnings = counts.agg(
+            total(F.col("uses")), total(F.when(F.isnull("word"), F.col("uses")))
         ).first()
-        repeated = counts.where((F.length("word") <= _LONGEST_WORD) & (F.col("uses") > 1))
-        common = repeated.orderBy(F.desc("uses"), "word").limit(most_words).toArrow()
-
-        uses = common["uses"].to_numpy()
-        in_middle = np.concatenate([[beginnings, 0, tokens - beginnings - uses.sum()], uses])
-        # Frequent words hold about half of any text and get shards of their own on top of these.
-        groups = min(tokens // (2 * shard_tokens) + 1, len(in_middle))
-        group_tokens = np.bincount(np.arange(len(in_middle)) % groups, in_middle)
-        splits = np.maximum(1, np.rint(group_tokens / shard_tokens))
-        words = pa.array(common["word"].to_pylist(), pa.string())
-        return cls(words, distinct - len(words), offsets_of(splits))
-
-    @property
-    def ids(self) -> int:
-        """The number of ids, the three special ones included."""
-        return UNKNOWN + 1 + len(self.words)
+        short = counts.where(F.length("word") <= _LONGEST_NUMBERED)
+        common = short.orderBy(F.desc("uses"), "word").limit(numbered_words).toArrow()
 
-    @property
-    def groups(self) -> int:
-        """The number of groups of middle words."""
-        return len(self.first_shards) - 1
-
-    @property
-    def shards(self) -> int:
-        """The number of shards in all groups."""
-        return int(self.first_shards[-1])
-
-    def shard_of(self, trigrams: np.ndarray) -> np.ndarray:
-        """The shard of each key."""
-        group = (trigrams >> 32) % self.groups
-        splits = np.diff(self.first_shards).astype(np.uint64)
-        return self.first_shards[group] + (mix(trigrams >> 16) % splits[group]).astype(np.int64)
-
-    def trigrams(self, words: Words) -> np.ndarray:
-        """A key for every word and for the end of every text, in reading order."""
-        known = pc.add(pc.index_in(_plain(words.vocabulary), self.words), UNKNOWN + 1)
-        ids = known.fill_null(UNKNOWN).to_numpy().astype(np.uint64)[words.index]
-        middle = np.insert(ids, words.offsets[:-1], BEGIN)
+        in_middle = np.concatenate([[beginnings, 0], common["uses"].to_numpy()])
+        words = pa.array(common["word"].to_pylist(), pa.string())
+        return cls(words, offsets_of(in_middle + 1).astype(np.uint64), tokens // shard_tokens + 1)
+
+    def shard_of(self, middle: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The shard of each bigram. Those of a hashed middle word all lie in one."""
+        is_numbered = middle < _FIRST_HASH
+        number = (middle * is_numbered).view(np.int64)
+        place = self.starts[number] + mix(last) % np.diff(self.starts)[number]
+        return np.where(is_numbered, place // self._stride, middle % self.shards).view(np.int64)
+
+    def numbers_in(self, shard: int) -> np.ndarray:
+        """The ids of the numbered words that reach into ``shard``."""
+        low, high = shard * self._stride, (shard + 1) * self._stride
+        return np.flatnonzero((self.starts[1:] > low) & (self.starts[:-1] < high)).view(np.uint64)
+
+    def trigrams(self, words: Words, *tags: np.ndarray) -> list[np.ndarray]:
+        """The middle, last and first ids, the ``tags`` and the uses of each distinct row, sorted.
+
+        A trigram ends at every word and at the end of every text. ``tags`` has a value for each.
+        """
+        ids, ranks = np.unique(self._ids(words.vocabulary), return_inverse=True)
+        ids = np.insert(ids, 0, [BEGIN, END])
+        read = (ranks + _FIRST_WORD).view(np.uint64)[words.index]
+        middle = np.insert(read, words.offsets[:-1], BEGIN)
+        last = np.insert(read, words.offsets[1:], END)
         first = np.where(middle == BEGIN, middle, np.roll(middle, 1))
-        return keys_of(middle, first, np.insert(ids, words.offsets[1:], END))
+        distinct = summed_rows([middle, last, first, *tags], np.ones_like(middle))
+        return [*(ids[column.view(np.int64)] for column in distinct[:3]), *distinct[3:]]
 
-
-def keys_of(middle: np.ndarray, first: np.ndarray, predicted: np.ndarray) -> np.ndarray:
-    """The keys of trigrams given as word ids."""
-    return middle << 32 | first << 16 | predicted
-
-
-def ids_in(keys: np.ndarray) -> list[np.ndarray]:
-    """The inverse of ``keys_of``. The ids compress far better apart."""
-    return [(keys >> shift).astype(np.uint16) for shift in (32, 16, 0)]
-
-
-def predicted_in(keys: np.ndarray) -> np.ndarray:
-    """The id of each n-gram's last word."""
-    return keys.astype(np.uint16)
-
-
-def bigrams_in(trigrams: np.ndarray) -> np.ndarray:
-    """The keys without their first word."""
-    return trigrams >> 32 << 16 | predicted_in(trigrams)
+    @property
+    def _stride(self) -> int:
+        return int(self.starts[-1]) // self.shards + 1
+
+    def _ids(self, vocabulary: pa.Array) -> np.ndarray:
+        plain = _plain(vocabulary)
+        numbers = pc.index_in(plain, self.words)
+        others = plain.filter(numbers.is_null()).cast(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, others), np.uint64)
+        ids = numbers.fill_null(0).to_numpy().astype(np.uint64) + _FIRST_WORD
+        ids[np.array(numbers.is_null())] = _FIRST_HASH + hashes % (2**ID_BITS - _FIRST_HASH)
+        return ids
 
 
 def _plain(words: pa.Array) -> pa.Array:
