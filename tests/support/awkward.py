@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 from tests.support import tables
-from tests.support.tables import at, poll, reading, station_list, weather, weather_document
+from tests.support.tables import at, depot, poll, reading, station_list, weather, weather_document
 
 HOURS = 17 * 24
 MOST = 2**31 - 1
@@ -26,7 +26,7 @@ ODD_BODIES += ["", " ", "<html>", '[{"id": "A"', "{} <p>", "[1] [2]", "1,2", "{'
 
 
 def write_awkward_tables(folder: Path, seed: int = 5) -> str:
-    """Write all six tables and return the folder's path."""
+    """Write all seven tables and return the folder's path."""
     dice = random.Random(seed)
     return tables.write(
         folder,
@@ -36,6 +36,15 @@ def write_awkward_tables(folder: Path, seed: int = 5) -> str:
         bronze_weather=[_weather_record(dice, number) for number in range(60)],
         bike_polls=_polls(dice, [1, 2, 3], lambda hours: station_list(hours, A=3, B=int(hours))),
         weather_polls=_polls(dice, [2, 3, -4], weather_document),
+        depots=[
+            depot(9, 47.204),
+            depot(4, 47.204),
+            depot(5, 47.21, -0.01),
+            depot(-6, -16.5, -179.99),
+            depot(1, 0.0, 0.0),
+            depot(2, 47.2, None),
+            depot(3, 95.0),
+        ],
     )
 
 

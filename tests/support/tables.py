@@ -54,6 +54,7 @@ SCHEMAS = {
         "weather_condition": _TEXT,
         "processed_at": _TIME,
     },
+    "depots": {"depot_id": _LONG, "depot_name": _TEXT, "latitude": _REAL, "longitude": _REAL},
 }
 
 
@@ -91,6 +92,11 @@ def weather(hours: float | None, condition: str | None = "Clear", **other) -> di
     }
 
 
+def depot(number: int, latitude: float | None, longitude: float | None = 0.01) -> dict:
+    """A depot, by default on the meridian of the stations."""
+    return {"depot_id": number, "depot_name": "Yard", "latitude": latitude, "longitude": longitude}
+
+
 def poll(number: int, payload: str | None, status: int | None = 200, **other) -> dict:
     """An attempt of district 1's run at 08:00, fetched ``number`` seconds into it."""
     return {

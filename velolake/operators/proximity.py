@@ -5,6 +5,7 @@ Points are rows with a valid ``latitude`` and ``longitude``. A *site* is one dis
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,7 @@ NEAR_SITE = ("near_latitude", "near_longitude")
 POINTS_PER_SHARD = 256
 SCOUTS_PER_CLIQUE = 8
 TILE_DEGREES = 0.1
+REACH_GROWTH = 4
 
 # Odd, so that grids shifted by this part of the widest cube are staggered at every size.
 LAYOUTS = 5
@@ -156,6 +158,29 @@ def nearest_neighbours(points: DataFrame, name: str, count: int) -> DataFrame:
     return ranked.select(name, "place", f"near_{name}", "distance_m")
 
 
+def with_nearest(
+    points: DataFrame, others: DataFrame, name: str, first_reach_m: int = 2_000
+) -> DataFrame:
+    """Add the exact nearest of ``others``, however far; on a tie the one with the least ``name``.
+
+    Its name and position are prefixed ``near_``. They and ``distance_m`` are null if there are no
+    others. The search widens step by step, each time for the sites that have found nothing yet,
+    and pairs are folded where they arise.
+    """
+    points = materialize(points)
+    targets = materialize(others.groupBy(*SITE).agg(F.min(name).alias(name)))
+    nearest = F.min(F.struct("distance_m", f"near_{name}", *NEAR_SITE)).alias("nearest")
+    furthest_m = 0 if targets.isEmpty() else math.pi * EARTH_RADIUS_M + _SLACK_M
+    searching, found, reach_m = points.select(*SITE).distinct(), [], first_reach_m
+    while True:
+        closest = pairs_within(searching, targets, reach_m).groupBy(*SITE).agg(nearest)
+        found.append(materialize(closest.select(*SITE, "nearest.*")))
+        searching = materialize(searching.join(found[-1], list(SITE), "left_anti"))
+        if reach_m >= furthest_m or searching.isEmpty():
+            return lookup(points, reduce(DataFrame.unionByName, found), SITE, "left")
+        reach_m = max(reach_m, 1) * REACH_GROWTH
+
+
 def with_territories(
     points: DataFrame, most_points: int, widest_m: int, layout: int = 0, on: Sequence[str] = ()
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from velolake.plans.hourly import History, located_stations
-from velolake.rebalancing import pairing, routes, targets, transfers
+from velolake.rebalancing import depots, pairing, routes, targets, transfers
 
 
 def truck_visit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +31,14 @@ def truck_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every night, routes through the stations that ended the day empty or full."""
     history = History(spark, data_dir)
     return routes.plan_routes(history.hours, history.positions)
+
+
+def station_home_depots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The depot nearest to each station."""
+    history = History(spark, data_dir)
+    return depots.home_depots(history.positions, history.depots())
+
+
+def truck_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each night's routes as round trips from a depot, with the bikes to load there."""
+    return depots.round_trips(truck_routes(spark, data_dir), History(spark, data_dir).depots())

@@ -61,8 +61,8 @@ def plan_routes(
     """One row per stop, in driving order, with the truck's load and the metres driven.
 
     A route is named after its first station. It starts with the fewest bikes that carry it
-    through, and its load never leaves the range from 0 to the truck's capacity. The feeds name no
-    depot, so the drives to the first stop and from the last are not counted.
+    through, and its load never leaves the range from 0 to the truck's capacity. The drives from
+    and to a depot are not counted; ``depots.round_trips`` adds them.
     """
     routes = _join_routes(nightly_stops(hours, positions, truck), truck, routes_per_task)
     ordered = routes.select(

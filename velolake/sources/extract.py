@@ -1,4 +1,4 @@
-"""A data folder: the polls, parsed bronze records and silver history of both feeds as Parquet."""
+"""A data folder: the polls, bronze records and silver history of both feeds, and the depots."""
 
 from dataclasses import dataclass
 
@@ -13,7 +13,7 @@ _SILVER_TABLES = {BIKE: "station_readings", WEATHER: "weather_readings"}
 
 @dataclass(frozen=True)
 class Extract:
-    """The six tables of a data folder. Each ``<name>.parquet`` may be a file or a folder.
+    """The seven tables of a data folder. Each ``<name>.parquet`` may be a file or a folder.
 
     For whatever reads only silver, the root of a lake serves as a data folder too.
     """
@@ -42,6 +42,10 @@ class Extract:
         """One flat row per record and poll."""
         return files.read_parquet(self.spark, self._silver_path(feed), feed.silver_schema)
 
+    def depots(self) -> DataFrame:
+        """One row per yard where trucks load."""
+        return files.read_parquet(self.spark, f"{self.folder}/depots.parquet", schemas.DEPOTS)
+
     def bronze_stream(self, feed: Feed) -> DataFrame:
         """``bronze`` as a file stream."""
         return files.stream_parquet(self.spark, self.bronze_paths()[feed], feed.bronze_schema)

@@ -26,6 +26,8 @@ SILVER_WEATHER = (
     "processed_at timestamp_ntz"
 )
 
+DEPOTS = "depot_id bigint, depot_name string, latitude double, longitude double"
+
 DIM_STATION = (
     "station_id string, station_name string, latitude double, longitude double, total_docks int"
 )
