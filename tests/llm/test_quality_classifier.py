@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import documents, in_order, odd_rows, prose, words_of
 from tests.support.compare import rows_of
+from velolake.llm.columns import in_fold
+from velolake.llm.corpus import read_documents, read_labels
 from velolake.llm.kneser_ney import TrigramModel
 from velolake.llm.perplexity import perplexities
 from velolake.llm.quality_classifier import classify
@@ -132,6 +134,15 @@ def test_each_language_is_cut_at_its_own_quantile(spark, model):
     assert kept & set(range(100)) == set(range(90)) and 180 <= len(kept) <= 182
 
 
+def test_held_out_good_documents_stay_and_most_poor_ones_go(spark, large_folder):
+    docs, labels = read_documents(spark, large_folder), read_labels(spark, large_folder)
+    held_out = in_fold(4, 0)
+    trusted = docs.join(labels.where(~held_out).where("quality = 1"), "doc_id", "left_semi")
+    judged = classify(docs, TrigramModel.fit(trusted)).join(labels.where(held_out), "doc_id")
+    kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept[1] >= 0.98 and kept[0] <= 0.35
+
+
 def test_odd_rows_are_all_scored_and_ties_share_a_verdict(spark, model):
     docs = in_language(documents(spark, odd_rows() + [(50, "ka lo")] * 30))
     found = classify(docs, model, keep_quantile=0.5).collect()

@@ -77,7 +77,7 @@ def summed_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def summed_rows(columns: Sequence[np.ndarray], values: np.ndarray) -> list[np.ndarray]:
-    """The distinct rows of unsigned 64-bit ``columns`` in order, then the sum of their ``values``."""
+    """The distinct rows of unsigned 64-bit ``columns`` in order, then their summed ``values``."""
     keys = reduce(_sort_key, columns)
     order = np.argsort(keys)
     offsets = run_offsets(keys[order])

@@ -36,7 +36,7 @@ class Codebook:
     """The numbered ``words``, and how the middle words are dealt over the ``shards``.
 
     The numbered words lie along a line that is cut into equal shards. Id n stretches from
-    ``starts[n]`` to the next entry, in proportion to its uses, so a frequent word spans many shards.
+    ``starts[n]`` to the next entry, in proportion to its uses, so a frequent word spans many.
     """
 
     words: pa.Array
