@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tests.support import tables
-from tests.support.compare import assert_as_defined
+from tests.support.compare import assert_as_defined, rows_of
 from tests.support.tables import reading
 from velolake.plans.hourly import History
 from velolake.rebalancing import pairing
@@ -48,6 +48,14 @@ def test_twice_the_stations_make_about_twice_the_candidates(
     assert listed[1] <= 2.5 * listed[0] and listed[1] <= 20 * 1_200
 
 
+def test_crowds_at_two_sites_are_paired_in_the_order_of_their_ids(spark, tmp_path):
+    rows = [reading(f"S{n}", 1, 20 * (n % 2), longitude=0.01 + n % 2 / 100) for n in range(6_000)]
+    history = History(spark, tables.write(tmp_path, station_readings=rows))
+    empty, full = (sorted(row["station_id"] for row in rows[side::2]) for side in (0, 1))
+    pairs = pairing.closest_pairs(history.hours, history.positions)
+    assert rows_of(pairs, "from_station_id", "to_station_id") == list(zip(full, empty))
+
+
 def test_outbreaks_are_the_same_when_the_scouts_miss_links(spark, awkward_folder):
     history = History(spark, awkward_folder)
     found = outbreaks.find_outbreaks(history.hours, history.positions, scouts=1)

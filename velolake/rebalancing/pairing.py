@@ -10,7 +10,8 @@ from velolake.functions.stock import EMPTY, FULL
 from velolake.operators.joins import prefixed
 from velolake.operators.matching import greedy_matching
 from velolake.operators.proximity import NEAR_SITE, SITE, cube_of, pairs_within
-from velolake.session import materialize
+from velolake.operators.sequences import with_running_total
+from velolake.session import materialize, shuffle_partitions
 
 # Each band reaches this many times as far as the one before.
 _BAND_GROWTH = 3
@@ -28,8 +29,8 @@ def closest_pairs(
     each among the stations still unpaired, which gives the same answer without listing all that
     lie within reach of each other. ``tile_degrees`` only divides the work.
     """
-    stressed = hours.where("state IS NOT NULL AND nb_docks >= 2").join(positions, "station_id")
-    unpaired, found = _queued(stressed), []
+    stressed = hours.where("state IS NOT NULL AND nb_docks >= 2")
+    unpaired, found = _queued(stressed.join(_with_id_ranges(positions), "station_id")), []
     tile = work_tile(*map(F.col, SITE), tile_degrees)
     ends = ("from_station_id", "to_station_id")
     for band_m in _bands(unpaired, reach_m):
@@ -53,19 +54,23 @@ def closest_pairs(
     return reduce(DataFrame.unionByName, found)
 
 
+def _with_id_ranges(positions: DataFrame) -> DataFrame:
+    """Add ``id_range``: which of many equal stretches of the sorted ids holds each station."""
+    ranged = positions.repartitionByRange(shuffle_partitions(positions.sparkSession), "station_id")
+    return materialize(ranged.withColumn("id_range", F.spark_partition_id()))
+
+
 def _queued(stations: DataFrame) -> DataFrame:
-    """Each station's ``turn`` among the ``queued`` ones of its hour, site and state."""
-    queue = Window.partitionBy("join_hour", *SITE, "state")
+    """Each station's ``turn`` among the ``queued`` ones of its hour, site and state.
+
+    A queue is numbered one ``id_range`` at a time, so that no task holds all of a crowded site.
+    """
+    queue = ["join_hour", *SITE, "state"]
+    kept = [*queue, "station_id", "id_range", "nb_docks"]
+    waiting = materialize(stations.select(kept)).withColumn("one", F.lit(1))
+    numbered = with_running_total(waiting, queue, F.col("id_range"), ["station_id"], "one")
     return materialize(
-        stations.select(
-            "join_hour",
-            *SITE,
-            "state",
-            "station_id",
-            "nb_docks",
-            F.row_number().over(queue.orderBy("station_id")).alias("turn"),
-            F.count("*").over(queue).alias("queued"),
-        )
+        numbered.selectExpr(*kept, "total_before + 1 AS turn", "key_total AS queued")
     )
 
 
