@@ -45,7 +45,9 @@ def test_flattening_needs_neither_a_shuffle_nor_python(spark, sample_folder, pla
 @pytest.mark.parametrize("name", ["dedup_station", "dedup_station_hourly", "dedup_weather_hourly"])
 def test_repeats_are_dropped_before_the_only_shuffle(spark, sample_folder, plan_of, name):
     _, before_shuffle = plan_of(QUERIES[name](spark, sample_folder)).split("Exchange")
-    assert re.search("WindowGroupLimit.*Partial", before_shuffle)
+    in_blocks = name == "dedup_station_hourly"
+    step = "MapInArrow _latest_of_block" if in_blocks else "WindowGroupLimit.*Partial"
+    assert re.search(step, before_shuffle)
 
 
 @pytest.mark.parametrize(

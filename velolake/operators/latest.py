@@ -2,9 +2,14 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from velolake.operators.locality import map_blocks
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, place: str
@@ -31,3 +36,29 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[str])
         return greatest.select(*keys, "_latest.*")
     newest_first = [F.desc_nulls_last(name) for name in recency]
     return top_per_key(rows, keys, newest_first, 1, "_place").drop("_place")
+
+
+def contenders(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
+    """``rows`` less those that lose ``latest_per_key`` to another row of their own block.
+
+    Needs no shuffle and little memory. Rows of a block that share the first key come out together.
+    """
+    if rows.isStreaming:
+        return rows
+    return map_blocks(rows, _latest_of_block, keys, recency)
+
+
+def _latest_of_block(block: pa.Table, keys: Sequence[str], recency: Sequence[str]) -> pa.Table:
+    coded = [block[key].combine_chunks().dictionary_encode("encode") for key in keys]
+    groups = np.ravel_multi_index(
+        [key.indices.to_numpy() for key in coded], [len(key.dictionary) for key in coded]
+    )
+    ranks = {}
+    for name in recency:
+        if pa.types.is_floating(block[name].type):
+            # Spark ranks NaN above every number, whereas Arrow files it with the nulls.
+            ranks[f"_{name}_is_nan"] = pc.is_nan(block[name])
+        ranks[name] = block[name]
+    best_first = [("_group", "ascending"), *((name, "descending") for name in ranks)]
+    order = pc.sort_indices(pa.table({"_group": groups, **ranks}), best_first).to_numpy()
+    return block.take(order[np.diff(groups[order], prepend=-1) != 0])

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from velolake.functions.aggregates import total
 from velolake.functions.stock import is_empty, is_full, utilization_pct
-from velolake.functions.times import audit_timestamp, sole_hour_window
+from velolake.functions.times import audit_timestamp, date_of, sole_hour_window
 from velolake.operators.joins import lookup
-from velolake.operators.latest import latest_per_key
+from velolake.operators.latest import contenders, latest_per_key
+from velolake.operators.locality import STRETCH
 from velolake.plans.silver import COUNTER_PROPERTIES, read_silver
 from velolake.session import require
 from velolake.sources import files
@@ -60,13 +61,27 @@ def with_join_hour(readings: DataFrame) -> DataFrame:
 
 def last_per_station(readings: DataFrame) -> DataFrame:
     """Each station's last silver row over all history."""
-    return latest_per_key(readings.drop("processed_at"), ["station_id"], STATION_RECENCY)
+    recent = contenders(readings.drop("processed_at"), ["station_id"], STATION_RECENCY)
+    return latest_per_key(recent, ["station_id"], STATION_RECENCY)
 
 
 def last_per_station_hour(readings: DataFrame) -> DataFrame:
-    """Each station's last silver row of each hour."""
+    """Each station's last silver row of each hour.
+
+    A station's day travels together and comes out together. A block of input sends at most 24 rows
+    of it, so no day is too large for a task. The hour is cheaper to find again than to send.
+    """
     hourly = with_join_hour(readings.drop("processed_at"))
-    return latest_per_key(hourly, STATION_HOUR, STATION_RECENCY)
+    if readings.isStreaming:
+        return latest_per_key(hourly, STATION_HOUR, STATION_RECENCY)
+    days = (
+        contenders(hourly, STATION_HOUR, STATION_RECENCY)
+        .drop("join_hour")
+        .withColumn(STRETCH, date_of(F.col("observation_time")))
+        .repartition("station_id", STRETCH)
+    )
+    latest = latest_per_key(with_join_hour(days), [*STATION_HOUR, STRETCH], STATION_RECENCY)
+    return latest.select(hourly.columns)
 
 
 def last_per_stamp(readings: DataFrame) -> DataFrame:

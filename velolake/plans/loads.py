@@ -1,20 +1,22 @@
 """Loading a new star over a live one, and reporting what that changed for its readers."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from velolake.functions.aggregates import total
 from velolake.functions.times import date_of
+from velolake.operators.joins import broadcast_if_small
 from velolake.plans import gold
 from velolake.session import materialize, require, run_together
-from velolake.sources.dated import DATE
 from velolake.sources.feeds import Feed
 from velolake.sources.warehouse import DIM_STATION, DIM_WEATHER, FACT, Warehouse
 
 _KEYS = {DIM_STATION: ("station_id",), DIM_WEATHER: ("join_hour",), FACT: gold.STATION_HOUR}
+_COUNTS = ("rows_while_staged", "rows_after", "added_rows", "changed_rows")
 
 
 def load_with_report(
@@ -28,32 +30,79 @@ def load_with_report(
     require(warehouse=warehouse, clock=clock)
     warehouse.register()
     staged = warehouse.stage(gold.star_of_silver(warehouse, clock, silver_paths))
-    snapshots = {name: partial(materialize, _as_published(warehouse, name)) for name in _KEYS}
-    before = run_together(warehouse.spark, snapshots)
+    counts = {name: partial(materialize, _published_rows(warehouse, name)) for name in _KEYS}
+    while_staged = run_together(warehouse.spark, counts)
+    # A superseded version stays where it is, so these go on reading the old star without a copy.
+    before = {name: warehouse.read(name) for name in _KEYS}
     warehouse.switch(staged)
-    reports = (_changes(name, before[name], _as_published(warehouse, name)) for name in _KEYS)
-    return reduce(DataFrame.unionByName, reports)
+    diffs = {name: partial(_changes, name, before[name], warehouse.read(name)) for name in _KEYS}
+    parts = list(run_together(warehouse.spark, diffs).values())
+    for name in _KEYS:
+        parts += [
+            while_staged[name].withColumnRenamed("count", "rows_while_staged"),
+            _published_rows(warehouse, name).withColumnRenamed("count", "rows_after"),
+        ]
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        .groupBy("table_name", "service_date")
+        .agg(*(total(name).alias(name) for name in _COUNTS))
+    )
 
 
-def _as_published(warehouse: Warehouse, name: str) -> DataFrame:
+def _published_rows(warehouse: Warehouse, name: str) -> DataFrame:
     spark, table = warehouse.spark, f"{warehouse.namespace}.{name}"
     rows = spark.table(table) if spark.catalog.tableExists(table) else warehouse.read(name)
-    return rows.drop("gold_loaded_at", DATE)
+    return _by_date(name, _with_service_date(name, rows)).count()
 
 
 def _changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    def keyed(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(F.struct(*_KEYS[name]).alias("key"), F.struct("*").alias(side))
+    """Counts of added and changed rows, which add up by date.
 
-    hour = F.lit(None) if name == DIM_STATION else F.col("key.join_hour")
-    return (
-        keyed(after, "new")
-        .join(keyed(before, "old"), "key", "full")
-        .groupBy(F.lit(name).alias("table_name"), date_of(hour).alias("service_date"))
+    A load leaves most of history as it was. So each station's day is first folded into a checksum,
+    and only the days that both sides have but that differ are shuffled and compared row by row.
+    """
+    keys, day = _KEYS[name], [_KEYS[name][0], "service_date"]
+    columns = after.drop("gold_loaded_at").columns
+    sides = before.withColumn("is_new", F.lit(False)), after.withColumn("is_new", F.lit(True))
+    both = _with_service_date(name, reduce(DataFrame.unionByName, sides))
+    touched = materialize(
+        both.groupBy(day)
         .agg(
-            F.count("old").alias("rows_while_staged"),
-            F.count("new").alias("rows_after"),
-            F.count_if(F.isnull("old")).alias("added_rows"),
-            F.count_if(F.col("old") != F.col("new")).alias("changed_rows"),
+            F.count("*").alias("rows"),
+            F.bool_and("is_new").alias("is_added"),
+            _has_unpaired_row(columns).alias("differs"),
         )
+        .where("is_added OR differs")
+    )
+    added = _by_date(name, touched.where("is_added")).agg(F.sum("rows").alias("added_rows"))
+
+    revised = broadcast_if_small(touched.where("NOT is_added").select(day)).toDF("key", "date")
+    same_day = F.col(keys[0]).eqNullSafe(F.col("key")) & F.expr("service_date <=> date")
+    row, old_first = F.struct(*columns), Window.partitionBy(*day, *keys[1:]).orderBy("is_new")
+    paired = (
+        both.join(revised, same_day, "left_semi")
+        .repartition(*day)
+        .withColumns({"new": row, "old": F.lag(row).over(old_first)})
+        .where("is_new")
+    )
+    compared = _by_date(name, paired).agg(
+        F.count_if(F.isnull("old")).alias("added_rows"),
+        F.count_if(F.col("old") != F.col("new")).alias("changed_rows"),
     )
+    return compared.unionByName(added, allowMissingColumns=True)
+
+
+def _has_unpaired_row(columns: Sequence[str]) -> Column:
+    """Equal rows cancel in a 128-bit checksum. A hash skips nulls, so they are marked as well."""
+    marked = [part for name in columns for part in (F.isnull(name), F.col(name))]
+    low, high = (F.bit_xor(F.xxhash64(F.lit(seed), *marked)) for seed in range(2))
+    return (low != 0) | (high != 0)
+
+
+def _with_service_date(name: str, rows: DataFrame) -> DataFrame:
+    hour = F.lit(None) if name == DIM_STATION else F.col("join_hour")
+    return rows.withColumn("service_date", date_of(hour))
+
+
+def _by_date(name: str, rows: DataFrame) -> GroupedData:
+    return rows.groupBy(F.lit(name).alias("table_name"), "service_date")
