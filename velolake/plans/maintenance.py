@@ -48,7 +48,7 @@ def merge_backlog(warehouse: Warehouse, backlog: DataFrame, clock: datetime) ->
     stored = fact.read(touched_dates)
 
     # A key has at most two contenders, one from each side.
-    best_first = Window.partitionBy(*STATION_HOUR).orderBy(
+    best_first = Window.partitionBy(*STATION_HOUR, DATE).orderBy(
         F.desc("exact_observation_time"), F.desc("is_stored")
     )
     action = (
@@ -59,9 +59,11 @@ def merge_backlog(warehouse: Warehouse, backlog: DataFrame, clock: datetime) ->
     merged = materialize(
         stored.withColumn("is_stored", F.lit(True))
         .unionByName(incoming.withColumn("is_stored", F.lit(False)))
+        .withColumn(DATE, date_of(F.col("join_hour")))
+        .repartition("station_id", DATE)
         .withColumns({"action": action, "place": F.row_number().over(best_first)})
         .where("place = 1")
-        .drop("is_stored", "place")
+        .drop("is_stored", "place", DATE)
     )
 
     changes = merged.where(F.col("action") != "kept")
