@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from velolake.operators.joins import broadcast_if_small
 from velolake.plans import gold, silver
 from velolake.plans.trial import RUN_CLOCK, scratch_lake, scratch_warehouse
 from velolake.sources import files
@@ -33,7 +34,7 @@ def incremental_gold_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     readings = Extract(spark, data_dir).silver_stream(BIKE)
     finish(*layers.upsert_stations(readings, warehouse, RUN_CLOCK))
-    stations = warehouse.read(DIM_STATION).drop("latitude", "longitude")
+    stations = broadcast_if_small(warehouse.read(DIM_STATION).drop("latitude", "longitude"))
     return gold.join_stations(warehouse.read(FACT).drop("gold_loaded_at"), stations)
 
 
