@@ -67,6 +67,7 @@ def shuffle_files(spark) -> dict[Path, int]:
         "staged_warehouse_load",
         "merge_backlog_into_fact",
         "incremental_gold_stations",
+        "repair_station_readings",
     ],
 )
 def test_a_name_is_not_shuffled_once_for_every_hour(wide_session, long_names_folder, name):

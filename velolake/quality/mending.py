@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from velolake.functions.geo import is_valid_position
 from velolake.functions.parsing import all_present
 from velolake.functions.times import date_of
-from velolake.operators.joins import lookup
+from velolake.operators.joins import broadcast_if_small, lookup
 from velolake.operators.sequences import with_running_max
 from velolake.plans.gold import STATION_RECENCY
 from velolake.session import materialize
@@ -59,12 +59,37 @@ def _with_ids(damaged: DataFrame, readings: DataFrame) -> DataFrame:
     return lookup(damaged, owners, _SIGNATURE, "left").withColumns(mended).drop("owner")
 
 
+def _evidence(readings: DataFrame) -> DataFrame:
+    """Few rows that give the same last good name, position and capacity at every time.
+
+    These seldom change. On a day when a station shows at most one good value of each, only the
+    first stamp of each combination matters, and ties cannot. The other days keep all their rows.
+    """
+    station_day = ["station_id", "day"]
+    attributes = [column for columns in _CARRIED.values() for column in columns]
+    timed = readings.where(all_present(*_STAMP)).select("station_id", *STATION_RECENCY)
+    dated = timed.withColumn("day", date_of(F.col("observation_time")))
+    openings = materialize(
+        dated.groupBy(*station_day, *attributes).agg(
+            F.min("observation_time").alias("observation_time")
+        )
+    )
+    good = (F.when(is_good, F.struct(*_CARRIED[name])) for name, is_good in _soundness().items())
+    is_mixed = F.greatest(*(F.min(value) != F.max(value) for value in good)).alias("is_mixed")
+    days = openings.groupBy(station_day).agg(is_mixed)
+    mixed_days = broadcast_if_small(materialize(days.where("is_mixed").select(station_day)))
+    steady = openings.join(mixed_days, station_day, "left_anti")
+    detailed = dated.join(mixed_days, station_day, "left_semi")
+    return detailed.unionByName(steady, allowMissingColumns=True)
+
+
 def _with_attributes(damaged: DataFrame, readings: DataFrame) -> DataFrame:
     """Repeats of a stamp are folded first, and a station's stamps are put in order day by day."""
     is_good, row = _soundness(), F.struct(*STATION_RECENCY)
     asked = damaged.select(*_STAMP, F.lit(True).alias("is_asked"))
     stamps = (
-        readings.unionByName(asked, allowMissingColumns=True)
+        _evidence(readings)
+        .unionByName(asked, allowMissingColumns=True)
         .where(all_present(*_STAMP))
         .groupBy(*_STAMP)
         .agg(
