@@ -68,6 +68,7 @@ def shuffle_files(spark) -> dict[Path, int]:
         "merge_backlog_into_fact",
         "incremental_gold_stations",
         "repair_station_readings",
+        "compact_silver_bike",
     ],
 )
 def test_a_name_is_not_shuffled_once_for_every_hour(wide_session, long_names_folder, name):
@@ -138,3 +139,12 @@ def test_a_load_notices_a_count_that_only_trades_places_with_a_null(spark, tmp_p
     report = QUERIES["staged_warehouse_load"](spark, folder)
     of_fact = report.where(F.col("table_name") == "fact_station_status").drop("table_name")
     assert rows_of(of_fact) == [(None, 2, 2, 0, 2), (at(0).date(), 3, 5, 2, 2)]
+
+
+def test_only_a_crowded_day_is_cut_into_minutes(spark):
+    rows = [reading(hub, 8 + second / 3_600, 5) for hub in ("hub", None) for second in range(180)]
+    rows += [reading("quiet", hour, 5) for hour in range(48)]
+    readings = tables.frame(spark, "station_readings", rows)
+    cut = locality.with_stretch(readings, "station_id", "observation_time", crowded_rows=100)
+    sizes = rows_of(cut.groupBy("station_id", locality.STRETCH).count(), "station_id", "count")
+    assert sizes == [(None, 60)] * 3 + [("hub", 60)] * 3 + [("quiet", 24)] * 2

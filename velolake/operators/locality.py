@@ -8,10 +8,15 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from velolake.functions.times import date_of
 
 STRETCH = "_stretch"
 BLOCK_BYTES = 32 * 2**20
+CROWDED_DAY_ROWS = 20_000
 
+_MINUTES_PER_DAY = 1_440
 _ROWS_PER_BATCH = 10_000
 
 
@@ -32,6 +37,27 @@ def map_blocks(
     return rows.mapInArrow(apply, rows.schema)
 
 
+def with_stretch(
+    rows: DataFrame, key: str, time: str, crowded_rows: int = CROWDED_DAY_ROWS
+) -> DataFrame:
+    """Add ``STRETCH``, which numbers unbroken periods of a key that are small enough for one task.
+
+    A stretch is a day, or a minute of a day on which the key has more than ``crowded_rows``.
+    ``rows`` is read twice, and one number is broadcast for each such day.
+    """
+    day = date_of(F.col(time))
+    keyed = rows.withColumn("_key_day", F.xxhash64(key, day))
+    crowded = (
+        keyed.groupBy("_key_day")
+        .agg((F.count("*") > crowded_rows).alias("_is_crowded"))
+        .where("_is_crowded")
+    )
+    minute = F.when(F.col("_is_crowded"), F.hour(time) * 60 + F.minute(time)).otherwise(0)
+    stretch = F.unix_date(day).cast("bigint") * _MINUTES_PER_DAY + minute
+    marked = keyed.join(F.broadcast(crowded), "_key_day", "left")
+    return marked.select(*rows.columns, stretch.alias(STRETCH))
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Table]:
     held, size = [], 0
     for batch in batches:

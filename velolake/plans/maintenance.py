@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from velolake.functions.parsing import all_present
 from velolake.functions.times import date_of, hour_bucket
 from velolake.operators.joins import broadcast_if_small
 from velolake.operators.latest import latest_per_key
+from velolake.operators.locality import STRETCH, map_blocks, with_stretch
 from velolake.operators.sequences import change_points
 from velolake.plans.gold import (
     STATION_HOUR,
@@ -24,6 +26,9 @@ from velolake.sources.warehouse import FACT, Warehouse
 
 VERSIONED_COLUMNS = ("station_name", "latitude", "longitude", "nb_docks")
 
+# What a compacted row tells of its polls, and the aggregate by which two such rows are folded.
+_FOLDS = {"copies": "sum", "first_processed_at": "min", "last_processed_at": "max"}
+
 
 def merge_backlog(warehouse: Warehouse, backlog: DataFrame, clock: datetime) -> DataFrame:
     """Upsert silver rows into the published fact and return it with each row's ``action``.
@@ -82,21 +87,35 @@ def compact_readings(readings: DataFrame, path: str) -> DataFrame:
     The star built from the compacted table equals the star built from ``readings``.
     """
     observation = readings.drop("processed_at").columns
+    polls = with_stretch(readings, "station_id", "observation_time").select(
+        STRETCH,
+        *observation,
+        F.lit(1).cast("bigint").alias("copies"),
+        F.col("processed_at").alias("first_processed_at"),
+        F.col("processed_at").alias("last_processed_at"),
+    )
     folded = (
-        readings.groupBy(*observation)
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("processed_at").alias("first_processed_at"),
-            F.max("processed_at").alias("last_processed_at"),
-        )
+        map_blocks(polls, _fold_polls)
+        .repartition("station_id", STRETCH)
+        .groupBy(STRETCH, *observation)
+        .agg(*(F.call_function(fold, F.col(name)).alias(name) for name, fold in _FOLDS.items()))
         .withColumn(DATE, date_of(F.col("observation_time")))
-        .select(*observation, DATE, "copies", "first_processed_at", "last_processed_at")
+        .select(*observation, DATE, *_FOLDS)
     )
     table = DatedTable(readings.sparkSession, path, folded.schema, "observation_time")
     table.replace(folded)
     return table.read()
 
 
+def _fold_polls(block: pa.Table) -> pa.Table:
+    """Fold the repeats within a block, and put each station's rows together in time order."""
+    observation = [name for name in block.column_names if name not in _FOLDS]
+    folded = block.group_by(observation, use_threads=False).aggregate(list(_FOLDS.items()))
+    named = folded.rename_columns({f"{name}_{fold}": name for name, fold in _FOLDS.items()})
+    in_order = [("station_id", "ascending"), ("observation_time", "ascending")]
+    return named.select(block.column_names).cast(block.schema).sort_by(in_order)
+
+
 def station_history(readings: DataFrame) -> DataFrame:
     """Every version of each station's name, position and capacity, with its validity period.
 
