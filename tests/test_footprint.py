@@ -71,6 +71,7 @@ def shuffle_files(spark) -> dict[Path, int]:
         "compact_silver_bike",
         "publish_gold_tables",
         "silver_to_gold",
+        "incremental_gold",
     ],
 )
 def test_a_name_is_not_shuffled_once_for_every_hour(wide_session, long_names_folder, name):
