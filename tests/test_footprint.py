@@ -73,6 +73,7 @@ def shuffle_files(spark) -> dict[Path, int]:
         "silver_to_gold",
         "incremental_gold",
         "fact_station_status",
+        "stream_stress_alerts",
     ],
 )
 def test_a_name_is_not_shuffled_once_for_every_hour(wide_session, long_names_folder, name):

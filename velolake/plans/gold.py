@@ -17,7 +17,7 @@ from velolake.functions.stock import is_empty, is_full, utilization_pct
 from velolake.functions.times import audit_timestamp, date_of, sole_hour_window
 from velolake.operators.joins import lookup
 from velolake.operators.latest import contenders, latest_per_key
-from velolake.operators.locality import STRETCH
+from velolake.operators.locality import STRETCH, with_stretch
 from velolake.plans.silver import COUNTER_PROPERTIES, read_silver
 from velolake.session import require
 from velolake.sources import files
@@ -86,7 +86,12 @@ def last_per_station_hour(readings: DataFrame) -> DataFrame:
 
 def last_per_stamp(readings: DataFrame) -> DataFrame:
     """One silver row for each station and observation time."""
-    return latest_per_key(readings, ["station_id", "observation_time"], STATION_RECENCY[1:])
+    stamp, ties = ["station_id", "observation_time"], STATION_RECENCY[1:]
+    if readings.isStreaming:
+        return latest_per_key(readings, stamp, ties)
+    stamps = contenders(with_stretch(readings, *stamp), stamp, ties)
+    stretches = stamps.repartition("station_id", STRETCH)
+    return latest_per_key(stretches, [*stamp, STRETCH], ties).drop(STRETCH)
 
 
 def last_weather_per_hour(readings: DataFrame) -> DataFrame:

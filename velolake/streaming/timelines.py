@@ -20,6 +20,7 @@ from velolake.functions.parsing import all_present
 from velolake.functions.stock import stress_state
 from velolake.functions.times import date_of, hour_bucket, plus_hours
 from velolake.operators.latest import top_per_key
+from velolake.operators.locality import STRETCH, with_stretch
 from velolake.operators.sequences import change_points
 from velolake.plans import gold
 from velolake.plans.hourly import counted_observations
@@ -140,9 +141,17 @@ def _days_of(month: date) -> list[date]:
 
 
 def _states(known: DataFrame) -> DataFrame:
+    """Most observations repeat the state before them, and are dropped a stretch at a time."""
     state = F.coalesce(stress_state(F.col("nb_bikes"), F.col("nb_docks")), F.lit(NORMAL))
     time = F.col("observation_time")
-    return known.select("station_id", time.alias("alert_time"), state.alias("state"))
+    states = known.select("station_id", time.alias("alert_time"), state.alias("state"))
+    in_stretch = Window.partitionBy("station_id", STRETCH).orderBy("alert_time")
+    return (
+        with_stretch(states, "station_id", "alert_time")
+        .withColumn("is_repeat", F.lag("state").over(in_stretch).eqNullSafe(F.col("state")))
+        .where("NOT is_repeat")
+        .select(states.columns)
+    )
 
 
 def _turns(states: DataFrame, keys: list[str]) -> DataFrame:
