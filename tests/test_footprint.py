@@ -74,6 +74,7 @@ def shuffle_files(spark) -> dict[Path, int]:
         "incremental_gold",
         "fact_station_status",
         "stream_stress_alerts",
+        "rebalancing_pairs",
     ],
 )
 def test_a_name_is_not_shuffled_once_for_every_hour(wide_session, long_names_folder, name):

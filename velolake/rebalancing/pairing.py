@@ -92,7 +92,8 @@ def _candidates(full: DataFrame, empty: DataFrame, reach_m: int) -> DataFrame:
     in step, apart from the stations that each loses to rivals at no greater distance, and only
     turns that differ by no more than those rivals can meet.
     """
-    links = pairs_within(full.where("turn = 1"), empty.where("turn = 1"), reach_m, ["join_hour"])
+    sites = full.where("turn = 1"), empty.where("turn = 1")
+    links = materialize(pairs_within(*sites, reach_m, ["join_hour"]))
     is_crowded = F.greatest("queued", "near_queued") > 1
 
     def rivals(site: tuple[str, str], opposite: str) -> Column:
