@@ -75,6 +75,7 @@ def shuffle_files(spark) -> dict[Path, int]:
         "fact_station_status",
         "stream_stress_alerts",
         "rebalancing_pairs",
+        "next_hour_bikes_forecast",
     ],
 )
 def test_a_name_is_not_shuffled_once_for_every_hour(wide_session, long_names_folder, name):
@@ -154,3 +155,8 @@ def test_only_a_crowded_day_is_cut_into_minutes(spark):
     cut = locality.with_stretch(readings, "station_id", "observation_time", crowded_rows=100)
     sizes = rows_of(cut.groupBy("station_id", locality.STRETCH).count(), "station_id", "count")
     assert sizes == [(None, 60)] * 3 + [("hub", 60)] * 3 + [("quiet", 24)] * 2
+
+
+def test_the_fact_is_not_shuffled_to_meet_the_weather(wide_session, long_names_folder, capsys):
+    QUERIES["join_fact_weather"](wide_session, long_names_folder).explain()
+    assert re.findall(r"\w+Join", capsys.readouterr().out) == ["BroadcastHashJoin"]

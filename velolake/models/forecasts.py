@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from velolake.functions.stock import is_stressed
 from velolake.functions.times import next_hour, timestamp_literal
 from velolake.functions.weather import ADVERSE, plausible
-from velolake.models.habits import learn_habits, with_habits, with_local_slot, with_outliers_damped
+from velolake.models.habits import (
+    HABIT_SLOT,
+    learn_habits,
+    with_habits,
+    with_local_slot,
+    with_outliers_damped,
+)
 from velolake.plans.hourly import station_timeline, with_flow, with_weather
 from velolake.session import materialize
 from velolake.sources import files
@@ -53,8 +59,12 @@ class Forecaster:
     @classmethod
     def train(cls, target: Target, examples: DataFrame, path: str) -> "Forecaster":
         """Learn from ``examples`` and save the model under ``path``."""
-        examples = with_outliers_damped(examples, "previous_change")
-        habits = files.replace_parquet(learn_habits(examples), f"{path}/habits")
+        damped = with_outliers_damped(examples, "previous_change")
+        learned = learn_habits(damped, F.max("scale").alias("scale"))
+        habits = files.replace_parquet(learned, f"{path}/habits")
+        # Both joins go by slot, so the examples get scale and habits from a single shuffle.
+        scaled = examples.join(habits.select(*HABIT_SLOT, "scale"), list(HABIT_SLOT), "left")
+        examples = with_outliers_damped(scaled, "previous_change")
         described = with_habits(examples.where(target.applies()), habits, in_sample=True)
         weights = _fit(described, target)
         table = files.small_table(habits.sparkSession, weights.items(), _WEIGHT_COLUMNS)

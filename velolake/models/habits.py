@@ -23,18 +23,17 @@ def with_outliers_damped(flows: DataFrame, *further: str) -> DataFrame:
     One overflowed counter would outweigh all true counts in a fit. The scale is the geometric mean
     of a station's counts, which such a value hardly moves. Trust is 1 up to ``TRUSTED_MULTIPLE``
     times the scale, and beyond that falls with the square. No hour is left out, and a station of
-    any size is treated alike. The columns ``further`` count towards the trust too.
+    any size is treated alike. The columns ``further`` count towards the trust too. Flows that
+    already have their ``scale`` keep it, and need no shuffle.
     """
     names = ("nb_bikes", "previous_bikes", *further)
     counts = (F.abs(F.col(name).cast("double")) for name in names)
     size, station = F.greatest(F.lit(1.0), *counts), Window.partitionBy("station_id")
     trust = F.least(TRUSTED_MULTIPLE * F.col("scale") / size, F.lit(1.0)) ** 2
     damped = {name: F.rint(F.col("trust") * F.col(name)).cast("bigint") for name in MEASURES}
-    return (
-        flows.withColumn("scale", F.pow(2, F.avg(F.ceil(F.log2(size))).over(station)))
-        .withColumn("trust", trust)
-        .withColumns(damped)
-    )
+    if "scale" not in flows.columns:
+        flows = flows.withColumn("scale", F.pow(2, F.avg(F.ceil(F.log2(size))).over(station)))
+    return flows.withColumn("trust", trust).withColumns(damped)
 
 
 def with_local_slot(rows: DataFrame) -> DataFrame:
@@ -92,7 +91,7 @@ def with_habits(rows: DataFrame, habits: DataFrame, in_sample: bool = False) ->
         for name in MEASURES
         for label, mean in means(name).items()
     ]
-    return rows.join(habits, list(HABIT_SLOT), "left").select(*rows.columns, *columns)
+    return rows.join(habits.drop("scale"), list(HABIT_SLOT), "left").select(*rows.columns, *columns)
 
 
 def pace_evidence(change: Column) -> list[Column]:

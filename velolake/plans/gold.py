@@ -175,8 +175,11 @@ def join_stations(fact: DataFrame, dim_station: DataFrame) -> DataFrame:
 
 
 def join_weather(fact: DataFrame, dim_weather: DataFrame) -> DataFrame:
-    """Add the weather of the same clock hour to every fact row; nothing is carried forward."""
-    joined = lookup(fact, dim_weather, "join_hour", "left")
+    """Add the weather of the same clock hour to every fact row; nothing is carried forward.
+
+    The dimension has one row per hour, however large the network, so the fact stays where it is.
+    """
+    joined = fact.join(F.broadcast(dim_weather), "join_hour", "left")
     return joined.select(*fact.columns, *dim_weather.drop("join_hour").columns)
 
 
