@@ -76,6 +76,7 @@ def shuffle_files(spark) -> dict[Path, int]:
         "stream_stress_alerts",
         "rebalancing_pairs",
         "next_hour_bikes_forecast",
+        "station_stress_risk",
     ],
 )
 def test_a_name_is_not_shuffled_once_for_every_hour(wide_session, long_names_folder, name):
