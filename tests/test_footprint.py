@@ -77,6 +77,7 @@ def shuffle_files(spark) -> dict[Path, int]:
         "rebalancing_pairs",
         "next_hour_bikes_forecast",
         "station_stress_risk",
+        "impute_missing_hours",
     ],
 )
 def test_a_name_is_not_shuffled_once_for_every_hour(wide_session, long_names_folder, name):
