@@ -78,6 +78,7 @@ def shuffle_files(spark) -> dict[Path, int]:
         "next_hour_bikes_forecast",
         "station_stress_risk",
         "impute_missing_hours",
+        "day_ahead_demand_forecast",
     ],
 )
 def test_a_name_is_not_shuffled_once_for_every_hour(wide_session, long_names_folder, name):
