@@ -99,6 +99,7 @@ def test_a_name_is_not_shuffled_once_for_every_hour(wide_session, long_names_fol
         "commute_roles",
         "dedup_station_hourly",
         "ebike_share_trend",
+        "ebike_weather_resilience",
     ],
 )
 def test_no_task_sorts_all_that_it_scans(spark, long_names_folder, capsys, monkeypatch, name):
