@@ -168,3 +168,43 @@ def test_only_a_crowded_day_is_cut_into_minutes(spark):
 def test_the_fact_is_not_shuffled_to_meet_the_weather(wide_session, long_names_folder, capsys):
     QUERIES["join_fact_weather"](wide_session, long_names_folder).explain()
     assert re.findall(r"\w+Join", capsys.readouterr().out) == ["BroadcastHashJoin"]
+
+
+def shuffled_rows(node) -> int:
+    """The rows that went into the shuffles below a node of an executed plan."""
+    name = node.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return shuffled_rows(node.executedPlan())
+    if name.endswith("QueryStage"):
+        return shuffled_rows(node.plan())
+    own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+    return own + sum(shuffled_rows(node.children().apply(n)) for n in range(node.children().size()))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "publish_gold_tables",
+    ],
+)
+def test_a_station_day_is_shuffled_as_one_row(spark, long_names_folder, monkeypatch, name):
+    pick_hours, sent = gold.last_per_station_hour, []
+
+    def watched(readings):
+        hours = pick_hours(readings)
+        kept = len(hours.collect())
+        sent.append((kept, shuffled_rows(hours._jdf.queryExecution().executedPlan())))
+        return hours
+
+    monkeypatch.setattr(gold, "last_per_station_hour", watched)
+    assert_as_defined(QUERIES[name](spark, long_names_folder), name, long_names_folder)
+    assert sent == [(STATIONS * HOURS, STATIONS * HOURS // 24)]
+
+
+def test_packing_keeps_nulls_nans_and_the_sign_of_zero():
+    degrees = [None, None, 0.0, -0.0, float("nan"), float("nan"), 1.5, None]
+    block = pa.table({"latitude": degrees, "nb_bikes": [1, None, 3, 4, 5, 6, None, 8]})
+    (runs,) = locality.pack_runs(block, ["latitude"]).to_batches()
+    assert runs["nb_bikes"].to_pylist() == [[1, None], [3], [4], [5, 6], [None], [8]]
+    unpacked = locality.unpack_runs(runs.slice(1), ["latitude"])
+    assert repr(unpacked.to_pydict()) == repr(block.slice(2).to_pydict())

@@ -1,14 +1,18 @@
 """Deterministic selection of the leading rows of each group."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from velolake.operators.locality import map_blocks
+from velolake.functions.times import HOURS_OF_DAY, MICROS_PER_HOUR
+from velolake.operators.locality import STRETCH, map_blocks, pack_runs, run_schema, unpack_runs
+
+_RUNS_AT_ONCE = 1_000
 
 
 def top_per_key(
@@ -48,11 +52,80 @@ def contenders(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) ->
     return map_blocks(rows, _latest_of_block, keys, recency)
 
 
+def latest_per_hour(
+    rows: DataFrame, key: str, recency: Sequence[str], steady: Sequence[str]
+) -> DataFrame:
+    """``latest_per_key`` of a batch, by ``key`` and the UTC hour of the first ``recency`` column.
+
+    A key's day is shuffled and sorted as one row, which holds the ``steady`` columns once; where
+    they change, a further row begins. A block of input sends at most 24 hours of a day, so no day
+    is too large for a task. Each day comes out together, in time order.
+    """
+    shared, columns = [key, STRETCH, *steady], rows.columns
+
+    def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hours in _latest_of_runs(batches, key, recency, shared):
+            yield from hours.select(columns).to_batches()
+
+    schema = run_schema(StructType(list(rows.schema)).add(STRETCH, "long"), shared)
+    return (
+        map_blocks(rows, _latest_of_block_as_runs, key, recency, shared, schema=schema)
+        .repartition(key, STRETCH)
+        .sortWithinPartitions(F.xxhash64(key), STRETCH, key)
+        .mapInArrow(merge_runs, rows.schema)
+    )
+
+
 def _latest_of_block(block: pa.Table, keys: Sequence[str], recency: Sequence[str]) -> pa.Table:
+    return _latest_of_groups(block, _group_numbers(block, keys), recency)
+
+
+def _latest_of_block_as_runs(
+    block: pa.Table, key: str, recency: Sequence[str], shared: Sequence[str]
+) -> pa.Table:
+    time = block[recency[0]]
+    days = pa.array(_epoch_hours(time) // HOURS_OF_DAY, mask=time.is_null().to_numpy())
+    return pack_runs(_latest_of_hours(block.append_column(STRETCH, days), key, recency), shared)
+
+
+def _latest_of_runs(
+    batches: Iterator[pa.RecordBatch], key: str, recency: Sequence[str], shared: Sequence[str]
+) -> Iterator[pa.Table]:
+    """Merge runs that are sorted by key and day. The last day read waits for its further runs."""
+    waiting = []
+    for batch in batches:
+        for start in range(0, batch.num_rows, _RUNS_AT_ONCE):
+            rows = unpack_runs(batch.slice(start, _RUNS_AT_ONCE), shared)
+            hours = _latest_of_hours(pa.concat_tables([*waiting, rows]), key, recency)
+            is_waiting = _equals(hours[key], rows[key][-1])
+            is_waiting = pc.and_(is_waiting, _equals(hours[STRETCH], rows[STRETCH][-1]))
+            waiting = [hours.filter(is_waiting)]
+            yield hours.filter(pc.invert(is_waiting))
+    yield from waiting
+
+
+def _latest_of_hours(block: pa.Table, key: str, recency: Sequence[str]) -> pa.Table:
+    hour_of_day = _epoch_hours(block[recency[0]]) % HOURS_OF_DAY
+    groups = _group_numbers(block, [key, STRETCH]) * HOURS_OF_DAY + hour_of_day
+    return _latest_of_groups(block.combine_chunks(), groups, recency)
+
+
+def _epoch_hours(time: pa.ChunkedArray) -> np.ndarray:
+    return time.cast(pa.int64()).fill_null(0).to_numpy() // MICROS_PER_HOUR
+
+
+def _equals(values: pa.ChunkedArray, value: pa.Scalar) -> pa.ChunkedArray:
+    return pc.equal(values, value).fill_null(False) if value.is_valid else values.is_null()
+
+
+def _group_numbers(block: pa.Table, keys: Sequence[str]) -> np.ndarray:
     coded = [block[key].combine_chunks().dictionary_encode("encode") for key in keys]
-    groups = np.ravel_multi_index(
+    return np.ravel_multi_index(
         [key.indices.to_numpy() for key in coded], [len(key.dictionary) for key in coded]
     )
+
+
+def _latest_of_groups(block: pa.Table, groups: np.ndarray, recency: Sequence[str]) -> pa.Table:
     ranks = {}
     for name in recency:
         if pa.types.is_floating(block[name].type):

@@ -4,11 +4,14 @@ A station's rows repeat its id, name and position. Dealt out by hour or by stamp
 these in full; dealt out a day at a time, they cost next to nothing.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from velolake.functions.times import date_of
 
@@ -21,12 +24,16 @@ _ROWS_PER_BATCH = 10_000
 
 
 def map_blocks(
-    rows: DataFrame, shrink: Callable[..., pa.Table], *args: object, block_bytes: int = BLOCK_BYTES
+    rows: DataFrame,
+    shrink: Callable[..., pa.Table],
+    *args: object,
+    block_bytes: int = BLOCK_BYTES,
+    schema: StructType | None = None,
 ) -> DataFrame:
-    """Replace each ``block_bytes`` of a task's rows by ``shrink(block, *args)``, of equal schema.
+    """Replace each ``block_bytes`` of a task's rows by ``shrink(block, *args)``.
 
     A sort or an aggregation before a shuffle holds all that its task reads, which unpacked is many
-    times the size of the files. This holds one block.
+    times the size of the files. This holds one block. ``schema`` defaults to that of ``rows``.
     """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -34,7 +41,41 @@ def map_blocks(
             yield from shrink(block, *args).to_batches(_ROWS_PER_BATCH)
 
     apply.__name__ = shrink.__name__
-    return rows.mapInArrow(apply, rows.schema)
+    return rows.mapInArrow(apply, schema or rows.schema)
+
+
+def run_schema(schema: StructType, shared: Sequence[str]) -> StructType:
+    """The schema that ``pack_runs`` gives to rows of ``schema``."""
+    runs = StructType()
+    for field in schema:
+        runs.add(field.name, field.dataType if field.name in shared else ArrayType(field.dataType))
+    return runs
+
+
+def pack_runs(block: pa.Table, shared: Sequence[str]) -> pa.Table:
+    """One row for each run of rows that agree in the ``shared`` columns; the others become lists.
+
+    Compression hides repeats only on disk. Packed, they are gone from a task's memory as well.
+    """
+    differs = np.logical_or.reduce([_differs_from_previous(block[name]) for name in shared])
+    starts = np.flatnonzero(np.append(True, differs))
+    offsets = pa.array(np.append(starts, block.num_rows), pa.int32())
+
+    def packed(name: str) -> pa.Array:
+        values = block[name].combine_chunks()
+        return values.take(starts) if name in shared else pa.ListArray.from_arrays(offsets, values)
+
+    return pa.table({name: packed(name) for name in block.column_names})
+
+
+def unpack_runs(runs: pa.RecordBatch, shared: Sequence[str]) -> pa.Table:
+    """The rows from which ``pack_runs`` made ``runs``."""
+    names = runs.schema.names
+    lengths = pc.list_value_length(next(runs[name] for name in names if name not in shared))
+    run = np.repeat(np.arange(runs.num_rows), lengths.to_numpy())
+    return pa.table(
+        {name: runs[name].take(run) if name in shared else runs[name].flatten() for name in names}
+    )
 
 
 def with_stretch(
@@ -58,6 +99,16 @@ def with_stretch(
     return marked.select(*rows.columns, stretch.alias(STRETCH))
 
 
+def _differs_from_previous(column: pa.ChunkedArray) -> np.ndarray:
+    values = column.combine_chunks()
+    if pa.types.is_floating(values.type):
+        # By their bits, NaNs are alike and the two zeros are not.
+        values = values.view(f"int{values.type.bit_width}")
+    later, earlier = values[1:], values[:-1]
+    one_is_null = pc.xor(later.is_null(), earlier.is_null())
+    return pc.coalesce(pc.not_equal(later, earlier), one_is_null).to_numpy(zero_copy_only=False)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Table]:
     held, size = [], 0
     for batch in batches:

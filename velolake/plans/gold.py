@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from velolake.functions.aggregates import total
 from velolake.functions.stock import is_empty, is_full, utilization_pct
-from velolake.functions.times import audit_timestamp, date_of, sole_hour_window
+from velolake.functions.times import audit_timestamp, sole_hour_window
 from velolake.operators.joins import lookup
-from velolake.operators.latest import contenders, latest_per_key
+from velolake.operators.latest import contenders, latest_per_hour, latest_per_key
 from velolake.operators.locality import STRETCH, with_stretch
 from velolake.plans.silver import COUNTER_PROPERTIES, read_silver
 from velolake.session import require
@@ -25,6 +25,7 @@ from velolake.sources.feeds import BIKE, WEATHER, Feed
 from velolake.sources.warehouse import DIM_STATION, DIM_WEATHER, FACT, Warehouse
 
 STATION_HOUR = ("station_id", "join_hour")
+STATION_PLACE = ("station_name", "latitude", "longitude")
 STATION_RECENCY = (
     "observation_time",
     "station_name",
@@ -68,20 +69,13 @@ def last_per_station(readings: DataFrame) -> DataFrame:
 def last_per_station_hour(readings: DataFrame) -> DataFrame:
     """Each station's last silver row of each hour.
 
-    A station's day travels together and comes out together. A block of input sends at most 24 rows
-    of it, so no day is too large for a task. The hour is cheaper to find again than to send.
+    A station's day travels as one row and comes out together. The hour is cheaper to find again
+    than to send.
     """
-    hourly = with_join_hour(readings.drop("processed_at"))
+    rows = readings.drop("processed_at")
     if readings.isStreaming:
-        return latest_per_key(hourly, STATION_HOUR, STATION_RECENCY)
-    days = (
-        contenders(hourly, STATION_HOUR, STATION_RECENCY)
-        .drop("join_hour")
-        .withColumn(STRETCH, date_of(F.col("observation_time")))
-        .repartition("station_id", STRETCH)
-    )
-    latest = latest_per_key(with_join_hour(days), [*STATION_HOUR, STRETCH], STATION_RECENCY)
-    return latest.select(hourly.columns)
+        return latest_per_key(with_join_hour(rows), STATION_HOUR, STATION_RECENCY)
+    return with_join_hour(latest_per_hour(rows, "station_id", STATION_RECENCY, STATION_PLACE))
 
 
 def last_per_stamp(readings: DataFrame) -> DataFrame:
