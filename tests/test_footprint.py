@@ -186,6 +186,7 @@ def shuffled_rows(node) -> int:
     [
         "publish_gold_tables",
         "silver_to_gold",
+        "incremental_gold",
     ],
 )
 def test_a_station_day_is_shuffled_as_one_row(spark, long_names_folder, monkeypatch, name):
