@@ -4,6 +4,7 @@ import random
 import re
 from contextlib import suppress
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import pairwise, product
 from pathlib import Path
 
@@ -16,9 +17,12 @@ from tests.support.compare import assert_as_defined, assert_same_rows, rows_of
 from tests.support.tables import at, reading, weather
 from velolake.catalog import named_queries
 from velolake.definitions import sql_definitions
+from velolake.models import forecasts
 from velolake.operators import locality
 from velolake.operators.latest import latest_per_key
 from velolake.plans import gold
+from velolake.plans.hourly import History
+from velolake.session import materialize
 
 QUERIES = named_queries()
 STATIONS, HOURS, NAME_BYTES = 20, 48, 4_000
@@ -211,3 +215,51 @@ def test_packing_keeps_nulls_nans_and_the_sign_of_zero():
     assert runs["nb_bikes"].to_pylist() == [[1, None], [3], [4], [5, 6], [None], [8]]
     unpacked = locality.unpack_runs(runs.slice(1), ["latitude"])
     assert repr(unpacked.to_pydict()) == repr(block.slice(2).to_pydict())
+
+
+def bytes_shuffled(spark, build) -> int:
+    """The bytes that are shuffled while the frame of ``build`` is made and read."""
+    before = shuffle_files(spark)
+    frame = build()
+    assert frame.toArrow().num_rows
+    return sum(size for path, size in shuffle_files(spark).items() if path not in before)
+
+
+@pytest.fixture(scope="module")
+def long_history(spark, tmp_path_factory):
+    """Months of made-up hours with gaps, their weather, and the bytes of dealing them out once."""
+    session, dice = spark.newSession(), random.Random(3)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    polls = dice.sample(list(product("abc", range(4_000))), 10_000)
+    folder = tables.write(
+        tmp_path_factory.mktemp("long_history"),
+        station_readings=[reading(station, hour, dice.randrange(7), 6) for station, hour in polls],
+        weather_readings=[weather(hour, dice.choice(["Clear", "Rain"])) for hour in range(4_000)],
+    )
+    history = History(session, folder)
+    hours, skies = materialize(history.hours), materialize(history.weather)
+    return hours, skies, bytes_shuffled(spark, lambda: forecasts.forecast_examples(hours, skies))
+
+
+@pytest.fixture
+def shuffle_keys(monkeypatch, capsys):
+    """The columns that the frame of ``build``, and those that ``module`` stores, go by."""
+
+    def explained(frame):
+        frame.explain()
+        return materialize(frame)
+
+    def keys(module, build) -> set[str]:
+        monkeypatch.setattr(module, "materialize", explained)
+        build().explain()
+        shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", capsys.readouterr().out)
+        return set(re.findall(r"(\w+)#", " ".join(shuffles)))
+
+    return keys
+
+
+def test_the_stress_model_deals_out_its_hours_once(spark, long_history, shuffle_keys, tmp_path):
+    hours, skies, once = long_history
+    rate = partial(forecasts.stress_risk, hours, skies, at(3_000), str(tmp_path))
+    assert shuffle_keys(forecasts, rate) == {"station_id"}
+    assert bytes_shuffled(spark, rate) < 1.3 * once

@@ -16,15 +16,9 @@ from pyspark.sql import functions as F
 from velolake.functions.stock import is_stressed
 from velolake.functions.times import next_hour, timestamp_literal
 from velolake.functions.weather import ADVERSE, plausible
-from velolake.models.habits import (
-    HABIT_SLOT,
-    learn_habits,
-    with_habits,
-    with_local_slot,
-    with_outliers_damped,
-)
+from velolake.models.habits import learn_habits, with_habits, with_local_slot, with_outliers_damped
 from velolake.plans.hourly import station_timeline, with_flow, with_weather
-from velolake.session import materialize
+from velolake.session import kept_in_place, materialize
 from velolake.sources import files
 
 # Stand-ins for a missing or implausible reading, and the zero points of the weather features.
@@ -36,6 +30,7 @@ _RIDGE = 1e-5
 # Errors of larger stations count in proportion to their size, so no one station decides a fit.
 _ORDINARY_SCALE = 64
 _CERTAIN_LOG_ODDS = 10.0
+_OUTCOMES = ("previous_bikes", "nb_bikes", "departures", "is_stressed")
 
 
 @dataclass(frozen=True)
@@ -62,10 +57,7 @@ class Forecaster:
         damped = with_outliers_damped(examples, "previous_change")
         learned = learn_habits(damped, F.max("scale").alias("scale"))
         habits = files.replace_parquet(learned, f"{path}/habits")
-        # Both joins go by slot, so the examples get scale and habits from a single shuffle.
-        scaled = examples.join(habits.select(*HABIT_SLOT, "scale"), list(HABIT_SLOT), "left")
-        examples = with_outliers_damped(scaled, "previous_change")
-        described = with_habits(examples.where(target.applies()), habits, in_sample=True)
+        described = with_habits(damped.where(target.applies()), habits, in_sample=True)
         weights = _fit(described, target)
         table = files.small_table(habits.sparkSession, weights.items(), _WEIGHT_COLUMNS)
         files.replace_parquet(table.coalesce(1), f"{path}/weights")
@@ -161,9 +153,12 @@ def day_ahead_departures(
 def _backtest(
     target: Target, hours: DataFrame, dim_weather: DataFrame, cutoff: datetime, path: str
 ) -> DataFrame:
-    examples = materialize(forecast_examples(hours, dim_weather))
+    """The examples are dealt out by station once, and stay there for training and scoring."""
     is_past = F.col("join_hour") < timestamp_literal(cutoff)
-    return Forecaster.train(target, examples.where(is_past), path).score(examples.where(~is_past))
+    with kept_in_place(forecast_examples(hours, dim_weather)) as examples:
+        model = Forecaster.train(target, examples.where(is_past), path)
+        scored = model.score(examples.where(~is_past))
+        return materialize(scored.select("station_id", "join_hour", *_OUTCOMES, "score"))
 
 
 def _fit(described: DataFrame, target: Target) -> dict[str, float]:

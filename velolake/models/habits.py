@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from velolake.functions.aggregates import total_where
 from velolake.functions.parsing import all_present
-from velolake.functions.times import is_weekend, local_time
+from velolake.functions.times import HOURS_OF_DAY, is_weekend, local_time
 from velolake.functions.weather import ADVERSE
 
 HABIT_SLOT = ("station_id", "local_weekend", "local_hour")
@@ -16,6 +16,8 @@ PRIOR_HOURS = 2
 # A count up to this many times its station's usual one is taken at face value.
 TRUSTED_MULTIPLE = 32
 
+_SUMS = [f"{of}_{name}" for of in ("slot", "adjacent", "station") for name in ("hours", *MEASURES)]
+
 
 def with_outliers_damped(flows: DataFrame, *further: str) -> DataFrame:
     """Add each flow hour's ``trust``, and its station's ``scale``; scale the measures by the trust.
@@ -23,17 +25,15 @@ def with_outliers_damped(flows: DataFrame, *further: str) -> DataFrame:
     One overflowed counter would outweigh all true counts in a fit. The scale is the geometric mean
     of a station's counts, which such a value hardly moves. Trust is 1 up to ``TRUSTED_MULTIPLE``
     times the scale, and beyond that falls with the square. No hour is left out, and a station of
-    any size is treated alike. The columns ``further`` count towards the trust too. Flows that
-    already have their ``scale`` keep it, and need no shuffle.
+    any size is treated alike. The columns ``further`` count towards the trust too.
     """
     names = ("nb_bikes", "previous_bikes", *further)
     counts = (F.abs(F.col(name).cast("double")) for name in names)
     size, station = F.greatest(F.lit(1.0), *counts), Window.partitionBy("station_id")
     trust = F.least(TRUSTED_MULTIPLE * F.col("scale") / size, F.lit(1.0)) ** 2
     damped = {name: F.rint(F.col("trust") * F.col(name)).cast("bigint") for name in MEASURES}
-    if "scale" not in flows.columns:
-        flows = flows.withColumn("scale", F.pow(2, F.avg(F.ceil(F.log2(size))).over(station)))
-    return flows.withColumn("trust", trust).withColumns(damped)
+    scale = F.pow(2, F.avg(F.ceil(F.log2(size))).over(station))
+    return flows.withColumn("scale", scale).withColumn("trust", trust).withColumns(damped)
 
 
 def with_local_slot(rows: DataFrame) -> DataFrame:
@@ -69,6 +69,8 @@ def with_habits(rows: DataFrame, habits: DataFrame, in_sample: bool = False) ->
 
     With ``in_sample`` each row is taken out of its own slot's mean. A model trained on such rows
     then trusts the habit no more than it deserves on hours it has not seen.
+
+    A station's slots are joined as one map, so rows that are partitioned by station stay in place.
     """
 
     def means(name: str) -> dict[str, Column]:
@@ -91,7 +93,19 @@ def with_habits(rows: DataFrame, habits: DataFrame, in_sample: bool = False) ->
         for name in MEASURES
         for label, mean in means(name).items()
     ]
-    return rows.join(habits.drop("scale"), list(HABIT_SLOT), "left").select(*rows.columns, *columns)
+    slot = F.col("local_weekend").cast("int") * HOURS_OF_DAY + F.col("local_hour")
+    of_station = (
+        habits.where(all_present(*HABIT_SLOT))
+        .repartition("station_id")
+        .groupBy("station_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct(slot, F.struct(*_SUMS)))).alias("_slots"))
+    )
+    return (
+        rows.join(of_station, "station_id", "left")
+        .withColumn("_sums", F.try_element_at("_slots", slot))
+        .select(*rows.columns, "_sums.*")
+        .select(*rows.columns, *columns)
+    )
 
 
 def pace_evidence(change: Column) -> list[Column]:

@@ -2,11 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 Result = TypeVar("Result")
@@ -60,6 +61,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def kept_in_place(frame: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``frame`` once onto the executors' disks, and keep it there until the block ends.
+
+    Unlike a checkpoint it remembers its partitioning and order, so further work by the same key
+    needs no shuffle. Spark recomputes what a lost executor held.
+    """
+    frame.persist(StorageLevel.DISK_ONLY)
+    try:
+        # An adaptive plan tells its partitioning only once it has run.
+        frame.count()
+        yield frame
+    finally:
+        frame.unpersist()
+
+
 def run_together(
     spark: SparkSession, jobs: Mapping[str, Callable[[], Result]]
 ) -> dict[str, Result]:
