@@ -17,7 +17,7 @@ from tests.support.compare import assert_as_defined, assert_same_rows, rows_of
 from tests.support.tables import at, reading, weather
 from velolake.catalog import named_queries
 from velolake.definitions import sql_definitions
-from velolake.models import forecasts
+from velolake.models import forecasts, imputation
 from velolake.operators import locality
 from velolake.operators.latest import latest_per_key
 from velolake.plans import gold
@@ -263,3 +263,10 @@ def test_the_stress_model_deals_out_its_hours_once(spark, long_history, shuffle_
     rate = partial(forecasts.stress_risk, hours, skies, at(3_000), str(tmp_path))
     assert shuffle_keys(forecasts, rate) == {"station_id"}
     assert bytes_shuffled(spark, rate) < 1.3 * once
+
+
+def test_filling_gaps_deals_out_the_hours_once(spark, long_history, shuffle_keys):
+    hours, skies, once = long_history
+    fill = partial(imputation.fill_gaps, hours, skies)
+    assert shuffle_keys(imputation, fill) == {"station_id"}
+    assert bytes_shuffled(spark, fill) < once

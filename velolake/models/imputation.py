@@ -16,7 +16,7 @@ from velolake.models.habits import (
 )
 from velolake.plans.gold import STATION_HOUR
 from velolake.plans.hourly import station_timeline, with_flow, with_weather
-from velolake.session import materialize
+from velolake.session import kept_in_place, materialize
 
 
 def fill_gaps(hours: DataFrame, dim_weather: DataFrame, longest_span: int = 24) -> DataFrame:
@@ -27,20 +27,41 @@ def fill_gaps(hours: DataFrame, dim_weather: DataFrame, longest_span: int = 24)
     usually are. Adverse weather slows both.
     """
     hour, timeline = F.col("join_hour"), station_timeline()
-    known = materialize(
-        with_flow(hours).select(
-            *STATION_HOUR,
-            "nb_bikes",
-            "next_hour",
-            *MEASURES,
-            F.lead(hour).over(timeline).alias("closing_hour"),
-            F.lead("nb_bikes").over(timeline).alias("closing_bikes"),
-        )
+    known = with_flow(hours).select(
+        *STATION_HOUR,
+        "nb_bikes",
+        "next_hour",
+        *MEASURES,
+        F.lead(hour).over(timeline).alias("closing_hour"),
+        F.lead("nb_bikes").over(timeline).alias("closing_bikes"),
     )
-    changes = with_outliers_damped(known.where("net_change IS NOT NULL"))
-    flows = with_weather(with_local_slot(changes), dim_weather)
-    habits = materialize(learn_habits(flows, *pace_evidence(F.col("net_change"))))
+    with kept_in_place(known):
+        changes = with_outliers_damped(known.where("net_change IS NOT NULL"))
+        flows = with_weather(with_local_slot(changes), dim_weather)
+        with kept_in_place(learn_habits(flows, *pace_evidence(F.col("net_change")))) as habits:
+            return materialize(_bridge_gaps(known, habits, dim_weather, longest_span))
 
+
+def is_held_out() -> Column:
+    """A tenth of all station-hours, picked by the second of their stamp and so by chance."""
+    return F.second("observation_time") % 10 == 3
+
+
+def fill_and_prove(hours: DataFrame, dim_weather: DataFrame) -> DataFrame:
+    """Hide a tenth of the hours, fill all gaps, and show ``actual_bikes`` where it was hidden."""
+    hours = materialize(hours.drop("nb_empty_docks", "nb_docks", "state", "utilization_pct"))
+    hidden = hours.where(is_held_out()).withColumnRenamed("nb_bikes", "actual_bikes")
+    return (
+        fill_gaps(hours.where(~is_held_out()), dim_weather)
+        .join(hidden, list(STATION_HOUR), "left")
+        .select(*STATION_HOUR, "actual_bikes", "imputed_bikes")
+    )
+
+
+def _bridge_gaps(
+    known: DataFrame, habits: DataFrame, dim_weather: DataFrame, longest_span: int
+) -> DataFrame:
+    hour = F.col("join_hour")
     steps = (
         known.where("closing_hour > next_hour")
         .withColumns({"opening_hour": hour, "span": hours_between(hour, F.col("closing_hour"))})
@@ -63,19 +84,3 @@ def fill_gaps(hours: DataFrame, dim_weather: DataFrame, longest_span: int = 24)
         .where("step < span")
         .select(*STATION_HOUR, "imputed_bikes")
     )
-
-
-def is_held_out() -> Column:
-    """A tenth of all station-hours, picked by the second of their stamp and so by chance."""
-    return F.second("observation_time") % 10 == 3
-
-
-def fill_and_prove(hours: DataFrame, dim_weather: DataFrame) -> DataFrame:
-    """Hide a tenth of the hours, fill all gaps, and show ``actual_bikes`` where it was hidden."""
-    hours = materialize(hours.drop("nb_empty_docks", "nb_docks", "state", "utilization_pct"))
-    hidden = hours.where(is_held_out()).withColumnRenamed("nb_bikes", "actual_bikes")
-    return (
-        fill_gaps(hours.where(~is_held_out()), dim_weather)
-        .join(hidden, list(STATION_HOUR), "left")
-        .select(*STATION_HOUR, "actual_bikes", "imputed_bikes")
-    )
