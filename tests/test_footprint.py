@@ -270,3 +270,16 @@ def test_filling_gaps_deals_out_the_hours_once(spark, long_history, shuffle_keys
     fill = partial(imputation.fill_gaps, hours, skies)
     assert shuffle_keys(imputation, fill) == {"station_id"}
     assert bytes_shuffled(spark, fill) < once
+
+
+def test_the_demand_model_stores_only_its_predictions(spark, long_history, tmp_path, monkeypatch):
+    (hours, skies, once), stored = long_history, []
+
+    def watched(frame):
+        stored.append(frame.columns[-1])
+        return materialize(frame)
+
+    monkeypatch.setattr(forecasts, "materialize", watched)
+    predict = partial(forecasts.day_ahead_departures, hours, skies, at(3_000), str(tmp_path))
+    assert bytes_shuffled(spark, predict) < 1.3 * once
+    assert stored == ["score"]

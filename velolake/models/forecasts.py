@@ -55,10 +55,10 @@ class Forecaster:
     def train(cls, target: Target, examples: DataFrame, path: str) -> "Forecaster":
         """Learn from ``examples`` and save the model under ``path``."""
         damped = with_outliers_damped(examples, "previous_change")
-        learned = learn_habits(damped, F.max("scale").alias("scale"))
-        habits = files.replace_parquet(learned, f"{path}/habits")
-        described = with_habits(damped.where(target.applies()), habits, in_sample=True)
-        weights = _fit(described, target)
+        with kept_in_place(learn_habits(damped, F.max("scale").alias("scale"))) as learned:
+            habits = files.replace_parquet(learned, f"{path}/habits")
+            described = with_habits(damped.where(target.applies()), learned, in_sample=True)
+            weights = _fit(described, target)
         table = files.small_table(habits.sparkSession, weights.items(), _WEIGHT_COLUMNS)
         files.replace_parquet(table.coalesce(1), f"{path}/weights")
         return cls(target, habits, weights)
@@ -167,9 +167,11 @@ def _fit(described: DataFrame, target: Target) -> dict[str, float]:
     values = F.array(*(value.cast("double") for value in features.values()))
     label = target.label().cast("double").alias("label")
     weight = F.col("trust") * F.least(_ORDINARY_SCALE / F.col("scale"), F.lit(1.0)) ** 2
-    training = materialize(
-        described.select(label, array_to_vector(values).alias("features"), weight.alias("weight"))
-    )
+    vectors = array_to_vector(values).alias("features")
+    training = described.select(label, vectors, weight.alias("weight"))
+    # Least squares takes one pass over the features; only an iterated fit gains by storing them.
+    if target.family != "gaussian":
+        training = materialize(training)
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         if target.family == "binomial":
