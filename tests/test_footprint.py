@@ -283,3 +283,15 @@ def test_the_demand_model_stores_only_its_predictions(spark, long_history, tmp_p
     predict = partial(forecasts.day_ahead_departures, hours, skies, at(3_000), str(tmp_path))
     assert bytes_shuffled(spark, predict) < 1.3 * once
     assert stored == ["score"]
+
+
+@pytest.mark.parametrize("name", ["commute_peak_weather"])
+def test_no_task_sorts_all_the_weather_it_scans(
+    spark, long_names_folder, capsys, monkeypatch, name
+):
+    # A checkpoint would hide the start of the plan.
+    monkeypatch.setattr("velolake.analytics.ebikes.materialize", lambda frame: frame)
+    QUERIES[name](spark, long_names_folder).explain()
+    plan = capsys.readouterr().out
+    steps = re.findall(r"Exchange|Sort |MapInArrow|Scan parquet \[observation_time", plan)
+    assert {step for step, below in pairwise(steps) if below.startswith("Scan")} == {"MapInArrow"}

@@ -91,7 +91,8 @@ def last_per_stamp(readings: DataFrame) -> DataFrame:
 def last_weather_per_hour(readings: DataFrame) -> DataFrame:
     """The last weather row of each hour. A lake covers one city, however its name is spelled."""
     hourly = with_join_hour(readings.drop("processed_at"))
-    return latest_per_key(hourly, ["join_hour"], WEATHER_RECENCY)
+    recent = contenders(hourly, ["join_hour"], WEATHER_RECENCY)
+    return latest_per_key(recent, ["join_hour"], WEATHER_RECENCY)
 
 
 def station_dimension(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
