@@ -295,3 +295,9 @@ def test_no_task_sorts_all_the_weather_it_scans(
     plan = capsys.readouterr().out
     steps = re.findall(r"Exchange|Sort |MapInArrow|Scan parquet \[observation_time", plan)
     assert {step for step, below in pairwise(steps) if below.startswith("Scan")} == {"MapInArrow"}
+
+
+def test_a_timeline_is_sorted_with_only_its_hour_and_count(spark, long_names_folder, capsys):
+    QUERIES["commute_roles"](spark, long_names_folder).explain("formatted")
+    *_, columns = re.findall(r"\) Sort\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert re.findall(r"(\w+)#", columns) == ["station_id", "join_hour", "nb_bikes"]

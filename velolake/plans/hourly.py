@@ -107,12 +107,14 @@ def with_flow(hours: DataFrame) -> DataFrame:
     """
     timeline, given = station_timeline(), hours.columns
     counts = {name: source for name, source in _PREVIOUS_COUNTS.items() if source in given}
-    next_hour = sole_hour_window(F.col("join_hour"))["end"]
-    lagged = hours.withColumn("next_hour", next_hour).withColumns(
-        {
-            "is_flow_hour": F.lag("next_hour").over(timeline).eqNullSafe(F.col("join_hour")),
-            **{name: F.lag(source).over(timeline) for name, source in counts.items()},
-        }
+    earlier = {"previous_hour": "join_hour", **counts}
+    follows = sole_hour_window(F.col("previous_hour"))["end"].eqNullSafe(F.col("join_hour"))
+    # The ends of the hours are found after the window, which then neither shuffles nor sorts them.
+    lagged = (
+        hours.withColumns({name: F.lag(source).over(timeline) for name, source in earlier.items()})
+        .withColumn("next_hour", sole_hour_window(F.col("join_hour"))["end"])
+        .withColumn("is_flow_hour", follows)
+        .select(*dict.fromkeys([*given, "next_hour", "is_flow_hour", *counts]))
     )
     adjacent = lagged.withColumns(
         {name: F.when(F.col("is_flow_hour"), F.col(name)) for name in counts}
