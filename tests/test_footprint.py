@@ -192,6 +192,7 @@ def shuffled_rows(node) -> int:
         "silver_to_gold",
         "incremental_gold",
         "fact_station_status",
+        "dedup_station_hourly",
     ],
 )
 def test_a_station_day_is_shuffled_as_one_row(spark, long_names_folder, monkeypatch, name):
@@ -301,3 +302,23 @@ def test_a_timeline_is_sorted_with_only_its_hour_and_count(spark, long_names_fol
     QUERIES["commute_roles"](spark, long_names_folder).explain("formatted")
     *_, columns = re.findall(r"\) Sort\nInput \[\d+\]: (.*)", capsys.readouterr().out)
     assert re.findall(r"(\w+)#", columns) == ["station_id", "join_hour", "nb_bikes"]
+
+
+def test_a_day_is_merged_across_tasks_and_batches(spark):
+    session, dice = spark.newSession(), random.Random(4)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    times = [datetime(1970, 1, 1) + timedelta(minutes=20 * step) for step in range(-9, 9)]
+    rows = [
+        reading(
+            dice.choice([None, "", "a"]),
+            0,
+            dice.randrange(9),
+            station_name=dice.choice([None, "Old Name", "New Name"]),
+            observation_time=dice.choice([None, *times]),
+        )
+        for _ in range(500)
+    ]
+    readings = tables.frame(session, "station_readings", rows).coalesce(3)
+    hourly = gold.with_join_hour(readings.drop("processed_at"))
+    expected = latest_per_key(hourly, gold.STATION_HOUR, gold.STATION_RECENCY)
+    assert_same_rows(gold.last_per_station_hour(readings), expected)
