@@ -322,3 +322,12 @@ def test_a_day_is_merged_across_tasks_and_batches(spark):
     hourly = gold.with_join_hour(readings.drop("processed_at"))
     expected = latest_per_key(hourly, gold.STATION_HOUR, gold.STATION_RECENCY)
     assert_same_rows(gold.last_per_station_hour(readings), expected)
+
+
+def test_places_break_ties_but_are_not_handed_to_the_reports(spark, tmp_path, capsys):
+    rows = [reading("a", 8.5, 9, station_name="A"), reading("a", 8.5, 3, station_name="B")]
+    trend = QUERIES["ebike_share_trend"](spark, tables.write(tmp_path, station_readings=rows))
+    trend.explain()
+    (columns,) = re.findall(r"merge_runs\(.*\)#\d+, \[(.*)\]", capsys.readouterr().out)
+    assert not re.search("station_name|latitude|longitude", columns)
+    assert rows_of(trend, "e_bikes_docked", "standard_bikes_docked") == [(1, 2)]

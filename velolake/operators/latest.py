@@ -53,26 +53,31 @@ def contenders(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) ->
 
 
 def latest_per_hour(
-    rows: DataFrame, key: str, recency: Sequence[str], steady: Sequence[str]
+    rows: DataFrame,
+    key: str,
+    recency: Sequence[str],
+    steady: Sequence[str],
+    without: Sequence[str] = (),
 ) -> DataFrame:
     """``latest_per_key`` of a batch, by ``key`` and the UTC hour of the first ``recency`` column.
 
     A key's day is shuffled and sorted as one row, which holds the ``steady`` columns once; where
     they change, a further row begins. A block of input sends at most 24 hours of a day, so no day
-    is too large for a task. Each day comes out together, in time order.
+    is too large for a task. Each day comes out together, in time order. The columns ``without``
+    break ties like any other, but are left out of the result.
     """
-    shared, columns = [key, STRETCH, *steady], rows.columns
+    shared, wanted = [key, STRETCH, *steady], rows.drop(*without).schema
 
     def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for hours in _latest_of_runs(batches, key, recency, shared):
-            yield from hours.select(columns).to_batches()
+            yield from hours.select(wanted.names).to_batches()
 
     schema = run_schema(StructType(list(rows.schema)).add(STRETCH, "long"), shared)
     return (
         map_blocks(rows, _latest_of_block_as_runs, key, recency, shared, schema=schema)
         .repartition(key, STRETCH)
         .sortWithinPartitions(F.xxhash64(key), STRETCH, key)
-        .mapInArrow(merge_runs, rows.schema)
+        .mapInArrow(merge_runs, wanted)
     )
 
 

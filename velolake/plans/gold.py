@@ -66,16 +66,17 @@ def last_per_station(readings: DataFrame) -> DataFrame:
     return latest_per_key(recent, ["station_id"], STATION_RECENCY)
 
 
-def last_per_station_hour(readings: DataFrame) -> DataFrame:
-    """Each station's last silver row of each hour.
+def last_per_station_hour(readings: DataFrame, without: Sequence[str] = ()) -> DataFrame:
+    """Each station's last silver row of each hour, less the columns ``without``.
 
     A station's day travels as one row and comes out together. The hour is cheaper to find again
     than to send.
     """
     rows = readings.drop("processed_at")
     if readings.isStreaming:
-        return latest_per_key(with_join_hour(rows), STATION_HOUR, STATION_RECENCY)
-    return with_join_hour(latest_per_hour(rows, "station_id", STATION_RECENCY, STATION_PLACE))
+        return latest_per_key(with_join_hour(rows), STATION_HOUR, STATION_RECENCY).drop(*without)
+    latest = latest_per_hour(rows, "station_id", STATION_RECENCY, STATION_PLACE, without)
+    return with_join_hour(latest)
 
 
 def last_per_stamp(readings: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def station_hours(readings: DataFrame) -> DataFrame:
     bikes, docks = F.col("nb_bikes"), F.col("nb_docks")
     timed = readings.where(all_present("station_id", "observation_time"))
     return (
-        gold.last_per_station_hour(timed)
+        gold.last_per_station_hour(timed, without=gold.STATION_PLACE)
         .where(all_present("nb_bikes", "nb_docks") & ((bikes != 0) | (docks != 0)))
         .select(
             *gold.STATION_HOUR,
