@@ -286,7 +286,7 @@ def test_the_demand_model_stores_only_its_predictions(spark, long_history, tmp_p
     assert stored == ["score"]
 
 
-@pytest.mark.parametrize("name", ["commute_peak_weather"])
+@pytest.mark.parametrize("name", ["commute_peak_weather", "ebike_weather_resilience"])
 def test_no_task_sorts_all_the_weather_it_scans(
     spark, long_names_folder, capsys, monkeypatch, name
 ):
