@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from velolake.functions.times import HOURS_OF_DAY, MICROS_PER_HOUR
-from velolake.operators.locality import STRETCH, map_blocks, pack_runs, run_schema, unpack_runs
+from velolake.operators.locality import (
+    STRETCH,
+    TASK,
+    deal_out,
+    map_blocks,
+    pack_runs,
+    run_schema,
+    unpack_runs,
+)
 
 _RUNS_AT_ONCE = 1_000
 
@@ -64,18 +72,21 @@ def latest_per_hour(
     A key's day is shuffled and sorted as one row, which holds the ``steady`` columns once; where
     they change, a further row begins. A block of input sends at most 24 hours of a day, so no day
     is too large for a task. Each day comes out together, in time order. The columns ``without``
-    break ties like any other, but are left out of the result.
+    break ties like any other, but are left out of the result. Rows that name a ``TASK`` end up
+    in it.
     """
     shared, wanted = [key, STRETCH, *steady], rows.drop(*without).schema
+    if TASK in rows.columns:
+        shared.append(TASK)
 
     def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for hours in _latest_of_runs(batches, key, recency, shared):
             yield from hours.select(wanted.names).to_batches()
 
     schema = run_schema(StructType(list(rows.schema)).add(STRETCH, "long"), shared)
+    runs = map_blocks(rows, _latest_of_block_as_runs, key, recency, shared, schema=schema)
     return (
-        map_blocks(rows, _latest_of_block_as_runs, key, recency, shared, schema=schema)
-        .repartition(key, STRETCH)
+        deal_out(runs, key, STRETCH)
         .sortWithinPartitions(F.xxhash64(key), STRETCH, key)
         .mapInArrow(merge_runs, wanted)
     )

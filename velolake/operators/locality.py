@@ -5,6 +5,7 @@ these in full; dealt out a day at a time, they cost next to nothing.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from velolake.functions.times import date_of
+from velolake.sources.files import small_table
 
 STRETCH = "_stretch"
+TASK = "_task"
 BLOCK_BYTES = 32 * 2**20
 CROWDED_DAY_ROWS = 20_000
+TASK_ROWS = 2_000_000
 
 _MINUTES_PER_DAY = 1_440
 _ROWS_PER_BATCH = 10_000
@@ -48,7 +52,8 @@ def run_schema(schema: StructType, shared: Sequence[str]) -> StructType:
     """The schema that ``pack_runs`` gives to rows of ``schema``."""
     runs = StructType()
     for field in schema:
-        runs.add(field.name, field.dataType if field.name in shared else ArrayType(field.dataType))
+        kind = field.dataType if field.name in shared else ArrayType(field.dataType)
+        runs.add(field.name, kind, metadata=field.metadata)
     return runs
 
 
@@ -99,6 +104,37 @@ def with_stretch(
     return marked.select(*rows.columns, stretch.alias(STRETCH))
 
 
+def with_date_task(rows: DataFrame, key: str, time: str, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Add ``TASK``, the partition in which a key's day can be both reduced and written by date.
+
+    Small dates share a task, and one of more than ``task_rows`` is cut by ``key``. The dates are
+    counted at once: a list bounded by the calendar, not by the data.
+    """
+    # A hash, unlike the date itself, also matches for the rows without a time.
+    dated = rows.withColumn("_date", F.xxhash64(date_of(F.col(time))))
+    counts = sorted(dated.groupBy("_date").count().collect())
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    room = min(task_rows, sum(count for _, count in counts) / cores)
+    spans, tasks, filled = [], 1, 0
+    for date, count in counts:
+        if filled and filled + count > room:
+            tasks, filled = tasks + 1, 0
+        pieces = ceil(count / task_rows)
+        spans.append((date, tasks - 1, pieces))
+        tasks, filled = tasks + pieces - 1, filled + count
+    of_date = small_table(rows.sparkSession, spans, "_date long, _first int, _pieces int")
+    task = F.coalesce(F.col("_first") + F.pmod(F.hash(key), "_pieces"), F.lit(0))
+    marked = dated.join(F.broadcast(of_date), "_date", "left")
+    return marked.select(*rows.columns, task.alias(TASK, metadata={"tasks": tasks}))
+
+
+def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring the rows that agree in ``keys`` together: in their ``TASK``, if they name one."""
+    if TASK in rows.columns:
+        return rows.repartitionById(rows.schema[TASK].metadata["tasks"], TASK)
+    return rows.repartition(*keys)
+
+
 def _differs_from_previous(column: pa.ChunkedArray) -> np.ndarray:
     values = column.combine_chunks()
     if pa.types.is_floating(values.type):

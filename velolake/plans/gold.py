@@ -17,7 +17,7 @@ from velolake.functions.stock import is_empty, is_full, utilization_pct
 from velolake.functions.times import audit_timestamp, sole_hour_window
 from velolake.operators.joins import lookup
 from velolake.operators.latest import contenders, latest_per_hour, latest_per_key
-from velolake.operators.locality import STRETCH, with_stretch
+from velolake.operators.locality import STRETCH, TASK, with_date_task, with_stretch
 from velolake.plans.silver import COUNTER_PROPERTIES, read_silver
 from velolake.session import require
 from velolake.sources import files
@@ -143,12 +143,24 @@ def stored_table(name: str, readings: DataFrame, clock: datetime | None = None)
     return build(readings, TIE_BREAKERS[name])
 
 
+def table_to_write(name: str, readings: DataFrame, clock: datetime | None = None) -> DataFrame:
+    """The ``stored_table``, to be handed straight to a warehouse.
+
+    The fact's hours are picked in the tasks that write their dates, so one shuffle serves both.
+    Its further column ``TASK`` tells the warehouse so, and is not stored.
+    """
+    if name != FACT:
+        return stored_table(name, readings, clock)
+    by_date = with_date_task(readings, "station_id", "observation_time")
+    return station_fact(by_date, clock, [*TIE_BREAKERS[name], TASK])
+
+
 def star_tables(
     station_readings: DataFrame, weather_readings: DataFrame, clock: datetime
 ) -> dict[str, DataFrame]:
     """The three gold tables by name, ready to be stored."""
     sources = {DIM_STATION: station_readings, DIM_WEATHER: weather_readings, FACT: station_readings}
-    return {name: stored_table(name, readings, clock) for name, readings in sources.items()}
+    return {name: table_to_write(name, readings, clock) for name, readings in sources.items()}
 
 
 def star_of_silver(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from velolake.functions.times import date_of
+from velolake.operators.locality import TASK
 from velolake.sources import files
 
 DATE = "observation_date"
@@ -59,11 +60,12 @@ class DatedTable:
         """A writer that replaces the whole table.
 
         Rebalancing gives each date few, well-sized files, and splits a date too large for a task.
+        Rows that carry their ``TASK`` lie that way already, and are not shuffled again.
         """
         dated = rows.select(self.schema.names).withColumn(DATE, date_of(F.col(self.time_column)))
+        dealt = dated.drop(TASK) if TASK in rows.columns else dated.hint("rebalance", DATE)
         return (
-            dated.hint("rebalance", DATE)
-            .write.format(self.file_format)
+            dealt.write.format(self.file_format)
             .options(**self.options)
             .partitionBy(DATE)
             .mode("overwrite")
