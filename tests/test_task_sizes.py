@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from tests.support import tables
 from tests.support.compare import assert_as_defined, assert_same_rows
 from tests.support.tables import reading, weather
-from tests.test_footprint import QUERIES, bytes_shuffled, shuffle_files
+from tests.test_footprint import NAME_BYTES, QUERIES, bytes_shuffled, shuffle_files
 from velolake.operators import locality
 from velolake.plans import gold
 from velolake.plans.hourly import History
 from velolake.plans.trial import RUN_CLOCK
+from velolake.sources import files, schemas
 from velolake.sources.warehouse import FACT, Warehouse
+from velolake.streaming import layers
+from velolake.streaming.runner import finish
 
 STATIONS, DAYS = 60, 12
 
@@ -70,3 +73,30 @@ def test_a_large_date_is_cut_by_station(spark, folder):
     assert sorted(task for task, _, _ in tasks) == list(range(2 * DAYS + 1))
     assert max(size for _, _, size in tasks) <= 1_000
     assert_same_rows(hours.drop(locality.TASK, "lies_in"), gold.last_per_station_hour(readings))
+
+
+def test_a_first_batch_shuffles_the_fact_once(spark, folder):
+    assert_one_shuffle_of_the_hours(spark, folder, "incremental_gold")
+
+
+def test_a_later_batch_does_not_shuffle_a_name_for_every_hour(spark, tmp_path):
+    session, dice = spark.newSession(), random.Random(6)
+    session.conf.set("spark.sql.shuffle.partitions", "48")
+    # The names are made up, to be long and hard to compress.
+    names = [dice.randbytes(NAME_BYTES // 2).hex() for _ in range(20)]
+    silver, warehouse = f"{tmp_path}/silver", Warehouse(session, str(tmp_path), "merged")
+
+    def upsert(past_the_hour: float):
+        rows = [
+            reading(f"s{n}", hour + past_the_hour, dice.randrange(7), station_name=name)
+            for (n, name), hour in product(enumerate(names), range(48))
+        ]
+        tables.frame(session, "station_readings", rows).coalesce(1).write.parquet(silver, "append")
+        stream = files.stream_parquet(session, silver, schemas.SILVER_BIKE)
+        finish(*layers.upsert_stations(stream, warehouse, RUN_CLOCK))
+        return warehouse.read(FACT)
+
+    upsert(0.25)
+    assert bytes_shuffled(spark, lambda: upsert(0.5)) < len(names) * 48 * NAME_BYTES
+    rebuilt = gold.station_fact(session.read.parquet(silver), RUN_CLOCK)
+    assert_same_rows(warehouse.read(FACT), rebuilt)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from velolake.operators.latest import latest_per_key
+from velolake.operators.locality import TASK, deal_out, with_date_task
 from velolake.plans import gold, silver
 from velolake.session import materialize
 from velolake.sources import bronze, files
@@ -109,13 +110,21 @@ def _upsert(
         # Rows that were merged with one version must not be replayed into the next.
         staged_in = f"{checkpoint}/{warehouse.version(name)}"
         staging = Staging(warehouse.spark, staged_in, warehouse.path(name))
-        rows = gold.stored_table(name, batch, clock)
         if staging.is_needed():
-            rows = materialize(rows)
+            rows = materialize(gold.table_to_write(name, batch, clock).drop(TASK))
             stored = warehouse.displaced_by(name, rows).withColumn("is_stored", F.lit(True))
             both = stored.unionByName(rows, allowMissingColumns=True)
-            merged = latest_per_key(both, key, [*recency, "is_stored"]).drop("is_stored")
+            merge = _latest_by_date if name == FACT else latest_per_key
+            merged = merge(both, key, [*recency, "is_stored"]).drop("is_stored")
             rows = staging.hold(merged, batch_id)
+        else:
+            rows = gold.table_to_write(name, batch, clock)
         warehouse.update(name, rows)
 
     return stream_writer(readings, checkpoint, every).foreachBatch(apply).start()
+
+
+def _latest_by_date(fact: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
+    """``latest_per_key`` for fact rows, whose names compress only while a day stays together."""
+    dealt = deal_out(with_date_task(fact, *gold.STATION_HOUR))
+    return latest_per_key(dealt, [*key, TASK], recency).drop(TASK)
