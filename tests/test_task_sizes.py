@@ -100,3 +100,7 @@ def test_a_later_batch_does_not_shuffle_a_name_for_every_hour(spark, tmp_path):
     assert bytes_shuffled(spark, lambda: upsert(0.5)) < len(names) * 48 * NAME_BYTES
     rebuilt = gold.station_fact(session.read.parquet(silver), RUN_CLOCK)
     assert_same_rows(warehouse.read(FACT), rebuilt)
+
+
+def test_a_fact_published_alone_is_shuffled_once(spark, folder):
+    assert_one_shuffle_of_the_hours(spark, folder, "fact_station_status")

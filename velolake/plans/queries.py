@@ -105,7 +105,7 @@ def staged_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_backlog_into_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the fact, merge the unflattened bronze backlog into it, and label every row."""
     data, warehouse = Extract(spark, data_dir), scratch_warehouse(spark)
-    warehouse.publish({FACT: gold.stored_table(FACT, data.silver(BIKE), RUN_CLOCK)})
+    warehouse.publish({FACT: gold.table_to_write(FACT, data.silver(BIKE), RUN_CLOCK)})
     backlog = silver.flatten_stations(data.bronze(BIKE), RUN_CLOCK)
     return maintenance.merge_backlog(warehouse, backlog, RUN_CLOCK).drop("gold_loaded_at")
 
@@ -166,5 +166,5 @@ def _land_and_flatten(data: Extract, feed: Feed) -> DataFrame:
 
 def _publish(name: str, readings: DataFrame) -> DataFrame:
     warehouse = scratch_warehouse(readings.sparkSession)
-    warehouse.publish({name: gold.stored_table(name, readings, RUN_CLOCK)})
+    warehouse.publish({name: gold.table_to_write(name, readings, RUN_CLOCK)})
     return warehouse.read(name)
