@@ -104,3 +104,20 @@ def test_a_later_batch_does_not_shuffle_a_name_for_every_hour(spark, tmp_path):
 
 def test_a_fact_published_alone_is_shuffled_once(spark, folder):
     assert_one_shuffle_of_the_hours(spark, folder, "fact_station_status")
+
+
+@pytest.fixture
+def narrow_session(spark, folder, monkeypatch):
+    """A session of two partitions, in which the readings are as much as ten tasks may sort."""
+    size = Path(folder, "station_readings.parquet").stat().st_size
+    monkeypatch.setattr(locality, "TASK_FILE_BYTES", size // 10 + 1, raising=False)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
+def test_more_readings_are_sorted_by_more_tasks(narrow_session, folder):
+    hours = QUERIES["dedup_station_hourly"](narrow_session, folder)
+    sizes = [size for _, size in hours.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 0.2 * sum(sizes)
+    assert_as_defined(hours, "dedup_station_hourly", folder)

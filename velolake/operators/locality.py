@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from velolake.functions.times import date_of
-from velolake.sources.files import small_table
+from velolake.session import shuffle_partitions
+from velolake.sources.files import scanned_bytes, small_table
 
 STRETCH = "_stretch"
 TASK = "_task"
 BLOCK_BYTES = 32 * 2**20
 CROWDED_DAY_ROWS = 20_000
 TASK_ROWS = 2_000_000
+TASK_FILE_BYTES = 16 * 2**20
 
 _MINUTES_PER_DAY = 1_440
 _ROWS_PER_BATCH = 10_000
@@ -128,11 +130,24 @@ def with_date_task(rows: DataFrame, key: str, time: str, task_rows: int = TASK_R
     return marked.select(*rows.columns, task.alias(TASK, metadata={"tasks": tasks}))
 
 
+def tasks_to_sort(rows: DataFrame) -> int | None:
+    """Enough tasks for none to sort more than ``TASK_FILE_BYTES`` of the files behind ``rows``.
+
+    Adaptive execution merges partitions but never splits one that is to be sorted, so with a fixed
+    number a task grows with the input. None while the session's own partitions are small enough.
+    """
+    spark, needed = rows.sparkSession, ceil(scanned_bytes(rows) / TASK_FILE_BYTES)
+    partitions = shuffle_partitions(spark)
+    fits = needed <= min(partitions, spark.sparkContext.defaultParallelism)
+    return None if fits else max(needed, partitions)
+
+
 def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Bring the rows that agree in ``keys`` together: in their ``TASK``, if they name one."""
     if TASK in rows.columns:
         return rows.repartitionById(rows.schema[TASK].metadata["tasks"], TASK)
-    return rows.repartition(*keys)
+    tasks = tasks_to_sort(rows)
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 
 
 def _differs_from_previous(column: pa.ChunkedArray) -> np.ndarray:

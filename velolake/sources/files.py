@@ -48,6 +48,22 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str | Struct
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` is read from, as Spark has already listed them.
+
+    Bucketed tables are left out, since their buckets decide the tasks.
+    """
+    leaves, size = rows._jdf.queryExecution().analyzed().collectLeaves(), 0
+    for leaf in (leaves.apply(at) for at in range(leaves.size())):
+        if leaf.nodeName() == "LogicalRelation":
+            table = leaf.catalogTable()
+            if table.isEmpty() or table.get().bucketSpec().isEmpty():
+                source = leaf.relation()
+                is_files = source.getClass().getSimpleName() == "HadoopFsRelation"
+                size += source.sizeInBytes() if is_files else 0
+    return size
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
