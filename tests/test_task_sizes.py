@@ -1,6 +1,7 @@
 """The fact is shuffled only once, and more input means more tasks instead of larger ones."""
 
 import random
+import re
 from collections import Counter
 from itertools import product
 from pathlib import Path
@@ -15,7 +16,7 @@ from tests.support.tables import reading, weather
 from tests.test_footprint import NAME_BYTES, QUERIES, bytes_shuffled, shuffle_files
 from velolake.operators import locality
 from velolake.plans import gold
-from velolake.plans.hourly import History
+from velolake.plans.hourly import History, publish_hours, with_flow
 from velolake.plans.trial import RUN_CLOCK
 from velolake.sources import files, schemas
 from velolake.sources.warehouse import FACT, Warehouse
@@ -121,3 +122,19 @@ def test_more_readings_are_sorted_by_more_tasks(narrow_session, folder):
     sizes = [size for _, size in hours.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 10 and max(sizes) < 0.2 * sum(sizes)
     assert_as_defined(hours, "dedup_station_hourly", folder)
+
+
+def test_more_timelines_are_sorted_by_more_tasks(narrow_session, folder, capsys, monkeypatch):
+    # A checkpoint would hide the start of the plan.
+    monkeypatch.setattr("velolake.analytics.ebikes.materialize", lambda frame: frame)
+    result = QUERIES["ebike_weather_resilience"](narrow_session, folder)
+    result.explain()
+    plan = capsys.readouterr().out
+    assert re.findall(r"Exchange hashpartitioning\(station_id.*?(\d+)\)", plan) == ["10", "10"]
+    assert_as_defined(result, "ebike_weather_resilience", folder)
+
+
+def test_many_bucketed_hours_still_need_no_shuffle(narrow_session, folder, tmp_path, capsys):
+    warehouse = Warehouse(narrow_session, str(tmp_path), "many_bucketed")
+    with_flow(publish_hours(History(narrow_session, folder).readings, warehouse)).explain()
+    assert "Exchange" not in capsys.readouterr().out

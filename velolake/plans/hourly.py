@@ -19,6 +19,7 @@ from velolake.functions.stock import EMPTY, FULL, positive_part, stress_state, u
 from velolake.functions.times import is_weekend, sole_hour_window
 from velolake.functions.weather import ADVERSE_CONDITIONS, weather_class
 from velolake.operators.latest import latest_per_key
+from velolake.operators.locality import tasks_to_sort
 from velolake.plans import gold
 from velolake.plans.silver import COUNTER_PROPERTIES
 from velolake.session import shuffle_partitions
@@ -105,6 +106,8 @@ def with_flow(hours: DataFrame) -> DataFrame:
 
     These are proxies: a hire and a return in one hour cancel out, and a truck looks like riders.
     """
+    if tasks := tasks_to_sort(hours):
+        hours = hours.repartition(tasks, "station_id")
     timeline, given = station_timeline(), hours.columns
     counts = {name: source for name, source in _PREVIOUS_COUNTS.items() if source in given}
     earlier = {"previous_hour": "join_hour", **counts}
